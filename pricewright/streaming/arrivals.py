@@ -1,0 +1,78 @@
+"""Streams over landing folders, the replay of a stored table through one, and running a stream into stored tables."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from pricewright.sources import inputs
+from pricewright.sources.filesystem import Location
+from pricewright.sources.scratch import new_folder, scratch_scope
+
+LINE_SCHEMA = (
+    "line_id bigint, invoice string, stockcode string, description string, quantity string, invoicedate string, "
+    "price string, customer_id string, country string, received_at timestamp_ntz"
+)
+REQUEST_SCHEMA = "request_id bigint, customer_id string, stockcode string, offered_price double, requested_at timestamp_ntz"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+REPLAY_BATCHES = 3
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000, file_format: str = "parquet"
+) -> DataFrame:
+    """The files that appear in a folder, oldest first, as a stream."""
+    return spark.readStream.format(file_format).schema(schema).option("maxFilesPerTrigger", files_per_batch).load(folder)
+
+
+def replay_folder(
+    spark: SparkSession, folder: str, schema: str, batches: int = REPLAY_BATCHES, file_format: str = "parquet"
+) -> DataFrame:
+    """The files already in a folder, as a stream of about ``batches`` equal batches."""
+    n_files = sum(not name.startswith(("_", ".")) for name in Location(spark, folder).names())
+    return watch_folder(spark, folder, schema, max(1, math.ceil(n_files / batches)), file_format)
+
+
+def replay(rows: DataFrame, schema: str, *arrival_order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Deliver a stored table again as a stream, in about the order in which it arrived."""
+    spark = rows.sparkSession
+    files_per_batch = max(spark.sparkContext.defaultParallelism, math.ceil(rows.rdd.getNumPartitions() / batches))
+    folder = Location(spark, new_folder(spark, "replay"))
+    rows.repartitionByRange(batches * files_per_batch, *arrival_order).write.mode("append").parquet(folder.uri)
+    folder.date_files_in_name_order()
+    return replay_folder(spark, folder.uri, schema, batches)
+
+
+def replay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered invoice lines as a stream."""
+    return replay(inputs.read_table(spark, data_dir, "invoice_lines"), LINE_SCHEMA, "received_at", "line_id")
+
+
+def start(
+    stream: DataFrame,
+    store_batch: Callable[[DataFrame, int], None],
+    output: str,
+    interval: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Hand each batch to ``store_batch``: every ``interval``, or without one until the backlog is done.
+
+    Progress is kept in ``<output>/checkpoint``, so starting again with the same output resumes. The batch
+    that was under way at a stop is then delivered again, and ``store_batch`` must take it only once.
+    """
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            store_batch(batch, batch_id)
+
+    return (
+        stream.writeStream.foreachBatch(store_and_tidy)
+        .outputMode(output_mode)
+        .option("checkpointLocation", f"{output}/checkpoint")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
+    )
