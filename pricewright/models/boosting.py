@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricewright.concurrency import run_together
 from pricewright.models.bundle import TreeModels
+from pricewright.models.calibration import calibrate
 from pricewright.models.encoding import IdEffects, encoded_name
 from pricewright.models.stopping import PATIENCE, Curve, learning_curve
 from pricewright.models.tasks import Task
@@ -49,26 +50,27 @@ class Fit(NamedTuple):
 
 
 def fit_models(rows: DataFrame, tasks: Sequence[Task], boosting: Boosting = Boosting()) -> Fit:
-    """Fit all the tasks side by side on a stored table. A task whose labels never vary gets a constant.
-
-    MLlib can stop only on its own loss. Since a tree depends on earlier trees alone, growing ``max_rounds``
-    and then applying the stopping rule to the validation curve gives the model that stopping on the spot would.
-    """
+    """Fit all the tasks side by side on a stored table. A task whose labels never vary gets a constant."""
     labels = _label_summaries(rows, tasks)
     learnable = [task for task in tasks if labels[task.name].varies]
     means = {task.name: labels[task.name].mean for task in learnable}
     effects = IdEffects.fit(rows, learnable, means) if learnable else None
 
     def fit(task: Task) -> tuple[list[Tree], Curve]:
-        if task in learnable:
-            training = effects.attach(rows.where(task.training_label().isNotNull()), training=True)
-            ensemble = _boost(training, task, labels[task.name], boosting)
-        else:
-            ensemble = [Tree(1, [Node(leaf_value=_constant(task, labels[task.name]))])]
-        if task.validate is None:
-            return ensemble, Curve({}, None)
-        curve = learning_curve(rows, TreeModels({task.name: ensemble}, effects), task, boosting.patience)
-        return ensemble[: curve.best_round], curve
+        def judge(ensemble: list[Tree]) -> Curve:
+            return learning_curve(rows, TreeModels({task.name: ensemble}, effects), task, boosting.patience)
+
+        if task not in learnable:
+            constant = [Tree(1, [Node(leaf_value=_constant(task, labels[task.name]))])]
+            return constant, judge(constant)
+        training = effects.attach(rows.where(task.training_label().isNotNull()), training=True)
+        for rounds in _budgets(task, boosting):
+            ensemble = _boost(training, task, labels[task.name], replace(boosting, max_rounds=rounds))
+            curve = judge(ensemble)
+            if curve.best_round and rounds - curve.best_round >= boosting.patience:
+                break
+        kept = ensemble[: curve.best_round]
+        return calibrate(kept, training, task) if task.is_classifier else kept, curve
 
     results = dict(zip(labels, run_together(rows.sparkSession, *[partial(fit, task) for task in tasks])))
     return Fit(
@@ -78,6 +80,16 @@ def fit_models(rows: DataFrame, tasks: Sequence[Task], boosting: Boosting = Boos
     )
 
 
+def _budgets(task: Task, boosting: Boosting) -> list[int]:
+    """The numbers of trees to grow in turn, until the validation curve has stalled.
+
+    MLlib can neither stop on a metric of our choice nor resume a fit. But a tree depends on earlier trees alone,
+    so cutting a longer fit where its curve stalled gives the very model that stopping on the spot would.
+    """
+    first = boosting.max_rounds if task.validate is None else min(2 * boosting.patience, boosting.max_rounds)
+    return sorted({first, boosting.max_rounds})
+
+
 def _label_summaries(rows: DataFrame, tasks: Sequence[Task]) -> dict[str, Row]:
     def summary(task: Task):
         label = task.training_label()

@@ -44,7 +44,7 @@ def stop_early(values: Iterable[tuple[int, float]], higher_is_better: bool, pati
 def learning_curve(rows: DataFrame, models: TreeModels, task: Task, patience: int = PATIENCE) -> Curve:
     """The task's model on its validation rows: exact ROC-AUC for a classifier, RMSE of the raw score otherwise."""
     numbers = trees.boost_rounds(models.ensembles.get(task.name, ()))
-    if not numbers:
+    if task.validate is None or not numbers:
         return Curve({}, None)
     label = F.col(task.label)
     judged = models.encode(rows.where(task.validate).where(label.isNotNull()))

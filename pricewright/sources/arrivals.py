@@ -1,16 +1,14 @@
-"""Streams over landing folders, the replay of a stored table through one, and running a stream into stored tables."""
+"""Streams over landing folders, and the replay of a stored table through one."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.sources import inputs
 from pricewright.sources.filesystem import Location
-from pricewright.sources.scratch import new_folder, scratch_scope
+from pricewright.sources.scratch import new_folder
 
 LINE_SCHEMA = (
     "line_id bigint, invoice string, stockcode string, description string, quantity string, invoicedate string, "
@@ -50,29 +48,3 @@ def replay(rows: DataFrame, schema: str, *arrival_order: str, batches: int = REP
 def replay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered invoice lines as a stream."""
     return replay(inputs.read_table(spark, data_dir, "invoice_lines"), LINE_SCHEMA, "received_at", "line_id")
-
-
-def start(
-    stream: DataFrame,
-    store_batch: Callable[[DataFrame, int], None],
-    output: str,
-    interval: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Hand each batch to ``store_batch``: every ``interval``, or without one until the backlog is done.
-
-    Progress is kept in ``<output>/checkpoint``, so starting again with the same output resumes. The batch
-    that was under way at a stop is then delivered again, and ``store_batch`` must take it only once.
-    """
-
-    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            store_batch(batch, batch_id)
-
-    return (
-        stream.writeStream.foreachBatch(store_and_tidy)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{output}/checkpoint")
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
-    )

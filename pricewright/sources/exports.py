@@ -54,6 +54,7 @@ class Exports:
         """Files, folders or glob patterns in storage; files may be of any size, or compressed.
 
         ``file_id`` derives a file's number from its ``file_path``. By default files are numbered in path order.
+        Spark passes over files of no bytes, so they get neither a number nor a header.
         """
         file_path = F.col("_metadata.file_path").alias("file_path")
         files = spark.read.format("binaryFile").load([str(path) for path in paths]).select("*", file_path)

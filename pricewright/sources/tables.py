@@ -77,9 +77,8 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update by the table's non-null keys, writing only the given rows."""
-        earlier = self._current_writes()
-        self._write(rows, "upsert" if earlier else "full", batch_id)
-        if len(earlier) >= MAX_PENDING_UPSERTS:
+        self._write(rows, "upsert" if self.exists() else "full", batch_id)
+        if len(self._current_writes()) > MAX_PENDING_UPSERTS:
             self.replace(self.read())
 
     def next_folder(self, kind: str = "full", batch_id: int | None = None) -> str:

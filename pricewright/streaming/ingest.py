@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pricewright.concurrency import run_together
 from pricewright.operators.cleaning import clean_lines
 from pricewright.rules import LINE_FIELDS
-from pricewright.sources import inputs
+from pricewright.sources import arrivals, inputs
 from pricewright.sources.archive import restore_files, restored_file_id
 from pricewright.sources.exports import Exports, missing_columns
 from pricewright.sources.filesystem import escape_glob
 from pricewright.sources.scratch import new_folder
 from pricewright.sources.tables import StoredTable
-from pricewright.streaming import arrivals
+from pricewright.streaming.batches import start_batches
 
 
 def start_ingest(
@@ -37,9 +37,9 @@ def start_ingest(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        paths = [escape_glob(row.path) for row in batch.collect()]
-        exports = Exports.from_paths(spark, paths, number)
-        refused = exports.headers.select("file_id", "encoding", "header", missing_columns().alias("missing_columns"))
+        exports = Exports.from_paths(spark, [escape_glob(row.path) for row in batch.collect()], number)
+        empty = batch.where("length = 0").select(number.alias("file_id"), F.array().alias("header"))
+        refused = exports.headers.drop("encoding").unionByName(empty).withColumn("missing_columns", missing_columns())
         clean = clean_lines(exports.complete_only().text_fields([*LINE_FIELDS, *extra_columns]))
         run_together(
             spark,
@@ -47,7 +47,7 @@ def start_ingest(
             lambda: StoredTable(spark, f"{output}/clean_lines").append(clean, batch_id),
         )
 
-    return arrivals.start(files.select("path"), store, output, interval)
+    return start_batches(files.select("path", "length", "_metadata.file_path"), store, output, interval)
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:

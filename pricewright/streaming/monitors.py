@@ -10,9 +10,10 @@ from pricewright.functions.aggregates import line_value, sum_if
 from pricewright.operators.cleaning import clean_lines
 from pricewright.operators.returns import is_sale
 from pricewright.rules import ENTITY_KEYS, TIME_ORDER
+from pricewright.sources import arrivals
 from pricewright.sources.scratch import new_folder, stage
 from pricewright.sources.tables import StoredTable
-from pricewright.streaming import arrivals
+from pricewright.streaming.batches import start_batches
 
 LATE_AFTER_HOURS = 24
 
@@ -48,7 +49,7 @@ def start_trade_profiles(raw_lines: DataFrame, output: str, interval: str | None
         # A replayed batch must be read to its end for the state to advance. It writes the same totals again.
         profile_table(changed.sparkSession, output).upsert(changed)
 
-    return arrivals.start(trade_profiles(clean_lines(raw_lines)), store, output, interval, output_mode="update")
+    return start_batches(trade_profiles(clean_lines(raw_lines)), store, output, interval, output_mode="update")
 
 
 def stream_trade_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def start_daily_cancellations(raw_lines: DataFrame, output: str, interval: str |
         table.upsert(totals, batch_id)
 
     needed = "stockcode", "invoicedate", "quantity", "price", "transaction_type", "received_at"
-    return arrivals.start(clean_lines(raw_lines).select(*needed), store, output, interval)
+    return start_batches(clean_lines(raw_lines).select(*needed), store, output, interval)
 
 
 def stream_daily_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from pricewright.operators.quotes import ANSWER_COLUMNS, answer_requests
 from pricewright.plans.common import supplied_models
 from pricewright.plans.pricing import context_lookup
 from pricewright.rules import PriceSearch
-from pricewright.sources import inputs
+from pricewright.sources import arrivals, inputs
 from pricewright.sources.scratch import new_folder
 from pricewright.sources.tables import StoredTable
-from pricewright.streaming import arrivals
+from pricewright.streaming.batches import start_batches
 
 
 def answer_table(spark: SparkSession, output: str) -> StoredTable:
@@ -39,7 +39,7 @@ def start_price_quotes(
         fresh = unseen(batch, table.read(), "request_id") if table.exists() else batch
         table.append(answer_requests(fresh, lookup, models, search), batch_id)
 
-    return arrivals.start(requests, store, output, interval)
+    return start_batches(requests, store, output, interval)
 
 
 def stream_price_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             differences = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
             assert not differences, f"{name}: {len(differences)} values differ, such as {differences[:3]}"
+
+
+def auc_by_pairs(labels, scores) -> float | None:
+    """ROC-AUC by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    outcomes = np.sign(scores[labels == 1][:, None] - scores[labels == 0])
+    return float(outcomes.mean() + 1) / 2 if outcomes.size else None
