@@ -51,18 +51,13 @@ def usable_price(price: Column) -> Column:
     return F.when(price >= 0, finite_or_null(price))
 
 
-def _decimal_number(text: Column) -> Column:
+def parse_decimal(text: Column) -> Column:
+    """A decimal number with optional sign, point and exponent. One too large for a double is infinite."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def parse_number(text: Column) -> Column:
-    """A finite decimal number with optional sign, point and exponent."""
-    return finite_or_null(_decimal_number(text))
-
-
-def parse_customer_id(text: Column) -> Column:
-    """One spelling per account: ``071.9`` and ``7.1E1`` both become ``71``."""
-    number = _decimal_number(text)
+def account_number(number: Column) -> Column:
+    """One spelling per account: the numbers read from ``071.9`` and ``7.1E1`` both become ``71``."""
     return F.when(F.abs(number) < _FIRST_INEXACT_INTEGER, number.try_cast("long").cast("string"))
 
 

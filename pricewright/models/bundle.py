@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.models import trees
 from pricewright.models.encoding import IdEffects
-from pricewright.models.trees import Node, Tree
-from pricewright.rules import MODEL_INPUTS
+from pricewright.models.trees import Ensembles, Node, Tree
+from pricewright.rules import MODEL_INPUTS, PRODUCT_TERMS
 from pricewright.sources.filesystem import Location
 from pricewright.sources.tables import StoredTable, small_table
 
@@ -33,7 +32,7 @@ _RESPONSE_FIELDS = ", ".join(f"{name} double" for name in RESPONSES)
 _DICTIONARY_FOLDER = "_dictionaries/ids"
 
 
-def task_function(function, returns: str):
+def task_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """An Arrow UDF that the optimizer evaluates once, instead of copying it into the filters that use its result."""
     return F.arrow_udf(function, returns).asNondeterministic()
 
@@ -46,7 +45,7 @@ class TreeModels:
     Pass rows through ``encode`` before using any of the score columns.
     """
 
-    ensembles: Mapping[str, Sequence[Tree]]
+    ensembles: Ensembles
     effects: IdEffects | None = None
 
     @classmethod
@@ -95,29 +94,17 @@ class TreeModels:
         ensembles = self.ensembles
 
         def respond(batch: pa.Array) -> pa.Array:
-            return trees.as_structs(trees.responses(ensembles, trees.read_inputs(batch)))
+            return trees.to_struct(trees.responses(ensembles, trees.read_inputs(batch)))
 
         response = task_function(respond, _RESPONSE_FIELDS)(self.inputs(*ensembles))
         return self.encode(rows).withColumn("_response", response).select("*", "_response.*").drop("_response")
 
-    def responses_at(self, prices: Column) -> Column:
-        """An array of each price with its three responses, for a search context and equally many prices per row."""
-        ensembles = self.ensembles
-
-        def respond(batch: pa.Array, price_lists: pa.Array) -> pa.Array:
-            candidates = price_lists.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-            inputs = trees.at_prices(trees.read_inputs(batch), np.ascontiguousarray(candidates.T))
-            scored = {"price": inputs["price"], **trees.responses(ensembles, inputs)}
-            return trees.as_lists(trees.as_structs(scored), len(batch))
-
-        return task_function(respond, f"array<struct<price double, {_RESPONSE_FIELDS}>>")(self.context(), prices)
-
     def raw_score(self, name: str) -> Column:
         """One model's sum of leaves."""
         ensemble = self.ensembles.get(name, ())
 
         def score(batch: pa.Array) -> pa.Array:
-            return pa.array(trees.raw_score(ensemble, trees.read_inputs(batch)))
+            return trees.to_column(trees.raw_score(ensemble, trees.read_inputs(batch)))
 
         return task_function(score, "double")(self.inputs(name))
 
@@ -130,8 +117,7 @@ class TreeModels:
         ensemble = self.ensembles[name]
 
         def score(batch: pa.Array) -> pa.Array:
-            scores = trees.raw_score_by_round(ensemble, trees.read_inputs(batch))
-            return trees.as_lists(pa.array(scores.T.ravel()), len(batch))
+            return trees.to_column(trees.raw_score_by_round(ensemble, trees.read_inputs(batch)))
 
         return task_function(score, "array<double>")(self.inputs(name))
 
@@ -141,8 +127,8 @@ class TreeModels:
 
     def context(self) -> Column:
         """A struct of the columns that stay fixed while a pair's price varies."""
-        return F.struct("historical_avg_price", *sorted(self._features(self.ensembles) - {"price", "price_deviation"}))
+        return F.struct(*PRODUCT_TERMS, *sorted(self._features(self.ensembles) - {"price", "price_deviation"}))
 
-    def _features(self, names) -> set[str]:
+    def _features(self, names: Iterable[str]) -> set[str]:
         nodes = (node for name in names for tree in self.ensembles.get(name, ()) for node in tree.nodes)
         return {node.feature for node in nodes if node.feature is not None}

@@ -13,15 +13,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from pricewright.functions.formulas import price_deviation
+from pricewright.functions.formulas import expected_quantity, expected_revenue, price_deviation
 
 # Tasks receive this module with their code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Inputs = Mapping[str, np.ndarray | pa.DictionaryArray]
+# Small trees share one table of leaf sums up to about this size, since looking values up is the costly part.
+_LOOKUP_ENTRIES = 4096
 
 
 class Node(NamedTuple):
@@ -43,49 +43,61 @@ class Tree(NamedTuple):
     nodes: Sequence[Node]
 
 
+class Categories(NamedTuple):
+    """A text column as one code per row, and the code of each value."""
+
+    codes: np.ndarray
+    code_of: Mapping[str | None, int]
+
+
+Inputs = Mapping[str, np.ndarray | Categories]
+Ensembles = Mapping[str, Sequence[Tree]]
+
+
 def read_inputs(batch: pa.StructArray) -> Inputs:
     """The fields of a batch by name. Null numbers become NaN, which every split sends right."""
 
-    def convert(column: pa.Array) -> np.ndarray | pa.DictionaryArray:
-        if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
-            return column.dictionary_encode(null_encoding="encode")
-        return column.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    def convert(column: pa.Array) -> np.ndarray | Categories:
+        if not (pa.types.is_string(column.type) or pa.types.is_large_string(column.type)):
+            return column.to_numpy(zero_copy_only=False).astype(np.float64)
+        encoded = column.dictionary_encode(null_encoding="encode")
+        values = encoded.dictionary.to_numpy(zero_copy_only=False)
+        return Categories(encoded.indices.to_numpy().astype(np.intp), dict(zip(values, range(len(values)))))
 
     return {field.name: convert(column) for field, column in zip(batch.type, batch.flatten())}
 
 
-def at_prices(inputs: Inputs, prices: np.ndarray) -> Inputs:
-    """The same rows at other prices. ``prices`` has one line per candidate and one column per row."""
-    return {**inputs, "price": prices, "price_deviation": price_deviation(prices, inputs["historical_avg_price"])}
-
-
-def _goes_left(node: Node, inputs: Inputs) -> np.ndarray:
-    values = inputs[node.feature]
+def _goes_left(node: Node, values: np.ndarray | Categories) -> np.ndarray:
     if isinstance(values, np.ndarray):
         return values <= node.threshold
-    listed = pc.is_in(values.dictionary, pa.array(node.categories, values.dictionary.type), skip_nulls=True)
-    return listed.to_numpy(zero_copy_only=False)[values.indices.to_numpy()]
-
-
-def _leaf_values(nodes: Sequence[Node], inputs: Inputs) -> np.ndarray:
-    position_type = np.min_scalar_type(-len(nodes)).type
+    listed = np.zeros(len(values.code_of), dtype=bool)
+    listed[[values.code_of[name] for name in node.categories if name is not None and name in values.code_of]] = True
+    return listed.take(values.codes)
 
-    def leaf_below(position: int) -> np.ndarray:
-        node = nodes[position]
-        if node.feature is None:
-            return position_type(position)
-        left, right = leaf_below(node.left_node), leaf_below(node.right_node)
-        return right + _goes_left(node, inputs) * (left - right)
 
-    return np.array([node.leaf_value or 0.0 for node in nodes]).take(leaf_below(0))
+def _leaf_reached(nodes: Sequence[Node], inputs: Inputs, position: int = 0) -> np.ndarray:
+    node = nodes[position]
+    if node.feature is None:
+        return np.min_scalar_type(-len(nodes)).type(position)
+    left, right = _leaf_reached(nodes, inputs, node.left_node), _leaf_reached(nodes, inputs, node.right_node)
+    return right + _goes_left(node, inputs[node.feature]).view(np.int8) * (left - right)
 
 
 def raw_score(trees: Iterable[Tree], inputs: Inputs) -> np.ndarray:
     """The sum of the leaves reached, in the shape of ``inputs["price"]``."""
-    score = np.zeros(inputs["price"].shape)
-    for tree in trees:
-        score += _leaf_values(tree.nodes, inputs)
-    return score
+    score, sums, entry = np.zeros(inputs["price"].shape), np.zeros(1), np.int32(0)
+    for _, nodes in trees:
+        if len(sums) * len(nodes) > _LOOKUP_ENTRIES:
+            score += sums.take(entry, mode="wrap")
+            sums, entry = np.zeros(1), np.int32(0)
+        sums = np.add.outer(sums, [node.leaf_value or 0.0 for node in nodes]).ravel()
+        entry = entry * len(nodes) + _leaf_reached(nodes, inputs)
+    return score + sums.take(entry, mode="wrap")
+
+
+def boost_rounds(trees: Iterable[Tree]) -> list[int]:
+    """The distinct boosting rounds in ascending order."""
+    return sorted({tree.boost_round for tree in trees})
 
 
 def raw_score_by_round(trees: Sequence[Tree], inputs: Inputs) -> np.ndarray:
@@ -94,29 +106,33 @@ def raw_score_by_round(trees: Sequence[Tree], inputs: Inputs) -> np.ndarray:
     return np.cumsum([raw_score(group, inputs) for group in added], axis=0)
 
 
-def boost_rounds(trees: Iterable[Tree]) -> list[int]:
-    """The distinct boosting rounds in ascending order."""
-    return sorted({tree.boost_round for tree in trees})
-
-
-def responses(ensembles: Mapping[str, Sequence[Tree]], inputs: Inputs) -> dict[str, np.ndarray]:
+def responses(ensembles: Ensembles, inputs: Inputs) -> dict[str, np.ndarray]:
     """The two probabilities and the regular order size. A model without trees scores 0."""
-    success, large_order, quantity = (
-        raw_score(ensembles.get(name, ()), inputs) for name in ("success", "large_order", "quantity")
-    )
     with np.errstate(over="ignore"):
         return {
-            "prob_success": 1 / (1 + np.exp(-success)),
-            "prob_large_order": 1 / (1 + np.exp(-large_order)),
-            "pred_regular_qty": np.expm1(quantity),
+            "prob_success": 1 / (1 + np.exp(-raw_score(ensembles.get("success", ()), inputs))),
+            "prob_large_order": 1 / (1 + np.exp(-raw_score(ensembles.get("large_order", ()), inputs))),
+            "pred_regular_qty": np.expm1(raw_score(ensembles.get("quantity", ()), inputs)),
         }
 
 
-def as_structs(fields: Mapping[str, np.ndarray]) -> pa.StructArray:
-    """Arrays of one shape as a struct column; the values of each row stay together."""
-    return pa.StructArray.from_arrays([pa.array(values.T.ravel()) for values in fields.values()], list(fields))
+def outlook(ensembles: Ensembles, contexts: Inputs, prices: np.ndarray) -> dict[str, np.ndarray]:
+    """The responses and what they add up to, at ``prices`` with one line per candidate and one column per context."""
+    deviations = price_deviation(prices, contexts["historical_avg_price"])
+    seen = responses(ensembles, {**contexts, "price": prices, "price_deviation": deviations})
+    units = expected_quantity(seen["prob_large_order"], seen["pred_regular_qty"], contexts["large_quantity"])
+    revenue = expected_revenue(prices, seen["prob_success"], units)
+    return {"price": prices, **seen, "expected_quantity": units, "expected_revenue": revenue}
+
+
+def to_column(values: np.ndarray) -> pa.Array:
+    """One value per row, or from a two-dimensional array one list per row with that row's column."""
+    if values.ndim == 1:
+        return pa.array(values)
+    length, n_rows = values.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * length, values.T.ravel())
 
 
-def as_lists(values: pa.Array, n_rows: int) -> pa.ListArray:
-    """Consecutive values as one list per row, all of the same length."""
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * (len(values) // n_rows), values)
+def to_struct(fields: Mapping[str, np.ndarray]) -> pa.StructArray:
+    """Named arrays as the fields of a struct column."""
+    return pa.StructArray.from_arrays([to_column(values) for values in fields.values()], list(fields))

@@ -7,15 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.parsing import parse_customer_id, parse_number, parse_timestamp, text_or_null
+from pricewright.functions.parsing import account_number, finite_or_null, parse_decimal, parse_timestamp, text_or_null
 from pricewright.rules import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, RETURN_PREFIX
 
-_PARSERS = {
-    "quantity": parse_number,
-    "invoicedate": parse_timestamp,
-    "price": parse_number,
-    "customer_id": parse_customer_id,
-}
+_PARSERS = {"quantity": parse_decimal, "invoicedate": parse_timestamp, "price": parse_decimal, "customer_id": parse_decimal}
 
 
 def require_columns(present: Iterable[str], required: Iterable[str] = REQUIRED_COLUMNS) -> None:
@@ -35,13 +30,15 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     require_columns(raw.columns)
     texts = [name for name in ("invoice", "stockcode", *OPTIONAL_COLUMNS) if name in raw.columns]
     typed = F.struct(*[parse(F.col(name).cast("string")).alias(name) for name, parse in _PARSERS.items()])
-    # Filters are not pushed through a generator, so later conditions reuse the values instead of parsing again.
-    return (
-        raw.withColumn("_typed", F.explode(F.array(typed)))
-        .withColumns({name: F.col("_typed")[name] for name in _PARSERS})
-        .withColumns({name: text_or_null(F.col(name).cast("string")) for name in texts})
-        .drop("_typed")
-    )
+    fields = {
+        "quantity": finite_or_null(F.col("_typed.quantity")),
+        "invoicedate": F.col("_typed.invoicedate"),
+        "price": finite_or_null(F.col("_typed.price")),
+        "customer_id": account_number(F.col("_typed.customer_id")),
+        **{name: text_or_null(F.col(name).cast("string")) for name in texts},
+    }
+    # Expressions are not copied through a generator, so later conditions reuse the values instead of parsing again.
+    return raw.withColumn("_typed", F.explode(F.array(typed))).withColumns(fields).drop("_typed")
 
 
 def _defects() -> list[tuple[str, str, Column]]:

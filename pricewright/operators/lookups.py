@@ -12,7 +12,7 @@ from pricewright.operators.features import add_history
 from pricewright.operators.quantiles import exact_quantiles
 from pricewright.operators.ranking import is_merchandise, leading_customers, leading_products
 from pricewright.operators.running import OrderedGroups
-from pricewright.rules import LARGE_ORDER_UNITS, LEADING_CUSTOMERS, LEADING_PRODUCTS, PAIR, TIME_ORDER
+from pricewright.rules import LARGE_ORDER_UNITS, LEADING_CUSTOMERS, LEADING_PRODUCTS, PAIR, PRODUCT_TERMS, TIME_ORDER
 from pricewright.sources.scratch import stage
 from pricewright.sources.tables import small_table
 
@@ -21,7 +21,6 @@ CUSTOMER_CONTEXT = ("month", "weekday", "hour", "customer_trade_count", "custome
 PRODUCT_CONTEXT = ("product_trade_count", "product_rejection_rate")
 CONTEXT = (*CUSTOMER_CONTEXT, *PRODUCT_CONTEXT)
 
-PRODUCT_TERMS = ("historical_avg_price", "large_quantity")
 UNKNOWN_PRODUCT_PRICE = 1.0
 
 

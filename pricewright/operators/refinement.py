@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.formulas import expected_quantity, expected_revenue
 from pricewright.models import trees
 from pricewright.models.bundle import TreeModels, task_function
 from pricewright.operators.search import best_prices, grid_ends
@@ -32,7 +31,7 @@ def refine_prices(
     ensembles, min_success, intervals = models.ensembles, search.min_success, search.steps - 1
 
     def refine(context: pa.Array, start: pa.Array) -> pa.Array:
-        price, revenue, lowest, highest, large_quantity = (np.array(column) for column in start.flatten())
+        price, revenue, lowest, highest = trees.read_inputs(start).values()
         step = (highest - lowest) / intervals
         halvings = np.zeros(len(price), dtype=np.int32)
         for _ in range(max_halvings):
@@ -42,19 +41,18 @@ def refine_prices(
             step[rows] /= 2
             halvings[rows] += 1
             tried = np.array([price[rows] - step[rows], price[rows] + step[rows]])
-            response = trees.responses(ensembles, trees.at_prices(trees.read_inputs(context.take(rows)), tried))
-            units = expected_quantity(response["prob_large_order"], response["pred_regular_qty"], large_quantity[rows])
-            allowed = (lowest[rows] <= tried) & (tried <= highest[rows]) & (response["prob_success"] >= min_success)
-            earned = np.where(allowed, expected_revenue(tried, response["prob_success"], units), 0.0)
+            outlook = trees.outlook(ensembles, trees.read_inputs(context.take(rows)), tried)
+            allowed = (lowest[rows] <= tried) & (tried <= highest[rows]) & (outlook["prob_success"] >= min_success)
+            earned = np.where(allowed, outlook["expected_revenue"], 0.0)
             # The lower price is tried first, so it keeps a tie.
             for side_price, side_revenue in zip(tried, earned):
                 better = side_revenue > revenue[rows]
                 price[rows[better]], revenue[rows[better]] = side_price[better], side_revenue[better]
-        return trees.as_structs({"refined_price": price, "refined_revenue": revenue, "n_rounds": halvings})
+        return trees.to_struct({"refined_price": price, "refined_revenue": revenue, "n_rounds": halvings})
 
     ends = grid_ends(search)
     grid_result = F.col("recommended_price").alias("grid_price"), F.col("max_expected_revenue").alias("grid_revenue")
-    start = F.struct(*grid_result, F.least(*ends).alias("lowest"), F.greatest(*ends).alias("highest"), "large_quantity")
+    start = F.struct(*grid_result, F.least(*ends).alias("lowest"), F.greatest(*ends).alias("highest"))
     refined = task_function(refine, "refined_price double, refined_revenue double, n_rounds int")
     return (
         best_prices(contexts, models, search)

@@ -5,6 +5,8 @@ The input is clean lines with a unique, orderable ``line_id``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,17 @@ def nearest_sales(clean: DataFrame, timelines: OrderedGroups | None = None) -> D
     """
     lines = clean.where(F.col("stockcode").isNotNull()).select(*PAIR, *PAIR_TIMELINES.order, "quantity")
     timelines = timelines or split_hot(lines, PAIR_TIMELINES)[0]
-    sale, units = is_sale(), F.col("units")
+    hot = timelines.is_split()
+
+    # Most pairs have no return. A hash join inside each partition spares their lines the sorting.
+    whole = replace(timelines, cuts=())
+    returned = whole.partitioned(lines.where(~hot & ~is_sale()).select(PAIR)).hint("shuffle_hash")
+    nearest = _nearest_sales(whole.partitioned(lines.where(~hot)).join(returned, PAIR, "left_semi"), whole)
+    return nearest.unionByName(_nearest_sales(lines.where(hot), timelines)) if timelines.cuts else nearest
 
+
+def _nearest_sales(lines: DataFrame, timelines: OrderedGroups) -> DataFrame:
+    sale, units = is_sale(), F.col("units")
     sold_at = F.when(sale, F.col("invoicedate"))
     candidates = {
         "sale_time": highest(sold_at),
@@ -48,7 +59,7 @@ def nearest_sales(clean: DataFrame, timelines: OrderedGroups | None = None) -> D
     }
     anchored = timelines.preceding(lines, candidates).withColumns(anchors).where(F.col("sale_time").isNotNull())
 
-    # Without a hot pair no instant of a pair is hot either, and the second pass needs no shuffle of its own.
+    # A pair that is whole in its partition needs no second shuffle. A single instant of a hot pair may be hot itself.
     by_units = OrderedGroups([*PAIR, "sale_time"], ["units", "transaction_type", "line_id"])
     if timelines.cuts:
         anchored = stage(anchored, "anchored-returns")

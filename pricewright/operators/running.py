@@ -22,6 +22,8 @@ MIN_SLICE_ROWS_SETTING = "spark.pricewright.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 PREFERRED_MAX_SLICE_ROWS = 2_000_000
 SLICES_PER_CORE = 4
+SLICES_PER_PARTITION = 2
+MIN_PARTITION_ROWS = 10_000
 
 # These two bound the collected sample, the cut points and the broadcast carry-overs at any data size.
 MAX_SLICES = 16_384
@@ -54,17 +56,25 @@ def lowest(value: Column) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by the non-null ``order`` columns. ``split_hot`` fills in ``cuts``."""
+    """Rows grouped by ``keys`` and sorted by the non-null ``order`` columns.
+
+    ``split_hot`` fills in the ``cuts`` and the number of ``partitions`` that suit a table.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[Row] = ()
+    partitions: int | None = None
 
     def position(self) -> Column:
         """A row's place in one ordering of all groups. Groups whose hashes collide merely share cut points."""
         group = F.xxhash64(*self.keys) if self.keys else F.lit(0).cast("long")
         return F.struct(group.alias("_group"), *self.order)
 
+    def is_split(self) -> Column:
+        """Whether a row's group has cut points."""
+        return self.position()["_group"].isin(sorted({cut[0] for cut in self.cuts}))
+
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cut points at or before the row, by an unrolled binary search."""
         rows = rows.withColumns({"_position": self.position(), "_slice": F.lit(0)})
@@ -76,6 +86,14 @@ class OrderedGroups:
             rows = rows.withColumn("_slice", F.col("_slice") * 2 + beyond)
         return rows.drop("_position")
 
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        """The rows with each group, or each slice of one, in one partition.
+
+        Left to itself, a window would accept an existing partitioning by key and keep a group's slices together.
+        """
+        rows, keys = (self.with_slice(rows), [*self.keys, "_slice"]) if self.cuts else (rows, self.keys)
+        return rows.repartition(self.partitions, *keys) if self.partitions and keys else rows
+
     def preceding(self, rows: DataFrame, measures: Mapping[str, Measure], source: DataFrame | None = None) -> DataFrame:
         """Add each measure over the earlier rows of the row's group.
 
@@ -96,16 +114,15 @@ class OrderedGroups:
 
         if not self.cuts:
             window = rows_before(self.keys, self.order)
-            return rows.withColumns(
+            return self.partitioned(rows).withColumns(
                 {name: m.merge(m.aggregate(m.value).over(window), F.lit(None)) for name, m in measures.items()}
             )
 
         piece = [*self.keys, "_slice"]
         earlier_slices = rows_before(self.keys, ["_slice"])
         carried = [m.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, m in measures.items()]
-        hot_rows = source.where(self.position()["_group"].isin(sorted({cut[0] for cut in self.cuts})))
         carry_overs = (
-            self.with_slice(hot_rows)
+            self.with_slice(source.where(self.is_split()))
             .groupBy(*piece)
             .agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
             .select(F.struct(*piece).alias("_piece"), F.struct(*carried).alias("_carried"))
@@ -114,10 +131,8 @@ class OrderedGroups:
         merged = {
             name: m.merge(m.aggregate(m.value).over(window), F.col("_carried")[name]) for name, m in measures.items()
         }
-        # An existing partitioning by key would satisfy the window and keep the slices together, so it is replaced.
         return (
-            self.with_slice(rows)
-            .repartition(*piece)
+            self.partitioned(rows)
             .join(F.broadcast(carry_overs), F.struct(*piece) == F.col("_piece"), "left")
             .withColumns(merged)
             .drop("_slice", "_piece", "_carried")
@@ -131,11 +146,13 @@ def split_hot(rows: DataFrame, *groupings: OrderedGroups) -> list[OrderedGroups]
     """
     spark = rows.sparkSession
     n_rows = rows.count()
-    fair_share = n_rows / (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(min(fair_share, PREFERRED_MAX_SLICE_ROWS), smallest, n_rows / MAX_SLICES)
+    slice_rows = max(min(n_rows / (SLICES_PER_CORE * cores), PREFERRED_MAX_SLICE_ROWS), smallest, n_rows / MAX_SLICES)
+    partition_rows = SLICES_PER_PARTITION * min(slice_rows, PREFERRED_MAX_SLICE_ROWS)
+    partitions = max(1, min(cores, n_rows // MIN_PARTITION_ROWS), int(n_rows / partition_rows))
     if n_rows <= slice_rows:
-        return list(groupings)
+        return [replace(grouping, partitions=partitions) for grouping in groupings]
 
     stride = int(min(SAMPLES_PER_SLICE, slice_rows))
     sample = rows.sample(stride / slice_rows, seed=0).select([grouping.position() for grouping in groupings]).collect()
@@ -143,7 +160,7 @@ def split_hot(rows: DataFrame, *groupings: OrderedGroups) -> list[OrderedGroups]
     for index, grouping in enumerate(groupings):
         groups = itertools.groupby(sorted(row[index] for row in sample), key=lambda position: position[0])
         cuts = [cut for _, members in groups for cut in itertools.islice(members, stride, None, stride)]
-        split.append(replace(grouping, cuts=cuts))
+        split.append(replace(grouping, cuts=cuts, partitions=partitions))
     return split
 
 

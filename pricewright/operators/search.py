@@ -1,20 +1,27 @@
 """The price search: score a grid of prices for each context and pick the one that earns most.
 
 A context is a row with a pair's ids, its model inputs other than price, and the product terms. Its whole
-revenue curve stays in that row as an array, so the search shuffles nothing and its cost is linear in pairs.
+revenue curve stays in that row as arrays, so the search shuffles nothing and its cost is linear in pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.formulas import expected_quantity, expected_revenue
-from pricewright.models.bundle import RESPONSES, TreeModels
+from pricewright.models import trees
+from pricewright.models.bundle import RESPONSES, TreeModels, task_function
 from pricewright.rules import PAIR, PriceSearch
 
 RECOMMENDATION_COLUMNS = (*PAIR, "historical_avg_price", "recommended_price", "max_expected_revenue")
 
+# What the choice of a price depends on.
+VERDICT = ("prob_success", "expected_revenue")
+
 
 def grid_ends(search: PriceSearch) -> tuple[Column, Column]:
     """The first and the last candidate price. For a nearly free product the floor makes the grid run downwards."""
@@ -25,30 +32,33 @@ def grid_ends(search: PriceSearch) -> tuple[Column, Column]:
 def grid_price(index: Column, search: PriceSearch) -> Column:
     """The candidate price at a place on the evenly spaced grid."""
     first, last = grid_ends(search)
-    return first + index * (last - first) / (search.steps - 1)
+    return first + index * ((last - first) / (search.steps - 1))
 
 
-def grid_responses(models: TreeModels, search: PriceSearch) -> Column:
-    """An array of every candidate price with the models' responses to it."""
-    return models.responses_at(F.transform(F.sequence(F.lit(0), F.lit(search.steps - 1)), lambda i: grid_price(i, search)))
+def curve(models: TreeModels, first: Column, last: Column, steps: int, fields: Sequence[str] = VERDICT) -> Column:
+    """A struct with an array per field: the models' outlook for an encoded context at evenly spaced prices."""
+    ensembles = models.ensembles
 
+    def score(contexts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        prices = np.linspace(np.asarray(firsts), np.asarray(lasts), steps)
+        outlook = trees.outlook(ensembles, trees.read_inputs(contexts), prices)
+        return trees.to_struct({name: outlook[name] for name in fields})
 
-def _quantity(response: Column) -> Column:
-    return expected_quantity(response["prob_large_order"], response["pred_regular_qty"], F.col("large_quantity"))
+    return task_function(score, ", ".join(f"{name} array<double>" for name in fields))(models.context(), first, last)
 
 
-def _revenue(response: Column) -> Column:
-    return expected_revenue(response["price"], response["prob_success"], _quantity(response))
+def grid_curve(models: TreeModels, search: PriceSearch, fields: Sequence[str] = VERDICT) -> Column:
+    """The ``curve`` over the grid of candidate prices."""
+    return curve(models, *grid_ends(search), search.steps, fields)
 
 
-def allowed_revenues(responses: Column, min_success: Column | float) -> Column:
-    """The expected revenue of each response; 0 where it is negative or the price is too likely to be refused."""
+def allowed_revenues(scored: Column, min_success: float) -> Column:
+    """The revenues of a curve, with 0 where one is negative or its price is too likely to be refused."""
 
-    def allowed(response: Column) -> Column:
-        revenue = F.when(response["prob_success"] >= min_success, F.nanvl(_revenue(response), F.lit(0.0)))
-        return F.greatest(revenue, F.lit(0.0))
+    def allowed(accepted: Column, revenue: Column) -> Column:
+        return F.when((accepted >= min_success) & (revenue > 0), F.nanvl(revenue, F.lit(0.0))).otherwise(0.0)
 
-    return F.transform(responses, allowed)
+    return F.zip_with(scored["prob_success"], scored["expected_revenue"], allowed)
 
 
 def winner(revenues: Column) -> Column:
@@ -59,39 +69,44 @@ def winner(revenues: Column) -> Column:
 
 def revenue_curves(contexts: DataFrame, models: TreeModels, search: PriceSearch = PriceSearch()) -> DataFrame:
     """One row per pair and candidate price, including the prices that the search would rule out."""
-    scored = models.encode(contexts).select(*PAIR, "large_quantity", grid_responses(models, search).alias("responses"))
-    response = F.col("response")
-    return scored.select("*", F.posexplode("responses").alias("grid_index", "response")).select(
-        *PAIR,
-        "grid_index",
-        "response.*",
-        _quantity(response).alias("expected_quantity"),
-        _revenue(response).alias("expected_revenue"),
-        (response["prob_success"] >= search.min_success).alias("feasible"),
+    fields = "price", *RESPONSES, "expected_quantity", "expected_revenue"
+    return (
+        models.encode(contexts)
+        .select(*PAIR, grid_curve(models, search, fields).alias("curve"))
+        .select(*PAIR, "curve.*")
+        .select(*PAIR, F.posexplode(F.arrays_zip(*fields)).alias("grid_index", "point"))
+        .select(*PAIR, "grid_index", "point.*", (F.col("point.prob_success") >= search.min_success).alias("feasible"))
     )
 
 
 def best_prices(
-    contexts: DataFrame, models: TreeModels, search: PriceSearch = PriceSearch(), offer: Column | None = None
+    contexts: DataFrame,
+    models: TreeModels,
+    search: PriceSearch = PriceSearch(),
+    offer: Column | None = None,
+    with_responses: bool = False,
 ) -> DataFrame:
-    """Add ``recommended_price``, ``max_expected_revenue``, ``grid_index``, its responses, and all ``revenues``.
+    """Add ``recommended_price``, ``max_expected_revenue``, the winner's ``grid_index`` and all allowed ``revenues``.
 
-    If no allowed price earns anything, the usual price is kept, with revenue 0 and the rest null. Given an
-    ``offer``, a price to judge as it stands, ``offer_prob_success`` and ``offer_revenue`` are added as well.
+    If no allowed price earns anything, the usual price is kept, with revenue 0 and no winner. ``with_responses``
+    adds the winner's three responses. Given an ``offer``, a price to judge as it stands, ``offer_prob_success``
+    and ``offer_revenue`` are added as well.
     """
-    scores = {"responses": grid_responses(models, search)}
+    responses = RESPONSES if with_responses else ()
+    curves = {"_grid": grid_curve(models, search, sorted({*VERDICT, *responses}))}
+    results = {
+        "recommended_price": F.coalesce(grid_price(F.col("grid_index"), search), "historical_avg_price"),
+        **{name: F.get(f"_grid.{name}", "grid_index") for name in responses},
+    }
     if offer is not None:
-        scores["offered"] = F.when(offer.isNotNull(), models.responses_at(F.array(offer))[0])
-    best = F.get("responses", F.col("grid_index"))
-    priced = (
+        curves["_offer"] = F.when(offer.isNotNull(), curve(models, offer, offer, 1))
+        results["offer_prob_success"] = F.get("_offer.prob_success", 0)
+        results["offer_revenue"] = F.get("_offer.expected_revenue", 0)
+    return (
         models.encode(contexts)
-        .withColumns(scores)
-        .withColumn("revenues", allowed_revenues(F.col("responses"), search.min_success))
+        .withColumns(curves)
+        .withColumn("revenues", allowed_revenues(F.col("_grid"), search.min_success))
         .withColumns({"grid_index": winner(F.col("revenues")), "max_expected_revenue": F.array_max("revenues")})
-        .withColumns({name: best[name] for name in RESPONSES})
-        .withColumn("recommended_price", F.coalesce(best["price"], "historical_avg_price"))
+        .withColumns(results)
+        .drop(*curves)
     )
-    if offer is not None:
-        offered = F.col("offered")
-        priced = priced.withColumns({"offer_prob_success": offered["prob_success"], "offer_revenue": _revenue(offered)})
-    return priced.drop(*scores)

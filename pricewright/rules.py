@@ -32,6 +32,9 @@ MODEL_INPUTS = (
     "price_deviation",
 )
 
+# What the revenue formula needs to know of a product: its usual price and the size of its typical bulk order.
+PRODUCT_TERMS = ("historical_avg_price", "large_quantity")
+
 RETURN_PREFIX = "C"  # An invoice number that starts with this marks a return.
 POSTAGE_CODE = "DOT"  # Postage is billed like a product but is not chosen for pricing.
 LARGE_ORDER_UNITS = 500  # An order of at least this many units is a bulk order.
