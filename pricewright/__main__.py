@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.catalog import jobs
 from pricewright.models.boosting import Boosting
+from pricewright.models.tasks import DEFAULT_WEIGHTING, WEIGHTINGS
 from pricewright.plans.common import result_table
 from pricewright.plans.end_to_end import PricingSettings, run_pricing
 from pricewright.session import build_session
@@ -32,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     price.add_argument("--customers", type=int, default=defaults.n_customers, help="leading customers to price")
     price.add_argument("--products", type=int, default=defaults.n_products, help="leading products to price")
     price.add_argument("--trees", type=int, default=defaults.boosting.max_rounds, help="most trees per model")
+    price.add_argument("--weighting", choices=WEIGHTINGS, default=DEFAULT_WEIGHTING, help="of sales against rejections")
 
     job = commands.add_parser("job", help="run one job on a folder of input tables")
     job.add_argument("name", choices=jobs(), metavar="name", help="as listed by the jobs command")
@@ -44,7 +46,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _price(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     settings = PricingSettings(
-        options.test_year, options.large_order_units, options.customers, options.products, Boosting(options.trees)
+        test_year=options.test_year,
+        large_order_units=options.large_order_units,
+        n_customers=options.customers,
+        n_products=options.products,
+        boosting=Boosting(max_rounds=options.trees, success_weighting=options.weighting),
     )
     run_pricing(spark, options.paths, options.output, settings, options.rebuild)
     reports = "metrics", "top_recommendations", "feature_importance"

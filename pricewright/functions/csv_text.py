@@ -13,10 +13,11 @@ UTF8 = "UTF-8"
 FALLBACK_ENCODING = "ISO-8859-1"
 
 # Every repetition is possessive, so matching takes linear time and no stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+# Captures what stands between a field's quotes or, if it has none, everything up to the comma.
+_FIELD_AND_COMMA = rf'"?((?<="){_INSIDE_QUOTES}(?=",)|(?<!")[^,]*+)"?,'
 
 
 def is_utf8(content: Column) -> Column:
@@ -50,15 +51,14 @@ def first_record(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, with their quotes still on."""
+    """The fields of a record, without their enclosing quotes."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def field_value(field: Column) -> Column:
     """The text that a field stands for, or null if that is empty."""
-    unquoted = F.replace(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def header_names(record: Column) -> Column:

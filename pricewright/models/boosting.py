@@ -19,7 +19,7 @@ from pricewright.models.bundle import TreeModels
 from pricewright.models.calibration import calibrate
 from pricewright.models.encoding import IdEffects, encoded_name
 from pricewright.models.stopping import PATIENCE, Curve, learning_curve
-from pricewright.models.tasks import Task
+from pricewright.models.tasks import DEFAULT_WEIGHTING, Task
 from pricewright.models.trees import Node, Tree
 
 # Each tree level is one Spark job over cached rows. Smaller partitions cost more to schedule than to scan,
@@ -39,6 +39,7 @@ class Boosting:
     max_bins: int = 64
     patience: int = PATIENCE
     seed: int = 42
+    success_weighting: str = DEFAULT_WEIGHTING
 
 
 class Fit(NamedTuple):

@@ -13,6 +13,10 @@ from pricewright.rules import LARGE_ORDER_UNITS, MODEL_INPUTS, TEST_YEAR
 
 LABELS = ("is_success", "is_large_order", "quantity_log")
 
+# How the acceptance model may weight sales against rejections: up, not at all, or down until the classes balance.
+WEIGHTINGS = ("majority", "none", "balanced")
+DEFAULT_WEIGHTING = "majority"
+
 
 @dataclass(frozen=True)
 class Task:
@@ -107,6 +111,12 @@ def class_weights(targets: DataFrame) -> DataFrame:
     return targets.agg(both.alias("classifiers")).select(F.inline("classifiers"))
 
 
-def positive_weights(targets: DataFrame) -> dict[str, float]:
-    """The weights of ``class_weights`` by model name."""
-    return {row.model_name: row.positive_weight for row in class_weights(targets).collect()}
+def success_weights(majority_weight: float) -> dict[str, float]:
+    """The weight of a sale under each weighting, given that of ``class_weights``."""
+    return dict(zip(WEIGHTINGS, (majority_weight, 1.0, 1 / majority_weight)))
+
+
+def positive_weights(targets: DataFrame, weighting: str = DEFAULT_WEIGHTING) -> dict[str, float]:
+    """The weights of ``class_weights`` by model name, with that of sales under the chosen weighting."""
+    weights = {row.model_name: row.positive_weight for row in class_weights(targets).collect()}
+    return weights | {SUCCESS.name: success_weights(weights[SUCCESS.name])[weighting]}

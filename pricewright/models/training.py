@@ -26,7 +26,7 @@ def stored_training_sets(
 
 def fit_held_out(sets: DataFrame, *tasks: Task, boosting: Boosting = Boosting()) -> tuple[Fit, dict[str, float]]:
     """Fit before the test year with each classifier's class weight, and stop on the test year. Also returns the weights."""
-    weights = positive_weights(sets) if any(task.is_classifier for task in tasks) else {}
+    weights = positive_weights(sets, boosting.success_weighting) if any(task.is_classifier for task in tasks) else {}
     return fit_models(sets, [task.held_out().weighted(weights.get(task.name, 1.0)) for task in tasks], boosting), weights
 
 
@@ -74,5 +74,5 @@ def train_final_models(sets: DataFrame, boosting: Boosting = Boosting()) -> Tree
     Bulk orders are not weighted up here, because the revenue formula takes their probability at face value.
     """
     require_rows(sets, "The feature table")
-    success = SUCCESS.weighted(positive_weights(sets)[SUCCESS.name])
+    success = SUCCESS.weighted(positive_weights(sets, boosting.success_weighting)[SUCCESS.name])
     return fit_models(sets, [success, LARGE_ORDER, QUANTITY], boosting).models

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.parsing import account_number, finite_or_null, parse_decimal, parse_timestamp, text_or_null
-from pricewright.rules import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, RETURN_PREFIX
+from pricewright.rules import LINE_FIELDS, REQUIRED_COLUMNS, RETURN_PREFIX
 
 _PARSERS = {"quantity": parse_decimal, "invoicedate": parse_timestamp, "price": parse_decimal, "customer_id": parse_decimal}
 
@@ -26,16 +26,16 @@ def is_return() -> Column:
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:
-    """Type the exported fields in place, with null for anything unreadable. Other columns pass through."""
+    """Type the exported fields in place, with null for anything unreadable or absent. Other columns pass through."""
     require_columns(raw.columns)
-    texts = [name for name in ("invoice", "stockcode", *OPTIONAL_COLUMNS) if name in raw.columns]
+    texts = {name: F.col(name) if name in raw.columns else F.lit(None) for name in LINE_FIELDS if name not in _PARSERS}
     typed = F.struct(*[parse(F.col(name).cast("string")).alias(name) for name, parse in _PARSERS.items()])
     fields = {
         "quantity": finite_or_null(F.col("_typed.quantity")),
         "invoicedate": F.col("_typed.invoicedate"),
         "price": finite_or_null(F.col("_typed.price")),
         "customer_id": account_number(F.col("_typed.customer_id")),
-        **{name: text_or_null(F.col(name).cast("string")) for name in texts},
+        **{name: text_or_null(text.cast("string")) for name, text in texts.items()},
     }
     # Expressions are not copied through a generator, so later conditions reuse the values instead of parsing again.
     return raw.withColumn("_typed", F.explode(F.array(typed))).withColumns(fields).drop("_typed")

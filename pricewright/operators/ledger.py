@@ -34,7 +34,12 @@ class Ledger:
 
     @classmethod
     def from_raw(cls, raw: DataFrame, columns: Sequence[str] = ("*",), rule: ReturnRule = ReturnRule()) -> Ledger:
-        """Clean raw lines that have a unique ``line_id``, parsing them once and keeping the given columns."""
+        """Clean raw lines, parsing them once and keeping the given columns.
+
+        Lines without a unique ``line_id`` are given one in the order in which they are read; storing them fixes it.
+        """
+        if "line_id" not in raw.columns:
+            raw = raw.withColumn("line_id", F.monotonically_increasing_id())
         return cls(stage(clean_lines(raw).select(*columns), "clean-lines"), rule)
 
     @cached_property

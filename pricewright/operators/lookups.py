@@ -84,8 +84,8 @@ class ContextLookup:
     """Gives any customer-product pair its search context, from stored snapshots and product terms."""
 
     def __init__(self, snapshots: DataFrame, terms: DataFrame):
-        self._snapshots = snapshots
-        self._terms = terms
+        self.snapshots = snapshots
+        self.terms = terms
 
     @classmethod
     def build(
@@ -102,9 +102,9 @@ class ContextLookup:
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add the context, the product terms, ``pair_seen``, and ``is_known`` if both parties have any history."""
-        rows = pairs.join(self._terms, "stockcode", "left")
+        rows = pairs.join(self.terms, "stockcode", "left")
         for entity, keys in (("pair", PAIR), ("customer", ["customer_id"]), ("product", ["stockcode"])):
-            latest = self._snapshots.where(F.col("entity") == entity)
+            latest = self.snapshots.where(F.col("entity") == entity)
             rows = rows.join(latest.select(*keys, F.struct(*CONTEXT).alias(f"_{entity}")), keys, "left")
         pair, customer, product = F.col("_pair"), F.col("_customer"), F.col("_product")
         return rows.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.aggregates import line_value, sum_if
@@ -13,7 +13,7 @@ from pricewright.functions.calendar import hours_between, month_start
 from pricewright.operators import returns
 from pricewright.operators.cleaning import is_valid, parse_lines, transaction_type
 from pricewright.operators.ledger import LEDGER_COLUMNS, Ledger
-from pricewright.rules import PAIR, ReturnRule
+from pricewright.rules import ReturnRule
 from pricewright.sources.scratch import stage
 
 RETURN_REASONS = ("price_rejection", "quality_issue", "demand_miscalculation", "operational_error", "unmatched")
@@ -24,35 +24,19 @@ QUANTITY_TOLERANCE = 1e-9
 
 def candidate_counts(ledger: Ledger) -> DataFrame:
     """How many earlier sales each return could reverse, how many share the latest time, and how many fit equally."""
-    instant = [*PAIR, "sale_time"]
-    nearest = stage(returns.nearest_sales(ledger.clean, ledger.pair_timelines), "nearest-sales")
-    sales = ledger.clean.where(returns.is_sale()).withColumnRenamed("invoicedate", "sale_time")
-
-    # A null quantity stands for all the sales of an instant.
-    counts = sales.groupingSets([[*instant, "quantity"], instant], *instant, "quantity").count()
-    counts = stage(counts.select(F.struct(*instant, "quantity").alias("lookup"), "count"), "sale-counts")
-
-    min_diff = F.least("smaller", "larger")["qty_diff"]
-    best_fits = [F.when(F.col(side)["qty_diff"] == min_diff, F.col(side)["sold"]) for side in ("smaller", "larger")]
-    wanted = F.explode(F.array_distinct(F.array(F.lit(None), *best_fits)))
-    summary = {
-        "min_qty_diff": min_diff,
-        "min_delta_hours": hours_between(F.col("sale_time"), F.col("invoicedate")),
-        "max_delta_hours": hours_between(F.col("first_sale_time"), F.col("invoicedate")),
-    }
-    matched = (
-        nearest.withColumns(summary)
-        .withColumn("quantity", wanted)
-        .join(counts, F.struct(*instant, "quantity") == F.col("lookup"), "left")
-        .groupBy("line_id", "n_candidates", *summary)
-        .agg(
-            sum_if(F.isnull("quantity"), F.col("count")).alias("n_latest"),
-            sum_if(F.isnotnull("quantity"), F.col("count")).alias("n_tied"),
-        )
+    min_diff = F.least(*returns.SIDES)["qty_diff"]
+    smaller, larger = (
+        F.when(F.col(side)["qty_diff"] == min_diff, F.col(f"n_{side}")).otherwise(0) for side in returns.SIDES
     )
-    tallies = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_candidates", "n_latest", "n_tied")]
     every_return = ledger.clean.where(~returns.is_sale()).select("line_id")
-    return every_return.join(matched, "line_id", "left").select(F.col("line_id").alias("neg_id"), *tallies, *summary)
+    return every_return.join(returns.nearest_sales(ledger.clean, ledger.pair_timelines), "line_id", "left").select(
+        F.col("line_id").alias("neg_id"),
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_candidates", "n_latest")],
+        (smaller + larger).alias("n_tied"),
+        min_diff.alias("min_qty_diff"),
+        hours_between(F.col("sale_time"), F.col("invoicedate")).alias("min_delta_hours"),
+        hours_between(F.col("first_sale_time"), F.col("invoicedate")).alias("max_delta_hours"),
+    )
 
 
 def returned_sales(matches: DataFrame, rule: ReturnRule = ReturnRule()) -> DataFrame:
@@ -91,30 +75,36 @@ def reasons_by_product(ledger: Ledger) -> DataFrame:
 def rule_sensitivity(
     ledger: Ledger, hours_limits: Sequence[int] = (6, 12, 24, 48, 72), ratio_percents: Sequence[int] = (50, 80, 95, 100)
 ) -> DataFrame:
-    """The labels and the size of the curated ledger under each combination of limits, from one pass over the matches."""
-    limits = list(itertools.product(hours_limits, ratio_percents))
-    events = [returns.return_event(hours, percent / 100) for hours, percent in limits]
-    per_sale = ledger.matches.groupBy("pos_id").agg(
-        *[F.array([F.count_if(event == kind) for event in events]).alias(kind) for kind in ("quality_return", "other_return")]
+    """The labels and the size of the curated ledger under each combination of limits. Returns are matched once."""
+    matches = stage(ledger.matches.select("pos_id", "delta_hours", "return_ratio"), "matches")
+    # A sale is removed if its latest return is late or its smallest one is partial.
+    sales = matches.groupBy("pos_id").agg(
+        F.max("delta_hours").alias("delta_hours"), F.min("return_ratio").alias("return_ratio")
     )
-    n_lines, n_returns = ledger.clean.agg(F.count("*"), F.count_if(~returns.is_sale())).first()
-
-    def outcome(index: int, hours: int, percent: int) -> Column:
-        quality, other = F.col("quality_return")[index], F.col("other_return")[index]
-        n_quality, n_other = (F.coalesce(F.sum(count), F.lit(0)) for count in (quality, other))
-        n_removed = F.count_if(quality + other > 0)
-        return F.struct(
-            F.lit(hours).alias("hours_limit"),
-            F.lit(percent).alias("ratio_percent"),
-            (n_returns - n_quality - n_other).alias("n_price_rejection"),
+    totals = ledger.clean.agg(F.count("*").alias("n_lines"), F.count_if(~returns.is_sale()).alias("n_returns"))
+    limits = [
+        F.struct(F.lit(hours).alias("hours_limit"), F.lit(percent).alias("ratio_percent"))
+        for hours, percent in itertools.product(hours_limits, ratio_percents)
+    ]
+
+    rule, is_sale = (F.col("hours_limit"), F.col("ratio_percent") / 100), F.col("is_sale")
+    n_quality = F.count_if(~is_sale & (returns.return_event(*rule) == "quality_return"))
+    n_other = F.count_if(~is_sale & (returns.return_event(*rule) == "other_return"))
+    n_removed = F.count_if(is_sale & returns.removes_sale(*rule))
+    return (
+        matches.withColumn("is_sale", F.lit(False))
+        .unionByName(sales.withColumn("is_sale", F.lit(True)))
+        .unionByName(totals, allowMissingColumns=True)
+        .select("*", F.inline(F.array(limits)))
+        .groupBy("hours_limit", "ratio_percent")
+        .agg(
+            (F.sum("n_returns") - n_quality - n_other).alias("n_price_rejection"),
             n_quality.alias("n_quality_return"),
             n_other.alias("n_other_return"),
             n_removed.alias("n_removed_sales"),
-            (n_lines - n_quality - n_other - n_removed).alias("n_curated"),
+            (F.sum("n_lines") - n_quality - n_other - n_removed).alias("n_curated"),
         )
-
-    outcomes = F.array([outcome(index, *limit) for index, limit in enumerate(limits)])
-    return per_sale.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+    )
 
 
 def preparation_funnel(raw: DataFrame, rule: ReturnRule = ReturnRule()) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.calendar import hours_between
@@ -17,6 +17,9 @@ from pricewright.sources.scratch import stage
 
 # 'negative' sorts before 'positive', so the sales of a return's own instant do not precede it.
 PAIR_TIMELINES = OrderedGroups(PAIR, ["invoicedate", "transaction_type", "line_id"])
+_BY_UNITS = OrderedGroups([*PAIR, "sale_time"], ["units", "transaction_type", "line_id"])
+
+SIDES = ("smaller", "larger")
 
 
 def is_sale() -> Column:
@@ -27,26 +30,49 @@ def is_sale() -> Column:
 def nearest_sales(clean: DataFrame, timelines: OrderedGroups | None = None) -> DataFrame:
     """For each return that has earlier sales of its customer and product, a summary of those candidates.
 
-    Returns are never joined to all their candidates. One ordered pass over each pair finds the latest
-    earlier instant with a sale (``sale_time``). A second pass orders that instant's sales and their
-    returns by units, and finds the closest sale on each side (``smaller`` and ``larger``), each a struct
-    of ``qty_diff``, ``pos_id`` and ``sold``, or null.
+    Returns are never joined to all their candidates. One ordered pass over each pair counts them
+    (``n_candidates``) and finds their first and latest instant (``first_sale_time``, ``sale_time``). A second
+    pass orders the ``n_latest`` sales of that instant and their returns by units, and finds the closest sale on
+    each side. ``smaller`` and ``larger`` are null or a struct of its ``qty_diff``, ``pos_id`` and units ``sold``;
+    ``n_smaller`` and ``n_larger`` count the sales of just that size.
 
     ``timelines`` is ``PAIR_TIMELINES`` as split for these lines, if the caller has it already.
     """
     lines = clean.where(F.col("stockcode").isNotNull()).select(*PAIR, *PAIR_TIMELINES.order, "quantity")
     timelines = timelines or split_hot(lines, PAIR_TIMELINES)[0]
-    hot = timelines.is_split()
-
-    # Most pairs have no return. A hash join inside each partition spares their lines the sorting.
-    whole = replace(timelines, cuts=())
-    returned = whole.partitioned(lines.where(~hot & ~is_sale()).select(PAIR)).hint("shuffle_hash")
-    nearest = _nearest_sales(whole.partitioned(lines.where(~hot)).join(returned, PAIR, "left_semi"), whole)
-    return nearest.unionByName(_nearest_sales(lines.where(hot), timelines)) if timelines.cuts else nearest
+    nearest = _in_ordinary_pairs(lines.where(~timelines.is_split()), replace(timelines, cuts=()))
+    if timelines.cuts:
+        return nearest.unionByName(_in_hot_pairs(lines.where(timelines.is_split()), timelines))
+    return nearest
+
+
+def _in_ordinary_pairs(lines: DataFrame, timelines: OrderedGroups) -> DataFrame:
+    """Both passes on one shuffle. Most pairs have no return; a hash join in each partition spares them the sorting."""
+    returned = timelines.partitioned(lines.where(~is_sale()).select(PAIR)).hint("shuffle_hash")
+    anchored = _with_sale_time(timelines.partitioned(lines).join(returned, PAIR, "left_semi"), timelines)
+    copies = F.count("*").over(Window.partitionBy(*_BY_UNITS.keys, "units", "transaction_type"))
+    return _with_closest_sales(anchored.withColumn("copies", copies), _BY_UNITS)
+
+
+def _in_hot_pairs(lines: DataFrame, timelines: OrderedGroups) -> DataFrame:
+    """Each pass split on its own. The second sees only instants that a return points at, and equal sales only once."""
+    returned = stage(_with_sale_time(lines, timelines).where(~is_sale()), "anchored-returns")
+    instants = stage(returned.select(_BY_UNITS.keys).distinct(), "returned-instants")
+    sales = (
+        lines.where(is_sale())
+        .withColumnsRenamed({"invoicedate": "sale_time", "quantity": "units"})
+        .join(instants, _BY_UNITS.keys, "left_semi")
+        .groupBy(F.struct(*_BY_UNITS.keys, "units", "transaction_type").alias("sale"))
+        .agg(F.min("line_id").alias("line_id"), F.count("*").alias("copies"))
+        .select("sale.*", "line_id", "copies")
+    )
+    anchored = stage(returned.unionByName(sales, allowMissingColumns=True), "anchored-lines")
+    return _with_closest_sales(anchored, *split_hot(anchored, _BY_UNITS))
 
 
-def _nearest_sales(lines: DataFrame, timelines: OrderedGroups) -> DataFrame:
-    sale, units = is_sale(), F.col("units")
+def _with_sale_time(lines: DataFrame, timelines: OrderedGroups) -> DataFrame:
+    """The first pass. A sale's ``sale_time`` is its own, and ``units`` is the size of the sale that would fit exactly."""
+    sale = is_sale()
     sold_at = F.when(sale, F.col("invoicedate"))
     candidates = {
         "sale_time": highest(sold_at),
@@ -57,25 +83,28 @@ def _nearest_sales(lines: DataFrame, timelines: OrderedGroups) -> DataFrame:
         "sale_time": F.coalesce(sold_at, "sale_time"),
         "units": F.when(sale, F.col("quantity")).otherwise(-F.col("quantity")),
     }
-    anchored = timelines.preceding(lines, candidates).withColumns(anchors).where(F.col("sale_time").isNotNull())
+    return timelines.preceding(lines, candidates).withColumns(anchors).where(F.col("sale_time").isNotNull())
 
-    # A pair that is whole in its partition needs no second shuffle. A single instant of a hot pair may be hot itself.
-    by_units = OrderedGroups([*PAIR, "sale_time"], ["units", "transaction_type", "line_id"])
-    if timelines.cuts:
-        anchored = stage(anchored, "anchored-returns")
-        (by_units,) = split_hot(anchored, by_units)
 
-    def closest(distance: Column) -> Measure:
-        return lowest(F.when(sale, F.struct(distance.alias("distance"), "line_id", "quantity")))
+def _with_closest_sales(anchored: DataFrame, by_units: OrderedGroups) -> DataFrame:
+    """The second pass, which leaves only the returns."""
+    sale, units = is_sale(), F.col("units")
 
-    def fit(side: str) -> Column:
-        sold = F.col(f"{side}.quantity")
-        fields = F.abs(sold - units).alias("qty_diff"), F.col(f"{side}.line_id").alias("pos_id"), sold.alias("sold")
-        return F.when(sold.isNotNull(), F.struct(*fields))
+    def measures(side: str, distance: Column) -> dict[str, Measure]:
+        return {
+            side: lowest(F.when(sale, F.struct(distance, "line_id", units.alias("sold")))),
+            f"n_{side}": lowest(F.when(sale, F.struct(distance, "copies"))),
+            f"all_{side}": total(F.when(sale, F.col("copies"))),
+        }
 
-    flanked = by_units.preceding(anchored, {"smaller": closest(-units)})
-    flanked = by_units.following(flanked, {"larger": closest(units)}, source=anchored)
-    return flanked.where(~sale).withColumns({side: fit(side) for side in ("smaller", "larger")})
+    summary = {"n_latest": F.col("all_smaller") + F.col("all_larger")}
+    for side in SIDES:
+        sold = F.col(f"{side}.sold")
+        fit = F.struct(F.abs(sold - units).alias("qty_diff"), F.col(f"{side}.line_id").alias("pos_id"), sold)
+        summary |= {side: F.when(sold.isNotNull(), fit), f"n_{side}": F.col(f"n_{side}.copies")}
+    flanked = by_units.preceding(anchored, measures("smaller", -units))
+    flanked = by_units.following(flanked, measures("larger", units), source=anchored)
+    return flanked.where(~sale).withColumns(summary).drop("copies", "all_smaller", "all_larger")
 
 
 def match_returns(clean: DataFrame, timelines: OrderedGroups | None = None) -> DataFrame:
@@ -84,7 +113,7 @@ def match_returns(clean: DataFrame, timelines: OrderedGroups | None = None) -> D
     The latest earlier sale wins; ties go to the closest quantity, then to the lowest id. Sales are not
     used up, and returns without a candidate give no row.
     """
-    best = F.least("smaller", "larger")
+    best = F.least(*SIDES)
     return nearest_sales(clean, timelines).select(
         F.col("line_id").alias("neg_id"),
         best["pos_id"].alias("pos_id"),

@@ -87,12 +87,13 @@ class OrderedGroups:
         return rows.drop("_position")
 
     def partitioned(self, rows: DataFrame) -> DataFrame:
-        """The rows with each group, or each slice of one, in one partition.
-
-        Left to itself, a window would accept an existing partitioning by key and keep a group's slices together.
-        """
-        rows, keys = (self.with_slice(rows), [*self.keys, "_slice"]) if self.cuts else (rows, self.keys)
-        return rows.repartition(self.partitions, *keys) if self.partitions and keys else rows
+        """The rows with each group in one partition, or its consecutive slices in consecutive ones."""
+        if not self.cuts:
+            return rows.repartition(self.partitions, *self.keys) if self.partitions and self.keys else rows
+        partitions = self.partitions or len(self.cuts) + 1
+        first = F.pmod(self.position()["_group"], F.lit(partitions)).cast("int")
+        sliced = self.with_slice(rows).withColumn("_partition", first + F.col("_slice"))
+        return sliced.repartitionById(partitions, "_partition")
 
     def preceding(self, rows: DataFrame, measures: Mapping[str, Measure], source: DataFrame | None = None) -> DataFrame:
         """Add each measure over the earlier rows of the row's group.
@@ -127,7 +128,7 @@ class OrderedGroups:
             .agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
             .select(F.struct(*piece).alias("_piece"), F.struct(*carried).alias("_carried"))
         )
-        window = rows_before(piece, self.order)
+        window = rows_before([*piece, "_partition"], self.order)
         merged = {
             name: m.merge(m.aggregate(m.value).over(window), F.col("_carried")[name]) for name, m in measures.items()
         }
@@ -135,7 +136,7 @@ class OrderedGroups:
             self.partitioned(rows)
             .join(F.broadcast(carry_overs), F.struct(*piece) == F.col("_piece"), "left")
             .withColumns(merged)
-            .drop("_slice", "_piece", "_carried")
+            .drop("_slice", "_partition", "_piece", "_carried")
         )
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# Columns that every invoice export must have, and the two that are usually passed through.
+# Columns that every invoice export must have.
 REQUIRED_COLUMNS = ("customer_id", "invoice", "invoicedate", "price", "quantity", "stockcode")
-OPTIONAL_COLUMNS = ("description", "country")
 
 # The fields of an invoice line, in the order in which results show them.
 LINE_FIELDS = ("invoice", "stockcode", "description", "quantity", "invoicedate", "price", "customer_id", "country")

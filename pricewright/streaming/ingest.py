@@ -20,6 +20,16 @@ from pricewright.sources.tables import StoredTable
 from pricewright.streaming.batches import start_batches
 
 
+def line_table(spark: SparkSession, output: str) -> StoredTable:
+    """The clean lines that ``start_ingest`` has loaded."""
+    return StoredTable(spark, f"{output}/clean_lines")
+
+
+def refusal_table(spark: SparkSession, output: str) -> StoredTable:
+    """The files that ``start_ingest`` has set aside, with the columns that they lack."""
+    return StoredTable(spark, f"{output}/refused_files")
+
+
 def start_ingest(
     files: DataFrame,
     output: str,
@@ -27,7 +37,7 @@ def start_ingest(
     extra_columns: Sequence[str] = (),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each new file's clean lines to ``clean_lines``, or note in ``refused_files`` which columns it lacks.
+    """Store each new file's clean lines, or refuse the file if its header lacks a required column.
 
     ``files`` is a ``binaryFile`` stream from ``arrivals.watch_folder``. Only the paths of a batch, as many as
     that allows, are collected; the batch reader then shares out large files. ``file_id`` derives a file's
@@ -43,8 +53,8 @@ def start_ingest(
         clean = clean_lines(exports.complete_only().text_fields([*LINE_FIELDS, *extra_columns]))
         run_together(
             spark,
-            lambda: StoredTable(spark, f"{output}/refused_files").append(refused.where("missing_columns != ''"), batch_id),
-            lambda: StoredTable(spark, f"{output}/clean_lines").append(clean, batch_id),
+            lambda: refusal_table(spark, output).append(refused.where("missing_columns != ''"), batch_id),
+            lambda: line_table(spark, output).append(clean, batch_id),
         )
 
     return start_batches(files.select("path", "length", "_metadata.file_path"), store, output, interval)
@@ -52,7 +62,8 @@ def start_ingest(
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived exports land as files, load them batch by batch, and return the table of clean lines."""
-    landing, output = restore_files(inputs.invoice_files(spark, data_dir)), new_folder(spark, "results")
-    files = arrivals.replay_folder(spark, landing, arrivals.FILE_SCHEMA, file_format="binaryFile")
+    archive, output = inputs.invoice_files(spark, data_dir), new_folder(spark, "results")
+    files = arrivals.replay_folder(spark, restore_files(archive), arrivals.FILE_SCHEMA, file_format="binaryFile")
     start_ingest(files, output, restored_file_id()).awaitTermination()
-    return StoredTable(spark, f"{output}/clean_lines").read()
+    table = line_table(spark, output)
+    return table.read() if table.exists() else clean_lines(Exports.from_contents(archive.limit(0)).text_fields())

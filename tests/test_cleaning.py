@@ -88,7 +88,8 @@ def test_a_missing_required_column_is_named(spark, column):
 
 
 def test_optional_columns_may_be_absent(spark):
-    assert clean_lines(frame(spark, [line(1)]).drop("description", "country")).count() == 1
+    (row,) = clean_lines(frame(spark, [line(1)]).drop("description", "country")).collect()
+    assert (row.description, row.country) == (None, None)
 
 
 def test_the_quarantine_table_keeps_all_raw_fields(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Every job with a SQL definition returns exactly its rows, on ordinary data and on awkward data."""
+"""Every job with a SQL definition returns exactly its rows, on ordinary, awkward and empty tables."""
 
 from __future__ import annotations
 
@@ -9,15 +9,20 @@ import pytest
 from pricewright import definitions
 from pricewright.catalog import jobs
 from pricewright.sources.scratch import scratch_scope
+from tests.building import write_tables
 from tests.comparing import assert_same_rows, defined
 
 DEFINED_JOBS = {name: job for name, job in jobs().items() if name in definitions.names()}
+CASES = [(name, data) for name in DEFINED_JOBS for data in ("ordinary", "awkward", "empty")]
+# These two jobs refuse empty input instead, which has its own tests.
+CASES.remove(("training_sets", "empty"))
+CASES.remove(("build_features_from_files", "empty"))
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, small_data, awkward_data):
+def results(request, spark, small_data, awkward_data, tmp_path_factory):
     """The selected cases, run a few at a time because each mostly waits for Spark to plan."""
-    folders = {"ordinary": small_data, "awkward": awkward_data}
+    folders = {"ordinary": small_data, "awkward": awkward_data, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
 
     def run(name: str, data: str):
         with scratch_scope():
@@ -29,7 +34,6 @@ def results(request, spark, small_data, awkward_data):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["ordinary", "awkward"])
-@pytest.mark.parametrize("name", DEFINED_JOBS)
+@pytest.mark.parametrize(("name", "data"), CASES)
 def test_job_returns_the_defined_rows(results, name, data):
     assert_same_rows(*results[name, data].result())

@@ -86,6 +86,16 @@ def test_training_sets_refuse_an_empty_feature_table(spark, tmp_path):
         features.training_sets(spark, write_tables(tmp_path, invoice_lines=[line(1, price=None)]))
 
 
+def test_no_files_means_no_required_columns(spark, tmp_path):
+    with pytest.raises(ValueError, match="missing: customer_id, invoice, "):
+        features.build_features_from_files(spark, write_tables(tmp_path))
+
+
+def test_lines_without_an_id_are_given_one(spark):
+    with_ids, without = (Ledger.from_raw(frame(spark, LINES).drop(*dropped)) for dropped in ([], ["line_id"]))
+    assert_same_rows(without.features.drop("line_id"), with_ids.features.drop("line_id"))
+
+
 def merge(spark, table: FeatureTable, lines: list[dict]) -> None:
     table.merge(clean_lines(frame(spark, lines)).select(*CLEAN_COLUMNS))
 

@@ -41,12 +41,12 @@ def test_a_third_of_the_rows_at_one_key_and_instant_is_spread_and_the_rest_left_
     rows = spark.range(60_000).select("id", F.greatest("id", F.lit(20_000)).alias("key"), F.lit(0).alias("moment"))
     (groups,) = split_hot(rows, OrderedGroups(["key"], ["moment", "id"]))
     assert len({cut[0] for cut in groups.cuts}) == 1
-    largest = groups.with_slice(rows).groupBy("key", "_slice").count().agg(F.max("count")).first()[0]
-    assert largest < 60_000 / spark.sparkContext.defaultParallelism / 2
 
     # Rows that are already partitioned by key must still be taken apart.
     counted = groups.preceding(rows.repartition(8, "key"), {"n": total(F.lit(1))})
-    assert "_slice" in counted._jdf.queryExecution().sparkPlan().toString().split("Exchange")[1].splitlines()[0]
+    loads = counted.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("n").alias("n")).collect()
+    assert max(load.n for load in loads) == 20_000
+    assert max(load.rows for load in loads) < 1.6 * 60_000 / groups.partitions
 
 
 def test_a_whole_table_is_numbered_without_gaps(spark):

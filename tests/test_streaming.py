@@ -11,7 +11,6 @@ from pricewright.plans.common import supplied_models
 from pricewright.plans.pricing import context_lookup
 from pricewright.sources import arrivals
 from pricewright.sources.archive import restored_file_id
-from pricewright.sources.tables import StoredTable
 from pricewright.streaming import ingest, ledger, monitors, quotes
 from tests.comparing import assert_same_rows, defined
 
@@ -75,11 +74,11 @@ def test_each_file_is_loaded_or_refused_once(spark, awkward_data, tmp_path):
 
     files = arrivals.watch_folder(spark, str(landing), arrivals.FILE_SCHEMA, 4, "binaryFile")
     run_with_a_stop(lambda: ingest.start_ingest(files, tmp_path, restored_file_id()), map(deliver, (0, 1)), tmp_path)
-    assert_matches_definition(StoredTable(spark, tmp_path / "clean_lines"), "stream_ingest_files", awkward_data)
+    assert_matches_definition(ingest.line_table(spark, tmp_path), "stream_ingest_files", awkward_data)
 
     refusals = "SELECT file_id, missing_columns FROM result WHERE missing_columns <> ''"
     assert_same_rows(
-        StoredTable(spark, tmp_path / "refused_files").read().select("file_id", "missing_columns"),
+        ingest.refusal_table(spark, tmp_path).read().select("file_id", "missing_columns"),
         defined("audit_invoice_files", awkward_data, refusals),
     )
 
