@@ -38,4 +38,5 @@ def statement(name: str) -> str:
         steps[alias or source] = text
 
     include(name)
-    return "WITH " + ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+    clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"

@@ -15,6 +15,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Values = TypeVar("Values")
 
 
+def evenly_spaced(first: Values, last: Values, index: Values, steps: int) -> Values:
+    """The value at place ``index``, from 0, among ``steps`` that run from ``first`` to ``last``."""
+    return first + index * (last - first) / max(steps - 1, 1)
+
+
 def price_deviation(price: Values, usual_price: Values) -> Values:
     """How far a price lies above (positive) or below the usual one, as a share of it."""
     return (price - usual_price) / (usual_price + DEVIATION_EPSILON)

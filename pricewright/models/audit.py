@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+import itertools
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.concurrency import run_together
 from pricewright.functions.aggregates import sum_if
+from pricewright.functions.reshaping import per_entity
 from pricewright.models.bundle import TreeModels
 from pricewright.models.metrics import floored, outcome_counts, rmse, roc_auc
 from pricewright.models.stopping import PATIENCE, learning_curve
-from pricewright.models.tasks import CLASSIFIERS, QUANTITY
+from pricewright.models.tasks import CLASSIFIERS, IN_TEST_YEAR, IN_TRAINING, QUANTITY, RESPONSE_TASKS
 from pricewright.rules import ENTITY_KEYS, PAIR
 from pricewright.sources.scratch import stage
 from pricewright.sources.tables import small_table
@@ -20,10 +22,6 @@ from pricewright.sources.tables import small_table
 CALIBRATION_BUCKETS = 20
 
 
-def _in_test_year():
-    return F.col("period") == "test"
-
-
 def classifier_outcomes(rows: DataFrame, models: TreeModels, *columns: str) -> DataFrame:
     """One case per classifier and row that it applies to: ``model_name``, its ``score`` and the outcome."""
     cases = [
@@ -42,7 +40,7 @@ def calibration(rows: DataFrame, models: TreeModels, buckets: int = CALIBRATION_
     """Predicted against observed rates in the test year, in equal bands of probability."""
     score, outcome = F.col("score"), F.col("n_positive")
     return (
-        classifier_outcomes(rows.where(_in_test_year()), models)
+        classifier_outcomes(rows.where(IN_TEST_YEAR), models)
         .groupBy("model_name", F.least(F.floor(score * buckets), F.lit(buckets - 1)).cast("int").alias("bucket"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -72,68 +70,63 @@ def quantity_errors(rows: DataFrame, models: TreeModels) -> DataFrame:
 
 def stopping_curves(rows: DataFrame, models: TreeModels, patience: int = PATIENCE) -> DataFrame:
     """Each model's test-year metric after every boosting round until it stalls, with the best one marked."""
-    judged = stage(rows.where(_in_test_year()), "test-year")
-    tasks = [task.held_out() for task in (*CLASSIFIERS, QUANTITY)]
-    curves = run_together(rows.sparkSession, *[partial(learning_curve, judged, models, task, patience) for task in tasks])
+    spark, judged = rows.sparkSession, stage(rows.where(IN_TEST_YEAR), "test-year")
+    follow = [partial(learning_curve, judged, models, task.held_out(), patience) for task in RESPONSE_TASKS]
     points = [
         (task.name, number, value, number == curve.best_round)
-        for task, curve in zip(tasks, curves)
+        for task, curve in zip(RESPONSE_TASKS, run_together(spark, *follow))
         for number, value in curve.values.items()
     ]
-    return small_table(rows.sparkSession, points, "model_name string, boost_round int, metric_value double, is_best boolean")
+    return small_table(spark, points, "model_name string, boost_round int, metric_value double, is_best boolean")
 
 
 def leakage(rows: DataFrame) -> DataFrame:
     """How well a success rate alone ranks the test year: from earlier lines only, and from the whole history."""
-    rates = [f"{entity}_success_rate" for entity in ENTITY_KEYS]
-    rows = stage(rows.select(*PAIR, "period", "is_success", *rates), "success-rates")
-    success = F.col("is_success")
-    parts, names = [], []
-    for entity, key in ENTITY_KEYS.items():
-        known = rows.where(F.col(key).isNotNull())
-        variants = {
-            "point_in_time": known.where(_in_test_year()).select(
-                F.col(f"{entity}_success_rate").alias("score"), *outcome_counts(success)
-            ),
-            # All rows of an entity share this score, so they are counted rather than joined to it.
-            "whole_history": known.groupBy(key)
-            .agg(
-                F.avg(success).alias("score"),
-                sum_if(_in_test_year(), success).alias("n_positive"),
-                sum_if(_in_test_year(), 1 - success).alias("n_negative"),
-            )
-            .drop(key),
-        }
-        names += [(entity, variant, 0.0, 0, 0) for variant in variants]
-        parts += [cases.select(F.lit(entity), F.lit(variant), "*") for variant, cases in variants.items()]
-
-    # A case of no weight per variant keeps it in the report even when the test year is empty.
-    schema = "entity string, variant string, score double, n_positive long, n_negative long"
-    areas = roc_auc(reduce(DataFrame.union, parts, small_table(rows.sparkSession, names, schema)), ["entity", "variant"])
-    return areas.select("entity", "variant", (F.col("n_positive") + F.col("n_negative")).alias("n_rows"), "roc_auc")
+    columns = *PAIR, "period", "is_success", "customer_success_rate", "product_success_rate"
+    lines = per_entity(stage(rows.select(*columns), "success-rates"))
+    success, tested = F.col("is_success"), F.expr(IN_TEST_YEAR)
+    earlier_rate = F.expr("if(entity = 'customer', customer_success_rate, product_success_rate)")
+    variants = {
+        "point_in_time": lines.where(tested).select("entity", earlier_rate.alias("score"), *outcome_counts(success)),
+        # All rows of an entity share this score, so they are counted rather than joined to it.
+        "whole_history": lines.groupBy("entity", "entity_id").agg(
+            F.avg(success).alias("score"),
+            sum_if(tested, success).alias("n_positive"),
+            sum_if(tested, 1 - success).alias("n_negative"),
+        ),
+    }
+
+    # A case of no weight keeps each line in the report even when the test year is empty.
+    cases = small_table(
+        rows.sparkSession,
+        [(entity, variant, 0.0, 0, 0) for entity, variant in itertools.product(ENTITY_KEYS, variants)],
+        "entity string, variant string, score double, n_positive long, n_negative long",
+    )
+    for variant, scored in variants.items():
+        cases = cases.union(scored.withColumn("variant", F.lit(variant)).select(cases.columns))
+    n_rows = F.col("n_positive") + F.col("n_negative")
+    return roc_auc(cases, ["entity", "variant"]).select("entity", "variant", n_rows.alias("n_rows"), "roc_auc")
 
 
 def cold_start_coverage(rows: DataFrame) -> DataFrame:
     """How much of each test-year month's trade involves a customer, product or pair that training never saw."""
-    customer, product = map(F.col, PAIR)
-    parties = F.array(
-        F.array(F.lit("customer"), customer),
-        F.when(product.isNotNull(), F.array(F.lit("product"), product)),
-        F.when(product.isNotNull(), F.array(F.lit("pair"), customer, product)),
-    )
-    monthly = F.array([F.count_if(_in_test_year() & (F.col("month") == month)) for month in range(1, 13)])
+    tested = F.expr(IN_TEST_YEAR)
+    rows_by_month = F.array([F.count_if(F.col("test_month") == month) for month in range(1, 13)])
+    lines = rows.where(F.expr(IN_TRAINING) | tested).select(*PAIR, F.when(tested, F.col("month")).alias("test_month"))
     activity = (
-        rows.where(F.col("period") != "later")
-        .select("period", "month", F.explode(parties).alias("party"))
-        .groupBy(*[F.get("party", index).alias(name) for index, name in enumerate(("entity", "first_id", "second_id"))])
-        .agg(F.bool_and(_in_test_year()).alias("is_new"), monthly.alias("monthly"))
-        .select("entity", "is_new", F.posexplode("monthly").alias("offset", "n"))
+        per_entity(lines, with_pairs=True)
+        .groupBy("entity", "entity_id")
+        .agg(F.bool_and(F.isnotnull("test_month")).alias("is_new"), rows_by_month.alias("rows_by_month"))
+        .select("entity", "is_new", F.posexplode("rows_by_month").alias("offset", "n"))
         .where(F.col("n") > 0)
     )
     entity, n = F.col("entity"), F.col("n")
     is_new = {name: F.col("is_new") & (entity == name) for name in ("customer", "product", "pair")}
     return activity.groupBy((F.col("offset") + 1).alias("month")).agg(
         sum_if(entity == "customer", n).alias("n_rows"),
-        *[sum_if(new, n).alias(f"n_new_{name}_rows") for name, new in is_new.items()],
-        *[F.count_if(is_new[name]).alias(f"n_new_{name}s") for name in ENTITY_KEYS],
+        sum_if(is_new["customer"], n).alias("n_new_customer_rows"),
+        sum_if(is_new["product"], n).alias("n_new_product_rows"),
+        sum_if(is_new["pair"], n).alias("n_new_pair_rows"),
+        F.count_if(is_new["customer"]).alias("n_new_customers"),
+        F.count_if(is_new["product"]).alias("n_new_products"),
     )

@@ -11,10 +11,11 @@ from typing import NamedTuple
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricewright.concurrency import run_together
+from pricewright.functions.reshaping import record
 from pricewright.models.bundle import TreeModels
 from pricewright.models.calibration import calibrate
 from pricewright.models.encoding import IdEffects, encoded_name
@@ -24,7 +25,7 @@ from pricewright.models.trees import Node, Tree
 
 # Each tree level is one Spark job over cached rows. Smaller partitions cost more to schedule than to scan,
 # and larger ones no longer fit in memory.
-MIN_PARTITION_ROWS = 50_000
+MIN_PARTITION_ROWS = 90_000
 MAX_PARTITION_ROWS = 2_000_000
 
 
@@ -42,12 +43,20 @@ class Boosting:
     success_weighting: str = DEFAULT_WEIGHTING
 
 
+class Outcome(NamedTuple):
+    """How one task went: its number of training rows, its validation curve, and the trees up to the best one."""
+
+    task: Task
+    n_train: int
+    curve: Curve
+    trees: list[Tree]
+
+
 class Fit(NamedTuple):
-    """Fitted models, each cut at its best round, with their training row counts and validation curves by name."""
+    """The fitted models together, and each task's outcome by name."""
 
     models: TreeModels
-    n_train: dict[str, int]
-    curves: dict[str, Curve]
+    outcomes: dict[str, Outcome]
 
 
 def fit_models(rows: DataFrame, tasks: Sequence[Task], boosting: Boosting = Boosting()) -> Fit:
@@ -56,29 +65,27 @@ def fit_models(rows: DataFrame, tasks: Sequence[Task], boosting: Boosting = Boos
     learnable = [task for task in tasks if labels[task.name].varies]
     means = {task.name: labels[task.name].mean for task in learnable}
     effects = IdEffects.fit(rows, learnable, means) if learnable else None
+    fits = [partial(_fit_task, rows, task, labels[task.name], effects, boosting) for task in tasks]
+    outcomes = {outcome.task.name: outcome for outcome in run_together(rows.sparkSession, *fits)}
+    return Fit(TreeModels({name: outcome.trees for name, outcome in outcomes.items()}, effects), outcomes)
 
-    def fit(task: Task) -> tuple[list[Tree], Curve]:
-        def judge(ensemble: list[Tree]) -> Curve:
-            return learning_curve(rows, TreeModels({task.name: ensemble}, effects), task, boosting.patience)
-
-        if task not in learnable:
-            constant = [Tree(1, [Node(leaf_value=_constant(task, labels[task.name]))])]
-            return constant, judge(constant)
-        training = effects.attach(rows.where(task.training_label().isNotNull()), training=True)
-        for rounds in _budgets(task, boosting):
-            ensemble = _boost(training, task, labels[task.name], replace(boosting, max_rounds=rounds))
-            curve = judge(ensemble)
-            if curve.best_round and rounds - curve.best_round >= boosting.patience:
-                break
-        kept = ensemble[: curve.best_round]
-        return calibrate(kept, training, task) if task.is_classifier else kept, curve
-
-    results = dict(zip(labels, run_together(rows.sparkSession, *[partial(fit, task) for task in tasks])))
-    return Fit(
-        TreeModels({name: ensemble for name, (ensemble, _) in results.items()}, effects),
-        {name: summary.n for name, summary in labels.items()},
-        {name: curve for name, (_, curve) in results.items()},
-    )
+
+def _fit_task(rows: DataFrame, task: Task, labels: Row, effects: IdEffects | None, boosting: Boosting) -> Outcome:
+    def judge(ensemble: list[Tree]) -> Curve:
+        return learning_curve(rows, TreeModels({task.name: ensemble}, effects), task, boosting.patience)
+
+    if not labels.varies:
+        constant = [Tree(1, [Node(leaf_value=_constant(task, labels))])]
+        return Outcome(task, labels.n, judge(constant), constant)
+
+    training = effects.attach(rows.where(task.training_label().isNotNull()), training=True)
+    for budget in _budgets(task, boosting):
+        grown = _boost(training, task, labels, replace(boosting, max_rounds=budget))
+        curve = judge(grown)
+        if curve.best_round and budget - curve.best_round >= boosting.patience:
+            break
+    kept = grown[: curve.best_round]
+    return Outcome(task, labels.n, curve, calibrate(kept, training, task) if task.is_classifier else kept)
 
 
 def _budgets(task: Task, boosting: Boosting) -> list[int]:
@@ -92,9 +99,9 @@ def _budgets(task: Task, boosting: Boosting) -> list[int]:
 
 
 def _label_summaries(rows: DataFrame, tasks: Sequence[Task]) -> dict[str, Row]:
-    def summary(task: Task):
+    def summary(task: Task) -> Column:
         label = task.training_label()
-        return F.struct(F.count(label).alias("n"), F.avg(label).alias("mean"), (F.min(label) < F.max(label)).alias("varies"))
+        return record(n=F.count(label), mean=F.avg(label), varies=F.min(label) < F.max(label))
 
     return dict(zip([task.name for task in tasks], rows.agg(*map(summary, tasks)).first())) if tasks else {}
 

@@ -14,7 +14,7 @@ from pricewright.models.encoding import IdEffects
 from pricewright.models.trees import Ensembles, Node, Tree
 from pricewright.rules import MODEL_INPUTS, PRODUCT_TERMS
 from pricewright.sources.filesystem import Location
-from pricewright.sources.tables import StoredTable, small_table
+from pricewright.sources.tables import StoredTable, small_table, write_marked
 
 RESPONSES = ("prob_success", "prob_large_order", "pred_regular_qty")
 
@@ -70,20 +70,20 @@ class TreeModels:
         return small_table(spark, rows, TREE_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the id dictionaries, then the trees with their input order. Until then an earlier save stays in force."""
+        """Store the id dictionaries and the trees with their input order. An unfinished save does not count."""
         folder = StoredTable(spark, path).next_folder()
         if self.effects:
             self.effects.table.write.parquet(f"{folder}/{_DICTIONARY_FOLDER}")
         table = self.to_table(spark).withColumn("inputs", F.lit(list(MODEL_INPUTS)))
-        table.coalesce(1).write.mode("append").parquet(folder)
+        write_marked(table.coalesce(1), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModels:
         """The models last saved at ``path``."""
         folder = Location(spark, StoredTable(spark, path).latest_folder())
         dictionaries = folder / _DICTIONARY_FOLDER
-        effects = IdEffects(spark.read.parquet(dictionaries.uri)) if dictionaries.exists() else None
-        return cls.from_table(spark.read.schema(TREE_SCHEMA).parquet(folder.uri), effects)
+        effects = IdEffects(spark.read.parquet(dictionaries.pattern)) if dictionaries.exists() else None
+        return cls.from_table(spark.read.schema(TREE_SCHEMA).parquet(folder.pattern), effects)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Join in what the models have learnt about the rows' ids, if anything."""

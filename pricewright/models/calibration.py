@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricewright.models.bundle import TreeModels
 from pricewright.models.tasks import Task
-from pricewright.models.trees import Tree
+from pricewright.models.trees import Node, Tree
 
 # Scores are counted in bins this wide. The leaves bound the scores, and so the number of bins collected.
 SCORE_BIN = 0.002
@@ -35,8 +35,10 @@ def calibrate(ensemble: Sequence[Tree], training: DataFrame, task: Task) -> list
     slope, intercept = _fit_line(scores, positives * task.positive_weight / unit, (counts - positives) / unit)
 
     def rescaled(tree: Tree, shift: float) -> Tree:
-        nodes = [node if node.feature else node._replace(leaf_value=slope * node.leaf_value + shift) for node in tree.nodes]
-        return tree._replace(nodes=nodes)
+        def leaf(node: Node) -> Node:
+            return Node(leaf_value=slope * node.leaf_value + shift)
+
+        return Tree(tree.boost_round, [node if node.feature else leaf(node) for node in tree.nodes])
 
     return [rescaled(tree, 0.0 if index else intercept) for index, tree in enumerate(ensemble)]
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from pricewright.functions.reshaping import per_entity
 from pricewright.models.tasks import Task
 from pricewright.operators.running import number_rows
 from pricewright.rules import PAIR
@@ -22,16 +23,17 @@ SMOOTHING_RARE_OUTCOMES = 2
 _EFFECT_INFIX = "_effect_on_"
 
 
-def _per_id(rows: DataFrame, *columns: str | Column) -> DataFrame:
-    """Each row once for its customer and once for its product, as ``column_name`` and ``category``."""
-    ids = F.array([F.struct(F.lit(key).alias("column_name"), F.col(key).alias("category")) for key in PAIR])
-    return rows.select(F.inline(ids), *columns).where(F.col("category").isNotNull())
+def _by_id(rows: DataFrame) -> GroupedData:
+    """The rows of each customer and of each product, grouped by ``column_name`` and ``category``."""
+    column_name = F.when(F.col("entity") == "customer", "customer_id").otherwise("stockcode")
+    return per_entity(rows).groupBy(column_name.alias("column_name"), F.col("entity_id").alias("category"))
 
 
 def category_codes(lines: DataFrame) -> DataFrame:
     """A gapless ``code`` for every customer and every product in text order, with its number of lines."""
-    counts = stage(_per_id(lines).groupBy("column_name", "category").agg(F.count("*").alias("n_rows")), "categories")
-    return number_rows(counts, ["column_name"], ["category"], "code").select("column_name", "category", "code", "n_rows")
+    counts = stage(_by_id(lines).agg(F.count("*").alias("n_rows")), "categories")
+    numbered = number_rows(counts, ["column_name"], ["category"], "code")
+    return numbered.select("column_name", "category", "code", "n_rows")
 
 
 def encoded_name(model_input: str, model_name: str) -> str:
@@ -72,7 +74,7 @@ class IdEffects:
             return F.array([F.sum(residual) / (F.count(residual) + smoothing) for residual in residuals])
 
         residuals = [(task.training_label() - mean_labels[task.name]).alias(task.name) for task in tasks]
-        per_id = _per_id(rows, fold().alias("fold"), *residuals).groupBy("column_name", "category")
+        per_id = _by_id(rows.select(*PAIR, fold().alias("fold"), *residuals))
         return cls(stage(per_id.agg(*[effects(task).alias(task.name) for task in tasks]), "id-effects"))
 
     def attach(self, rows: DataFrame, training: bool = False) -> DataFrame:

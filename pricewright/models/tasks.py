@@ -9,10 +9,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.reshaping import record, summary_rows
 from pricewright.rules import LARGE_ORDER_UNITS, MODEL_INPUTS, TEST_YEAR
 
 LABELS = ("is_success", "is_large_order", "quantity_log")
 
+IN_TRAINING = "period = 'train'"
+IN_TEST_YEAR = "period = 'test'"
+
 # How the acceptance model may weight sales against rejections: up, not at all, or down until the classes balance.
 WEIGHTINGS = ("majority", "none", "balanced")
 DEFAULT_WEIGHTING = "majority"
@@ -44,7 +48,7 @@ class Task:
 
     def held_out(self) -> Task:
         """This task trained before the test year and stopped on it."""
-        return replace(self, train="period = 'train'", validate="period = 'test'")
+        return replace(self, train=IN_TRAINING, validate=IN_TEST_YEAR)
 
     def weighted(self, positive_weight: float) -> Task:
         """This task with a weight on its positive rows."""
@@ -55,9 +59,12 @@ SUCCESS = Task("success", "is_success", "logistic")
 LARGE_ORDER = Task("large_order", "is_large_order", "logistic")
 QUANTITY = Task("quantity", "quantity_log", "absolute")
 CLASSIFIERS = (SUCCESS, LARGE_ORDER)
+RESPONSE_TASKS = (*CLASSIFIERS, QUANTITY)
 
 
-def add_targets(labelled: DataFrame, test_year: int = TEST_YEAR, large_order_units: float = LARGE_ORDER_UNITS) -> DataFrame:
+def add_targets(
+    labelled: DataFrame, test_year: int = TEST_YEAR, large_order_units: float = LARGE_ORDER_UNITS
+) -> DataFrame:
     """Add the ``period`` and the two labels that only sales, or only regular sales, have."""
     year, quantity = F.col("year"), F.col("quantity")
     is_large = F.when(F.col("is_success") == 1, (quantity >= large_order_units).cast("int"))
@@ -70,7 +77,9 @@ def add_targets(labelled: DataFrame, test_year: int = TEST_YEAR, large_order_uni
     )
 
 
-def training_sets(features: DataFrame, test_year: int = TEST_YEAR, large_order_units: float = LARGE_ORDER_UNITS) -> DataFrame:
+def training_sets(
+    features: DataFrame, test_year: int = TEST_YEAR, large_order_units: float = LARGE_ORDER_UNITS
+) -> DataFrame:
     """The feature table narrowed to what it takes to fit the models, judge them and price with them."""
     targets = add_targets(features, test_year, large_order_units)
     return targets.select("line_id", "period", *MODEL_INPUTS, *LABELS, "invoicedate", "year", "quantity")
@@ -94,21 +103,13 @@ def class_weights(targets: DataFrame) -> DataFrame:
     rejections over all years, which favours the majority and makes the acceptance model optimistic.
     """
 
-    def summary(name: str, label: Column, favour_majority: bool) -> Column:
-        positives, negatives = F.count_if(label == 1), F.count_if(label == 0)
+    def summary(task: Task, favour_majority: bool) -> Column:
+        positives, negatives = (F.count_if(task.training_label() == label) for label in (1, 0))
         weight = weight_ratio(positives, negatives) if favour_majority else weight_ratio(negatives, positives)
-        return F.struct(
-            F.lit(name).alias("model_name"),
-            positives.alias("n_positive"),
-            negatives.alias("n_negative"),
-            weight.alias("positive_weight"),
-        )
-
-    both = F.array(
-        summary(SUCCESS.name, SUCCESS.training_label(), favour_majority=True),
-        summary(LARGE_ORDER.name, LARGE_ORDER.held_out().training_label(), favour_majority=False),
-    )
-    return targets.agg(both.alias("classifiers")).select(F.inline("classifiers"))
+        return record(model_name=task.name, n_positive=positives, n_negative=negatives, positive_weight=weight)
+
+    both = summary(SUCCESS, favour_majority=True), summary(LARGE_ORDER.held_out(), favour_majority=False)
+    return summary_rows(targets, both)
 
 
 def success_weights(majority_weight: float) -> dict[str, float]:

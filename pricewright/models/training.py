@@ -11,11 +11,27 @@ from pyspark.sql import functions as F
 from pricewright.models.boosting import Boosting, Fit, fit_models
 from pricewright.models.bundle import TreeModels
 from pricewright.models.metrics import floored, rmse
-from pricewright.models.tasks import LARGE_ORDER, QUANTITY, SUCCESS, Task, positive_weights, require_rows, training_sets
+from pricewright.models.tasks import (
+    IN_TEST_YEAR,
+    IN_TRAINING,
+    LARGE_ORDER,
+    QUANTITY,
+    RESPONSE_TASKS,
+    SUCCESS,
+    Task,
+    positive_weights,
+    require_rows,
+    training_sets,
+)
 from pricewright.rules import LARGE_ORDER_UNITS, TEST_YEAR
 from pricewright.sources.scratch import stage
 from pricewright.sources.tables import small_table
 
+METRIC_SCHEMA = (
+    "model_name string, metric string, metric_value double, n_train long, n_test long, positive_weight double, "
+    "best_round int"
+)
+
 
 def stored_training_sets(
     features: DataFrame, test_year: int = TEST_YEAR, large_order_units: float = LARGE_ORDER_UNITS
@@ -24,15 +40,21 @@ def stored_training_sets(
     return stage(training_sets(features, test_year, large_order_units), "training-sets")
 
 
-def fit_held_out(sets: DataFrame, *tasks: Task, boosting: Boosting = Boosting()) -> tuple[Fit, dict[str, float]]:
-    """Fit before the test year with each classifier's class weight, and stop on the test year. Also returns the weights."""
-    weights = positive_weights(sets, boosting.success_weighting) if any(task.is_classifier for task in tasks) else {}
-    return fit_models(sets, [task.held_out().weighted(weights.get(task.name, 1.0)) for task in tasks], boosting), weights
+def require_both_periods(sets: DataFrame) -> None:
+    """Raise ``ValueError`` unless there are rows to learn from and rows to judge on."""
+    require_rows(sets.where(IN_TRAINING), "The training period, before the test year,")
+    require_rows(sets.where(IN_TEST_YEAR), "The test year")
+
+
+def fit_held_out(sets: DataFrame, *tasks: Task, boosting: Boosting = Boosting()) -> Fit:
+    """Fit before the test year, with each classifier's class weight, and stop on the test year."""
+    weights = positive_weights(sets, boosting.success_weighting)
+    return fit_models(sets, [task.held_out().weighted(weights.get(task.name, 1.0)) for task in tasks], boosting)
 
 
 def held_out_rows(sets: DataFrame, models: TreeModels, task: Task) -> DataFrame:
     """The task's rows of the test year, ready for the score columns of ``models``."""
-    return models.encode(sets.where((F.col("period") == "test") & F.col(task.label).isNotNull()))
+    return models.encode(sets.where(IN_TEST_YEAR).where(F.col(task.label).isNotNull()))
 
 
 def evaluate_models(sets: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
@@ -40,32 +62,23 @@ def evaluate_models(sets: DataFrame, boosting: Boosting = Boosting()) -> DataFra
 
     The test year also picks the stopping round, so the figures lean optimistic; the rolling backtest does not.
     """
-    require_rows(sets.where(F.col("period") == "train"), "The training period, before the test year,")
-    require_rows(sets.where(F.col("period") == "test"), "The test year")
-    tasks = SUCCESS, LARGE_ORDER, QUANTITY
-    fit, weights = fit_held_out(sets, *tasks, boosting=boosting)
-
-    predicted = floored(F.expm1(fit.models.raw_score(QUANTITY.name)))
+    require_both_periods(sets)
+    models, outcomes = fit_held_out(sets, *RESPONSE_TASKS, boosting=boosting)
     regular_quantity = F.when(F.col(QUANTITY.label).isNotNull(), F.col("quantity"))
-    error, *n_test = (
-        held_out_rows(sets, fit.models, SUCCESS)
-        .withColumn("predicted", predicted)
-        .agg(rmse(regular_quantity, F.col("predicted")), *[F.count(task.label) for task in tasks])
+    counts = [F.count(task.label).alias(task.name) for task in RESPONSE_TASKS]
+    tested = (
+        models.encode(sets.where(IN_TEST_YEAR))
+        .withColumn("predicted", floored(F.expm1(models.raw_score(QUANTITY.name))))
+        .agg(rmse(regular_quantity, F.col("predicted")).alias("rmse"), *counts)
         .first()
     )
-    rows = [
-        (
-            task.name,
-            *(("roc_auc", fit.curves[task.name].best_value) if task.is_classifier else ("rmse", error)),
-            fit.n_train[task.name],
-            n_judged,
-            weights.get(task.name),
-            len(fit.models.ensembles[task.name]),
-        )
-        for task, n_judged in zip(tasks, n_test)
-    ]
-    schema = "model_name string, metric string, metric_value double, n_train long, n_test long, positive_weight double"
-    return small_table(sets.sparkSession, rows, f"{schema}, best_round int")
+
+    rows = []
+    for task, n_train, curve, trees in outcomes.values():
+        metric = ("roc_auc", curve.best_value) if task.is_classifier else ("rmse", tested.rmse)
+        weight = task.positive_weight if task.is_classifier else None
+        rows.append((task.name, *metric, n_train, tested[task.name], weight, len(trees)))
+    return small_table(sets.sparkSession, rows, METRIC_SCHEMA)
 
 
 def train_final_models(sets: DataFrame, boosting: Boosting = Boosting()) -> TreeModels:

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from pricewright.functions.parsing import account_number, finite_or_null, parse_decimal, parse_timestamp, text_or_null
 from pricewright.rules import LINE_FIELDS, REQUIRED_COLUMNS, RETURN_PREFIX
 
-_PARSERS = {"quantity": parse_decimal, "invoicedate": parse_timestamp, "price": parse_decimal, "customer_id": parse_decimal}
+_PARSERS = {
+    "quantity": parse_decimal,
+    "invoicedate": parse_timestamp,
+    "price": parse_decimal,
+    "customer_id": parse_decimal,
+}
 
 
 def require_columns(present: Iterable[str], required: Iterable[str] = REQUIRED_COLUMNS) -> None:

@@ -37,12 +37,12 @@ def response_by_band(features: DataFrame, large_order_units: float = LARGE_ORDER
 
 def elasticities(labelled: DataFrame, large_order_units: float = LARGE_ORDER_UNITS) -> DataFrame:
     """Each product's least-squares line of ln(quantity) on ln(price) over its regular sales."""
-    regular = labelled.where((F.col("is_success") == 1) & (F.col("quantity") < large_order_units) & (F.col("price") > 0))
+    regular = labelled.where((F.col("is_success") == 1) & (F.col("quantity") < large_order_units))
     log_quantity, log_price = F.log("quantity"), F.log("price")
     slope = F.try_divide(F.covar_pop(log_quantity, log_price), F.var_pop(log_price))
     n_prices = F.count_distinct("price")
     return (
-        regular.where(F.col("stockcode").isNotNull())
+        regular.where(F.col("stockcode").isNotNull() & (F.col("price") > 0))
         .groupBy("stockcode")
         .agg(
             F.count("*").alias("n_sales"),

@@ -46,7 +46,8 @@ def history_columns(
     has no product history.
     """
     product_lines = F.when(F.col("stockcode").isNotNull(), product_lines).otherwise(0)
-    customer_rate, product_rate = F.try_divide(customer_sales, customer_lines), F.try_divide(product_sales, product_lines)
+    customer_rate = F.try_divide(customer_sales, customer_lines)
+    product_rate = F.try_divide(product_sales, product_lines)
     columns = {
         "customer_trade_count": customer_lines,
         "customer_success_rate": customer_rate,

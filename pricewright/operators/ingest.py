@@ -39,7 +39,11 @@ def audit_exports(exports: Exports) -> DataFrame:
     counts = (
         parse_lines(exports.text_fields(REQUIRED_COLUMNS, flag_ragged=True))
         .groupBy("file_id")
-        .agg(F.count("*").alias("n_records"), F.count_if("is_ragged").alias("n_ragged"), F.count_if(is_valid()).alias("n_clean"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if("is_ragged").alias("n_ragged"),
+            F.count_if(is_valid()).alias("n_clean"),
+        )
     )
     return exports.headers.join(counts, "file_id", "left").select(
         "file_id",

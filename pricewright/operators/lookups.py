@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.concurrency import run_together
+from pricewright.functions.reshaping import first_per_group, per_entity
 from pricewright.operators.features import add_history
 from pricewright.operators.quantiles import exact_quantiles
 from pricewright.operators.ranking import is_merchandise, leading_customers, leading_products
@@ -22,6 +23,7 @@ PRODUCT_CONTEXT = ("product_trade_count", "product_rejection_rate")
 CONTEXT = (*CUSTOMER_CONTEXT, *PRODUCT_CONTEXT)
 
 UNKNOWN_PRODUCT_PRICE = 1.0
+PAIRS_PER_TASK = 10_000
 
 
 def product_stats(labelled: DataFrame, large_order_units: float = LARGE_ORDER_UNITS) -> DataFrame:
@@ -55,23 +57,15 @@ def product_terms(labelled: DataFrame, large_order_units: float = LARGE_ORDER_UN
 
 
 def latest_rows(features: DataFrame, *keys: str) -> DataFrame:
-    """The last row of each group. Spark reduces every input partition first, so a hot group is shuffled small."""
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, TIME_ORDER))
-    return features.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    """The last feature row of each group."""
+    return first_per_group(features, keys, *map(F.desc, TIME_ORDER))
 
 
 def latest_snapshots(features: DataFrame) -> DataFrame:
-    """The latest feature row of every ``entity``: customer, product and pair."""
-    customer, product = map(F.col, PAIR)
-    entities = F.array(
-        F.when(customer.isNotNull(), F.array(F.lit("customer"), customer)),
-        F.when(product.isNotNull(), F.array(F.lit("product"), product)),
-        F.when(customer.isNotNull() & product.isNotNull(), F.array(F.lit("pair"), customer, product)),
-    )
+    """The latest feature row of every ``entity``: customer, product and pair. Each is the latest row of some pair."""
     columns = ["line_id", *PAIR, "invoicedate", "price", *CONTEXT]
-    candidates = latest_rows(features.select(columns), *PAIR).withColumn("_entity", F.explode(entities))
-    latest = latest_rows(candidates.where(F.col("_entity").isNotNull()), "_entity")
-    return latest.select(F.col("_entity")[0].alias("entity"), *columns)
+    candidates = per_entity(latest_rows(features.select(columns), *PAIR), with_pairs=True)
+    return latest_rows(candidates, "entity_id", "entity").select("entity", *columns)
 
 
 def traded_contexts(features: DataFrame, terms: DataFrame) -> DataFrame:
@@ -143,6 +137,7 @@ def leading_contexts(
 
     # The leaders' trading partners lose their ids, so that only leaders get snapshots.
     features = features.withColumns({key: F.when(is_leader, F.col(key)) for key, is_leader in leads.items()})
-    pairs = small_table(spark, [(customer, products) for customer in customers], "customer_id string, all array<string>")
     lookup = ContextLookup.build(features, lines, large_order_units)
-    return lookup.attach(pairs.select("customer_id", F.explode("all").alias("stockcode")))
+    ranges = small_table(spark, [(name, products) for name in customers], "customer_id string, products array<string>")
+    pairs = ranges.select("customer_id", F.explode("products").alias("stockcode"))
+    return lookup.attach(pairs.coalesce(1 + len(customers) * len(products) // PAIRS_PER_TASK))

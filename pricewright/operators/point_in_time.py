@@ -97,6 +97,6 @@ def whole_history_features(labelled: DataFrame) -> DataFrame:
     for key in PAIR:
         totals = entity_totals(labelled, key).select(key, F.struct("lines", "sales", "prices").alias(f"_{key}"))
         rows = rows.join(stage(totals, "entity-totals"), key, "left")
-    customer, product = (F.col(f"_{key}") for key in PAIR)
-    columns = history_columns(customer["lines"], customer["sales"], product["lines"], product["sales"], product["prices"])
+    totals = "_customer_id.lines", "_customer_id.sales", "_stockcode.lines", "_stockcode.sales", "_stockcode.prices"
+    columns = history_columns(*map(F.col, totals))
     return rows.withColumns(columns).drop(*[f"_{key}" for key in PAIR])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.aggregates import line_value, sum_if
 from pricewright.functions.calendar import hours_between, month_start
+from pricewright.functions.reshaping import record
 from pricewright.operators import returns
 from pricewright.operators.cleaning import is_valid, parse_lines, transaction_type
 from pricewright.operators.ledger import LEDGER_COLUMNS, Ledger
@@ -83,7 +84,7 @@ def rule_sensitivity(
     )
     totals = ledger.clean.agg(F.count("*").alias("n_lines"), F.count_if(~returns.is_sale()).alias("n_returns"))
     limits = [
-        F.struct(F.lit(hours).alias("hours_limit"), F.lit(percent).alias("ratio_percent"))
+        record(hours_limit=hours, ratio_percent=percent)
         for hours, percent in itertools.product(hours_limits, ratio_percents)
     ]
 

@@ -51,7 +51,7 @@ def _in_ordinary_pairs(lines: DataFrame, timelines: OrderedGroups) -> DataFrame:
     returned = timelines.partitioned(lines.where(~is_sale()).select(PAIR)).hint("shuffle_hash")
     anchored = _with_sale_time(timelines.partitioned(lines).join(returned, PAIR, "left_semi"), timelines)
     copies = F.count("*").over(Window.partitionBy(*_BY_UNITS.keys, "units", "transaction_type"))
-    return _with_closest_sales(anchored.withColumn("copies", copies), _BY_UNITS)
+    return _with_closest_sales(anchored.withColumns({"copies": copies, "stands_for": F.lit(1)}), _BY_UNITS)
 
 
 def _in_hot_pairs(lines: DataFrame, timelines: OrderedGroups) -> DataFrame:
@@ -64,14 +64,14 @@ def _in_hot_pairs(lines: DataFrame, timelines: OrderedGroups) -> DataFrame:
         .join(instants, _BY_UNITS.keys, "left_semi")
         .groupBy(F.struct(*_BY_UNITS.keys, "units", "transaction_type").alias("sale"))
         .agg(F.min("line_id").alias("line_id"), F.count("*").alias("copies"))
-        .select("sale.*", "line_id", "copies")
+        .select("sale.*", "line_id", "copies", F.col("copies").alias("stands_for"))
     )
     anchored = stage(returned.unionByName(sales, allowMissingColumns=True), "anchored-lines")
     return _with_closest_sales(anchored, *split_hot(anchored, _BY_UNITS))
 
 
 def _with_sale_time(lines: DataFrame, timelines: OrderedGroups) -> DataFrame:
-    """The first pass. A sale's ``sale_time`` is its own, and ``units`` is the size of the sale that would fit exactly."""
+    """The first pass. A sale's ``sale_time`` is its own, and ``units`` is the size of a sale that fits exactly."""
     sale = is_sale()
     sold_at = F.when(sale, F.col("invoicedate"))
     candidates = {
@@ -87,14 +87,14 @@ def _with_sale_time(lines: DataFrame, timelines: OrderedGroups) -> DataFrame:
 
 
 def _with_closest_sales(anchored: DataFrame, by_units: OrderedGroups) -> DataFrame:
-    """The second pass, which leaves only the returns."""
+    """The second pass, which leaves the returns. A sale's row ``stands_for`` one or all of its equal ``copies``."""
     sale, units = is_sale(), F.col("units")
 
     def measures(side: str, distance: Column) -> dict[str, Measure]:
         return {
             side: lowest(F.when(sale, F.struct(distance, "line_id", units.alias("sold")))),
             f"n_{side}": lowest(F.when(sale, F.struct(distance, "copies"))),
-            f"all_{side}": total(F.when(sale, F.col("copies"))),
+            f"all_{side}": total(F.when(sale, F.col("stands_for"))),
         }
 
     summary = {"n_latest": F.col("all_smaller") + F.col("all_larger")}
@@ -104,7 +104,7 @@ def _with_closest_sales(anchored: DataFrame, by_units: OrderedGroups) -> DataFra
         summary |= {side: F.when(sold.isNotNull(), fit), f"n_{side}": F.col(f"n_{side}.copies")}
     flanked = by_units.preceding(anchored, measures("smaller", -units))
     flanked = by_units.following(flanked, measures("larger", units), source=anchored)
-    return flanked.where(~sale).withColumns(summary).drop("copies", "all_smaller", "all_larger")
+    return flanked.where(~sale).withColumns(summary).drop("copies", "stands_for", "all_smaller", "all_larger")
 
 
 def match_returns(clean: DataFrame, timelines: OrderedGroups | None = None) -> DataFrame:

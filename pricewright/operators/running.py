@@ -18,10 +18,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+# Slices are sized so that every core gets several, within these limits. The lower one is a session setting.
 MIN_SLICE_ROWS_SETTING = "spark.pricewright.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 PREFERRED_MAX_SLICE_ROWS = 2_000_000
 SLICES_PER_CORE = 4
+
+# Shuffles are sized from the row count, not from the session's fixed number of partitions.
 SLICES_PER_PARTITION = 2
 MIN_PARTITION_ROWS = 10_000
 
@@ -90,7 +93,7 @@ class OrderedGroups:
         """The rows with each group in one partition, or its consecutive slices in consecutive ones."""
         if not self.cuts:
             return rows.repartition(self.partitions, *self.keys) if self.partitions and self.keys else rows
-        partitions = self.partitions or len(self.cuts) + 1
+        partitions = self.partitions if self.partitions and self.keys else len(self.cuts) + 1
         first = F.pmod(self.position()["_group"], F.lit(partitions)).cast("int")
         sliced = self.with_slice(rows).withColumn("_partition", first + F.col("_slice"))
         return sliced.repartitionById(partitions, "_partition")
@@ -159,18 +162,17 @@ def split_hot(rows: DataFrame, *groupings: OrderedGroups) -> list[OrderedGroups]
     sample = rows.sample(stride / slice_rows, seed=0).select([grouping.position() for grouping in groupings]).collect()
     split = []
     for index, grouping in enumerate(groupings):
+        # ``stride`` sampled rows stand for one slice, so only a group with more of them is cut.
         groups = itertools.groupby(sorted(row[index] for row in sample), key=lambda position: position[0])
         cuts = [cut for _, members in groups for cut in itertools.islice(members, stride, None, stride)]
         split.append(replace(grouping, cuts=cuts, partitions=partitions))
     return split
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """Add each measure over the earlier rows with the same keys."""
-    (groups,) = split_hot(rows, OrderedGroups(keys, order))
-    return groups.preceding(rows, measures)
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 0 without gaps. With no keys, the whole table is one group."""
-    return running(rows, keys, order, {name: total(F.lit(1))})
+    """Number each group's rows from 0 without gaps.
+
+    With no keys the whole table is one group, and its partitions come out in the order of their numbers.
+    """
+    (groups,) = split_hot(rows, OrderedGroups(keys, order))
+    return groups.preceding(rows, {name: total(F.lit(1))})

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.formulas import evenly_spaced
 from pricewright.models import trees
 from pricewright.models.bundle import RESPONSES, TreeModels, task_function
 from pricewright.rules import PAIR, PriceSearch
@@ -31,8 +32,7 @@ def grid_ends(search: PriceSearch) -> tuple[Column, Column]:
 
 def grid_price(index: Column, search: PriceSearch) -> Column:
     """The candidate price at a place on the evenly spaced grid."""
-    first, last = grid_ends(search)
-    return first + index * ((last - first) / (search.steps - 1))
+    return evenly_spaced(*grid_ends(search), index, search.steps)
 
 
 def curve(models: TreeModels, first: Column, last: Column, steps: int, fields: Sequence[str] = VERDICT) -> Column:
@@ -40,7 +40,7 @@ def curve(models: TreeModels, first: Column, last: Column, steps: int, fields: S
     ensembles = models.ensembles
 
     def score(contexts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
-        prices = np.linspace(np.asarray(firsts), np.asarray(lasts), steps)
+        prices = evenly_spaced(np.asarray(firsts), np.asarray(lasts), np.arange(steps)[:, None], steps)
         outlook = trees.outlook(ensembles, trees.read_inputs(contexts), prices)
         return trees.to_struct({name: outlook[name] for name in fields})
 

@@ -42,7 +42,9 @@ def _with_line_id(features: DataFrame) -> DataFrame:
     """A saved feature table may identify its rows by line, by file and record, or by a ``unique_id``."""
     if "line_id" in features.columns:
         return features
-    return with_record_order(features) if "record_no" in features.columns else features.withColumn("line_id", F.col("unique_id"))
+    if "record_no" in features.columns:
+        return with_record_order(features)
+    return features.withColumn("line_id", F.col("unique_id"))
 
 
 def run_pricing(
@@ -74,6 +76,7 @@ def run_pricing(
             spark, f"{output}/features", lambda: features_of_exports(Exports.from_paths(spark, paths, file_id)), rebuild
         )
         sets = training.stored_training_sets(_with_line_id(features), settings.test_year, settings.large_order_units)
+        training.require_both_periods(sets)
         _, models, contexts = run_together(
             spark,
             lambda: store("metrics", training.evaluate_models(sets, settings.boosting)),

@@ -32,7 +32,8 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the lines that cleaning drops, and list each with its reason and the text at fault."""
     rejected = cleaning.rejected_lines(inputs.invoice_lines(spark, data_dir))
-    return result_table(spark, output, "quarantine").replace(rejected).select("line_id", "reason", "raw_value", "received_at")
+    quarantined = result_table(spark, output, "quarantine").replace(rejected)
+    return quarantined.select("line_id", "reason", "raw_value", "received_at")
 
 
 def read_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +48,9 @@ def audit_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_exports(exports: Exports, table: StoredTable) -> DataFrame:
     """Validate and clean CSV exports, store their lines with all extra columns, and return them as read back."""
+    lines = cleaning.clean_lines(raw_lines(exports))
     # The ids are fixed by the write, so nothing can see them change.
-    clean = table.replace(cleaning.clean_lines(raw_lines(exports)).withColumn("unique_id", F.monotonically_increasing_id()))
+    clean = table.replace(lines.withColumn("unique_id", F.monotonically_increasing_id()))
     log.info("%d lines after cleaning", clean.count())
     return clean
 

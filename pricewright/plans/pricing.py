@@ -55,7 +55,7 @@ def recommend_prices(
     n_products: int = LEADING_PRODUCTS,
     large_order_units: float = LARGE_ORDER_UNITS,
 ) -> DataFrame:
-    """Store the price with the highest expected revenue for each leading pair. ``models`` replaces the supplied ones."""
+    """Store the price with the highest expected revenue for each leading pair, under given or supplied models."""
     table = result_table(spark, output, "recommendations")
     with scratch_scope():
         contexts = _leading_contexts(spark, data_dir, n_customers, n_products, large_order_units)

@@ -66,6 +66,6 @@ def export_chronological(spark: SparkSession, data_dir: str, output: str | None
     """Write the curated ledger, numbered in time order, to files whose names follow that order."""
     table = result_table(spark, output, "chronological_ledger")
     with scratch_scope():
-        numbered = number_rows(open_ledger(spark, data_dir, [*LEDGER_COLUMNS, "invoice"]).curated, [], TIME_ORDER, "row_no")
-        export = numbered.select("row_no", "line_id", "invoicedate", "invoice", *PAIR, "quantity", "price")
-        return table.replace(export.orderBy("row_no"))
+        curated = open_ledger(spark, data_dir, [*LEDGER_COLUMNS, "invoice"]).curated
+        numbered = number_rows(curated, [], TIME_ORDER, "row_no").sortWithinPartitions("row_no")
+        return table.replace(numbered.select("row_no", "line_id", "invoicedate", "invoice", *PAIR, "quantity", "price"))

@@ -30,7 +30,8 @@ def classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC-AUC of both classifiers in each month, to within 0.003."""
     rows, models = _labelled_inputs(spark, data_dir), supplied_models(spark, data_dir)
-    return metrics.approx_roc_auc(audit.classifier_outcomes(rows, models, "year", "month"), ["model_name", "year", "month"])
+    outcomes = audit.classifier_outcomes(rows, models, "year", "month")
+    return metrics.approx_roc_auc(outcomes, ["model_name", "year", "month"])
 
 
 def quantity_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 -- How each export is read and how many of its records are usable.
 -- uses: exported_lines as raw_lines, clean_invoice_lines
 WITH shapes AS (
-    SELECT file_id, any_value(header) AS names, max(record_no) AS n_records, count(*) FILTER (len(fields) <> len(header)) AS n_ragged
+    SELECT
+        file_id,
+        any_value(header) AS names,
+        max(record_no) AS n_records,
+        count(*) FILTER (len(fields) <> len(header)) AS n_ragged
     FROM file_records
     GROUP BY file_id
 ), usable AS (

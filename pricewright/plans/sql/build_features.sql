@@ -21,7 +21,10 @@ SELECT
     coalesce((price - avg(price) OVER product) / (avg(price) OVER product + 1e-6), 0) AS price_deviation
 FROM labelled
 WINDOW
-    customer AS (PARTITION BY customer_id ORDER BY invoicedate, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+    customer AS (
+        PARTITION BY customer_id
+        ORDER BY invoicedate, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ),
     product AS (
         PARTITION BY stockcode, CASE WHEN stockcode IS NULL THEN line_id END
         ORDER BY invoicedate, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING

@@ -4,7 +4,9 @@ WITH RECURSIVE scores AS (
     SELECT
         model_name,
         boost_round,
-        CASE model_name WHEN 'success' THEN is_success WHEN 'large_order' THEN is_large_order ELSE quantity_log END AS label,
+        CASE model_name
+            WHEN 'success' THEN is_success WHEN 'large_order' THEN is_large_order ELSE quantity_log
+        END AS label,
         sum(sum(leaf_value)) OVER (PARTITION BY model_name, line_id ORDER BY boost_round) AS score
     FROM reached_leaves JOIN model_rows USING (line_id)
     WHERE period = 'test' AND label IS NOT NULL

@@ -6,7 +6,8 @@ WITH events AS (
     SELECT
         customer_id, stockcode, price, invoicedate AS known_after, (event_type <> 'positive')::INTEGER AS is_return,
         coalesce(
-            (SELECT min(invoicedate) FROM events AS remover WHERE remover.paired_pos_id_to_remove = events.line_id), 'infinity'
+            (SELECT min(invoicedate) FROM events AS remover WHERE remover.paired_pos_id_to_remove = events.line_id),
+            'infinity'
         ) AS known_until
     FROM events
     WHERE paired_pos_id_to_remove IS NULL
@@ -22,9 +23,11 @@ FROM
     curate_transactions AS line,
     LATERAL (
         SELECT count(*) AS n, avg(is_return) AS rate
-        FROM spans WHERE spans.customer_id = line.customer_id AND known_after < invoicedate AND invoicedate <= known_until
+        FROM spans
+        WHERE spans.customer_id = line.customer_id AND known_after < invoicedate AND invoicedate <= known_until
     ) AS customer,
     LATERAL (
         SELECT count(*) AS n, avg(is_return) AS rate, avg(spans.price) AS usual
-        FROM spans WHERE spans.stockcode = line.stockcode AND known_after < invoicedate AND invoicedate <= known_until
+        FROM spans
+        WHERE spans.stockcode = line.stockcode AND known_after < invoicedate AND invoicedate <= known_until
     ) AS product

@@ -7,7 +7,10 @@ WITH rates AS (
         avg(is_success::DOUBLE) OVER (PARTITION BY stockcode) AS product_overall
     FROM build_features
 ), variants AS (
-    SELECT * FROM unnest(['customer', 'product']) AS entities (entity), unnest(['point_in_time', 'whole_history']) AS kinds (variant)
+    SELECT *
+    FROM
+        unnest(['customer', 'product']) AS entities (entity),
+        unnest(['point_in_time', 'whole_history']) AS kinds (variant)
 ), judged AS (
     SELECT entity, variant, is_success, CASE variant
         WHEN 'point_in_time' THEN if(entity = 'customer', customer_success_rate, product_success_rate)

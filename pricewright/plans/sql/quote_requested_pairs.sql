@@ -2,7 +2,7 @@
 -- uses: requested_pairs as pairs, searched_contexts
 SELECT
     pairs.request_id,
-    CASE WHEN context_id IS NULL THEN 'skipped' WHEN max_expected_revenue > 0 THEN 'priced' ELSE 'fallback' END AS status,
+    if(context_id IS NULL, 'skipped', if(max_expected_revenue > 0, 'priced', 'fallback')) AS status,
     pairs.customer_id,
     pairs.stockcode,
     coalesce(stats.historical_avg_price, 1) AS historical_avg_price,

@@ -21,4 +21,6 @@ WITH RECURSIVE tree_nodes AS (
     FROM walk JOIN tree_nodes USING (tree_id, place) JOIN model_rows USING (line_id)
     WHERE feature IS NOT NULL
 )
-SELECT line_id, model_name, boost_round, leaf_value FROM walk JOIN tree_nodes USING (tree_id, place) WHERE feature IS NULL
+SELECT line_id, model_name, boost_round, leaf_value
+FROM walk JOIN tree_nodes USING (tree_id, place)
+WHERE feature IS NULL

@@ -1,7 +1,8 @@
 -- The labels and the size of the curated ledger under other limits.
 -- uses: match_returns
 WITH limits AS (
-    SELECT * FROM unnest([6, 12, 24, 48, 72]) AS hours (hours_limit), unnest([50, 80, 95, 100]) AS ratios (ratio_percent)
+    SELECT *
+    FROM unnest([6, 12, 24, 48, 72]) AS hours (hours_limit), unnest([50, 80, 95, 100]) AS ratios (ratio_percent)
 ), noise AS (
     SELECT
         hours_limit,

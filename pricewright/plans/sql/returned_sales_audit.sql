@@ -6,9 +6,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT
-    *,
+    totals.*,
     returned_quantity - sold_quantity > 1e-9 AS over_returned,
-    pos_id NOT IN (SELECT line_id FROM curate_transactions) AS removed,
-    CASE WHEN pos_id IN (SELECT line_id FROM curate_transactions) THEN 0 ELSE greatest(sold_quantity - returned_quantity, 0) END
-        AS lost_quantity
-FROM totals
+    line_id IS NULL AS removed,
+    if(removed, greatest(sold_quantity - returned_quantity, 0), 0) AS lost_quantity
+FROM totals LEFT JOIN curate_transactions ON line_id = pos_id

@@ -17,4 +17,5 @@ FROM pairs
 JOIN product_price_stats AS stats ON stats.stockcode = pairs.stockcode
 JOIN latest_snapshots AS customer ON customer.entity = 'customer' AND customer.customer_id = pairs.customer_id
 JOIN latest_snapshots AS product ON product.entity = 'product' AND product.stockcode = pairs.stockcode
-LEFT JOIN latest_snapshots AS own ON own.entity = 'pair' AND own.customer_id = pairs.customer_id AND own.stockcode = pairs.stockcode
+LEFT JOIN latest_snapshots AS own
+    ON own.entity = 'pair' AND own.customer_id = pairs.customer_id AND own.stockcode = pairs.stockcode

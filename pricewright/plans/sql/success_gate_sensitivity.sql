@@ -3,7 +3,8 @@
 WITH gates AS (
     SELECT unnest([0, 20, 50, 80, 90, 95]) AS min_success_percent
 ), winners AS (
-    SELECT DISTINCT ON (min_success_percent, context_id) min_success_percent, context_id, grid_index AS place, expected_revenue
+    SELECT DISTINCT ON (min_success_percent, context_id)
+        min_success_percent, context_id, grid_index AS place, expected_revenue
     FROM gates JOIN scenario_revenues ON prob_success >= min_success_percent / 100 AND expected_revenue > 0
     ORDER BY min_success_percent, context_id, expected_revenue DESC, grid_index
 )

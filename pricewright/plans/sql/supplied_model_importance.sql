@@ -2,7 +2,8 @@
 SELECT
     model_name,
     node.feature AS feature,
-    row_number() OVER (PARTITION BY model_name ORDER BY round(sum(node.gain), 6) DESC, node.feature)::INTEGER AS position,
+    row_number() OVER (PARTITION BY model_name ORDER BY round(sum(node.gain), 6) DESC, node.feature)::INTEGER
+        AS position,
     sum(node.gain) AS total_gain,
     count(*) AS n_splits
 FROM (SELECT model_name, unnest(nodes) AS node FROM response_trees)

@@ -14,7 +14,9 @@ LINE_SCHEMA = (
     "line_id bigint, invoice string, stockcode string, description string, quantity string, invoicedate string, "
     "price string, customer_id string, country string, received_at timestamp_ntz"
 )
-REQUEST_SCHEMA = "request_id bigint, customer_id string, stockcode string, offered_price double, requested_at timestamp_ntz"
+REQUEST_SCHEMA = (
+    "request_id bigint, customer_id string, stockcode string, offered_price double, requested_at timestamp_ntz"
+)
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 REPLAY_BATCHES = 3
@@ -24,7 +26,7 @@ def watch_folder(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000, file_format: str = "parquet"
 ) -> DataFrame:
     """The files that appear in a folder, oldest first, as a stream."""
-    return spark.readStream.format(file_format).schema(schema).option("maxFilesPerTrigger", files_per_batch).load(folder)
+    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch)
 
 
 def replay_folder(

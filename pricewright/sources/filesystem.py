@@ -23,6 +23,7 @@ class Location:
         self._fs = unqualified.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(unqualified)
         self.uri: str = self._path.toString()
+        self.pattern = escape_glob(self.uri)
 
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.uri}/{name}")

@@ -58,7 +58,7 @@ def load_features(spark: SparkSession, path: str) -> DataFrame | None:
     if not (location.is_file() or location.is_complete()):
         return None
     if any(name.endswith(".parquet") for name in location.names() or [location.uri]):
-        return spark.read.parquet(escape_glob(location.uri))
+        return spark.read.parquet(location.pattern)
     return read_csv_features(spark, location.uri)
 
 

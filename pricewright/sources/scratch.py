@@ -15,7 +15,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.sources.filesystem import OwnedFolder
+from pricewright.sources.filesystem import OwnedFolder, escape_glob
 
 _scope: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -59,4 +59,4 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, label)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -12,11 +12,12 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricewright.functions.reshaping import first_per_group
 from pricewright.sources.filesystem import Location, escape_glob
 
 # After this many upserts the table is rewritten in one piece, which keeps reading cheap.
@@ -62,9 +63,8 @@ class StoredTable:
         changes = self.spark.read.schema(rows.schema).parquet(*upserts)
         unchanged = rows.join(changes.select(self.keys), self.keys, "left_anti")
         if len(upserts) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
-            ranked = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = ranked.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_file", "_age")
+            dated = changes.withColumn("_file", F.col("_metadata.file_path"))
+            changes = first_per_group(dated, self.keys, F.desc("_file")).drop("_file")
         return changes.unionByName(unchanged)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ class StoredTable:
         folder = None if batch_id is None else self._batch_folder(batch_id)
         if folder is None:
             folder = self.next_folder(kind, batch_id)
-            rows.write.parquet(folder)
+            write_marked(rows, folder)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
     def _batch_folder(self, batch_id: int) -> str | None:
@@ -124,6 +124,11 @@ class StoredTable:
         return writes
 
 
+def write_marked(rows: DataFrame, folder: str) -> None:
+    """Write Parquet files and then the ``_SUCCESS`` marker, even on a cluster that turns the marker off."""
+    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of computed values as a DataFrame of known size, which needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -41,23 +41,23 @@ def start_ingest(
 
     ``files`` is a ``binaryFile`` stream from ``arrivals.watch_folder``. Only the paths of a batch, as many as
     that allows, are collected; the batch reader then shares out large files. ``file_id`` derives a file's
-    number from its ``file_path`` and defaults to a hash of it.
+    number from its ``file_path`` and defaults to a hash of it. Spark delivers no row for a file of no bytes,
+    so such a file is neither loaded nor refused.
     """
     number = F.xxhash64("file_path") if file_id is None else file_id
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         exports = Exports.from_paths(spark, [escape_glob(row.path) for row in batch.collect()], number)
-        empty = batch.where("length = 0").select(number.alias("file_id"), F.array().alias("header"))
-        refused = exports.headers.drop("encoding").unionByName(empty).withColumn("missing_columns", missing_columns())
+        refused = exports.headers.withColumn("missing_columns", missing_columns()).where("missing_columns != ''")
         clean = clean_lines(exports.complete_only().text_fields([*LINE_FIELDS, *extra_columns]))
         run_together(
             spark,
-            lambda: refusal_table(spark, output).append(refused.where("missing_columns != ''"), batch_id),
+            lambda: refusal_table(spark, output).append(refused, batch_id),
             lambda: line_table(spark, output).append(clean, batch_id),
         )
 
-    return start_batches(files.select("path", "length", "_metadata.file_path"), store, output, interval)
+    return start_batches(files.select("path"), store, output, interval)
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:

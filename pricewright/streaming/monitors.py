@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.functions.aggregates import line_value, sum_if
+from pricewright.functions.reshaping import per_entity
 from pricewright.operators.cleaning import clean_lines
 from pricewright.operators.returns import is_sale
-from pricewright.rules import ENTITY_KEYS, TIME_ORDER
+from pricewright.rules import TIME_ORDER
 from pricewright.sources import arrivals
 from pricewright.sources.scratch import new_folder, stage
 from pricewright.sources.tables import StoredTable
@@ -20,11 +21,9 @@ LATE_AFTER_HOURS = 24
 
 def trade_profiles(clean: DataFrame) -> DataFrame:
     """The line count, return rate, mean price and last line of every customer and product; batch or stream."""
-    parties = F.array([F.struct(F.lit(name).alias("entity"), F.col(key).alias("entity_id")) for name, key in ENTITY_KEYS.items()])
     n_lines, n_returns, last = F.count("*"), F.count_if(~is_sale()), F.max(F.struct(*TIME_ORDER, "price"))
     return (
-        clean.select("*", F.inline(parties))
-        .where(F.col("entity_id").isNotNull())
+        per_entity(clean)
         .groupBy("entity", "entity_id")
         .agg(
             n_lines.alias("n_lines"),
@@ -45,7 +44,7 @@ def profile_table(spark: SparkSession, output: str) -> StoredTable:
 def start_trade_profiles(raw_lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep one row of state per customer and product, and upsert the profiles that each batch changes."""
 
-    def store(changed: DataFrame, batch_id: int) -> None:
+    def store(changed: DataFrame, _: int) -> None:
         # A replayed batch must be read to its end for the state to advance. It writes the same totals again.
         profile_table(changed.sparkSession, output).upsert(changed)
 
@@ -90,7 +89,8 @@ def start_daily_cancellations(raw_lines: DataFrame, output: str, interval: str |
         if table.exists():
             totals = stage(totals, "daily-totals")
             both = table.read().join(totals, table.keys, "left_semi").unionByName(totals)
-            totals = both.groupBy(table.keys).agg(*[F.sum(name).alias(name) for name in both.columns[len(table.keys) :]])
+            sums = [F.sum(name).alias(name) for name in both.columns if name not in table.keys]
+            totals = both.groupBy(table.keys).agg(*sums)
         table.upsert(totals, batch_id)
 
     needed = "stockcode", "invoicedate", "quantity", "price", "transaction_type", "received_at"

@@ -1,4 +1,4 @@
-"""A small data folder full of skew, ties and odd values. All of it, the corrupted text too, is made up for the tests."""
+"""A small data folder full of skew, ties and corrupted text, all made up for the tests."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from tests.building import write_tables
 HEADER = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
 CUSTOMERS = [str(number) for number in (-3, 0, 7, 9, 10, 11, 12, 13, 14, 15, 16, 100, 2**53 - 1)]
 PRODUCTS = ["DOT", "dot", " DOT", "M", "007", "7", "FREE", "TINY", "ｚ", "😀", *[f"P{number}" for number in range(14)]]
-NOTES = ["MUG", "CRÈME, BRÛLÉE", 'A "B"', "two\nlines", "dos\r\nline\n\nend", "back\\slash\\", " padded ", "NA", "", '"']
+NOTES = ["CRÈME, BRÛLÉE", 'A "B"', "two\nlines", "dos\r\nline\n\nend", "back\\slash\\", " padded ", "NA", "", '"']
 JUNK = {
     "invoice": [None, "", "c77", " C77", "NULL"],
     "stockcode": [None, "", "N/A"],
@@ -44,12 +44,13 @@ def _moments(rng: random.Random) -> list[datetime]:
 
 
 def awkward_lines(rng: random.Random, count: int) -> list[dict]:
-    """A third of the lines belong to one pair, and most of those to one instant and the returns just after it."""
+    """A third of the lines belong to one pair, mostly to one instant and the returns after it. Some lines repeat."""
     moments, lines = _moments(rng), []
     for line_id in rng.sample(range(-50, 10 * count), count):
         is_hot, is_return = rng.random() < 0.36, rng.random() < 0.2
         product = "P0" if is_hot else rng.choice(PRODUCTS)
-        moment = moments[rng.choice((1, 3)) if is_return else 0] if is_hot and rng.random() < 0.8 else rng.choice(moments)
+        is_crowded = is_hot and rng.random() < 0.8
+        moment = moments[rng.choice((1, 3)) if is_return else 0] if is_crowded else rng.choice(moments)
         units = rng.randrange(1, 200) if is_hot else rng.choice((1, 2.5, 8, 10, 10, 12, 19, 20, 20, 499, 500, 640))
         spellings = moment.isoformat(" "), f"{moment.month}/{moment.day}/{moment.year} {moment.hour}:{moment:%M} "
         row = {
@@ -64,6 +65,8 @@ def awkward_lines(rng: random.Random, count: int) -> list[dict]:
             "country": rng.choice(("Nowhere", None, "None")),
             "received_at": moment + timedelta(hours=rng.choice((0, 24, 25, 9000))),
         }
+        if lines and rng.random() < 0.15:
+            row = rng.choice(lines) | {"line_id": line_id}
         lines.append(row | {field: rng.choice(values) for field, values in JUNK.items() if rng.random() < 0.025})
     return lines
 
@@ -76,7 +79,7 @@ def csv_bytes(records: list[list], encoding: str = "utf-8", line_end: str = "\n"
 
 def awkward_files(rng: random.Random) -> list[bytes]:
     records = [[row[field] for field in LINE_FIELDS] for row in awkward_lines(rng, 900)]
-    ragged = [rng.choice((record, record[:7], record[:2], [*record, "x", "y"], [], [" "], [""])) for record in records[:80]]
+    ragged = [rng.choice((row, row[:7], row[:2], [*row, "x", "y"], [], [" "], [""])) for row in records[:80]]
     usual = csv_bytes([HEADER, *records[80:400]])
     return [
         usual,

@@ -33,7 +33,12 @@ SCHEMAS = {
     "invoice_files": {"file_id": pa.int64(), "file_name": pa.string(), "received_at": _TIME, "content": pa.binary()},
     "quote_requests": {"request_id": pa.int64(), **_PAIR, "offered_price": pa.float64(), "requested_at": _TIME},
     "price_list": {"entry_id": pa.int64(), **_PAIR, "list_price": pa.float64(), "updated_at": _TIME},
-    "response_trees": {"tree_id": pa.int64(), "model_name": pa.string(), "boost_round": pa.int32(), "nodes": pa.list_(_NODE)},
+    "response_trees": {
+        "tree_id": pa.int64(),
+        "model_name": pa.string(),
+        "boost_round": pa.int32(),
+        "nodes": pa.list_(_NODE),
+    },
 }
 
 

@@ -28,7 +28,8 @@ def defined(name: str, data_dir: str | Path, query: str = "SELECT * FROM result"
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; floats may differ by rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=floats.__contains__)]
@@ -38,7 +39,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual[name].is_null().equals(expected[name].is_null()), name
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-9, err_msg=name)
         else:
-            differences = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
+            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+            differences = [(found, wanted) for found, wanted in pairs if found != wanted]
             assert not differences, f"{name}: {len(differences)} values differ, such as {differences[:3]}"
 
 

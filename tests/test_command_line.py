@@ -35,13 +35,14 @@ def test_a_rerun_reuses_the_features_and_replaces_the_rest(spark, small_data, tm
     options = ["--output", str(output), "--trees", "2"]
     main(["price", str(exports), *options])
     main(["price", str(tmp_path / "no such folder"), *options, "--customers", "4", "--products", "5"])
-    counts = {name: StoredTable(spark, output / name).read().count() for name in ("metrics", "recommendations", "top_recommendations")}
-    assert counts == {"metrics": 3, "recommendations": 20, "top_recommendations": 15}
+    counts = {"metrics": 3, "recommendations": 20, "top_recommendations": 15}
+    assert {name: StoredTable(spark, output / name).read().count() for name in counts} == counts
     assert len(list((output / "features").iterdir())) == 1
 
 
 def test_the_whole_job_picks_the_best_prices_under_its_saved_models(spark, awkward_data, tmp_path):
-    rows = run_pricing_end_to_end(spark, awkward_data, tmp_path, PricingSettings(boosting=Boosting(max_rounds=3))).collect()
+    settings = PricingSettings(boosting=Boosting(max_rounds=3))
+    rows = run_pricing_end_to_end(spark, awkward_data, tmp_path, settings).collect()
     features = with_record_order(StoredTable(spark, tmp_path / "features").read())
     curves = revenue_curves(leading_contexts(features), TreeModels.load(spark, tmp_path / "models")).where("feasible")
     best = {point[:2]: (point.price, point.expected_revenue) for point in curves.orderBy("expected_revenue").collect()}

@@ -27,7 +27,8 @@ def test_roc_auc_is_the_share_of_well_ordered_pairs(spark, measure, tolerance):
         "few values": [(label, float(rng.randrange(3 + label))) for label in labels],
         "crowded": [(label, 1 - 1e-12 * rng.random() / (1 + label)) for label in labels],
     }
-    cases = small_table(spark, [(name, *case) for name in groups for case in groups[name]], "name string, label int, score double")
+    flattened = [(name, *case) for name in groups for case in groups[name]]
+    cases = small_table(spark, flattened, "name string, label int, score double")
     rows = measure(cases.select("name", "score", *outcome_counts(F.col("label"))), ["name"]).collect()
     assert {row.name: row.roc_auc for row in rows} == {
         name: pytest.approx(auc_by_pairs(*zip(*group)), abs=tolerance) for name, group in groups.items()
@@ -49,7 +50,8 @@ def data(request) -> str:
 
 
 def test_monthly_auc_is_within_its_bound(spark, data):
-    months = defined("classifier_cases", data, "SELECT model_name, year, month, list(outcome) y, list(score) s FROM result GROUP BY ALL")
+    by_month = "SELECT model_name, year, month, list(outcome) y, list(score) s FROM result GROUP BY ALL"
+    months = defined("classifier_cases", data, by_month)
     expected = {
         (row["model_name"], row["year"], row["month"]): pytest.approx(
             (row["y"].count(1), row["y"].count(0), auc_by_pairs(row["y"], row["s"])), abs=0.003
@@ -61,10 +63,10 @@ def test_monthly_auc_is_within_its_bound(spark, data):
 
 def test_estimated_medians_lie_in_the_middle(spark, data):
     quantities = defaultdict(list)
-    for row in defined("build_features", data, "SELECT stockcode, quantity FROM result WHERE quantity >= 500").to_pylist():
+    for row in defined("build_features", data, "SELECT * FROM result WHERE quantity >= 500").to_pylist():
         quantities[row["stockcode"]].append(row["quantity"])
     rows = demand.approx_large_order_medians(spark, data).collect()
-    assert {row.stockcode: row.n_large for row in rows} == {code: len(values) for code, values in quantities.items() if code}
+    assert {row.stockcode: row.n_large for row in rows} == {code: len(quantities[code]) for code in quantities if code}
     for row in rows:
         own, overall = np.array(quantities[row.stockcode]), np.concatenate(list(quantities.values()))
         for values, estimate in ((own, row.large_median), (overall, row.global_large_median)):

@@ -36,7 +36,7 @@ def read_with_python(file_id: int, content: bytes) -> list[tuple]:
     header, *records = [record for record in csv.reader(io.StringIO(text, newline="")) if record] or [[]]
     names = [name.strip().lower().replace(" ", "_") for name in header]
     by_name = [dict(reversed(list(zip(names, record)))) for record in records]
-    return [(file_id, number, *[row.get(name) or None for name in LINE_FIELDS]) for number, row in enumerate(by_name, 1)]
+    return [(file_id, n, *[row.get(name) or None for name in LINE_FIELDS]) for n, row in enumerate(by_name, 1)]
 
 
 EXPECTED = [record for numbered in enumerate(CONTENTS) for record in read_with_python(*numbered)]
@@ -89,11 +89,13 @@ def test_a_column_in_no_file_fails_before_anything_is_written(spark, tmp_path):
 
 def test_extra_columns_reach_the_feature_table(spark, tmp_path):
     extras = {"Till No": "4", "Year": "MMX", "v.1 `x`": "odd", "_slice": "s"}
-    exports = exports_of(spark, tmp_path, csv_bytes([[*HEADER, *extras], [*RECORD, *extras.values()]]), csv_bytes([HEADER, RECORD]))
+    wide = csv_bytes([[*HEADER, *extras], [*RECORD, *extras.values()]])
+    exports = exports_of(spark, tmp_path, wide, csv_bytes([HEADER, RECORD]))
     names = ["source__slice", "till_no", "v.1_`x`", "source_year"]
     assert raw_lines(exports).columns[-4:] == names
     rows = sorted(features_of_exports(exports).collect(), key=lambda row: row.file_id)
-    assert [[row[name] for name in (*names, "year")] for row in rows] == [["s", "4", "odd", "MMX", 2010], [None] * 4 + [2010]]
+    assert [[row[name] for name in names] for row in rows] == [["s", "4", "odd", "MMX"], [None] * 4]
+    assert [row.year for row in rows] == [2010, 2010]
 
 
 def test_ingest_stores_the_clean_lines_under_distinct_ids(spark, awkward_data, tmp_path, caplog):

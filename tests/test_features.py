@@ -122,13 +122,15 @@ def test_every_merge_leaves_the_table_that_a_rebuild_would(spark, tmp_path):
     table = FeatureTable(spark, tmp_path / "table")
     for start, end in ((0, 500), (450, 990), (990, 1_000)):
         merge(spark, table, lines[start:end])
-        assert_same_rows(table.read(), defined("build_features", write_tables(tmp_path / "data", invoice_lines=lines[:end])))
+        so_far = write_tables(tmp_path / "data", invoice_lines=lines[:end])
+        assert_same_rows(table.read(), defined("build_features", so_far))
 
 
 def test_a_refresh_reports_what_it_changed(spark, awkward_data, tmp_path):
     lines = pq.read_table(f"{awkward_data}/invoice_lines.parquet").to_pylist()
     early = write_tables(tmp_path, invoice_lines=[row for row in lines if row["received_at"] < datetime(2011, 12, 1)])
-    old, new = ({row["line_id"]: row for row in defined("build_features", data).to_pylist()} for data in (early, awkward_data))
+    old = {row["line_id"]: row for row in defined("build_features", early).to_pylist()}
+    new = {row["line_id"]: row for row in defined("build_features", awkward_data).to_pylist()}
     rows = features.refresh_features_incremental(spark, awkward_data).collect()
     assert sorted(row.line_id for row in rows) == sorted(old | new)
     assert {row.status for row in rows} == {"inserted", "deleted", "retained"}

@@ -79,7 +79,7 @@ def skewed_features(spark):
 
 
 def test_the_search_scores_once_and_shuffles_nothing(spark, small_data, skewed_features):
-    contexts = skewed_features.withColumns({"historical_avg_price": F.col("price"), "large_quantity": F.col("quantity")})
+    contexts = skewed_features.withColumns({"historical_avg_price": F.col("price"), "large_quantity": F.lit(500.0)})
     priced = best_prices(contexts, supplied_models(spark, small_data), offer=F.col("price"))
     plan = plan_of(priced.where("max_expected_revenue > 0"))
     assert (plan.count("ArrowEvalPython"), shuffles(plan)) == (1, [])
@@ -88,7 +88,8 @@ def test_the_search_scores_once_and_shuffles_nothing(spark, small_data, skewed_f
 def test_joins_on_a_hot_product_are_split(spark, small_data, skewed_features, nothing_is_small):
     lookup = ContextLookup.build(skewed_features)
     looked_up = lookup.attach(skewed_features.select("customer_id", "stockcode"))
-    compared = uniform_against_personal(traded_contexts(skewed_features, lookup.terms), supplied_models(spark, small_data))
+    contexts = traded_contexts(skewed_features, lookup.terms)
+    compared = uniform_against_personal(contexts, supplied_models(spark, small_data))
     for rows, joins_on_product in ((looked_up, 2), (compared, 1)):
         rows.collect()
         assert plan_of(rows).count("skew=true") == joins_on_product

@@ -34,7 +34,10 @@ CASES = {
 @pytest.fixture(scope="module")
 def ledger(spark):
     specs = [(case, spec) for case, (lines, _, _) in CASES.items() for spec in lines.split()]
-    lines = [line(n, *map(float, spec.split("@")), stockcode=case, description=spec) for n, (case, spec) in enumerate(specs)]
+    lines = [
+        line(number, *map(float, spec.split("@")), stockcode=case, description=spec)
+        for number, (case, spec) in enumerate(specs)
+    ]
     return Ledger.from_raw(frame(spark, lines))
 
 
@@ -57,11 +60,7 @@ def test_a_rule_that_calls_every_return_quick_and_full_removes_nothing(ledger):
 
 
 def test_exported_files_hold_the_rows_in_name_order(spark, small_data, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        n_rows = export_chronological(spark, small_data, tmp_path).count()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    n_rows = export_chronological(spark, small_data, tmp_path).count()
     files = sorted(tmp_path.glob("*/*/*.parquet"))
     assert len(files) > 1
     assert [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()] == list(range(n_rows))

@@ -14,7 +14,8 @@ from pricewright.operators.quantiles import exact_quantiles
 from pricewright.operators.running import OrderedGroups, highest, lowest, number_rows, split_hot, total
 from pricewright.sources.tables import small_table
 
-ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 3), st.none() | st.integers(-9, 9)), min_size=1, max_size=30)
+ROW = st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 3), st.none() | st.integers(-9, 9))
+ROWS = st.lists(ROW, min_size=1, max_size=30)
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
@@ -56,8 +57,9 @@ def test_a_whole_table_is_numbered_without_gaps(spark):
 
 def test_quantiles_equal_numpy(spark):
     rng = random.Random(5)
-    groups = {"spread": [rng.random() for _ in range(2_000)], "tied": [1.0] * 99 + [7.0], "two": [500.0, 601.0], None: [3.0]}
+    spread = [rng.random() for _ in range(2_000)]
+    groups = {"spread": spread, "tied": [1.0] * 99 + [7.0], "two": [500.0, 601.0], None: [3.0]}
     fractions = {"least": 0.0, "median": 0.5, "p99": 0.99, "most": 1.0}
     rows = small_table(spark, [(key, value) for key in groups for value in groups[key]], "key string, value double")
     result = {row.key: row[1:] for row in exact_quantiles(rows, ["key"], "value", fractions).collect()}
-    assert result == {key: pytest.approx(np.quantile(values, list(fractions.values()))) for key, values in groups.items()}
+    assert result == {key: pytest.approx(np.quantile(groups[key], list(fractions.values()))) for key in groups}

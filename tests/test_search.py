@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
 import pytest
 
 from pricewright.models.bundle import TreeModels
@@ -66,11 +67,15 @@ def revenue_at(models: TreeModels, context: dict, price: float) -> float:
     return price * accepted * units if accepted >= 0.2 else 0.0
 
 
+def first_best(models: TreeModels, context: dict, start: tuple, prices: list[float]) -> tuple[float, float]:
+    return max([start, *[(price, revenue_at(models, context, price)) for price in prices]], key=lambda pair: pair[1])
+
+
 def search_by_hand(models: TreeModels, context: dict) -> tuple[float, float]:
     usual = context["historical_avg_price"]
     low = max(0.01, 0.7 * usual)
     grid = [low + index * (1.5 * usual - low) / 19 for index in range(20)]
-    return max([(usual, 0.0), *[(price, revenue_at(models, context, price)) for price in grid]], key=lambda pair: pair[1])
+    return first_best(models, context, (usual, 0.0), grid)
 
 
 def test_revenue_mixes_regular_and_bulk_orders_over_an_even_grid(spark):
@@ -84,7 +89,12 @@ def test_revenue_mixes_regular_and_bulk_orders_over_an_even_grid(spark):
     [
         ({}, {}, PriceSearch(), (15, 19, 936)),
         ({"historical_avg_price": 0.0}, {}, PriceSearch(), (0.01, 0, 0.624)),
-        ({"historical_avg_price": 10.85}, {"success": [stump("price", 9, 0, -9)]}, PriceSearch(), (8.965526, 3, 349.6555)),
+        (
+            {"historical_avg_price": 10.85},
+            {"success": [stump("price", 9, 0, -9)]},
+            PriceSearch(),
+            (8.965526, 3, 349.6555),
+        ),
         ({}, {"success": [leaf(log_odds(0.199))]}, PriceSearch(), (10, None, 0)),
         ({}, {"success": []}, PriceSearch(min_success=0.5), (15, 19, 585)),
         ({}, {"large_order": [leaf(-800)], "quantity": [leaf(-1)]}, PriceSearch(), (10, None, 0)),
@@ -117,7 +127,7 @@ def test_refinement_equals_a_halving_search_by_hand(spark, awkward_data):
         while round(step, 9) > 0.01:
             step, halvings = step / 2, halvings + 1
             tried = [price for price in (best[0] - step, best[0] + step) if ends[0] <= price <= ends[1]]
-            best = max([best, *[(price, revenue_at(models, context, price)) for price in tried]], key=lambda pair: pair[1])
+            best = first_best(models, context, best, tried)
         if start[1] > 0:
             expected[context["customer_id"], context["stockcode"]] = pytest.approx((*start, *best, halvings), rel=1e-9)
     assert refined == expected
@@ -139,7 +149,7 @@ def test_effects_are_the_mean_contribution_over_all_orders_of_the_inputs(spark,
     for order in orders:
         path = [search_by_hand(models, own | {name: differing[name] for name in order[done:]}) for done in range(6)]
         for name, (before, after) in zip(order, itertools.pairwise(path)):
-            expected[name] = [effect + (new - old) / len(orders) for effect, old, new in zip(expected[name], before, after)]
+            expected[name] = list(expected[name] + np.subtract(after, before) / len(orders))
 
     rows = explain_prices(contexts(spark, own), typical, models).orderBy("position").collect()
     assert {row.input: pytest.approx([row.price_effect, row.revenue_effect], abs=1e-9) for row in rows} == expected

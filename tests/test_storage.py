@@ -52,7 +52,7 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     table = StoredTable(spark, tmp_path, ["key"])
     table.upsert(keyed(spark, a=1), 0)
     with pytest.raises(PySparkException):
-        table.upsert(spark.range(4).select(F.lit("a").alias("key"), F.raise_error("stop").cast("int").alias("value")), 1)
+        table.upsert(spark.range(4).selectExpr("'a' AS key", "int(raise_error('stop')) AS value"), 1)
     assert (contents(table), table.has_batch(1)) == ([("a", 1)], False)
     table.upsert(keyed(spark, a=2), 1)
     assert contents(table) == [("a", 2)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from pricewright.plans.pricing import context_lookup
 from pricewright.sources import arrivals
 from pricewright.sources.archive import restored_file_id
 from pricewright.streaming import ingest, ledger, monitors, quotes
+from pricewright.streaming.batches import start_batches
 from tests.comparing import assert_same_rows, defined
 
 
@@ -32,7 +34,7 @@ def shuffled_halves(data: str, name: str, landing):
     landing.mkdir()
     table = pq.read_table(f"{data}/{name}.parquet")
     order = random.Random(6).sample(range(len(table)), len(table))
-    return [lambda half=half: pq.write_table(table.take(order[half::2]), landing / f"{half}.parquet") for half in (0, 1)]
+    return [partial(pq.write_table, table.take(order[half::2]), landing / f"{half}.parquet") for half in (0, 1)]
 
 
 def assert_matches_definition(stored, name: str, data: str) -> None:
@@ -76,7 +78,9 @@ def test_each_file_is_loaded_or_refused_once(spark, awkward_data, tmp_path):
     run_with_a_stop(lambda: ingest.start_ingest(files, tmp_path, restored_file_id()), map(deliver, (0, 1)), tmp_path)
     assert_matches_definition(ingest.line_table(spark, tmp_path), "stream_ingest_files", awkward_data)
 
-    refusals = "SELECT file_id, missing_columns FROM result WHERE missing_columns <> ''"
+    # Spark's file streams never deliver a file of no bytes.
+    delivered = "result JOIN invoice_files USING (file_id) WHERE octet_length(content) > 0"
+    refusals = f"SELECT file_id, missing_columns FROM {delivered} AND missing_columns <> ''"
     assert_same_rows(
         ingest.refusal_table(spark, tmp_path).read().select("file_id", "missing_columns"),
         defined("audit_invoice_files", awkward_data, refusals),
@@ -85,7 +89,9 @@ def test_each_file_is_loaded_or_refused_once(spark, awkward_data, tmp_path):
 
 def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark, small_data, tmp_path):
     spans = []
-    stream = arrivals.replay_lines(spark, small_data).writeStream.option("checkpointLocation", str(tmp_path))
-    stream = stream.foreachBatch(lambda batch, _: spans.extend(batch.selectExpr("min(received_at)", "max(received_at)").first()))
-    stream.trigger(availableNow=True).start().awaitTermination()
+
+    def note_span(batch, _):
+        spans.extend(batch.selectExpr("min(received_at)", "max(received_at)").first())
+
+    start_batches(arrivals.replay_lines(spark, small_data), note_span, tmp_path).awaitTermination()
     assert len(spans) == 2 * arrivals.REPLAY_BATCHES and spans == sorted(spans)

@@ -170,7 +170,7 @@ def test_rows_outside_the_training_period_do_not_touch_the_model(sets):
 
 def test_a_stopped_model_ends_at_its_best_tree(sets):
     fit = fit_models(sets, [SUCCESS.held_out()], Boosting(max_rounds=12, patience=2, min_leaf_rows=2))
-    curve = fit.curves["success"]
+    curve = fit.outcomes["success"].curve
     assert len(fit.models.ensembles["success"]) == curve.best_round == max(curve.values) - 2
     rows = training.held_out_rows(sets, fit.models, SUCCESS).select("is_success", fit.models.probability("success"))
     assert auc_by_pairs(*zip(*rows.collect())) == pytest.approx(max(curve.values.values()))
