@@ -116,6 +116,11 @@ def _constant(task: Task, labels: Row) -> float:
     return _log_odds(task, labels) if task.is_classifier else labels.mean or 0.0
 
 
+def _finite(feature: str) -> Column:
+    """MLlib refuses infinity and NaN, which an absurd price can cause. Both go right at every split, as this does."""
+    return F.least(F.col(feature).cast("double"), F.lit(1e300)).alias(feature)
+
+
 def _boost(training: DataFrame, task: Task, labels: Row, boosting: Boosting) -> list[Tree]:
     features = [encoded_name(name, task.name) for name in task.inputs]
     label = F.col(task.label).cast("double")
@@ -126,7 +131,7 @@ def _boost(training: DataFrame, task: Task, labels: Row, boosting: Boosting) ->
     laid_out = training.repartition(partitions, "line_id").sortWithinPartitions("line_id")
     weight = F.when(label == 1, task.positive_weight).otherwise(1.0)
     instances = VectorAssembler(inputCols=features, outputCol="features").transform(
-        laid_out.select(*features, label.alias("label"), weight.alias("weight"))
+        laid_out.select(*map(_finite, features), label.alias("label"), weight.alias("weight"))
     )
     settings = {
         "maxIter": boosting.max_rounds,

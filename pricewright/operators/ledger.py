@@ -21,6 +21,10 @@ log = logging.getLogger(__name__)
 # The columns of a clean line that matching, history and pricing depend on.
 LEDGER_COLUMNS = ("line_id", "customer_id", "stockcode", "invoicedate", "quantity", "price", "transaction_type")
 
+# From about this many lines the dropped ids are too many for Spark to broadcast. Leaving them out then takes a
+# shuffle, whose result is stored so that later scans do not repeat it.
+STORE_CURATED_FROM = 50_000_000
+
 
 class Ledger:
     """Clean invoice lines and what follows from them. Each step is planned when it is first asked for.
@@ -43,9 +47,14 @@ class Ledger:
             raw = raw.withColumn("line_id", F.monotonically_increasing_id())
         return cls(stage(clean_lines(raw).select(*columns), "clean-lines"), rule)
 
+    @cached_property
+    def n_clean(self) -> int:
+        """The number of clean lines."""
+        return self.clean.count()
+
     @cached_property
     def _timelines(self) -> list[OrderedGroups]:
-        return split_hot(self.clean, returns.PAIR_TIMELINES, *ENTITY_TIMELINES)
+        return split_hot(self.clean, returns.PAIR_TIMELINES, *ENTITY_TIMELINES, n_rows=self.n_clean)
 
     @property
     def pair_timelines(self) -> OrderedGroups:
@@ -70,7 +79,8 @@ class Ledger:
     @cached_property
     def curated(self) -> DataFrame:
         """The sales that stood and the price rejections, unchanged."""
-        return returns.curate(self.clean, self.dropped_ids)
+        curated = returns.curate(self.clean, self.dropped_ids)
+        return stage(curated, "curated-lines") if self.n_clean >= STORE_CURATED_FROM else curated
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -84,6 +94,5 @@ class Ledger:
 
     def report_counts(self) -> None:
         """Log how many lines are left after cleaning and after settling returns."""
-        n_clean = self.clean.count()
-        log.info("%d lines after cleaning", n_clean)
-        log.info("%d lines after settling returns", n_clean - self.dropped_ids.count())
+        log.info("%d lines after cleaning", self.n_clean)
+        log.info("%d lines after settling returns", self.n_clean - self.dropped_ids.count())

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.concurrency import run_together
+from pricewright.functions.aggregates import sum_if
 from pricewright.functions.reshaping import first_per_group, per_entity
 from pricewright.operators.features import add_history
-from pricewright.operators.quantiles import exact_quantiles
+from pricewright.operators.quantiles import histogram_quantiles
 from pricewright.operators.ranking import is_merchandise, leading_customers, leading_products
 from pricewright.operators.running import OrderedGroups
 from pricewright.rules import LARGE_ORDER_UNITS, LEADING_CUSTOMERS, LEADING_PRODUCTS, PAIR, PRODUCT_TERMS, TIME_ORDER
@@ -31,20 +33,24 @@ def product_stats(labelled: DataFrame, large_order_units: float = LARGE_ORDER_UN
 
     ``large_quantity`` falls back from the product's own median to that of all products, then to the threshold.
     """
-    # Every bulk order counts under its product and under null, which stands for all products.
-    scopes = F.explode(F.array_distinct(F.array("stockcode", F.lit(None)))).alias("stockcode")
     is_large = F.col("quantity") >= large_order_units
-    medians = exact_quantiles(
-        labelled.where(is_large).select(scopes, "quantity"), ["stockcode"], "quantity", {"large_median": 0.5}
+    # A bulk order counts under its product and under null, which stands for all products.
+    scopes = F.when(is_large, F.array_distinct(F.array("stockcode", F.lit(None)))).otherwise(F.array("stockcode"))
+    sizes = stage(
+        labelled.withColumn("stockcode", F.explode(scopes))
+        .groupBy("stockcode", F.when(is_large, F.col("quantity")).alias("bulk"))
+        .agg(F.count("*").alias("count"), F.sum("price").alias("price_sum")),
+        "order-sizes",
     )
+    medians = histogram_quantiles(sizes.where(F.isnotnull("bulk")), ["stockcode"], "bulk", {"large_median": 0.5})
     overall = medians.where(F.isnull("stockcode")).agg(F.max("large_median")).scalar()
     return (
-        labelled.where(F.col("stockcode").isNotNull())
+        sizes.where(F.isnotnull("stockcode"))
         .groupBy("stockcode")
         .agg(
-            F.count("*").alias("n_lines"),
-            F.avg("price").alias("historical_avg_price"),
-            F.count_if(is_large).alias("n_large"),
+            F.sum("count").alias("n_lines"),
+            (F.sum("price_sum") / F.sum("count")).alias("historical_avg_price"),
+            sum_if(F.isnotnull("bulk"), F.col("count")).alias("n_large"),
         )
         .join(medians, "stockcode", "left")
         .withColumn("large_quantity", F.coalesce("large_median", overall, F.lit(float(large_order_units))))
@@ -68,10 +74,22 @@ def latest_snapshots(features: DataFrame) -> DataFrame:
     return latest_rows(candidates, "entity_id", "entity").select("entity", *columns)
 
 
-def traded_contexts(features: DataFrame, terms: DataFrame) -> DataFrame:
-    """The search context of every pair that has traded, postage aside."""
-    latest = latest_rows(features.where(is_merchandise()), *PAIR)
-    return latest.join(terms, "stockcode").select(*PAIR, *CONTEXT, *PRODUCT_TERMS)
+def _store_with_terms(rows: DataFrame, labelled: DataFrame, large_order_units: float) -> list[DataFrame]:
+    """``rows`` and the product terms as stored tables. The terms' short stages run in the shadow of the history."""
+    terms = partial(product_terms, labelled, large_order_units)
+    return run_together(rows.sparkSession, partial(stage, rows, "snapshots"), terms)
+
+
+def traded_contexts(
+    features: DataFrame, labelled: DataFrame | None = None, large_order_units: float = LARGE_ORDER_UNITS
+) -> DataFrame:
+    """The search context of every pair that has traded, postage aside.
+
+    ``labelled`` may give the rows for the product terms, which need no history, by a cheaper plan.
+    """
+    latest = latest_rows(features.where(is_merchandise()), *PAIR).select(*PAIR, *CONTEXT)
+    latest, terms = _store_with_terms(latest, features if labelled is None else labelled, large_order_units)
+    return latest.join(terms, "stockcode", "left")
 
 
 class ContextLookup:
@@ -86,13 +104,8 @@ class ContextLookup:
         cls, features: DataFrame, labelled: DataFrame | None = None, large_order_units: float = LARGE_ORDER_UNITS
     ) -> ContextLookup:
         """``labelled`` may give the rows for the product terms, which need no history, by a cheaper plan."""
-        return cls(
-            *run_together(
-                features.sparkSession,
-                lambda: stage(latest_snapshots(features).select("entity", *PAIR, *CONTEXT), "snapshots"),
-                lambda: product_terms(features if labelled is None else labelled, large_order_units),
-            )
-        )
+        snapshots = latest_snapshots(features).select("entity", *PAIR, *CONTEXT)
+        return cls(*_store_with_terms(snapshots, features if labelled is None else labelled, large_order_units))
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add the context, the product terms, ``pair_seen``, and ``is_known`` if both parties have any history."""

@@ -13,9 +13,15 @@ from pricewright.sources.scratch import stage
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
     """One row per group with a column per fraction, interpolated linearly between the non-null ``value``s."""
-    histogram = stage(rows.groupBy(*keys, value).agg(F.count("*").alias("_equal")), "histogram")
+    return histogram_quantiles(stage(rows.groupBy(*keys, value).count(), "histogram"), keys, value, fractions)
+
+
+def histogram_quantiles(
+    histogram: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """The same from a stored table that has each value of a group once, with its ``count``."""
     (groups,) = split_hot(histogram, OrderedGroups(keys, [value]))
-    below, equal = F.col("_below"), F.col("_equal")
+    below, equal = F.col("_below"), F.col("count")
     ranked = groups.preceding(histogram, {"_below": total(equal)})
     ranked = groups.following(ranked, {"_above": total(equal)}, source=histogram)
     last_rank = below + equal + F.col("_above") - 1

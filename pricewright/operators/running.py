@@ -143,13 +143,13 @@ class OrderedGroups:
         )
 
 
-def split_hot(rows: DataFrame, *groupings: OrderedGroups) -> list[OrderedGroups]:
+def split_hot(rows: DataFrame, *groupings: OrderedGroups, n_rows: int | None = None) -> list[OrderedGroups]:
     """The groupings, with cut points for each group of ``rows`` that is larger than a slice.
 
-    This counts and samples ``rows`` at once, so they should be stored or cheap to compute.
+    This samples ``rows`` at once, and counts them unless ``n_rows`` is given, so they should be cheap to scan.
     """
     spark = rows.sparkSession
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     cores = spark.sparkContext.defaultParallelism
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(min(n_rows / (SLICES_PER_CORE * cores), PREFERRED_MAX_SLICE_ROWS), smallest, n_rows / MAX_SLICES)

@@ -23,7 +23,7 @@ def _leading_contexts(spark: SparkSession, data_dir: str, *limits: float) -> Dat
 
 def _traded_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = open_ledger(spark, data_dir)
-    return lookups.traded_contexts(ledger.features, lookups.product_terms(ledger.labelled))
+    return lookups.traded_contexts(ledger.features, ledger.labelled)
 
 
 def _traded_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def replay_folder(
     spark: SparkSession, folder: str, schema: str, batches: int = REPLAY_BATCHES, file_format: str = "parquet"
 ) -> DataFrame:
     """The files already in a folder, as a stream of about ``batches`` equal batches."""
-    n_files = sum(not name.startswith(("_", ".")) for name in Location(spark, folder).names())
+    n_files = Location(spark, folder).count_visible()
     return watch_folder(spark, folder, schema, max(1, math.ceil(n_files / batches)), file_format)
 
 

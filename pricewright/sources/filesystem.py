@@ -44,6 +44,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def count_visible(self) -> int:
+        """How many names in this folder Spark would read."""
+        return len(self._fs.globStatus(Location(self._spark, f"{self.pattern}/[!._]*")._path))
+
     def date_files_in_name_order(self) -> None:
         """Make the files' modification times, by which a stream picks them up, follow their names."""
         now = int(time.time())

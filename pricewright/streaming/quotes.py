@@ -14,7 +14,7 @@ from pricewright.plans.common import supplied_models
 from pricewright.plans.pricing import context_lookup
 from pricewright.rules import PriceSearch
 from pricewright.sources import arrivals, inputs
-from pricewright.sources.scratch import new_folder
+from pricewright.sources.scratch import new_folder, stage
 from pricewright.sources.tables import StoredTable
 from pricewright.streaming.batches import start_batches
 
@@ -36,7 +36,8 @@ def start_price_quotes(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table = answer_table(batch.sparkSession, output)
-        fresh = unseen(batch, table.read(), "request_id") if table.exists() else batch
+        once = stage(batch.distinct(), "requests")
+        fresh = unseen(once, table.read(), "request_id") if table.exists() else once
         table.append(answer_requests(fresh, lookup, models, search), batch_id)
 
     return start_batches(requests, store, output, interval)

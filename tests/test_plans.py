@@ -15,8 +15,10 @@ from pricewright.operators.returns import PAIR_TIMELINES, match_returns
 from pricewright.operators.running import OrderedGroups
 from pricewright.operators.search import best_prices
 from pricewright.plans.common import open_ledger, supplied_models
+from pricewright.plans.features import build_features
 from pricewright.sources import inputs
 from pricewright.sources.scratch import stage
+from tests.comparing import assert_same_rows, defined
 
 
 def plan_of(rows) -> str:
@@ -64,6 +66,11 @@ def test_history_splits_hot_keys_and_needs_no_python(spark, awkward_data):
     assert not re.search(r"hashpartitioning\(.*_partition|SinglePartition|Python|Cartesian|NestedLoop", plan)
 
 
+def test_features_are_the_same_when_nothing_can_be_broadcast(spark, awkward_data, nothing_is_small, monkeypatch):
+    monkeypatch.setattr("pricewright.operators.ledger.STORE_CURATED_FROM", 0)
+    assert_same_rows(build_features(spark, awkward_data), defined("build_features", awkward_data))
+
+
 @pytest.fixture(scope="module")
 def skewed_features(spark):
     """Every line has its own customer, and a third of them one product."""
@@ -88,7 +95,7 @@ def test_the_search_scores_once_and_shuffles_nothing(spark, small_data, skewed_f
 def test_joins_on_a_hot_product_are_split(spark, small_data, skewed_features, nothing_is_small):
     lookup = ContextLookup.build(skewed_features)
     looked_up = lookup.attach(skewed_features.select("customer_id", "stockcode"))
-    contexts = traded_contexts(skewed_features, lookup.terms)
+    contexts = traded_contexts(skewed_features)
     compared = uniform_against_personal(contexts, supplied_models(spark, small_data))
     for rows, joins_on_product in ((looked_up, 2), (compared, 1)):
         rows.collect()

@@ -196,6 +196,12 @@ def test_one_class_gives_a_constant_and_no_metric(spark, tmp_path):
     assert metrics == {"success": None, "large_order": None, "quantity": pytest.approx(0)}
 
 
+def test_absurd_prices_do_not_stop_training(spark, tmp_path):
+    lines = [line(number, 1 + number, number, price=price) for number, price in enumerate(["0", *["1.7e308"] * 4])]
+    rows = jobs.train_final_models(spark, write_tables(tmp_path, invoice_lines=lines), boosting=QUICK)
+    assert np.isfinite(rows.select(*RESPONSES).collect()).all()
+
+
 @pytest.mark.parametrize(
     ("job", "hours", "message"),
     [
