@@ -9,7 +9,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -118,7 +118,7 @@ def _constant(task: Task, labels: Row) -> float:
 
 def _finite(feature: str) -> Column:
     """MLlib refuses infinity and NaN, which an absurd price can cause. Both go right at every split, as this does."""
-    return F.least(F.col(feature).cast("double"), F.lit(1e300)).alias(feature)
+    return F.least(F.col(feature).cast("double"), F.lit(1e300))
 
 
 def _boost(training: DataFrame, task: Task, labels: Row, boosting: Boosting) -> list[Tree]:
@@ -130,9 +130,8 @@ def _boost(training: DataFrame, task: Task, labels: Row, boosting: Boosting) ->
     # MLlib draws its candidate thresholds by partition, so the seed fixes them only if the layout is fixed too.
     laid_out = training.repartition(partitions, "line_id").sortWithinPartitions("line_id")
     weight = F.when(label == 1, task.positive_weight).otherwise(1.0)
-    instances = VectorAssembler(inputCols=features, outputCol="features").transform(
-        laid_out.select(*map(_finite, features), label.alias("label"), weight.alias("weight"))
-    )
+    vector = array_to_vector(F.array(*map(_finite, features)))
+    instances = laid_out.select(vector.alias("features"), label.alias("label"), weight.alias("weight"))
     settings = {
         "maxIter": boosting.max_rounds,
         "maxDepth": boosting.max_depth,

@@ -79,7 +79,7 @@ class StoredTable:
         """Insert or update by the table's non-null keys, writing only the given rows."""
         self._write(rows, "upsert" if self.exists() else "full", batch_id)
         if len(self._current_writes()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            write_marked(self.read(), self.next_folder("full", batch_id))
 
     def next_folder(self, kind: str = "full", batch_id: int | None = None) -> str:
         """The unused folder for the next write."""

@@ -29,6 +29,7 @@ JOBS = (
     jobs.evaluate_models,
     jobs.train_final_models,
     jobs.train_and_recommend_prices,
+    jobs.train_and_price_all_pairs,
     jobs.explain_recommendations,
     jobs.feature_importance,
     jobs.single_vs_layered_quantity,
@@ -98,13 +99,17 @@ def test_the_chance_of_a_bulk_order_can_be_taken_at_face_value(result_of):
     assert sales.prob_large_order.mean() == pytest.approx(sales.is_large_order.mean(), rel=0.05)
 
 
-def test_recommendations_follow_from_their_predictions(result_of, medium_data):
-    rows = result_of(jobs.train_and_recommend_prices)
-    pairs = defined("pair_context", medium_data).to_pandas()
+@pytest.mark.parametrize(
+    ("job", "priced"),
+    [(jobs.train_and_recommend_prices, "leading_pairs"), (jobs.train_and_price_all_pairs, "traded_pairs")],
+)
+def test_recommendations_follow_from_their_predictions(result_of, medium_data, job, priced):
+    rows, pairs = result_of(job), defined(priced, medium_data).to_pandas()
     assert sorted(zip(rows.customer_id, rows.stockcode)) == sorted(zip(pairs.customer_id, pairs.stockcode))
     units = (1 - rows.prob_large_order) * rows.pred_regular_qty + rows.prob_large_order * rows.large_quantity
     np.testing.assert_allclose(rows.max_expected_revenue, rows.recommended_price * rows.prob_success * units)
-    places = (rows.recommended_price / rows.historical_avg_price - 0.7) * 19 / 0.8
+    low, high = (0.7 * rows.historical_avg_price).clip(0.01), 1.5 * rows.historical_avg_price
+    places = 19 * (rows.recommended_price - low) / (high - low)
     np.testing.assert_allclose(places, places.round().clip(0, 19), atol=1e-9)
 
 
