@@ -85,7 +85,9 @@ def add_history(labelled: DataFrame, timelines: Sequence[OrderedGroups] | None =
     ``timelines`` is ``ENTITY_TIMELINES`` as split for these lines, if the caller has them already.
     """
     timelines = timelines or split_hot(labelled, *ENTITY_TIMELINES)
-    return accumulate_history(labelled, timelines, F.lit(1), F.col("is_success"), [F.col("price")])
+    features = accumulate_history(labelled, timelines, F.lit(1), F.col("is_success"), [F.col("price")])
+    # Deriving the calendar columns again lets Spark leave them out of both shuffles.
+    return features.withColumns(calendar_parts(F.col("invoicedate")))
 
 
 def entity_totals(labelled: DataFrame, key: str) -> DataFrame:

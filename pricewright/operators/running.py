@@ -87,7 +87,8 @@ class OrderedGroups:
             literal = F.from_json(F.lit(json.dumps(pivots, default=lambda moment: moment.isoformat())), cut_list)
             beyond = F.when(F.col("_position") >= F.get(literal, F.col("_slice")), 1).otherwise(0)
             rows = rows.withColumn("_slice", F.col("_slice") * 2 + beyond)
-        return rows.drop("_position")
+        # A filter pushed into these steps would double in size at each one. It cannot pass a generator.
+        return rows.drop("_position").withColumn("_slice", F.explode(F.array("_slice")))
 
     def partitioned(self, rows: DataFrame) -> DataFrame:
         """The rows with each group in one partition, or its consecutive slices in consecutive ones."""

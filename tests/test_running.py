@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricewright.operators.quantiles import exact_quantiles
-from pricewright.operators.running import OrderedGroups, highest, lowest, number_rows, split_hot, total
+from pricewright.operators.running import MAX_SLICES, OrderedGroups, highest, lowest, number_rows, split_hot, total
 from pricewright.sources.tables import small_table
 
 ROW = st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 3), st.none() | st.integers(-9, 9))
@@ -50,6 +51,15 @@ def test_a_third_of_the_rows_at_one_key_and_instant_is_spread_and_the_rest_left_
     assert max(load.rows for load in loads) < 1.6 * 60_000 / groups.partitions
 
 
+def test_the_greatest_number_of_cut_points_still_places_every_row(spark):
+    rows, whole = spark.range(2 * MAX_SLICES).selectExpr("id", "id div 1000 AS key"), OrderedGroups(["key"], ["id"])
+    cuts = sorted(row[0] for row in rows.select(whole.position()).collect())[2::2]
+    groups = replace(whole, cuts=cuts, partitions=8)
+    assert groups.with_slice(rows).where("_slice = 12345").count() == 2
+    counted = groups.following(groups.preceding(rows, {"before": total(F.lit(1))}), {"last": highest(F.col("id"))})
+    assert counted.where(f"before != id % 1000 OR last != least(1000 * key + 999, {2 * MAX_SLICES - 1})").count() == 0
+
+
 def test_a_whole_table_is_numbered_without_gaps(spark):
     numbered = number_rows(spark.range(5_000).withColumn("reverse", -F.col("id")), [], ["reverse"], "row_no")
     assert sorted((row.row_no, row.id) for row in numbered.collect()) == list(enumerate(reversed(range(5_000))))
