@@ -8,9 +8,9 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -28,6 +28,9 @@ from pricewright.models.trees import Node, Tree
 MIN_PARTITION_ROWS = 90_000
 MAX_PARTITION_ROWS = 2_000_000
 
+# Long fits cut their lineage this often, in the folder that ``spark.checkpoint.dir`` names.
+CHECKPOINT_EVERY_TREES = 25
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -138,20 +141,22 @@ def _boost(training: DataFrame, task: Task, labels: Row, boosting: Boosting) ->
         "maxBins": boosting.max_bins,
         "minInstancesPerNode": boosting.min_leaf_rows,
         "seed": boosting.seed,
-        "checkpointInterval": 25,
+        "checkpointInterval": CHECKPOINT_EVERY_TREES,
     }
     if not task.is_classifier:
         model = GBTRegressor(lossType=task.loss, stepSize=boosting.learning_rate, **settings).fit(instances)
-        return _export(model, features, scale=1.0)
+        return export_trees(model, features, scale=1.0)
 
     # MLlib follows the plain gradient, which shrinks with p(1 - p) as one class gets rare; the step makes up for it.
     step = min(1.0, boosting.learning_rate * math.cosh(_log_odds(task, labels) / 2) ** 2)
     model = GBTClassifier(weightCol="weight", stepSize=step, **settings).fit(instances)
     # Its margins are half the log-odds.
-    return _export(model, features, scale=2.0)
+    return export_trees(model, features, scale=2.0)
 
 
-def _export(model, features: Sequence[str], scale: float) -> list[Tree]:
+def export_trees(
+    model: GBTClassificationModel | GBTRegressionModel, features: Sequence[str], scale: float
+) -> list[Tree]:
     """A fitted MLlib ensemble as plain trees. Python does not wrap their nodes, so the JVM's are read."""
 
     def add(node, weight: float, nodes: list[Node]) -> int:

@@ -47,7 +47,7 @@ def approx_roc_auc(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The bound above is on ranks, so it holds however the scores crowd together. The counts are exact.
     """
-    midpoints = F.expr(f"array({', '.join(f'{(point + 0.5) / SKETCH_POINTS}D' for point in range(SKETCH_POINTS))})")
+    midpoints = F.lit([(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)])
 
     def sketch(side: str) -> Column:
         return F.percentile_approx(F.when(F.col(side) == 1, F.col("score")), midpoints, SKETCH_ACCURACY)

@@ -21,9 +21,8 @@ log = logging.getLogger(__name__)
 # The columns of a clean line that matching, history and pricing depend on.
 LEDGER_COLUMNS = ("line_id", "customer_id", "stockcode", "invoicedate", "quantity", "price", "transaction_type")
 
-# From about this many lines the dropped ids are too many for Spark to broadcast. Leaving them out then takes a
-# shuffle, whose result is stored so that later scans do not repeat it.
-STORE_CURATED_FROM = 50_000_000
+# From about this many lines the dropped ids are too many for Spark to broadcast.
+STORE_SETTLED_FROM = 50_000_000
 
 
 class Ledger:
@@ -79,8 +78,7 @@ class Ledger:
     @cached_property
     def curated(self) -> DataFrame:
         """The sales that stood and the price rejections, unchanged."""
-        curated = returns.curate(self.clean, self.dropped_ids)
-        return stage(curated, "curated-lines") if self.n_clean >= STORE_CURATED_FROM else curated
+        return self.for_reuse(returns.curate(self.clean, self.dropped_ids))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -92,6 +90,10 @@ class Ledger:
         """The feature table."""
         return add_history(self.labelled, self.entity_timelines)
 
+    def for_reuse(self, joined: DataFrame) -> DataFrame:
+        """The lines joined to a table of dropped ids, stored if later scans would each repeat a shuffle for that."""
+        return stage(joined, "settled-lines") if self.n_clean >= STORE_SETTLED_FROM else joined
+
     def report_counts(self) -> None:
         """Log how many lines are left after cleaning and after settling returns."""
         log.info("%d lines after cleaning", self.n_clean)

@@ -75,7 +75,7 @@ def latest_snapshots(features: DataFrame) -> DataFrame:
 
 
 def _store_with_terms(rows: DataFrame, labelled: DataFrame, large_order_units: float) -> list[DataFrame]:
-    """``rows`` and the product terms as stored tables. The terms' short stages run in the shadow of the history."""
+    """``rows`` and the product terms as stored tables. The two are computed side by side."""
     terms = partial(product_terms, labelled, large_order_units)
     return run_together(rows.sparkSession, partial(stage, rows, "snapshots"), terms)
 

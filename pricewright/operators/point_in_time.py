@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.calendar import calendar_parts
 from pricewright.functions.parsing import usable_price
+from pricewright.functions.reshaping import record
 from pricewright.operators.features import accumulate_history, entity_totals, history_columns, label_lines
 from pricewright.operators.ledger import Ledger
 from pricewright.operators.returns import removes_sale
@@ -73,14 +74,12 @@ def features_as_known(ledger: Ledger) -> DataFrame:
         "withdrawals",
     )
 
-    def event(moment: str, change: int) -> Column:
-        return F.struct(F.col(moment).alias("invoicedate"), F.lit(change).alias("change"))
-
-    entry = event("invoicedate", 1)
-    life = F.when(F.isnull("withdrawn_at"), F.array(event("invoicedate", 0), entry)).when(
-        F.col("is_success") == 1, F.array(entry, event("withdrawn_at", -1))
-    )
-    lines = label_lines(ledger.clean).join(withdrawals, "line_id", "left")
+    look, entry = (record(invoicedate=F.col("invoicedate"), change=change) for change in (0, 1))
+    withdrawal = record(invoicedate=F.col("withdrawn_at"), change=-1)
+    # A curated line looks and enters, a removed sale enters and is withdrawn, and its return leaves no event.
+    is_curated, is_sale = F.isnull("withdrawn_at"), F.col("is_success") == 1
+    life = F.when(is_curated, F.array(look, entry)).when(is_sale, F.array(entry, withdrawal))
+    lines = label_lines(ledger.for_reuse(ledger.clean.join(withdrawals, "line_id", "left")))
     events = lines.select(*PAIR, "line_id", "price", "is_success", F.inline(life))
 
     price = F.col("price")
@@ -97,6 +96,6 @@ def whole_history_features(labelled: DataFrame) -> DataFrame:
     for key in PAIR:
         totals = entity_totals(labelled, key).select(key, F.struct("lines", "sales", "prices").alias(f"_{key}"))
         rows = rows.join(stage(totals, "entity-totals"), key, "left")
-    totals = "_customer_id.lines", "_customer_id.sales", "_stockcode.lines", "_stockcode.sales", "_stockcode.prices"
-    columns = history_columns(*map(F.col, totals))
+    fields = "_customer_id.lines", "_customer_id.sales", "_stockcode.lines", "_stockcode.sales", "_stockcode.prices"
+    columns = history_columns(*map(F.col, fields))
     return rows.withColumns(columns).drop(*[f"_{key}" for key in PAIR])

@@ -67,7 +67,7 @@ def test_history_splits_hot_keys_and_needs_no_python(spark, awkward_data):
 
 
 def test_features_are_the_same_when_nothing_can_be_broadcast(spark, awkward_data, nothing_is_small, monkeypatch):
-    monkeypatch.setattr("pricewright.operators.ledger.STORE_CURATED_FROM", 0)
+    monkeypatch.setattr("pricewright.operators.ledger.STORE_SETTLED_FROM", 0)
     assert_same_rows(build_features(spark, awkward_data), defined("build_features", awkward_data))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -13,7 +14,7 @@ from pricewright.concurrency import run_together
 from pricewright.plans.features import build_features
 from pricewright.sources import tables
 from pricewright.sources.saved_features import load_features, load_or_build
-from pricewright.sources.scratch import new_folder, scratch_scope, stage
+from pricewright.sources.scratch import new_folder, scratch_scope, shared_root, stage
 from pricewright.sources.tables import StoredTable, small_table
 from tests.comparing import assert_same_rows
 
@@ -93,6 +94,12 @@ def test_a_folder_of_csv_files_gets_its_types_back(spark, features, tmp_path):
     assert_same_rows(load_features(spark, tmp_path / "features"), features)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_lives_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     root = spark.conf.get("spark.checkpoint.dir", None)
     outer = Path(urlparse(new_folder(spark, "outer")).path)

@@ -8,12 +8,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from pricewright.models import training
-from pricewright.models.boosting import Boosting, fit_models
+from pricewright.models.boosting import Boosting, export_trees, fit_models
 from pricewright.models.bundle import RESPONSES, TreeModels
-from pricewright.models.tasks import QUANTITY, SUCCESS
+from pricewright.models.tasks import QUANTITY, SUCCESS, positive_weights
 from pricewright.plans import training as jobs
 from pricewright.plans.common import open_ledger
 from pricewright.rules import MODEL_INPUTS
@@ -181,6 +184,30 @@ def test_a_stopped_model_ends_at_its_best_tree(sets):
     assert auc_by_pairs(*zip(*rows.collect())) == pytest.approx(max(curve.values.values()))
 
 
+def test_a_curve_that_still_improves_gets_more_trees_after_the_same_first_ones(sets):
+    slow = Boosting(max_rounds=2, patience=1, learning_rate=0.02)
+    short, long = (fit_models(sets, [QUANTITY.held_out()], replace(slow, max_rounds=n)) for n in (2, 4))
+    assert len(long.models.ensembles["quantity"]) == 4
+    curves = [list(fit.outcomes["quantity"].curve.values.values()) for fit in (short, long)]
+    assert curves[1][:2] == pytest.approx(curves[0])
+
+
+def test_exported_trees_predict_what_mllib_does(sets):
+    inputs = ["price", "hour", "price_deviation"]
+    rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(sets)
+    fitted = GBTClassifier(labelCol="is_success", maxIter=3, maxDepth=3).fit(rows)
+    exported = TreeModels({"success": export_trees(fitted, inputs, scale=2.0)})
+    both = fitted.transform(rows).select(vector_to_array("probability")[1], exported.probability("success"))
+    np.testing.assert_allclose(*zip(*both.collect()))
+
+
+@pytest.mark.parametrize(("weighting", "power"), [("majority", 2), ("none", 1), ("balanced", 0)])
+def test_the_weighting_sets_the_odds_of_acceptance(sets, weighting, power):
+    n_sales, n_returns = sets.agg(F.sum("is_success"), F.sum(1 - F.col("is_success"))).first()
+    weight = positive_weights(sets, weighting)["success"]
+    assert weight * n_sales / n_returns == pytest.approx((n_sales / n_returns) ** power)
+
+
 def test_saved_models_score_alike_even_for_null_and_unseen_ids(spark, sets, tmp_path):
     models = training.train_final_models(sets, QUICK)
     TreeModels({}).save(spark, tmp_path)
