@@ -15,8 +15,8 @@ def spark():
     """A session that splits even tiny groups, in a zone with clock changes, on neither of which results may depend."""
     settings = {
         "spark.driver.memory": "6g",
-        # Thousands of tiny queries never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         MIN_SLICE_ROWS_SETTING: "150",

@@ -8,6 +8,7 @@ import pytest
 
 from pricewright import definitions
 from pricewright.catalog import jobs
+from pricewright.operators.running import DEFAULT_MIN_SLICE_ROWS, MIN_SLICE_ROWS_SETTING
 from pricewright.sources.scratch import scratch_scope
 from tests.building import write_tables
 from tests.comparing import assert_same_rows, defined
@@ -23,13 +24,17 @@ CASES.remove(("build_features_from_files", "empty"))
 def results(request, spark, small_data, awkward_data, tmp_path_factory):
     """The selected cases, run a few at a time because each mostly waits for Spark to plan."""
     folders = {"ordinary": small_data, "awkward": awkward_data, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+    # The awkward data takes the paths for hot groups, and the other two those for whole ones.
+    unsplit = spark.newSession()
+    unsplit.conf.set(MIN_SLICE_ROWS_SETTING, DEFAULT_MIN_SLICE_ROWS)
 
     def run(name: str, data: str):
         with scratch_scope():
-            return DEFINED_JOBS[name](spark, folders[data]).toArrow(), defined(name, folders[data])
+            rows = DEFINED_JOBS[name](spark if data == "awkward" else unsplit, folders[data]).toArrow()
+        return rows, defined(name, folders[data])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(5)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
