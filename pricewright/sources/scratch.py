@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -28,7 +28,8 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pricewright-"))
+    root = OwnedFolder(spark, f"file:{tempfile.gettempdir()}/pricewright-{uuid.uuid4().hex}")
+    context.setCheckpointDir(root.uri)
     return context.getCheckpointDir()
 
 
@@ -56,7 +57,16 @@ def scratch_scope() -> Iterator[None]:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and return them as a table with no lineage."""
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+def stage_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``compute`` returns, and remove every table that it staged on the way."""
+    folder = new_folder(spark, label)
+    with scratch_scope():
+        return _written(compute(), folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
