@@ -2,6 +2,8 @@
 
 Spark's CSV source fixes one encoding and one column order for all files, rewrites line ends inside
 quotes and cannot number records. Exports differ in all these ways, so they are split with patterns.
+
+A quote opens a quoted field only at the field's start, and only if it is ever closed. Any other is plain text.
 """
 
 from __future__ import annotations
@@ -14,10 +16,12 @@ FALLBACK_ENCODING = "ISO-8859-1"
 
 # Every repetition is possessive, so matching takes linear time and no stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-# Captures what stands between a field's quotes or, if it has none, everything up to the comma.
-_FIELD_AND_COMMA = rf'"?((?<="){_INSIDE_QUOTES}(?=",)|(?<!")[^,]*+)"?,'
+_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+{_UNQUOTED}'
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = rf'(?!"{_INSIDE_QUOTES}\z){_FIELD}'
+# Captures what stands between a field's quotes or, unless they enclose all of it, the field as it stands.
+_FIELD_AND_COMMA = rf'"?((?<="){_INSIDE_QUOTES}(?=",)|(?<!")(?:"{_INSIDE_QUOTES}")?+[^,]*+)"?,'
 
 
 def is_utf8(content: Column) -> Column:
@@ -50,6 +54,21 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, _RECORD, 0)
 
 
+def ends_inside_quotes(lines: Column) -> Column:
+    """Whether some whole lines, which start with a record, leave a quoted field open."""
+    return lines.rlike(rf'\A(?:{_CLOSED_FIELD}(?:,|\r?\n))*+"')
+
+
+def closes_quotes(lines: Column) -> Column:
+    """Whether some lines would end a quoted field that is open before them."""
+    return lines.rlike(rf'\A{_INSIDE_QUOTES}"')
+
+
+def rest_of_record(lines: Column) -> Column:
+    """Of lines that start inside a quoted field, those that finish its record; empty text if it goes on."""
+    return F.regexp_extract(lines, rf'\A{_INSIDE_QUOTES}"{_UNQUOTED}(?:,{_CLOSED_FIELD})*+\r?\n', 0)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, without their enclosing quotes."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,15 +13,16 @@ from pricewright.functions import csv_text
 from pricewright.operators.cleaning import require_columns
 from pricewright.operators.running import number_rows
 from pricewright.rules import LINE_FIELDS, REQUIRED_COLUMNS
-from pricewright.sources.filesystem import escape_glob
+from pricewright.sources.pieces import BYTES_AS_TEXT, record_aligned_pieces
 from pricewright.sources.scratch import stage
 
-# A file up to this size is parsed by one task without a shuffle. A larger one is shared among tasks.
+# One task parses a file up to this size. A larger one is cut into pieces first, which changes no record.
 LARGE_FILE_BYTES = 8 << 20
 
 # More distinct header names than this cannot be the columns of one table.
 MAX_COLUMNS = 10_000
 
+_PIECES_PER_LARGE_FILE = 8
 _COMPRESSED = r"\.(gz|bz2)\z"
 
 
@@ -40,8 +42,11 @@ class Exports:
     def from_contents(cls, files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> Exports:
         """Files held in a table as ``file_id`` and binary ``content``."""
         is_large = F.length("content") > large_file_bytes
-        large_records = _whole_records(files.where(is_large)).repartition("file_id", "record_no")
-        return cls(_whole_headers(files), _whole_records(files.where(~is_large)).unionByName(large_records))
+        small, large = _from_whole_files(files.where(~is_large)), files.where(is_large)
+        if large.isEmpty():
+            return small
+        chunks = large.select(F.col("file_id").cast("long"), F.lit(0).cast("long").alias("block"), "content")
+        return small._union(_from_pieces(record_aligned_pieces(chunks, large_file_bytes // _PIECES_PER_LARGE_FILE)))
 
     @classmethod
     def from_paths(
@@ -57,7 +62,8 @@ class Exports:
         Spark passes over files of no bytes, so they get neither a number nor a header.
         """
         file_path = F.col("_metadata.file_path").alias("file_path")
-        files = spark.read.format("binaryFile").load([str(path) for path in paths]).select("*", file_path)
+        paths = [str(path) for path in paths]
+        files = spark.read.format("binaryFile").load(paths).select("*", file_path)
         if file_id is None:
             listing = stage(files.select("file_path"), "file-list")
             numbers = stage(number_rows(listing, [], ["file_path"], "file_id"), "file-numbers")
@@ -65,21 +71,20 @@ class Exports:
         def identified(rows: DataFrame) -> DataFrame:
             return rows.join(numbers, "file_path") if file_id is None else rows.withColumn("file_id", file_id)
 
-        is_large = (F.col("length") > large_file_bytes) | F.col("path").rlike(_COMPRESSED)
-        large_paths = [escape_glob(row.path) for row in files.where(is_large).select("path").collect()]
-        small = identified(files.where(~is_large))
-        headers, records = _whole_headers(small), _whole_records(small)
-        if not large_paths:
-            return cls(headers, records)
-
-        lines = spark.read.text(large_paths, lineSep="\n").select(
-            file_path,
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").cast("binary").alias("bytes"),
-        )
-        large = _from_lines(identified(lines).drop("file_path"))
-        return cls(headers.unionByName(large.headers), records.unionByName(large.records))
+        # Spark applies a filter on file metadata to its listing, so each reader opens its own files only.
+        is_large = (F.col("_metadata.file_size") > large_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+        small = _from_whole_files(identified(files.where(~is_large)))
+        if files.where(is_large).isEmpty():
+            return small
+
+        line = F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("content")
+        lines = spark.read.text(paths, lineSep="\n").where(is_large)
+        chunks = lines.select(file_path, F.col("_metadata.file_block_start").alias("block"), line)
+        pieces = record_aligned_pieces(chunks, large_file_bytes // _PIECES_PER_LARGE_FILE)
+        return small._union(_from_pieces(identified(pieces)))
+
+    def _union(self, other: Exports) -> Exports:
+        return Exports(self.headers.unionByName(other.headers), self.records.unionByName(other.records))
 
     def text_fields(self, columns: Sequence[str] = LINE_FIELDS, flag_ragged: bool = False) -> DataFrame:
         """A row per record with the named fields verbatim; null where empty or absent from the record or file.
@@ -108,101 +113,63 @@ class Exports:
         return Exports(self.headers.where(complete), self.records.where(complete))
 
 
+def summarise_files(spark: SparkSession, paths: Sequence[str], with_times: bool = True) -> str | None:
+    """A short text that changes with the names, sizes and modification times of some files; none if they are gone."""
+    try:
+        files = spark.read.format("binaryFile").load([str(path) for path in paths])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    facts = F.xxhash64("_metadata.file_name", "length", *(["modificationTime"] if with_times else []))
+    return "{} files, checksum {}".format(*files.agg(F.count("*"), F.sum(facts.cast("decimal(20)"))).first())
+
+
 def missing_columns() -> Column:
     """The required columns that ``header`` lacks, joined by commas."""
     return F.concat_ws(",", *[F.when(~F.array_contains("header", name), name) for name in REQUIRED_COLUMNS])
 
 
-def _decoded(files: DataFrame) -> DataFrame:
-    text = csv_text.decode(F.col("content"), F.col("utf8"))
-    return (
-        files.withColumn("utf8", csv_text.is_utf8(F.col("content")))
-        .select("file_id", "utf8", text.alias("text"))
-        .withColumn("text", csv_text.without_byte_order_mark(F.col("text")))
-        .withColumn("header", csv_text.header_names(csv_text.first_record(F.col("text"))))
-    )
+def _text() -> Column:
+    return csv_text.decode(F.col("content"), F.col("utf8"))
 
 
-def _whole_headers(files: DataFrame) -> DataFrame:
-    return _decoded(files).select("file_id", csv_text.encoding_name(F.col("utf8")).alias("encoding"), "header")
+def _header_rows(files: DataFrame) -> DataFrame:
+    return files.select("file_id", csv_text.encoding_name(F.col("utf8")).alias("encoding"), "header")
 
 
-def _whole_records(files: DataFrame) -> DataFrame:
-    numbered = F.posexplode(csv_text.split_records(F.col("text"))).alias("record_no", "record")
-    return (
-        _decoded(files)
-        .select("file_id", "header", numbered)
-        .where(F.col("record_no") > 0)
-        .withColumn("record_no", F.col("record_no").cast("long"))
-    )
+def _data_records(texts: DataFrame, records_before: Column) -> DataFrame:
+    split = texts.select("*", F.posexplode(csv_text.split_records(F.col("text"))).alias("place", "record"))
+    number = (records_before + F.col("place")).cast("long").alias("record_no")
+    return split.select("file_id", "header", number, "record").where(F.col("record_no") > 0)
 
 
-def _from_lines(lines: DataFrame) -> Exports:
-    """Assemble the physical lines of files that were read block by block.
-
-    A line starts a record if it is not empty and an even number of quotes precede it in its file. A block
-    does not know whether it opens inside quotes, so it counts its records both ways; one row per block
-    then settles which count applies and how many records came before.
-    """
-    block = ["file_id", "block"]
-    so_far = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    blocks_before = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    text = F.decode("bytes", csv_text.FALLBACK_ENCODING)
-
-    def records_so_far(opens_quoted: int) -> Column:
-        starts = ~text.isin("", "\r") & (F.col("quotes_before") % 2 == opens_quoted)
-        return F.count_if(starts).over(so_far)
-
-    def in_earlier_blocks(value: Column) -> Column:
-        return F.coalesce(F.sum(value).over(blocks_before), F.lit(0))
-
-    counted = stage(
-        lines.withColumn("quotes", F.regexp_count(text, F.lit('"')))
-        .withColumn("quotes_before", F.sum("quotes").over(so_far) - F.col("quotes"))
-        .withColumns({"if_plain": records_so_far(0), "if_quoted": records_so_far(1)})
-        .withColumn("line_is_utf8", csv_text.is_utf8(F.col("bytes"))),
-        "file-lines",
-    )
-    records_in_block = F.when(F.col("opens_quoted") == 1, F.col("if_quoted")).otherwise(F.col("if_plain"))
-    blocks = stage(
-        counted.groupBy(*block)
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("if_plain").alias("if_plain"),
-            F.max("if_quoted").alias("if_quoted"),
-            F.min("line_is_utf8").alias("utf8"),
-        )
-        .withColumn("opens_quoted", in_earlier_blocks(F.col("quotes")) % 2)
-        .withColumn("utf8", F.min("utf8").over(Window.partitionBy("file_id")))
-        .select(*block, "utf8", "opens_quoted", in_earlier_blocks(records_in_block).alias("records_before")),
-        "file-blocks",
+def _from_whole_files(files: DataFrame) -> Exports:
+    texts = (
+        files.withColumn("utf8", csv_text.is_utf8(F.col("content")))
+        .select("file_id", "utf8", _text().alias("text"))
+        .withColumn("text", csv_text.without_byte_order_mark(F.col("text")))
+        .withColumn("header", csv_text.header_names(csv_text.first_record(F.col("text"))))
     )
+    return Exports(_header_rows(texts), _data_records(texts, F.lit(0)))
 
-    quotes_in_file = F.col("opens_quoted") + F.col("quotes_before")
-    line = csv_text.decode(F.col("bytes"), F.col("utf8"))
-    ends_record = (quotes_in_file + F.col("quotes")) % 2 == 0
-    placed = counted.join(blocks, block).select(
-        *block,
-        "line_no",
-        "utf8",
-        (F.col("records_before") + records_in_block - 1).alias("record_no"),
-        F.when(ends_record, F.regexp_replace(line, r"\r\z", "")).otherwise(line).alias("record"),
-        (ends_record & (quotes_in_file % 2 == 0)).alias("is_whole"),
-    )
-    parts = F.sort_array(F.collect_list(F.struct("block", "line_no", "record")))
-    joined = (
-        placed.where(~F.col("is_whole"))
-        .groupBy("file_id", "utf8", "record_no")
-        .agg(F.array_join(parts["record"], "\n").alias("record"))
+
+def _from_pieces(pieces: DataFrame) -> Exports:
+    """Parse each piece like a file of its own. One small row per piece settles the encoding, header and numbering."""
+    summaries = pieces.withColumn("text", F.decode("content", BYTES_AS_TEXT)).select(
+        "file_id",
+        "piece",
+        csv_text.is_utf8(F.col("content")).alias("utf8"),
+        F.size(csv_text.split_records(F.col("text"))).alias("n_records"),
+        F.encode(csv_text.first_record(F.col("text")), BYTES_AS_TEXT).alias("content"),
     )
-    records = placed.where(F.col("is_whole") & (F.col("record") != "")).select(joined.columns).unionByName(joined)
-    headers = stage(
-        records.where(F.col("record_no") == 0).select(
-            "file_id",
-            csv_text.encoding_name(F.col("utf8")).alias("encoding"),
-            csv_text.header_names(F.col("record")).alias("header"),
-        ),
-        "file-headers",
+    in_file = Window.partitionBy("file_id")
+    first_record = F.min_by("content", F.when(F.col("n_records") > 0, F.col("piece"))).over(in_file)
+    layout = stage(
+        summaries.withColumn("records_before", F.sum("n_records").over(in_file.orderBy("piece")) - F.col("n_records"))
+        .withColumns({"utf8": F.min("utf8").over(in_file), "content": first_record})
+        .select("file_id", "piece", "utf8", "records_before", csv_text.header_names(_text()).alias("header")),
+        "piece-layout",
     )
-    data = records.where(F.col("record_no") > 0).join(headers, "file_id")
-    return Exports(headers, data.select("file_id", "record_no", "header", "record"))
+    texts = pieces.join(layout, ["file_id", "piece"]).withColumn("text", _text())
+    return Exports(_header_rows(layout.where("piece = 1")), _data_records(texts, F.col("records_before")))

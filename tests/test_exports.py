@@ -80,6 +80,35 @@ def test_listing_order_and_compression_do_not_matter(spark, tmp_path):
     assert records_of(Exports.from_paths(spark, [second, first])) == expected
 
 
+def stray_quote_files() -> list[bytes]:
+    """A bare quote, one that is never closed, one closed by a later bare one, and random mixtures."""
+    header, plain, rng = b"Invoice,StockCode,Description\n", b"1,A,MUG\n" * 600, random.Random(5)
+    bare, unclosed, quoted = b'2,B,12" RULER\n', b'3,C,"NO END\n', b'4,D,"two\nlines, ""quoted"""\r\n'
+    marks = [b'"', b'""', b',"', b",", b"\n", b"\r\n", b"\r", b"x", b"\xc3\xa9", b"word\n" * 9]
+    mixtures = [b"".join(rng.choices(marks, k=rng.choice([20, 1_500]))) for _ in range(12)]
+    bodies = [bare + plain + quoted * 200 + bare, quoted + unclosed + plain + b'5,"",x']
+    return [header + body for body in [*bodies, unclosed + plain + bare + plain, *mixtures]]
+
+
+@pytest.mark.parametrize("way", ["in blocks", "compressed", "from a table"])
+def test_stray_quotes_give_the_same_records_however_a_file_is_read(spark, tmp_path, tiny_blocks, way):
+    files = small_table(spark, enumerate(stray_quote_files()), "file_id long, content binary")
+    whole = records_of(Exports.from_contents(files))
+    assert [record for record in whole if record[0] == 0] == read_with_python(0, stray_quote_files()[0])
+    assert [record[4] for record in whole if record[0] == 1] == ['two\nlines, "quoted"', '"NO END', *["MUG"] * 600, "x"]
+    for number, content in enumerate(stray_quote_files()):
+        name = f"{number:02}.csv.gz" if way == "compressed" else f"{number:02}.csv"
+        (tmp_path / name).write_bytes(gzip.compress(content) if way == "compressed" else content)
+    cut = Exports.from_contents(files, 99) if way == "from a table" else Exports.from_paths(spark, [tmp_path], None, 99)
+    assert records_of(cut) == whole
+
+
+def test_a_quoted_field_without_bounds_fails_clearly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pricewright.sources.pieces.MAX_RECORD_BYTES", 2_000)
+    with pytest.raises(Exception, match="runs for over 2000 bytes"):
+        exports_of(spark, tmp_path, stray_quote_files()[2], large_file_bytes=1_000)
+
+
 def test_a_column_in_no_file_fails_before_anything_is_written(spark, tmp_path):
     exports = exports_of(spark, tmp_path, csv_bytes([[name.replace(" ID", "ID") for name in HEADER], RECORD]))
     with pytest.raises(ValueError, match="missing: customer_id$"):
