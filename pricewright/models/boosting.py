@@ -16,17 +16,20 @@ from pyspark.sql import functions as F
 
 from pricewright.concurrency import run_together
 from pricewright.functions.reshaping import record
+from pricewright.models.binning import Bins
 from pricewright.models.bundle import TreeModels
 from pricewright.models.calibration import calibrate
 from pricewright.models.encoding import IdEffects, encoded_name
 from pricewright.models.stopping import PATIENCE, Curve, learning_curve
 from pricewright.models.tasks import DEFAULT_WEIGHTING, Task
 from pricewright.models.trees import Node, Tree
+from pricewright.sources.scratch import scratch_scope, stage
 
 # Each tree level is one Spark job over cached rows. Smaller partitions cost more to schedule than to scan,
-# and larger ones no longer fit in memory.
+# and larger ones no longer fit in memory. In between there are as many as preferred, whatever the cluster's size.
 MIN_PARTITION_ROWS = 90_000
 MAX_PARTITION_ROWS = 2_000_000
+PREFERRED_PARTITIONS = 512
 
 # Long fits cut their lineage this often, in the folder that ``spark.checkpoint.dir`` names.
 CHECKPOINT_EVERY_TREES = 25
@@ -34,9 +37,9 @@ CHECKPOINT_EVERY_TREES = 25
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the learner. Its first tree counts in full, so it needs fewer rounds than most boosters."""
+    """Settings of the learner. The same rows and settings give the same trees on any cluster."""
 
-    max_rounds: int = 20
+    max_rounds: int = 100
     max_depth: int = 4
     learning_rate: float = 0.2
     min_leaf_rows: int = 50
@@ -65,40 +68,54 @@ class Fit(NamedTuple):
 def fit_models(rows: DataFrame, tasks: Sequence[Task], boosting: Boosting = Boosting()) -> Fit:
     """Fit all the tasks side by side on a stored table. A task whose labels never vary gets a constant."""
     labels = _label_summaries(rows, tasks)
-    learnable = [task for task in tasks if labels[task.name].varies]
-    means = {task.name: labels[task.name].mean for task in learnable}
-    effects = IdEffects.fit(rows, learnable, means) if learnable else None
-    fits = [partial(_fit_task, rows, task, labels[task.name], effects, boosting) for task in tasks]
-    outcomes = {outcome.task.name: outcome for outcome in run_together(rows.sparkSession, *fits)}
+    effects = _id_effects(rows, tasks, labels)
+    with scratch_scope():
+        fits = [partial(_fit_task, rows, task, labels[task.name], effects, boosting) for task in tasks]
+        outcomes = {outcome.task.name: outcome for outcome in run_together(rows.sparkSession, *fits)}
     return Fit(TreeModels({name: outcome.trees for name, outcome in outcomes.items()}, effects), outcomes)
 
 
-def _fit_task(rows: DataFrame, task: Task, labels: Row, effects: IdEffects | None, boosting: Boosting) -> Outcome:
-    def judge(ensemble: list[Tree]) -> Curve:
-        return learning_curve(rows, TreeModels({task.name: ensemble}, effects), task, boosting.patience)
+def fit_id_effects(rows: DataFrame, tasks: Sequence[Task]) -> IdEffects:
+    """The id dictionary that ``fit_models`` trains with, and that its models score with."""
+    return _id_effects(rows, tasks, _label_summaries(rows, tasks))
+
+
+def _id_effects(rows: DataFrame, tasks: Sequence[Task], labels: dict[str, Row]) -> IdEffects:
+    learnable = [task for task in tasks if labels[task.name].varies]
+    return IdEffects.fit(rows, learnable, {task.name: labels[task.name].mean for task in learnable})
 
+
+def _fit_task(rows: DataFrame, task: Task, labels: Row, effects: IdEffects, boosting: Boosting) -> Outcome:
+    """MLlib can neither stop on a metric of our choice nor resume a fit. But a tree depends on earlier trees alone,
+    so cutting a longer fit where its curve stalled gives the very model that stopping on the spot would.
+    """
     if not labels.varies:
         constant = [Tree(1, [Node(leaf_value=_constant(task, labels))])]
-        return Outcome(task, labels.n, judge(constant), constant)
-
-    training = effects.attach(rows.where(task.training_label().isNotNull()), training=True)
-    for budget in _budgets(task, boosting):
-        grown = _boost(training, task, labels, replace(boosting, max_rounds=budget))
-        curve = judge(grown)
-        if curve.best_round and budget - curve.best_round >= boosting.patience:
+        return Outcome(task, labels.n, learning_curve(rows, TreeModels({task.name: constant}), task), constant)
+
+    features, is_training = [encoded_name(name, task.name) for name in task.inputs], task.training_label().isNotNull()
+    roles = is_training.alias("is_training"), F.expr(task.validate or "false").alias("is_validation")
+    encoded = effects.attach(rows, is_training).select("line_id", task.label, *features, *roles)
+    encoded = stage(encoded.where(f"{task.label} IS NOT NULL AND (is_training OR is_validation)"), "encoded-inputs")
+    training, judged = encoded.where("is_training"), replace(task, validate=task.validate and "is_validation")
+    bins = Bins.fit(training, labels.n, features, boosting.max_bins, boosting.seed)
+
+    curve, budget = Curve({}, None), 3 * boosting.patience if task.validate else boosting.max_rounds
+    while True:
+        budget = min(budget, boosting.max_rounds)
+        grown = _boost(training, bins, task, labels, replace(boosting, max_rounds=budget))
+        curve = learning_curve(encoded, TreeModels({task.name: grown}), judged, boosting.patience, curve.values)
+        if budget == boosting.max_rounds or budget - (curve.best_round or budget) >= boosting.patience:
             break
+        budget = _next_budget(curve, budget, boosting)
     kept = grown[: curve.best_round]
     return Outcome(task, labels.n, curve, calibrate(kept, training, task) if task.is_classifier else kept)
 
 
-def _budgets(task: Task, boosting: Boosting) -> list[int]:
-    """The numbers of trees to grow in turn, until the validation curve has stalled.
-
-    MLlib can neither stop on a metric of our choice nor resume a fit. But a tree depends on earlier trees alone,
-    so cutting a longer fit where its curve stalled gives the very model that stopping on the spot would.
-    """
-    first = boosting.max_rounds if task.validate is None else min(2 * boosting.patience, boosting.max_rounds)
-    return sorted({first, boosting.max_rounds})
+def _next_budget(curve: Curve, spent: int, boosting: Boosting) -> int:
+    """A little more for a curve that has begun to stall, and all rounds for one that is still improving."""
+    is_stalling = curve.best_round and 3 * (spent - curve.best_round) >= boosting.patience
+    return curve.best_round + 2 * boosting.patience if is_stalling else boosting.max_rounds
 
 
 def _label_summaries(rows: DataFrame, tasks: Sequence[Task]) -> dict[str, Row]:
@@ -119,39 +136,32 @@ def _constant(task: Task, labels: Row) -> float:
     return _log_odds(task, labels) if task.is_classifier else labels.mean or 0.0
 
 
-def _finite(feature: str) -> Column:
-    """MLlib refuses infinity and NaN, which an absurd price can cause. Both go right at every split, as this does."""
-    return F.least(F.col(feature).cast("double"), F.lit(1e300))
-
-
-def _boost(training: DataFrame, task: Task, labels: Row, boosting: Boosting) -> list[Tree]:
-    features = [encoded_name(name, task.name) for name in task.inputs]
-    label = F.col(task.label).cast("double")
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(labels.n / MIN_PARTITION_ROWS)), math.ceil(labels.n / MAX_PARTITION_ROWS))
+def _boost(training: DataFrame, bins: Bins, task: Task, labels: Row, boosting: Boosting) -> list[Tree]:
+    features, label = list(bins.thresholds), F.col(task.label).cast("double")
+    most, fewest = math.ceil(labels.n / MIN_PARTITION_ROWS), math.ceil(labels.n / MAX_PARTITION_ROWS)
 
-    # MLlib draws its candidate thresholds by partition, so the seed fixes them only if the layout is fixed too.
-    laid_out = training.repartition(partitions, "line_id").sortWithinPartitions("line_id")
+    # A fixed layout also fixes the order of the sums, and with it the choice between splits of equal gain.
+    partitions = max(min(PREFERRED_PARTITIONS, most), fewest)
+    laid_out = bins.apply(training.repartition(partitions, "line_id").sortWithinPartitions("line_id"))
     weight = F.when(label == 1, task.positive_weight).otherwise(1.0)
-    vector = array_to_vector(F.array(*map(_finite, features)))
-    instances = laid_out.select(vector.alias("features"), label.alias("label"), weight.alias("weight"))
+    instances = laid_out.select(array_to_vector(F.col("bins")), label, weight).toDF("features", "label", "weight")
     settings = {
         "maxIter": boosting.max_rounds,
         "maxDepth": boosting.max_depth,
-        "maxBins": boosting.max_bins,
+        "maxBins": max(map(len, bins.thresholds.values())) + 2,
         "minInstancesPerNode": boosting.min_leaf_rows,
         "seed": boosting.seed,
         "checkpointInterval": CHECKPOINT_EVERY_TREES,
     }
     if not task.is_classifier:
         model = GBTRegressor(lossType=task.loss, stepSize=boosting.learning_rate, **settings).fit(instances)
-        return export_trees(model, features, scale=1.0)
+        return list(map(bins.restore, export_trees(model, features, scale=1.0)))
 
     # MLlib follows the plain gradient, which shrinks with p(1 - p) as one class gets rare; the step makes up for it.
     step = min(1.0, boosting.learning_rate * math.cosh(_log_odds(task, labels) / 2) ** 2)
     model = GBTClassifier(weightCol="weight", stepSize=step, **settings).fit(instances)
     # Its margins are half the log-odds.
-    return export_trees(model, features, scale=2.0)
+    return list(map(bins.restore, export_trees(model, features, scale=2.0)))
 
 
 def export_trees(

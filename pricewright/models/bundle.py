@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -73,7 +73,7 @@ class TreeModels:
         """Store the id dictionaries and the trees with their input order. An unfinished save does not count."""
         folder = StoredTable(spark, path).next_folder()
         if self.effects:
-            self.effects.table.write.parquet(f"{folder}/{_DICTIONARY_FOLDER}")
+            self.effects.dictionary().write.parquet(f"{folder}/{_DICTIONARY_FOLDER}")
         table = self.to_table(spark).withColumn("inputs", F.lit(list(MODEL_INPUTS)))
         write_marked(table.coalesce(1), folder)
 
@@ -112,12 +112,12 @@ class TreeModels:
         """A classifier's probability of the positive class."""
         return 1 / (1 + F.exp(-self.raw_score(name)))
 
-    def raw_score_by_round(self, name: str) -> Column:
-        """An array of one model's score after each of its boosting rounds."""
+    def raw_score_by_round(self, name: str, numbers: Sequence[int]) -> Column:
+        """An array of one model's score after each of the given boosting rounds."""
         ensemble = self.ensembles[name]
 
         def score(batch: pa.Array) -> pa.Array:
-            return trees.to_column(trees.raw_score_by_round(ensemble, trees.read_inputs(batch)))
+            return trees.to_column(trees.raw_score_by_round(ensemble, numbers, trees.read_inputs(batch)))
 
         return task_function(score, "array<double>")(self.inputs(name))
 

@@ -20,6 +20,8 @@ FOLDS = 5
 SMOOTHING_ROWS = 10
 SMOOTHING_RARE_OUTCOMES = 2
 
+CODE_COLUMNS = ("column_name", "category", "code", "n_rows")
+
 _EFFECT_INFIX = "_effect_on_"
 
 
@@ -29,13 +31,6 @@ def _by_id(rows: DataFrame) -> GroupedData:
     return per_entity(rows).groupBy(column_name.alias("column_name"), F.col("entity_id").alias("category"))
 
 
-def category_codes(lines: DataFrame) -> DataFrame:
-    """A gapless ``code`` for every customer and every product in text order, with its number of lines."""
-    counts = stage(_by_id(lines).agg(F.count("*").alias("n_rows")), "categories")
-    numbered = number_rows(counts, ["column_name"], ["category"], "code")
-    return numbered.select("column_name", "category", "code", "n_rows")
-
-
 def encoded_name(model_input: str, model_name: str) -> str:
     """The column through which a trained model sees one of its inputs."""
     return f"{model_input}{_EFFECT_INFIX}{model_name}" if model_input in PAIR else model_input
@@ -56,9 +51,9 @@ class IdEffects:
     """Target encoding (Micci-Barreca, 2001): how far each id's labels lie from the mean, shrunk towards 0.
 
     MLlib trees cannot split on millions of categories, but they can on this one number. ``table`` has a row
-    per id and an array per model: the effect learnt without each fold, then the effect learnt from all
-    training rows. A training row is given the former, so that it never sees its own label. Null and unseen
-    ids have no effect.
+    per id with its ``n_rows`` and an array per model: the effect learnt without each fold, then the effect learnt
+    from all training rows. A training row is given the former, so that it never sees its own label. Null and
+    unseen ids have no effect.
     """
 
     table: DataFrame
@@ -75,15 +70,24 @@ class IdEffects:
 
         residuals = [(task.training_label() - mean_labels[task.name]).alias(task.name) for task in tasks]
         per_id = _by_id(rows.select(*PAIR, fold().alias("fold"), *residuals))
-        return cls(stage(per_id.agg(*[effects(task).alias(task.name) for task in tasks]), "id-effects"))
+        learnt = [effects(task).alias(task.name) for task in tasks]
+        return cls(stage(per_id.agg(F.count("*").alias("n_rows"), *learnt), "id-effects"))
+
+    def dictionary(self) -> DataFrame:
+        """The table as it is saved and scored with: each customer and product also has a gapless ``code``."""
+        numbered = number_rows(self.table.drop("code"), ["column_name"], ["category"], "code")
+        return numbered.select(*CODE_COLUMNS, *self._model_names())
+
+    def _model_names(self) -> list[str]:
+        return [name for name in self.table.columns if name not in CODE_COLUMNS]
 
-    def attach(self, rows: DataFrame, training: bool = False) -> DataFrame:
+    def attach(self, rows: DataFrame, is_training: Column | None = None) -> DataFrame:
         """Add every model's encoded id columns."""
-        names = [name for name in self.table.columns if name not in ("column_name", "category")]
-        variant = fold() if training else F.lit(FOLDS)
+        names = self._model_names()
+        variant = F.lit(FOLDS) if is_training is None else F.when(is_training, fold()).otherwise(FOLDS)
         for key in PAIR:
             columns = {name: encoded_name(key, name) for name in names}
-            dictionary = self.table.where(F.col("column_name") == key).drop("column_name")
+            dictionary = self.table.where(F.col("column_name") == key).select("category", *names)
             rows = rows.join(dictionary.withColumnsRenamed({"category": key, **columns}), key, "left")
             rows = rows.withColumns({name: F.coalesce(F.get(name, variant), F.lit(0.0)) for name in columns.values()})
         return rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,14 @@ from pricewright.models import trees
 from pricewright.models.bundle import TreeModels
 from pricewright.models.metrics import outcome_counts, rmse, roc_auc
 from pricewright.models.tasks import Task
+from pricewright.sources.scratch import scratch_scope
 
 PATIENCE = 10
 MIN_IMPROVEMENT = 1e-12
 
+# The validation rows are scored for this many rounds in one pass.
+BLOCK_ROUNDS = 10
+
 
 class Curve(NamedTuple):
     """The metric at each boosting round visited before stopping, and the best of them. Empty if it is undefined."""
@@ -41,18 +45,38 @@ def stop_early(values: Iterable[tuple[int, float]], higher_is_better: bool, pati
     return Curve(visited, best)
 
 
-def learning_curve(rows: DataFrame, models: TreeModels, task: Task, patience: int = PATIENCE) -> Curve:
-    """The task's model on its validation rows: exact ROC-AUC for a classifier, RMSE of the raw score otherwise."""
-    numbers = trees.boost_rounds(models.ensembles.get(task.name, ()))
-    if task.validate is None or not numbers:
+def learning_curve(
+    rows: DataFrame, models: TreeModels, task: Task, patience: int = PATIENCE, known: Mapping[int, float] | None = None
+) -> Curve:
+    """The task's model on its validation rows: exact ROC-AUC for a classifier, RMSE of the raw score otherwise.
+
+    Rounds are judged a block at a time, and no block after the stall. Those that are ``known`` are not judged again.
+    """
+    if task.validate is None:
         return Curve({}, None)
+    known = known or {}
+    numbers = [number for number in trees.boost_rounds(models.ensembles.get(task.name, ())) if number not in known]
+    judged = models.encode(rows.where(task.validate).where(F.col(task.label).isNotNull()))
+
+    def values() -> Iterator[tuple[int, float]]:
+        yield from known.items()
+        for start in range(0, len(numbers), BLOCK_ROUNDS):
+            block = judge_rounds(judged, models, task, numbers[start : start + BLOCK_ROUNDS])
+            if not block:
+                return
+            yield from block
+
+    return stop_early(values(), task.is_classifier, patience)
+
+
+def judge_rounds(rows: DataFrame, models: TreeModels, task: Task, numbers: Sequence[int]) -> list[tuple[int, float]]:
+    """The metric on encoded rows after each of the given boosting rounds; nothing if it is undefined."""
     label = F.col(task.label)
-    judged = models.encode(rows.where(task.validate).where(label.isNotNull()))
-    scores = judged.select(label, models.raw_score_by_round(task.name).alias("scores"))
+    scores = rows.select(label, models.raw_score_by_round(task.name, numbers).alias("scores"))
     scores = scores.select(label, F.posexplode("scores").alias("step", "score"))
-    if task.is_classifier:
-        metric = roc_auc(scores.select("step", "score", *outcome_counts(label)), ["step"]).select("step", "roc_auc")
-    else:
-        metric = scores.groupBy("step").agg(rmse(label, F.col("score")))
-    values = [(numbers[step], value) for step, value in sorted(metric.collect()) if value is not None]
-    return stop_early(values, task.is_classifier, patience)
+    with scratch_scope():
+        if task.is_classifier:
+            metric = roc_auc(scores.select("step", "score", *outcome_counts(label)), ["step"]).select("step", "roc_auc")
+        else:
+            metric = scores.groupBy("step").agg(rmse(label, F.col("score")))
+        return [(numbers[step], value) for step, value in sorted(metric.collect()) if value is not None]

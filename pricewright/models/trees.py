@@ -100,9 +100,10 @@ def boost_rounds(trees: Iterable[Tree]) -> list[int]:
     return sorted({tree.boost_round for tree in trees})
 
 
-def raw_score_by_round(trees: Sequence[Tree], inputs: Inputs) -> np.ndarray:
-    """One line of scores per boosting round, each from the trees up to that round."""
-    added = [[tree for tree in trees if tree.boost_round == number] for number in boost_rounds(trees)]
+def raw_score_by_round(trees: Sequence[Tree], numbers: Sequence[int], inputs: Inputs) -> np.ndarray:
+    """One line of scores for each of some ascending boosting rounds, each from the trees up to that round."""
+    spans = zip([-np.inf, *numbers], numbers)
+    added = [[tree for tree in trees if after < tree.boost_round <= up_to] for after, up_to in spans]
     return np.cumsum([raw_score(group, inputs) for group in added], axis=0)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.models import audit, encoding, tasks
+from pricewright.models.boosting import fit_id_effects
 from pricewright.operators import lookups, point_in_time
 from pricewright.operators.cleaning import clean_lines
 from pricewright.operators.features import HISTORY_COLUMNS, LABEL_COLUMNS
@@ -85,10 +86,11 @@ def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Number the customers and the products, and store the two dictionaries."""
+    """Store the dictionary of the final models: a code for each customer and product, and its effect on each model."""
     table = result_table(spark, output, "dictionaries")
     with scratch_scope():
-        return table.replace(encoding.category_codes(open_ledger(spark, data_dir).curated))
+        effects = fit_id_effects(tasks.add_targets(open_ledger(spark, data_dir).labelled), tasks.RESPONSE_TASKS)
+        return table.replace(effects.dictionary()).select(*encoding.CODE_COLUMNS)
 
 
 def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,15 +13,21 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from pricewright.models import training
+from pricewright.models import boosting, stopping, training
 from pricewright.models.boosting import Boosting, export_trees, fit_models
 from pricewright.models.bundle import RESPONSES, TreeModels
-from pricewright.models.tasks import QUANTITY, SUCCESS, positive_weights
+from pricewright.models.encoding import IdEffects
+from pricewright.models.tasks import QUANTITY, RESPONSE_TASKS, SUCCESS, positive_weights
+from pricewright.operators.lookups import leading_contexts
+from pricewright.operators.search import best_prices
 from pricewright.plans import training as jobs
 from pricewright.plans.common import open_ledger
-from pricewright.rules import MODEL_INPUTS
-from tests.building import line, write_tables
+from pricewright.plans.features import encode_categories
+from pricewright.rules import MODEL_INPUTS, PAIR
+from pricewright.sources.tables import StoredTable
+from tests.building import leaf, line, write_tables
 from tests.comparing import assert_same_rows, auc_by_pairs, defined
+from tests.test_search import search_by_hand
 
 QUICK = Boosting(max_rounds=3, max_depth=3)
 
@@ -192,6 +198,48 @@ def test_a_curve_that_still_improves_gets_more_trees_after_the_same_first_ones(s
     assert curves[1][:2] == pytest.approx(curves[0])
 
 
+def test_at_the_default_settings_a_fit_ends_after_ten_stalled_rounds_or_the_hundredth(sets):
+    for outcome in training.fit_held_out(sets, *RESPONSE_TASKS).outcomes.values():
+        assert len(outcome.trees) == outcome.curve.best_round
+        assert list(outcome.curve.values) == list(range(1, min(outcome.curve.best_round + 10, 100) + 1))
+
+
+def test_no_block_of_rounds_is_judged_after_the_stall_or_twice(sets, monkeypatch):
+    models = TreeModels({"quantity": [leaf(0.1 if number <= 7 else -0.1, number) for number in range(1, 101)]})
+    task, judge, blocks = QUANTITY.held_out(), stopping.judge_rounds, []
+    in_one_pass = judge(sets.where(task.validate), models, task, range(1, 101))
+    monkeypatch.setattr(stopping, "judge_rounds", lambda *given: blocks.append(given[-1]) or judge(*given))
+    curve = stopping.learning_curve(sets, models, task, known=dict(in_one_pass[:3]))
+    assert (curve.best_round, blocks) == (7, [list(range(4, 14)), list(range(14, 24))])
+    assert curve.values == pytest.approx(dict(in_one_pass[:17]))
+
+
+def test_another_layout_gives_the_same_prices_and_each_is_the_best_of_its_grid(
+    spark, result_of, medium_data, monkeypatch
+):
+    published = result_of(jobs.train_and_recommend_prices).set_index(PAIR)
+    monkeypatch.setattr(boosting, "MIN_PARTITION_ROWS", 12_000)
+    shuffled = training.stored_training_sets(open_ledger(spark, medium_data).features.repartition(7))
+    models = training.train_final_models(shuffled)
+    assert [len(ensemble) for ensemble in models.ensembles.values()] == [100] * 3
+    rows = best_prices(leading_contexts(shuffled), models).collect()
+    assert len(rows) == len(published) == 200
+    for row in rows:
+        expected = published.loc[row.customer_id, row.stockcode][["recommended_price", "max_expected_revenue"]]
+        assert (row.recommended_price, row.max_expected_revenue) == pytest.approx(tuple(expected))
+        assert search_by_hand(models, row.asDict()) == pytest.approx(tuple(expected))
+
+
+def test_the_stored_dictionary_is_the_one_that_saved_models_score_with(spark, sets, small_data, tmp_path):
+    encode_categories(spark, small_data, tmp_path)
+    training.train_final_models(sets, QUICK).save(spark, tmp_path / "models")
+    dictionary = StoredTable(spark, tmp_path / "dictionaries").read()
+    saved = TreeModels.load(spark, tmp_path / "models")
+    assert saved.effects.table.columns == dictionary.columns
+    versions = saved, TreeModels(saved.ensembles, IdEffects(dictionary))
+    assert_same_rows(*[models.score(sets).select("line_id", *RESPONSES) for models in versions])
+
+
 def test_exported_trees_predict_what_mllib_does(sets):
     inputs = ["price", "hour", "price_deviation"]
     rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(sets)
