@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +27,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges if roots is None else roots
 
 
+def local_roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The least node that each can reach over some edges held in memory."""
+    root = np.arange(n_nodes)
+    while len(one):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[one] != root[other]
+        one, other = root[one[apart]], root[other[apart]]
+    return root
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in batch.columns]), return_inverse=True)
+        roots = nodes[local_roots(len(nodes), *np.split(ends, 2))]
+        yield pa.record_batch({"key": nodes, "root": roots}).filter(nodes != roots)
+
+
 def _oriented(edges: DataFrame) -> DataFrame:
-    """Each edge between different nodes once, from the greater to the lesser."""
+    """Edges that connect the same nodes, each from a greater to a lesser one. Paths within a batch are cut short."""
     ends = edges.select(F.greatest(*edges.columns).alias("key"), F.least(*edges.columns).alias("root"))
-    return stage(ends.where("key != root").distinct(), "edges")
+    return stage(ends.where("key != root").distinct().mapInArrow(_as_stars, "key long, root long"), "edges")
 
 
 def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:

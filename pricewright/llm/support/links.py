@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricewright.llm.support.components import connected_components
+from pricewright.llm.support.components import connected_components, local_roots
 from pricewright.llm.support.rows import KeyedRows
 from pricewright.sources.scratch import stage
 
@@ -74,15 +74,7 @@ def summarise(left: pa.Table, right: pa.Table, rows: np.ndarray, columns: np.nda
     copies = np.concatenate([left["copies"].to_numpy(), right["copies"].to_numpy()])[first]
     one, other = node[rows], node[len(left) + columns]
     n_links = (np.bincount(one, copies[other], len(keys)) + np.bincount(other, copies[one], len(keys))).astype(np.int64)
-
-    root = np.arange(len(keys))
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[one] != root[other]
-        one, other = root[one[apart]], root[other[apart]]
-    linked = n_links > 0
+    root, linked = local_roots(len(keys), one, other), n_links > 0
     return pa.table({"key": keys[linked], "n_links": n_links[linked], "root": keys[root[linked]]})
 
 
