@@ -42,7 +42,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_references_are_decoded_once_and_white_space_is_collapsed():
-    page = "<article><header><h1> A &amp;lt; B </h1></header><p>caf&eacute;\n\t<b>bold</b>ly<br>1 < 2&#33;<ul><li>x<li>y"
+    page = "<article><header><h1> A &amp;lt; B </h1></header>"
+    page += "<p>caf&eacute;\n\t<b>bold</b>ly<br>1 < 2&#33;<ul><li>x<li>y"
     assert main_text(page) == "A &lt; B\ncafé boldly 1 < 2!\nx\ny"
 
 
