@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pricewright.models import trees
 from pricewright.models.encoding import IdEffects
 from pricewright.models.trees import Ensembles, Node, Tree
-from pricewright.rules import MODEL_INPUTS, PRODUCT_TERMS
-from pricewright.sources.filesystem import Location
-from pricewright.sources.tables import StoredTable, small_table, write_marked
+from pricewright.rules import LARGE_ORDER_UNITS, MODEL_INPUTS, PRODUCT_TERMS
+from pricewright.sources.tables import StoredTable, small_table
 
 RESPONSES = ("prob_success", "prob_large_order", "pred_regular_qty")
 
@@ -28,8 +27,7 @@ MAX_TREES = 20_000
 
 _RESPONSE_FIELDS = ", ".join(f"{name} double" for name in RESPONSES)
 
-# Spark's readers skip names with a leading underscore, so the folder around it reads as the table of trees.
-_DICTIONARY_FOLDER = "_dictionaries/ids"
+_DICTIONARY = "dictionary"
 
 
 def task_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
@@ -42,11 +40,12 @@ class TreeModels:
     """Trees by model name. Pricing needs ``success``, ``large_order`` (log-odds) and ``quantity`` (ln(1 + units)).
 
     Trained models split on the learnt effect of an id, not on the id itself, and carry those ``effects``.
-    Pass rows through ``encode`` before using any of the score columns.
+    Pass rows through ``encode`` before using any of the score columns. Bulk orders start at ``large_order_units``.
     """
 
     ensembles: Ensembles
     effects: IdEffects | None = None
+    large_order_units: float = LARGE_ORDER_UNITS
 
     @classmethod
     def from_table(cls, table: DataFrame, effects: IdEffects | None = None) -> TreeModels:
@@ -70,20 +69,26 @@ class TreeModels:
         return small_table(spark, rows, TREE_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the id dictionaries and the trees with their input order. An unfinished save does not count."""
-        folder = StoredTable(spark, path).next_folder()
-        if self.effects:
-            self.effects.dictionary().write.parquet(f"{folder}/{_DICTIONARY_FOLDER}")
-        table = self.to_table(spark).withColumn("inputs", F.lit(list(MODEL_INPUTS)))
-        write_marked(table.coalesce(1), folder)
+        """Store the trees with their input order, bulk-order threshold and id dictionary, all or none."""
+        facts = {
+            "inputs": F.lit(list(MODEL_INPUTS)),
+            "large_order_units": F.lit(float(self.large_order_units)),
+            "n_trees": F.lit(sum(map(len, self.ensembles.values()))),
+            "has_dictionary": F.lit(self.effects is not None),
+        }
+        attachments = {_DICTIONARY: self.effects.dictionary()} if self.effects else {}
+        StoredTable(spark, path).replace(self.to_table(spark).withColumns(facts).coalesce(1), attachments=attachments)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModels:
-        """The models last saved at ``path``."""
-        folder = Location(spark, StoredTable(spark, path).latest_folder())
-        dictionaries = folder / _DICTIONARY_FOLDER
-        effects = IdEffects(spark.read.parquet(dictionaries.pattern)) if dictionaries.exists() else None
-        return cls.from_table(spark.read.schema(TREE_SCHEMA).parquet(folder.pattern), effects)
+        """The models last saved at ``path``. Raises ``FileNotFoundError`` if any part of them is missing."""
+        table = StoredTable(spark, path)
+        rows, dictionary = table.read(), table.attachment(_DICTIONARY)
+        facts = rows.drop("nodes").first()
+        if not facts or facts.n_trees != rows.count() or (facts.has_dictionary and dictionary is None):
+            raise FileNotFoundError(f"The models at {table.location.uri} are incomplete")
+        models = cls.from_table(rows, None if dictionary is None else IdEffects(dictionary))
+        return replace(models, large_order_units=facts.large_order_units)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Join in what the models have learnt about the rows' ids, if anything."""

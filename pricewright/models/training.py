@@ -5,6 +5,8 @@ The functions take the stored table that ``stored_training_sets`` returns.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,11 +83,14 @@ def evaluate_models(sets: DataFrame, boosting: Boosting = Boosting()) -> DataFra
     return small_table(sets.sparkSession, rows, METRIC_SCHEMA)
 
 
-def train_final_models(sets: DataFrame, boosting: Boosting = Boosting()) -> TreeModels:
-    """The models to price with: fitted on every year, for all rounds.
+def train_final_models(
+    sets: DataFrame, boosting: Boosting = Boosting(), large_order_units: float = LARGE_ORDER_UNITS
+) -> TreeModels:
+    """The models to price with: fitted for all rounds on all of ``sets``, as labelled by ``large_order_units``.
 
     Bulk orders are not weighted up here, because the revenue formula takes their probability at face value.
     """
     require_rows(sets, "The feature table")
     success = SUCCESS.weighted(positive_weights(sets, boosting.success_weighting)[SUCCESS.name])
-    return fit_models(sets, [success, LARGE_ORDER, QUANTITY], boosting).models
+    models = fit_models(sets, [success, LARGE_ORDER, QUANTITY], boosting).models
+    return replace(models, large_order_units=large_order_units)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import time
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +24,17 @@ class Location:
         self._fs = unqualified.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(unqualified)
         self.uri: str = self._path.toString()
-        self.pattern = escape_glob(self.uri)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.uri}/{name}")
+        child = Location.__new__(Location)
+        child._spark, child._fs, child._path = self._spark, self._fs, self._path.suffix(f"/{name}")
+        child.uri = f"{self.uri}/{name}"
+        return child
+
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers take it."""
+        return escape_glob(self.uri)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -44,6 +52,31 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def last_byte(self) -> bytes:
+        """The last byte of this file; nothing if it is empty."""
+        with closing(self._fs.open(self._path)) as stream:
+            if size := self._fs.getFileStatus(self._path).getLen():
+                stream.seek(size - 1)
+            return bytes(stream.readAllBytes())
+
+    def move_to(self, target: Location) -> Location:
+        if target.uri != self.uri and not self._fs.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.uri} to {target.uri}")
+        return target
+
+    def remove(self) -> None:
+        """Delete this folder. Only for folders that this application has made."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
     def count_visible(self) -> int:
         """How many names in this folder Spark would read."""
         return len(self._fs.globStatus(Location(self._spark, f"{self.pattern}/[!._]*")._path))
@@ -64,7 +97,3 @@ class OwnedFolder(Location):
             raise FileExistsError(self.uri)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)

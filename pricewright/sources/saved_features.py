@@ -12,9 +12,9 @@ from pricewright.functions.parsing import parse_timestamp
 from pricewright.operators.cleaning import require_columns
 from pricewright.operators.features import HISTORY_COLUMNS, LABEL_COLUMNS
 from pricewright.sources.exports import Exports
-from pricewright.sources.filesystem import Location, escape_glob
+from pricewright.sources.filesystem import Location
 from pricewright.sources.scratch import scratch_scope
-from pricewright.sources.tables import StoredTable
+from pricewright.sources.tables import StoredTable, small_table
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +27,20 @@ _NUMERIC_COLUMNS = {
 }
 
 
-def read_csv_features(spark: SparkSession, path: str) -> DataFrame:
-    """A feature table from a CSV file, or a folder of them, with its types restored and its text verbatim."""
-    exports = Exports.from_paths(spark, [escape_glob(path)])
+def read_csv_features(spark: SparkSession, path: str) -> DataFrame | None:
+    """A feature table from a CSV file, or a folder of them, with its types restored and its text verbatim.
+
+    Gives ``None`` if the writing broke off: a record is ragged or lacks a derived value, or the last has no end.
+    """
+    location, derived = Location(spark, path), [*LABEL_COLUMNS, *HISTORY_COLUMNS]
+    if location.uri.lower().endswith(".csv") and location.is_file() and location.last_byte() != b"\n":
+        return None
+    exports = Exports.from_paths(spark, [location.pattern])
     names = exports.validated_columns()
-    require_columns(names, [*LABEL_COLUMNS, *HISTORY_COLUMNS])
+    require_columns(names, derived)
+    is_cut = F.col("is_ragged") | F.exists(F.array(*derived), F.isnull)
+    if not exports.text_fields(derived, flag_ragged=True).where(is_cut).isEmpty():
+        return None
 
     def typed(position: int, name: str):
         text, kind = F.col(f"field_{position}"), _NUMERIC_COLUMNS.get(name)
@@ -63,12 +72,19 @@ def load_features(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def load_or_build(
-    spark: SparkSession, path: str, build: Callable[[], DataFrame], rebuild: bool = False
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], rebuild: bool = False, source: str | None = None
 ) -> tuple[DataFrame, bool]:
-    """The feature table at ``path`` and whether it was reused. ``build`` is called, and its rows saved, only if not."""
-    saved = None if rebuild else load_features(spark, path)
+    """The feature table at ``path`` and whether it was reused. ``build`` is called, and its rows saved, only if not.
+
+    ``source`` sums up what the table is built from. It is saved too, and a table from another source is rebuilt.
+    """
+    table = StoredTable(spark, path)
+    built_from = table.attachment("source") if source and table.exists() else None
+    is_outdated = built_from is not None and built_from.first().source != source
+    saved = None if rebuild or is_outdated else load_features(spark, path)
     if saved is not None:
         log.info("Reusing the feature table at %s", path)
         return saved, True
+    attachments = {"source": small_table(spark, [(source,)], "source string")} if source else {}
     with scratch_scope():
-        return StoredTable(spark, path).replace(build()), False
+        return table.replace(build(), attachments=attachments), False

@@ -1,132 +1,223 @@
 """Result tables as folders of numbered Parquet writes.
 
-Nothing is ever overwritten or deleted. Each write goes to a new subfolder and counts once Spark has put
-its ``_SUCCESS`` marker there, so a reader sees the old table or the new one, even after a crash. One job
-writes to a table at a time. Subfolders older than the latest ``full`` one may be expired by their owner.
+A write starts under ``_history``, which Parquet readers skip, and counts once Spark has put its ``_SUCCESS``
+marker there. It then changes places with the writes that it supersedes. So ``StoredTable`` sees the old table or
+the new one, even after a crash, and any other reader sees no row twice. One job writes to a table at a time.
+
+A superseded write is removed if this application made it. Those of earlier runs stay under ``_history``, with
+``superseded`` in their names, for their owner to expire.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricewright.functions.reshaping import first_per_group
-from pricewright.sources.filesystem import Location, escape_glob
+from pricewright.sources.filesystem import Location
+
+# This many upserts, or appends of like size, are rewritten as one, which keeps reading cheap.
+MAX_PENDING_WRITES = 16
 
-# After this many upserts the table is rewritten in one piece, which keeps reading cheap.
-MAX_PENDING_UPSERTS = 16
+_WRITE_NAME = re.compile(r"write=(\d{10})-(full|append|upsert)-from(\d+)(?:-batch(\d+))?")
 
-_WRITE_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|append|upsert)(?:-batch(?P<batch>\d+))?")
+# The writes that this application has made, as table and name.
+_own_writes: set[tuple[str, str]] = set()
 
 
 class _Write(NamedTuple):
-    uri: str
+    """A write stands for all those from number ``first`` up to its own."""
+
+    number: int
     kind: str
+    first: int
     batch_id: int | None
 
+    @property
+    def name(self) -> str:
+        batch = "" if self.batch_id is None else f"-batch{self.batch_id}"
+        return f"write={self.number:010d}-{self.kind}-from{self.first}{batch}"
+
+    @property
+    def tier(self) -> int:
+        return int(math.log(self.number - self.first + 1.5, MAX_PENDING_WRITES))
+
 
 class StoredTable:
     """A table at ``path`` that can be replaced, appended to or, given its ``keys``, upserted into.
 
-    A write that names the ``batch_id`` of a stream is skipped if that batch is already stored.
+    A write that names the ``batch_id`` of a stream is skipped if that batch is already stored. ``part`` is an integer
+    that never changes for a key. Rows are filed by it, so that ``read`` can leave other parts unopened, and sorted
+    by ``order`` within it. Other readers get the extra column ``write``, and see upserts once they are compacted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        part: Column | None = None,
+        order: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = Location(spark, path)
         self.keys = list(keys)
+        self._history, self._part, self._order = self.location / "_history", part, order
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return next(self._writes(), None) is not None
+        return bool(self._current())
+
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return next(iter(self._current()), _Write(0, "full", 0, None)).number
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch of a stream is already stored, as happens when it is replayed after a stop."""
-        return self._batch_folder(batch_id) is not None
-
-    def read(self) -> DataFrame:
-        """The table as of now. Later writes do not change the returned DataFrame."""
-        writes = self._current_writes()
-        if not writes:
-            raise FileNotFoundError(f"No complete table at {self.location.uri}")
-        rows = self.spark.read.parquet(*[escape_glob(write.uri) for write in writes if write.kind != "upsert"])
-        upserts = [escape_glob(write.uri) for write in writes if write.kind == "upsert"]
-        if not upserts:
-            return rows
-        changes = self.spark.read.schema(rows.schema).parquet(*upserts)
-        unchanged = rows.join(changes.select(self.keys), self.keys, "left_anti")
-        if len(upserts) > 1:
-            dated = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = first_per_group(dated, self.keys, F.desc("_file")).drop("_file")
-        return changes.unionByName(unchanged)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(rows, "full")
+        return any(write.batch_id == batch_id for write in self._current())
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add rows whose keys are not in the table yet, and return them as read back."""
-        return self._write(rows, "append", batch_id)
+    def parts_of(self, rows: DataFrame) -> Column:
+        """A condition for ``read`` that selects the parts to which some rows belong."""
+        return F.col("part").isin([part for (part,) in rows.select(self._part).distinct().collect()])
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert or update by the table's non-null keys, writing only the given rows."""
-        self._write(rows, "upsert" if self.exists() else "full", batch_id)
-        if len(self._current_writes()) > MAX_PENDING_UPSERTS:
-            write_marked(self.read(), self.next_folder("full", batch_id))
+    def read(self, parts: Column | None = None) -> DataFrame:
+        """The table as of now, or its rows whose ``part`` meets a condition. Read it before it is superseded."""
+        writes = self._complete_writes()
+
+        def rows_of(kinds: Sequence[str]) -> list[DataFrame]:
+            chosen = {write: folder for write, folder in writes.items() if write.kind in kinds}
+            return [self._rows(folder, parts).withColumn("_number", F.lit(w.number)) for w, folder in chosen.items()]
 
-    def next_folder(self, kind: str = "full", batch_id: int | None = None) -> str:
-        """The unused folder for the next write."""
-        number = max((int(name["number"]) for name in self._names()), default=0) + 1
-        return f"{self.location.uri}/{number:010d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
+        rows, upserts = reduce(DataFrame.unionByName, rows_of(["full", "append"])), rows_of(["upsert"])
+        if upserts:
+            changes = reduce(DataFrame.unionByName, upserts)
+            unchanged = rows.join(changes.select(self.keys), self.keys, "left_anti")
+            latest = first_per_group(changes, self.keys, F.desc("_number")) if len(upserts) > 1 else changes
+            rows = latest.unionByName(unchanged)
+        return rows.drop("_number")
 
-    def latest_folder(self) -> str:
+    def latest_folder(self) -> Location:
         """The folder of the last completed write."""
-        for write in self._writes():
-            return write.uri
-        raise FileNotFoundError(f"No complete table at {self.location.uri}")
+        return next(iter(self._complete_writes().values()))
+
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, attachments: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table and return them as read back. Attached tables are part of the same write."""
+        return self._rows(self._add(rows, "full", batch_id, attachments))
+
+    def attachment(self, name: str) -> DataFrame | None:
+        """A table that was attached to the last write, if any."""
+        folder = self.latest_folder() / f"_attached/{name}"
+        return self.spark.read.parquet(folder.pattern) if folder.is_complete() else None
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add rows whose keys are not in the table yet, and return them as read back.
+
+        Earlier appends are merged in tiers, so each row is rewritten only a logarithmic number of times.
+        """
+        added = self._add(rows, "append", batch_id)
+        while True:
+            earlier = dict(list(self._current().items())[1 : MAX_PENDING_WRITES + 1])
+            if len(earlier) < MAX_PENDING_WRITES or len({(write.kind, write.tier) for write in earlier}) > 1:
+                return self._rows(added)
+            merged = reduce(DataFrame.unionByName, map(self._rows, earlier.values()))
+            self._commit(merged.hint("rebalance"), max(earlier)._replace(first=min(earlier).first))
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None) -> DataFrame:
-        folder = None if batch_id is None else self._batch_folder(batch_id)
-        if folder is None:
-            folder = self.next_folder(kind, batch_id)
-            write_marked(rows, folder)
-        return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
-
-    def _batch_folder(self, batch_id: int) -> str | None:
-        for write in self._writes():
-            if write.batch_id is not None and write.batch_id <= batch_id:
-                return write.uri if write.batch_id == batch_id else None
-        return None
-
-    def _names(self) -> list[re.Match]:
-        return [match for match in map(_WRITE_NAME.fullmatch, self.location.names()) if match]
-
-    def _writes(self) -> Iterator[_Write]:
-        """The completed writes, newest first."""
-        for name in reversed(self._names()):
-            folder = self.location / name.string
-            if folder.is_complete():
-                yield _Write(folder.uri, name["kind"], name["batch"] and int(name["batch"]))
-
-    def _current_writes(self) -> list[_Write]:
-        writes = []
-        for write in self._writes():
-            writes.append(write)
-            if write.kind == "full":
-                break
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or update by the table's non-null keys, writing only the given rows."""
+        self._add(rows, "upsert" if self.exists() else "full", batch_id)
+        if len(self._current()) > MAX_PENDING_WRITES:
+            self.compact()
+
+    def compact(self) -> DataFrame:
+        """Fold any pending upserts into the table, which shows them to other readers, and return it."""
+        writes = self._complete_writes()
+        if any(write.kind == "upsert" for write in writes):
+            self._commit(self.read(), max(writes)._replace(kind="full", first=0))
+        return self.read()
+
+    def _rows(self, folder: Location, parts: Column | None = None) -> DataFrame:
+        if self._part is None:
+            return self.spark.read.parquet(folder.pattern)
+        schema = StructType.fromJson(json.loads((folder / "_schema").read_text())).add("part", "integer")
+        rows = self.spark.read.schema(schema).parquet(folder.pattern)
+        return (rows if parts is None else rows.where(parts)).drop("part")
+
+    def _add(
+        self, rows: DataFrame, kind: str, batch_id: int | None, attachments: Mapping[str, DataFrame] | None = None
+    ) -> Location:
+        stored = [write for write in self._current() if batch_id is not None and write.batch_id == batch_id]
+        if stored:
+            return self._tidy()[stored[0]]
+        number = max((write.number for write in self._listed()), default=0) + 1
+        return self._commit(rows, _Write(number, kind, 0 if kind == "full" else number, batch_id), attachments)
+
+    def _commit(self, rows: DataFrame, write: _Write, attachments: Mapping[str, DataFrame] | None = None) -> Location:
+        folder = self._history / write.name
+        if folder.exists():
+            self._tidy()
+        _own_writes.add((self.location.uri, write.name))
+        for name, attached in (attachments or {}).items():
+            write_marked(attached, f"{folder.uri}/_attached/{name}")
+        if self._part is None:
+            write_marked(rows, folder.uri)
+        else:
+            (folder / "_schema").write_text(rows.schema.json())
+            filed = rows.withColumn("part", self._part).hint("rebalance", "part")
+            write_marked(filed.sortWithinPartitions("part", *self._order), folder.uri, "part")
+        return self._tidy()[write]
+
+    def _tidy(self) -> dict[_Write, Location]:
+        """Put away every write that does not count, and only then show those that do."""
+        current = self._current()
+        for write, folder in self._listed().items():
+            if write not in current and (self.location.uri, write.name) in _own_writes:
+                folder.remove()
+            elif write not in current:
+                folder.move_to(self._history / f"superseded-{write.number:010d}-{uuid.uuid4().hex[:8]}")
+        for write, folder in current.items():
+            if write.kind != "upsert":
+                current[write] = folder.move_to(self.location / write.name)
+        return current
+
+    def _listed(self) -> dict[_Write, Location]:
+        writes = {}
+        for parent in (self.location, self._history):
+            for name in filter(None, map(_WRITE_NAME.fullmatch, parent.names())):
+                number, kind, first, batch = name.groups()
+                writes[_Write(int(number), kind, int(first), batch and int(batch))] = parent / name.string
         return writes
 
+    def _current(self) -> dict[_Write, Location]:
+        """The completed writes that no other stands for, newest first."""
+        listed, current, covered_from = self._listed(), {}, math.inf
+        for write in sorted(listed, key=lambda write: (-write.number, write.first)):
+            if write.number < covered_from and listed[write].is_complete():
+                current[write], covered_from = listed[write], write.first
+        return current
+
+    def _complete_writes(self) -> dict[_Write, Location]:
+        if current := self._current():
+            return current
+        raise FileNotFoundError(f"No complete table at {self.location.uri}")
+
 
-def write_marked(rows: DataFrame, folder: str) -> None:
+def write_marked(rows: DataFrame, folder: str, *partition_columns: str) -> None:
     """Write Parquet files and then the ``_SUCCESS`` marker, even on a cluster that turns the marker off."""
-    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(folder, partitionBy=partition_columns or None)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -6,13 +6,16 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pricewright.concurrency import run_together
+from pricewright.plans.demand import top_customers
 from pricewright.plans.features import build_features
 from pricewright.sources import tables
+from pricewright.sources.exports import summarise_files
 from pricewright.sources.saved_features import load_features, load_or_build
 from pricewright.sources.scratch import new_folder, scratch_scope, shared_root, stage
 from pricewright.sources.tables import StoredTable, small_table
@@ -27,26 +30,58 @@ def contents(table: StoredTable) -> list[tuple]:
     return sorted(map(tuple, table.read().collect()))
 
 
-def test_replacing_leaves_earlier_readers_and_foreign_files_alone(spark, tmp_path):
+def test_after_a_replacement_any_reader_sees_the_new_rows_once_and_foreign_files_stay(spark, tmp_path):
     folder = tmp_path / "odd [name]"
-    folder.mkdir()
-    (folder / "notes.txt").write_text("keep me")
     table = StoredTable(spark, folder)
-    first = table.replace(keyed(spark, a=1))
+    first = table.replace(keyed(spark, a=1, b=1))
+    table.replace(keyed(spark, a=2))
+    assert spark.read.parquet(table.location.pattern).select("key", "value").collect() == [("a", 2)]
+    assert pq.read_table(folder)["value"].to_pylist() == [2]
+    (folder / "notes.txt").write_text("keep me")
     table.replace(keyed(spark))
-    assert table.read().dtypes == first.dtypes
-    assert (contents(table), first.count(), (folder / "notes.txt").read_text()) == ([], 1, "keep me")
+    assert (contents(table), table.read().dtypes, (folder / "notes.txt").read_text()) == ([], first.dtypes, "keep me")
+    assert len(list(folder.rglob("_SUCCESS"))) == 1
+
+
+def test_the_write_of_an_earlier_run_is_hidden_but_not_removed(spark, tmp_path, monkeypatch):
+    StoredTable(spark, tmp_path).replace(keyed(spark, a=1))
+    monkeypatch.setattr(tables, "_own_writes", set())
+    StoredTable(spark, tmp_path).replace(keyed(spark, a=2))
+    assert [row.value for row in spark.read.parquet(str(tmp_path)).collect()] == [2]
+    assert [pq.read_table(old)["value"].to_pylist() for old in tmp_path.glob("_history/superseded-*")] == [[1]]
+
+
+def test_a_write_counts_even_if_the_job_stops_before_putting_it_in_place(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, tmp_path)
+    table.replace(keyed(spark, a=1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "_tidy", lambda _: 1 / 0)
+        table.replace(keyed(spark, a=2))
+    assert contents(table) == [("a", 2)] and pq.read_table(tmp_path).num_rows == 1
 
 
 def test_upserts_survive_being_folded_into_one_write(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
-    table, expected = StoredTable(spark, tmp_path, ["key"]), {}
+    monkeypatch.setattr(tables, "MAX_PENDING_WRITES", 3)
+    table, expected = StoredTable(spark, tmp_path, ["key"], F.ascii("key")), {}
     for batch_id, changes in enumerate([{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": 3}, {"a": 4}, {"d": 5}]):
         table.upsert(keyed(spark, **changes), batch_id)
         table.upsert(keyed(spark, replayed=0), batch_id)
         expected |= changes
         assert contents(table) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*-full*"))) == 2
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 2
+    assert table.read(table.parts_of(keyed(spark, b=0))).collect() == [("b", 3)]
+    table.compact()
+    assert dict(spark.read.parquet(str(tmp_path)).select("key", "value").collect()) == expected
+
+
+def test_appends_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_WRITES", 3)
+    table = StoredTable(spark, tmp_path)
+    for batch_id in range(14):
+        for value in (batch_id, -1):
+            assert table.append(keyed(spark, a=value), batch_id).collect() == [("a", batch_id)]
+    assert contents(table) == [("a", value) for value in range(14)]
+    assert sorted(pq.read_table(write).num_rows for write in tmp_path.glob("write=*")) == [1, 1, 3, 9]
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
@@ -72,7 +107,7 @@ def test_a_saved_table_is_reused_without_building(spark, features, tmp_path):
     assert load_or_build(spark, tmp_path, lambda: features.limit(1), rebuild=True)[0].count() == 1
 
 
-@pytest.mark.parametrize("subfolder", ["", "0000000001-full"])
+@pytest.mark.parametrize("subfolder", ["", "_history/write=0000000001-full-from0"])
 def test_a_half_written_table_counts_as_absent(spark, features, tmp_path, subfolder):
     path = tmp_path / "features"
     features.limit(5).write.parquet(str(path / subfolder))
@@ -88,6 +123,32 @@ def test_a_csv_file_gets_its_types_back(spark, features, tmp_path):
     assert_same_rows(load_features(spark, tmp_path / "features.csv"), features)
 
 
+def test_a_csv_file_that_breaks_off_counts_as_absent(spark, features, tmp_path):
+    whole = features.drop("description").limit(50).toArrow().to_pandas().to_csv(index=False)
+    for number, cut in enumerate([whole[:-2], whole[: whole.rindex(",") + 1] + "\n", whole[:-60] + "\n", ""]):
+        (tmp_path / f"{number}.csv").write_text(cut)
+        assert load_features(spark, tmp_path / f"{number}.csv") is None
+
+
+def test_a_table_from_other_exports_is_rebuilt(spark, features, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text("first")
+
+    def is_reused() -> bool:
+        source = summarise_files(spark, [export])
+        return load_or_build(spark, tmp_path / "features", lambda: features, source=source)[1]
+
+    assert [is_reused(), is_reused()] == [False, True]
+    export.write_text("second")
+    assert [is_reused(), is_reused()] == [False, True]
+
+
+def test_a_report_leaves_only_its_result(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("pricewright.sources.scratch.shared_root", lambda _: str(tmp_path))
+    assert top_customers(spark, small_data).count() == 10
+    assert [pq.read_table(folder).num_rows for folder in tmp_path.iterdir()] == [10]
+
+
 def test_a_folder_of_csv_files_gets_its_types_back(spark, features, tmp_path):
     verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     features.repartition(3).write.csv(str(tmp_path / "features"), header=True, **verbatim)
