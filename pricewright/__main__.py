@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.catalog import jobs
 from pricewright.models.boosting import Boosting
 from pricewright.models.tasks import DEFAULT_WEIGHTING, WEIGHTINGS
-from pricewright.plans.common import result_table
+from pricewright.plans.common import result_table, run_into
 from pricewright.plans.end_to_end import PricingSettings, run_pricing
 from pricewright.session import build_session
+from pricewright.sources.inputs import Inputs
 
 SHOWN_ROWS = 30
 
@@ -37,7 +38,9 @@ def _parser() -> argparse.ArgumentParser:
 
     job = commands.add_parser("job", help="run one job on a folder of input tables")
     job.add_argument("name", choices=jobs(), metavar="name", help="as listed by the jobs command")
-    job.add_argument("--data", required=True, help="folder with invoice_lines.parquet and the other input tables")
+    job.add_argument("--data", help="folder with invoice_lines.parquet and the other input tables")
+    job.add_argument("--features", help="saved feature table to start from, instead of the raw lines")
+    job.add_argument("--models", help="saved models to use, instead of response_trees.parquet")
     job.add_argument("--output", help="folder for the result tables; without it the result is only shown")
 
     commands.add_parser("jobs", help="list the jobs")
@@ -58,11 +61,8 @@ def _price(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    job = jobs()[options.name]
-    if "output" in inspect.signature(job).parameters:
-        return [job(spark, options.data, output=options.output)]
-    result = job(spark, options.data)
-    return [result_table(spark, options.output, options.name).replace(result) if options.output else result]
+    job, inputs = jobs()[options.name], Inputs(options.data, options.features, options.models)
+    return [run_into(spark, job, inputs, options.output) if options.output else job(spark, inputs)]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

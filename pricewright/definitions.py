@@ -2,7 +2,8 @@
 
 Each ``sql/<name>.sql`` file beside the jobs states one result in the most direct way, for DuckDB and with
 no regard for scale. The jobs never run them; the tests compare the two. A ``-- uses:`` line lists, in order,
-the definitions that a file builds on; ``x as y`` supplies ``x`` to the later ones under the name ``y``.
+the definitions that a file builds on; ``x as y`` supplies ``x`` to the later ones under the name ``y``. One that
+needs such a name for something else is listed on an ``-- apart:`` line and gets steps of its own.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_APART = re.compile(r"^-- apart: (.+)$", re.MULTILINE)
 
 
 def _files() -> dict[str, Path]:
@@ -35,6 +37,7 @@ def statement(name: str) -> str:
         for line in _USES.findall(text):
             for used in line.split(", "):
                 include(used)
+        steps.update({other: f"{statement(other)}\n" for other in _APART.findall(text)})
         steps[alias or source] = text
 
     include(name)

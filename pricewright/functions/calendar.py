@@ -19,3 +19,8 @@ def month_start(moment: Column) -> Column:
 def calendar_parts(moment: Column) -> dict[str, Column]:
     """Year, month, weekday (Monday is 0) and hour, by column name."""
     return {"year": F.year(moment), "month": F.month(moment), "weekday": F.weekday(moment), "hour": F.hour(moment)}
+
+
+def month_number(moment: Column | str) -> Column:
+    """The months from the year 0 to a date or time."""
+    return F.year(moment) * 12 + F.month(moment) - 1

@@ -78,6 +78,14 @@ class IdEffects:
         numbered = number_rows(self.table.drop("code"), ["column_name"], ["category"], "code")
         return numbered.select(*CODE_COLUMNS, *self._model_names())
 
+    def flag_unseen(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add whether the dictionary lacks a row's customer or its product."""
+        for key in PAIR:
+            known = self.table.where(F.col("column_name") == key).select("category", "n_rows")
+            rows = rows.join(known.toDF(key, f"_{key}_rows"), key, "left")
+        counts = [f"_{key}_rows" for key in PAIR]
+        return rows.withColumn(name, F.exists(F.array(*counts), F.isnull)).drop(*counts)
+
     def _model_names(self) -> list[str]:
         return [name for name in self.table.columns if name not in CODE_COLUMNS]
 

@@ -25,6 +25,18 @@ LEDGER_COLUMNS = ("line_id", "customer_id", "stockcode", "invoicedate", "quantit
 STORE_SETTLED_FROM = 50_000_000
 
 
+class SavedFeatures:
+    """A saved feature table, offering what a ``Ledger`` does from the curated lines on. Quantities are absolute."""
+
+    entity_timelines = None
+
+    def __init__(self, features: DataFrame):
+        if "line_id" not in features.columns:
+            identity = F.struct("file_id", "record_no") if "record_no" in features.columns else F.col("unique_id")
+            features = features.withColumn("line_id", identity)
+        self.curated = self.labelled = self.features = features
+
+
 class Ledger:
     """Clean invoice lines and what follows from them. Each step is planned when it is first asked for.
 

@@ -79,6 +79,19 @@ def revenue_curves(contexts: DataFrame, models: TreeModels, search: PriceSearch
     )
 
 
+def _offer_curve(models: TreeModels, offer: Column) -> Column:
+    return F.when(offer.isNotNull(), curve(models, offer, offer, 1))
+
+
+def _offer_verdict() -> dict[str, Column]:
+    return {"offer_prob_success": F.get("_offer.prob_success", 0), "offer_revenue": F.get("_offer.expected_revenue", 0)}
+
+
+def judge_offers(encoded: DataFrame, models: TreeModels, offer: Column) -> DataFrame:
+    """Add ``offer_prob_success`` and ``offer_revenue`` to contexts that have been through ``models.encode``."""
+    return encoded.withColumn("_offer", _offer_curve(models, offer)).withColumns(_offer_verdict()).drop("_offer")
+
+
 def best_prices(
     contexts: DataFrame,
     models: TreeModels,
@@ -99,9 +112,8 @@ def best_prices(
         **{name: F.get(f"_grid.{name}", "grid_index") for name in responses},
     }
     if offer is not None:
-        curves["_offer"] = F.when(offer.isNotNull(), curve(models, offer, offer, 1))
-        results["offer_prob_success"] = F.get("_offer.prob_success", 0)
-        results["offer_revenue"] = F.get("_offer.expected_revenue", 0)
+        curves["_offer"] = _offer_curve(models, offer)
+        results |= _offer_verdict()
     return (
         models.encode(contexts)
         .withColumns(curves)

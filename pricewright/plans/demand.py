@@ -6,45 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.operators import demand, lookups, ranking, sketches
 from pricewright.operators.cleaning import clean_lines
-from pricewright.plans.common import open_ledger
+from pricewright.plans.common import open_features, report
 from pricewright.sources import inputs
+from pricewright.sources.inputs import DataDir
 
 
-def product_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def product_price_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each product's mean price and typical bulk order."""
-    return lookups.product_stats(open_ledger(spark, data_dir).labelled)
+    return lookups.product_stats(open_features(spark, data_dir).labelled)
 
 
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def top_customers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The leading customers, by their sum of unit prices."""
-    return ranking.leading_customers(open_ledger(spark, data_dir).curated)
+    return ranking.leading_customers(open_features(spark, data_dir).curated)
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def top_products(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The leading products, by their sum of unit prices."""
-    return ranking.leading_products(open_ledger(spark, data_dir).curated)
+    return ranking.leading_products(open_features(spark, data_dir).curated)
 
 
-def price_response_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def price_response_by_band(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rejections and order sizes as prices move away from a product's usual level."""
-    return demand.response_by_band(open_ledger(spark, data_dir).features)
+    return demand.response_by_band(open_features(spark, data_dir).features)
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def price_elasticity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How strongly each product's regular orders react to price."""
-    return demand.elasticities(open_ledger(spark, data_dir).labelled)
+    return demand.elasticities(open_features(spark, data_dir).labelled)
 
 
-def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def order_size_distribution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Regular and bulk orders side by side, year by year."""
-    return demand.order_sizes(open_ledger(spark, data_dir).labelled)
+    return demand.order_sizes(open_features(spark, data_dir).labelled)
 
 
-def approx_large_order_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def approx_large_order_medians(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The typical bulk order per product and overall, estimated from sketches."""
-    return sketches.large_order_medians(open_ledger(spark, data_dir).labelled)
+    return sketches.large_order_medians(open_features(spark, data_dir).labelled)
 
 
-def approx_search_size(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def approx_search_size(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The estimated numbers of customers, products and traded pairs up to each month."""
     return sketches.search_size(clean_lines(inputs.invoice_lines(spark, data_dir)))

@@ -12,7 +12,7 @@ from pricewright.concurrency import run_together
 from pricewright.models import importance, training
 from pricewright.models.boosting import Boosting
 from pricewright.models.bundle import TreeModels
-from pricewright.operators.ingest import with_record_order
+from pricewright.operators.ledger import SavedFeatures
 from pricewright.operators.lookups import leading_contexts
 from pricewright.operators.ranking import best_recommendations
 from pricewright.operators.search import RECOMMENDATION_COLUMNS, best_prices
@@ -21,7 +21,8 @@ from pricewright.plans.features import features_of_exports
 from pricewright.rules import LARGE_ORDER_UNITS, LEADING_CUSTOMERS, LEADING_PRODUCTS, PAIR, TEST_YEAR, PriceSearch
 from pricewright.sources import inputs
 from pricewright.sources.archive import restore_files, restored_file_id
-from pricewright.sources.exports import Exports
+from pricewright.sources.exports import Exports, summarise_files
+from pricewright.sources.inputs import DataDir
 from pricewright.sources.saved_features import load_or_build
 from pricewright.sources.scratch import scratch_scope
 
@@ -38,15 +39,6 @@ class PricingSettings:
     search: PriceSearch = PriceSearch()
 
 
-def _with_line_id(features: DataFrame) -> DataFrame:
-    """A saved feature table may identify its rows by line, by file and record, or by a ``unique_id``."""
-    if "line_id" in features.columns:
-        return features
-    if "record_no" in features.columns:
-        return with_record_order(features)
-    return features.withColumn("line_id", F.col("unique_id"))
-
-
 def run_pricing(
     spark: SparkSession,
     paths: Sequence[str],
@@ -59,23 +51,27 @@ def run_pricing(
 
     Stores ``features``, ``metrics``, ``models``, ``recommendations``, ``top_recommendations`` and
     ``feature_importance`` under ``output``. A rerun replaces them all but the features, which it reuses
-    unless ``rebuild`` is set. Returns the recommendations with their ``report_position``.
+    unless the exports have changed or ``rebuild`` is set. Files with a ``file_id`` are restored copies, whose
+    modification times say nothing. Returns the recommendations with their ``report_position``.
     """
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return result_table(spark, output, name).replace(rows)
 
+    def prepare() -> DataFrame:
+        return features_of_exports(Exports.from_paths(spark, paths, file_id))
+
     def final_models() -> TreeModels:
-        training.train_final_models(sets, settings.boosting).save(spark, f"{output}/models")
+        training.train_final_models(sets, settings.boosting, settings.large_order_units).save(spark, f"{output}/models")
         saved = TreeModels.load(spark, f"{output}/models")
         store("feature_importance", importance.gain_shares(saved.to_table(spark)))
         return saved
 
     with scratch_scope():
-        features, _ = load_or_build(
-            spark, f"{output}/features", lambda: features_of_exports(Exports.from_paths(spark, paths, file_id)), rebuild
-        )
-        sets = training.stored_training_sets(_with_line_id(features), settings.test_year, settings.large_order_units)
+        source = summarise_files(spark, paths, with_times=file_id is None)
+        features, _ = load_or_build(spark, f"{output}/features", prepare, rebuild, source)
+        identified = SavedFeatures(features).features
+        sets = training.stored_training_sets(identified, settings.test_year, settings.large_order_units)
         training.require_both_periods(sets)
         _, models, contexts = run_together(
             spark,
@@ -90,7 +86,7 @@ def run_pricing(
 
 
 def run_pricing_end_to_end(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: PricingSettings = PricingSettings()
+    spark: SparkSession, data_dir: DataDir, output: str | None = None, settings: PricingSettings = PricingSettings()
 ) -> DataFrame:
     """Run the whole job on the archived exports, as files."""
     output = result_folder(spark, output)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.models import audit, encoding, tasks
+from pricewright.models import audit, drift, encoding, tasks
 from pricewright.models.boosting import fit_id_effects
 from pricewright.operators import lookups, point_in_time
 from pricewright.operators.cleaning import clean_lines
@@ -15,17 +15,26 @@ from pricewright.operators.features import HISTORY_COLUMNS, LABEL_COLUMNS
 from pricewright.operators.incremental import FeatureTable
 from pricewright.operators.ingest import raw_lines, with_record_order
 from pricewright.operators.ledger import Ledger
-from pricewright.plans.common import CLEAN_COLUMNS, open_ledger, restored_exports, result_folder, result_table
+from pricewright.plans.common import (
+    CLEAN_COLUMNS,
+    open_features,
+    open_ledger,
+    report,
+    restored_exports,
+    result_folder,
+    result_table,
+)
 from pricewright.rules import LINE_FIELDS, MODEL_INPUTS
 from pricewright.sources import inputs
 from pricewright.sources.exports import Exports
+from pricewright.sources.inputs import DataDir
 from pricewright.sources.saved_features import load_or_build
 from pricewright.sources.scratch import scratch_scope
 
 _HISTORY_INPUTS = [name for name in MODEL_INPUTS if name in HISTORY_COLUMNS]
 
 
-def _features_of_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _features_of_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     ledger = open_ledger(spark, data_dir, CLEAN_COLUMNS)
     ledger.report_counts()
     return ledger.features
@@ -38,14 +47,14 @@ def features_of_exports(exports: Exports) -> DataFrame:
     return ledger.features.drop("line_id")
 
 
-def build_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_features(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Clean the delivered lines, settle their returns, add each line's history, and store the result."""
     table = result_table(spark, output, "features")
     with scratch_scope():
         return table.replace(_features_of_lines(spark, data_dir))
 
 
-def build_features_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_features_from_files(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """The same preparation, starting from the archived exports as files."""
     table = result_table(spark, output, "features")
     with scratch_scope():
@@ -53,7 +62,7 @@ def build_features_from_files(spark: SparkSession, data_dir: str, output: str |
     return features.select("file_id", "record_no", *LINE_FIELDS, "transaction_type", *LABEL_COLUMNS, *HISTORY_COLUMNS)
 
 
-def load_or_build_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_or_build_features(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """The feature table as a restarted job finds it: saved by a first call if need be, and ``reused`` by a second."""
     path = f"{result_folder(spark, output)}/features"
     build = partial(_features_of_lines, spark, data_dir)
@@ -63,7 +72,7 @@ def load_or_build_features(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def refresh_features_incremental(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2011-12-01 00:00:00"
+    spark: SparkSession, data_dir: DataDir, output: str | None = None, cutoff: str = "2011-12-01 00:00:00"
 ) -> DataFrame:
     """Store the features of the lines received before ``cutoff``, merge in the rest, and show what that changed."""
     table = FeatureTable(spark, f"{result_folder(spark, output)}/live_features")
@@ -80,48 +89,59 @@ def refresh_features_incremental(
     )
 
 
-def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def latest_snapshots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The latest feature row of every customer, product and pair."""
-    return lookups.latest_snapshots(open_ledger(spark, data_dir).features)
+    return lookups.latest_snapshots(open_features(spark, data_dir).features)
 
 
-def encode_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def encode_categories(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Store the dictionary of the final models: a code for each customer and product, and its effect on each model."""
     table = result_table(spark, output, "dictionaries")
     with scratch_scope():
-        effects = fit_id_effects(tasks.add_targets(open_ledger(spark, data_dir).labelled), tasks.RESPONSE_TASKS)
+        effects = fit_id_effects(tasks.add_targets(open_features(spark, data_dir).labelled), tasks.RESPONSE_TASKS)
         return table.replace(effects.dictionary()).select(*encoding.CODE_COLUMNS)
 
 
-def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_sets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The model inputs, the three labels and the period of every feature row."""
-    ledger = open_ledger(spark, data_dir)
+    ledger = open_features(spark, data_dir)
     tasks.require_rows(ledger.curated, "The feature table")
     return tasks.training_sets(ledger.features).select("line_id", "period", *MODEL_INPUTS, *tasks.LABELS)
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def class_weights(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The class counts of both classifiers and the weight of their positive rows."""
-    return tasks.class_weights(tasks.add_targets(open_ledger(spark, data_dir).labelled))
+    return tasks.class_weights(tasks.add_targets(open_features(spark, data_dir).labelled))
 
 
-def request_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def request_features_as_of(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The model inputs of each quote request, from the trade before it was made."""
     requests = inputs.read_table(spark, data_dir, "quote_requests")
-    features = point_in_time.request_features(open_ledger(spark, data_dir).labelled, requests)
+    features = point_in_time.request_features(open_features(spark, data_dir).labelled, requests)
     return features.select("request_id", "month", "weekday", "hour", *_HISTORY_INPUTS)
 
 
-def features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_as_known(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each curated line's history without hindsight: a later return never changes it."""
     return point_in_time.features_as_known(open_ledger(spark, data_dir)).select("line_id", *_HISTORY_INPUTS)
 
 
-def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def leakage_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much success rates over the whole history flatter prediction."""
-    return audit.leakage(tasks.add_targets(open_ledger(spark, data_dir).features))
+    return audit.leakage(tasks.add_targets(open_features(spark, data_dir).features))
 
 
-def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def monitor_input_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How far each model input has moved from the training period, month by month: a sign that models need a refit."""
+    return drift.input_drift(open_features(spark, data_dir).features)
+
+
+@report
+def cold_start_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The test year's trade with customers, products and pairs that training never saw."""
-    return audit.cold_start_coverage(tasks.add_targets(open_ledger(spark, data_dir).labelled))
+    return audit.cold_start_coverage(tasks.add_targets(open_features(spark, data_dir).labelled))

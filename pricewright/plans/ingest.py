@@ -13,35 +13,36 @@ from pricewright.plans.common import CLEAN_COLUMNS, restored_exports, result_tab
 from pricewright.rules import LINE_FIELDS
 from pricewright.sources import inputs
 from pricewright.sources.exports import Exports
+from pricewright.sources.inputs import DataDir
 from pricewright.sources.scratch import scratch_scope
 from pricewright.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
 
-def parse_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_invoice_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every delivered line with typed fields, null where the text is unreadable."""
     return cleaning.parse_lines(inputs.invoice_lines(spark, data_dir)).select("line_id", *LINE_FIELDS)
 
 
-def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_invoice_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The complete, valid lines, each tagged as a sale or a return."""
     return cleaning.clean_lines(inputs.invoice_lines(spark, data_dir)).select(*CLEAN_COLUMNS)
 
 
-def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rejected_lines(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Quarantine the lines that cleaning drops, and list each with its reason and the text at fault."""
     rejected = cleaning.rejected_lines(inputs.invoice_lines(spark, data_dir))
     quarantined = result_table(spark, output, "quarantine").replace(rejected)
     return quarantined.select("line_id", "reason", "raw_value", "received_at")
 
 
-def read_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_invoice_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The records of all archived exports as text, lined up by column name."""
     return Exports.from_contents(inputs.invoice_files(spark, data_dir)).text_fields()
 
 
-def audit_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_invoice_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The encoding, header and usable records of each archived export, to check before loading it."""
     return audit_exports(Exports.from_contents(inputs.invoice_files(spark, data_dir)))
 
@@ -55,7 +56,7 @@ def ingest_exports(exports: Exports, table: StoredTable) -> DataFrame:
     return clean
 
 
-def ingest_invoice_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_invoice_files(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Load the archived exports, as files, into one table of clean lines."""
     table = result_table(spark, output, "clean_lines")
     with scratch_scope():

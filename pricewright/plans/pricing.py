@@ -1,4 +1,4 @@
-"""Jobs that set prices with the supplied response models."""
+"""Jobs that set prices with response models that are supplied, or were trained and saved earlier."""
 
 from __future__ import annotations
 
@@ -7,123 +7,158 @@ from pyspark.sql import functions as F
 
 from pricewright.models.bundle import TreeModels
 from pricewright.operators import lookups, pricing_reports, quotes, search
+from pricewright.operators.price_history import entry_outcomes
 from pricewright.operators.ranking import best_recommendations
 from pricewright.operators.refinement import refine_prices
 from pricewright.operators.search import RECOMMENDATION_COLUMNS, best_prices
-from pricewright.plans.common import open_ledger, result_folder, result_table, supplied_models
+from pricewright.plans.common import open_features, report, result_folder, result_table, supplied_models
 from pricewright.rules import LARGE_ORDER_UNITS, LEADING_CUSTOMERS, LEADING_PRODUCTS, PAIR, TEST_YEAR
 from pricewright.sources import inputs
+from pricewright.sources.inputs import DataDir
 from pricewright.sources.scratch import scratch_scope
 
 
-def _leading_contexts(spark: SparkSession, data_dir: str, *limits: float) -> DataFrame:
-    ledger = open_ledger(spark, data_dir)
-    return lookups.leading_contexts(ledger.labelled, *limits, timelines=ledger.entity_timelines)
+def _leading_contexts(
+    spark: SparkSession, data_dir: DataDir, *leaders: int, large_order_units: float = LARGE_ORDER_UNITS
+) -> DataFrame:
+    ledger = open_features(spark, data_dir)
+    return lookups.leading_contexts(
+        ledger.labelled, *leaders, large_order_units=large_order_units, timelines=ledger.entity_timelines
+    )
+
+
+def _leading(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, TreeModels]:
+    """The contexts of the leading pairs, and the models to price them with."""
+    models = supplied_models(spark, data_dir)
+    return _leading_contexts(spark, data_dir, large_order_units=models.large_order_units), models
 
 
-def _traded_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = open_ledger(spark, data_dir)
-    return lookups.traded_contexts(ledger.features, ledger.labelled)
+def _traded(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, TreeModels]:
+    """The contexts of all pairs that have traded, and the models to price them with."""
+    ledger, models = open_features(spark, data_dir), supplied_models(spark, data_dir)
+    return lookups.traded_contexts(ledger.features, ledger.labelled, models.large_order_units), models
 
 
-def _traded_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return best_prices(_traded_contexts(spark, data_dir), supplied_models(spark, data_dir))
+def context_lookup(
+    spark: SparkSession, data_dir: DataDir, large_order_units: float = LARGE_ORDER_UNITS
+) -> lookups.ContextLookup:
+    """The lookup that gives any pair its search context, from all feature rows."""
+    ledger = open_features(spark, data_dir)
+    return lookups.ContextLookup.build(ledger.features, ledger.labelled, large_order_units)
 
 
-def context_lookup(spark: SparkSession, data_dir: str) -> lookups.ContextLookup:
-    """The lookup that gives any pair its search context, from all delivered lines."""
-    ledger = open_ledger(spark, data_dir)
-    return lookups.ContextLookup.build(ledger.features, ledger.labelled)
+def lookup_and_models(spark: SparkSession, data_dir: DataDir) -> tuple[lookups.ContextLookup, TreeModels]:
+    """What it takes to price any pair on request."""
+    models = supplied_models(spark, data_dir)
+    return context_lookup(spark, data_dir, models.large_order_units), models
 
 
-def pair_context(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def pair_context(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The model inputs of each leading customer with each leading product, traded or not."""
     return _leading_contexts(spark, data_dir).select(*PAIR, "pair_seen", *lookups.CONTEXT)
 
 
-def revenue_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def revenue_curves(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Acceptance, demand and expected revenue at every candidate price of the leading pairs."""
-    return search.revenue_curves(_leading_contexts(spark, data_dir), supplied_models(spark, data_dir))
+    return search.revenue_curves(*_leading(spark, data_dir))
 
 
 def recommend_prices(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output: str | None = None,
     models: TreeModels | None = None,
     n_customers: int = LEADING_CUSTOMERS,
     n_products: int = LEADING_PRODUCTS,
-    large_order_units: float = LARGE_ORDER_UNITS,
+    large_order_units: float | None = None,
 ) -> DataFrame:
     """Store the price with the highest expected revenue for each leading pair, under given or supplied models."""
     table = result_table(spark, output, "recommendations")
     with scratch_scope():
-        contexts = _leading_contexts(spark, data_dir, n_customers, n_products, large_order_units)
-        priced = best_prices(contexts, models or supplied_models(spark, data_dir))
+        models = models or supplied_models(spark, data_dir)
+        threshold = models.large_order_units if large_order_units is None else large_order_units
+        contexts = _leading_contexts(spark, data_dir, n_customers, n_products, large_order_units=threshold)
+        priced = best_prices(contexts, models)
         return table.replace(priced.select(*RECOMMENDATION_COLUMNS))
 
 
-def top_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def top_recommendations(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Store the report of the leading pairs that promise the most revenue."""
     table = result_table(spark, output, "top_recommendations")
     with scratch_scope():
-        priced = best_prices(_leading_contexts(spark, data_dir), supplied_models(spark, data_dir))
+        priced = best_prices(*_leading(spark, data_dir))
         return table.replace(best_recommendations(priced.select(*RECOMMENDATION_COLUMNS)))
 
 
-def recommend_prices_all_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def recommend_prices_all_pairs(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Store a recommendation for every pair that has traded."""
     table = result_table(spark, output, "catalogue_recommendations")
     with scratch_scope():
-        return table.replace(_traded_prices(spark, data_dir).select(*RECOMMENDATION_COLUMNS, "grid_index"))
+        return table.replace(best_prices(*_traded(spark, data_dir)).select(*RECOMMENDATION_COLUMNS, "grid_index"))
 
 
-def quote_requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def quote_requested_pairs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A price for each quote request, also for pairs that never traded."""
     requests = inputs.read_table(spark, data_dir, "quote_requests")
-    answers = quotes.answer_requests(requests, context_lookup(spark, data_dir), supplied_models(spark, data_dir))
+    answers = quotes.answer_requests(requests, *lookup_and_models(spark, data_dir))
     return answers.select("request_id", "status", *RECOMMENDATION_COLUMNS)
 
 
-def publish_price_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge fresh recommendations into the stored price list, which starts from the hand-set entries."""
+def publish_price_list(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
+    """Merge fresh recommendations and the hand-set entries now in force into the stored price list."""
     price_list = quotes.PriceList(spark, f"{result_folder(spark, output)}/price_list")
+    entries = inputs.read_table(spark, data_dir, "price_list")
     if not price_list.exists():
-        price_list.load_entries(inputs.read_table(spark, data_dir, "price_list"))
+        price_list.publish(entries)
     with scratch_scope():
-        price_list.publish(_traded_prices(spark, data_dir))
+        price_list.publish(entries, best_prices(*_traded(spark, data_dir)))
     return price_list.read()
 
 
-def review_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def review_price_list(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The hand-set prices in force, with their risk of refusal and the revenue that they forgo."""
     entries = inputs.read_table(spark, data_dir, "price_list")
-    return quotes.review_entries(entries, context_lookup(spark, data_dir), supplied_models(spark, data_dir))
+    return quotes.review_entries(entries, *lookup_and_models(spark, data_dir))
+
+
+@report
+def price_list_outcomes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """What every hand-set price brought while it was in force: sales, price rejections and revenue."""
+    return entry_outcomes(inputs.read_table(spark, data_dir, "price_list"), open_features(spark, data_dir).labelled)
 
 
-def refine_price_search(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def refine_price_search(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every traded pair's best grid price, refined to the cent."""
-    return refine_prices(_traded_contexts(spark, data_dir), supplied_models(spark, data_dir))
+    return refine_prices(*_traded(spark, data_dir))
 
 
-def pricing_strategy_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def pricing_strategy_by_customer(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The cuts, raises and expected revenue that the recommendations mean for each customer."""
-    return pricing_reports.strategy_by_customer(_traded_prices(spark, data_dir))
+    return pricing_reports.strategy_by_customer(best_prices(*_traded(spark, data_dir)))
 
 
-def uniform_vs_personal_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def uniform_vs_personal_prices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What each product earns with one price for all its customers, and with a price for each."""
-    return pricing_reports.uniform_against_personal(_traded_contexts(spark, data_dir), supplied_models(spark, data_dir))
+    return pricing_reports.uniform_against_personal(*_traded(spark, data_dir))
 
 
-def success_gate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def success_gate_sensitivity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What demanding a higher chance of acceptance costs in priced pairs and revenue."""
-    return pricing_reports.gate_sensitivity(_traded_contexts(spark, data_dir), supplied_models(spark, data_dir))
+    return pricing_reports.gate_sensitivity(*_traded(spark, data_dir))
 
 
-def revenue_uplift_backtest(spark: SparkSession, data_dir: str, test_year: int = TEST_YEAR) -> DataFrame:
+@report
+def revenue_uplift_backtest(spark: SparkSession, data_dir: DataDir, test_year: int = TEST_YEAR) -> DataFrame:
     """The test year's actual revenue beside that expected at the charged and at the best prices, by month."""
-    ledger = open_ledger(spark, data_dir)
-    earlier_terms = lookups.product_terms(ledger.labelled.where(F.col("year") < test_year))
+    ledger, models = open_features(spark, data_dir), supplied_models(spark, data_dir)
+    earlier_terms = lookups.product_terms(ledger.labelled.where(F.col("year") < test_year), models.large_order_units)
     replayed = ledger.features.where(F.col("year") == test_year)
-    return pricing_reports.uplift_by_month(replayed, earlier_terms, supplied_models(spark, data_dir))
+    return pricing_reports.uplift_by_month(replayed, earlier_terms, models)

@@ -8,61 +8,69 @@ from pricewright.functions.aggregates import line_value
 from pricewright.operators import return_reports, returns
 from pricewright.operators.ledger import LEDGER_COLUMNS
 from pricewright.operators.running import number_rows
-from pricewright.plans.common import CLEAN_COLUMNS, open_ledger, result_table
+from pricewright.plans.common import CLEAN_COLUMNS, open_ledger, report, result_table
 from pricewright.rules import PAIR, TIME_ORDER
 from pricewright.sources import inputs
+from pricewright.sources.inputs import DataDir
 from pricewright.sources.scratch import scratch_scope
 
 
-def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def match_returns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each return with the earlier sale that it most likely reverses."""
     return open_ledger(spark, data_dir).matches.select("neg_id", "pos_id", "delta_hours", "return_ratio")
 
 
-def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every clean line as a sale, price rejection, quality return or other return, with the sale it removes."""
     ledger = open_ledger(spark, data_dir)
     return returns.classify_events(ledger.clean, ledger.matches)
 
 
-def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def return_reasons(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The business reason and the value of each return."""
     ledger = open_ledger(spark, data_dir)
     explained = returns.explain_returns(ledger.clean, ledger.matches)
     return explained.select("line_id", *PAIR, "pos_id", "return_reason", line_value().alias("returned_value"))
 
 
-def curate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_transactions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The clean lines without the returns that say nothing about price, and without their sales."""
     return open_ledger(spark, data_dir, CLEAN_COLUMNS).curated
 
 
-def return_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def return_candidate_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many sales each return could reverse, which shows how certain its match is."""
     return return_reports.candidate_counts(open_ledger(spark, data_dir))
 
 
-def returned_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def returned_sales_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each returned sale with its over-returns and the demand lost by removing it."""
     return return_reports.returned_sales(open_ledger(spark, data_dir).matches)
 
 
-def return_reasons_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def return_reasons_by_product(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each product's sales, and its returns by reason."""
     return return_reports.reasons_by_product(open_ledger(spark, data_dir))
 
 
-def return_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def return_rule_sensitivity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How the labels and the curated ledger change with the limits for a quick and a full return."""
     return return_reports.rule_sensitivity(open_ledger(spark, data_dir))
 
 
-def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def preparation_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What became of each month's delivered lines."""
     return return_reports.preparation_funnel(inputs.invoice_lines(spark, data_dir))
 
 
-def export_chronological(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_chronological(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Write the curated ledger, numbered in time order, to files whose names follow that order."""
     table = result_table(spark, output, "chronological_ledger")
     with scratch_scope():

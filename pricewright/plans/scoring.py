@@ -7,49 +7,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.models import audit, importance, metrics
 from pricewright.models.bundle import RESPONSES
 from pricewright.models.tasks import training_sets
-from pricewright.plans.common import open_ledger, supplied_models
+from pricewright.plans.common import open_features, report, supplied_models
 from pricewright.sources import inputs
+from pricewright.sources.inputs import DataDir
 from pricewright.sources.scratch import scratch_scope
 
 
-def _labelled_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_sets(open_ledger(spark, data_dir).features)
+def _labelled_inputs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    return training_sets(open_features(spark, data_dir).features)
 
 
-def score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_responses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every feature row's chance of acceptance, chance of a bulk order and regular order size."""
-    return supplied_models(spark, data_dir).score(open_ledger(spark, data_dir).features).select("line_id", *RESPONSES)
+    features = open_features(spark, data_dir).features
+    return supplied_models(spark, data_dir).score(features).select("line_id", *RESPONSES)
 
 
-def classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def classifier_auc(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The exact ROC-AUC of both classifiers in each year."""
     outcomes = audit.classifier_outcomes(_labelled_inputs(spark, data_dir), supplied_models(spark, data_dir), "year")
     return metrics.roc_auc(outcomes, ["model_name", "year"])
 
 
-def approx_classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def approx_classifier_auc(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The ROC-AUC of both classifiers in each month, to within 0.003."""
     rows, models = _labelled_inputs(spark, data_dir), supplied_models(spark, data_dir)
     outcomes = audit.classifier_outcomes(rows, models, "year", "month")
     return metrics.approx_roc_auc(outcomes, ["model_name", "year", "month"])
 
 
-def quantity_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def quantity_rmse(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The quantity model's error on regular orders in each year."""
     return audit.quantity_errors(_labelled_inputs(spark, data_dir), supplied_models(spark, data_dir))
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stopping_curve(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each model's test-year quality tree by tree, up to where early stopping would end it."""
     with scratch_scope():
         return audit.stopping_curves(_labelled_inputs(spark, data_dir), supplied_models(spark, data_dir))
 
 
-def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def probability_calibration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether the predicted probabilities match the rates observed in the test year."""
     return audit.calibration(_labelled_inputs(spark, data_dir), supplied_models(spark, data_dir))
 
 
-def supplied_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplied_model_importance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The inputs with the most gain in each supplied model."""
     return importance.total_gains(inputs.read_table(spark, data_dir, "response_trees"))

@@ -8,15 +8,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.sources.filesystem import Location
 from pricewright.sources.scratch import new_folder
 
 
-def restore_files(archive: DataFrame) -> str:
-    """Have the executors write each ``content`` to ``<file_id>.csv`` in a new shared folder, and return the folder.
+def restore_files(archive: DataFrame, folder: str | None = None) -> str:
+    """Have the executors write each ``content`` to ``<file_id>.csv`` in a shared folder, and return the folder.
 
-    A retried task writes the same bytes to the same names.
+    A retried task writes the same bytes to the same names. A folder that was restored to the end is left as it is.
     """
-    folder = new_folder(archive.sparkSession, "exports")
+    location = Location(archive.sparkSession, folder or new_folder(archive.sparkSession, "exports"))
+    folder = location.uri
+    if location.is_complete():
+        return folder
     # Hadoop and Arrow spell the schemes of local and S3 storage differently.
     target = re.sub(r"^s3[an]:", "s3:", folder.removeprefix("file:"))
 
@@ -24,6 +28,7 @@ def restore_files(archive: DataFrame) -> str:
         from pyarrow import fs
 
         filesystem, root = fs.FileSystem.from_uri(target)
+        filesystem.create_dir(root)
         for batch in batches:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
                 with filesystem.open_output_stream(f"{root}/{file_id}.csv") as stream:
@@ -31,6 +36,7 @@ def restore_files(archive: DataFrame) -> str:
             yield pa.record_batch([batch["file_id"]], names=["file_id"])
 
     archive.select("file_id", "content").mapInArrow(write, "file_id long").write.format("noop").mode("append").save()
+    (location / "_SUCCESS").write_text("")
     return folder
 
 

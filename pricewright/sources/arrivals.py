@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewright.sources import inputs
-from pricewright.sources.filesystem import Location
-from pricewright.sources.scratch import new_folder
+from pricewright.sources.filesystem import Location, escape_glob
+from pricewright.sources.inputs import DataDir
+from pricewright.sources.tables import StoredTable
 
 LINE_SCHEMA = (
     "line_id bigint, invoice string, stockcode string, description string, quantity string, invoicedate string, "
@@ -20,10 +22,15 @@ REQUEST_SCHEMA = (
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 REPLAY_BATCHES = 3
+MAX_FILES_PER_BATCH = 1_000
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """The files that appear in a folder, oldest first, as a stream."""
     return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch)
@@ -32,21 +39,35 @@ def watch_folder(
 def replay_folder(
     spark: SparkSession, folder: str, schema: str, batches: int = REPLAY_BATCHES, file_format: str = "parquet"
 ) -> DataFrame:
-    """The files already in a folder, as a stream of about ``batches`` equal batches."""
-    n_files = Location(spark, folder).count_visible()
-    return watch_folder(spark, folder, schema, max(1, math.ceil(n_files / batches)), file_format)
+    """The files already in a folder, as a stream of ``batches`` equal batches, or more if those would be too large."""
+    share = math.ceil(Location(spark, folder).count_visible() / batches)
+    return watch_folder(spark, folder, schema, min(max(1, share), MAX_FILES_PER_BATCH), file_format)
 
 
-def replay(rows: DataFrame, schema: str, *arrival_order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Deliver a stored table again as a stream, in about the order in which it arrived."""
+def replay(rows: DataFrame, schema: str, output: str, *arrival_order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Deliver a stored table again as a stream, in about the order in which it arrived.
+
+    Its files land under ``output`` once, so that a stream which is resumed there knows those it has read.
+    """
     spark = rows.sparkSession
-    files_per_batch = max(spark.sparkContext.defaultParallelism, math.ceil(rows.rdd.getNumPartitions() / batches))
-    folder = Location(spark, new_folder(spark, "replay"))
-    rows.repartitionByRange(batches * files_per_batch, *arrival_order).write.mode("append").parquet(folder.uri)
-    folder.date_files_in_name_order()
-    return replay_folder(spark, folder.uri, schema, batches)
+    landing = StoredTable(spark, f"{output}/landing")
+    if not landing.exists():
+        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows.rdd.getNumPartitions() / batches))
+        landing.replace(rows.repartitionByRange(batches * min(wanted, MAX_FILES_PER_BATCH), *arrival_order))
+        landing.latest_folder().date_files_in_name_order()
+    return replay_folder(spark, landing.latest_folder().uri, schema, batches)
 
 
-def replay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_lines(spark: SparkSession, data_dir: DataDir, output: str) -> DataFrame:
     """The delivered invoice lines as a stream."""
-    return replay(inputs.read_table(spark, data_dir, "invoice_lines"), LINE_SCHEMA, "received_at", "line_id")
+    return replay(inputs.read_table(spark, data_dir, "invoice_lines"), LINE_SCHEMA, output, "received_at", "line_id")
+
+
+def files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The ``file_path`` of every file that a file stream took into a batch, from the log in its checkpoint.
+
+    Unlike the batch itself, the log also has the files of no bytes.
+    """
+    log = f"{escape_glob(checkpoint)}/sources/0/{batch_id}{{,.compact}}"
+    entries = spark.read.schema("path string, batchId long").json(log).where(F.col("batchId") == batch_id)
+    return entries.select(F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("file_path"))

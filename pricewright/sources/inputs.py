@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+@dataclass(frozen=True)
+class Inputs:
+    """A data folder, and the locations of a saved feature table or saved models that jobs are to start from.
+
+    With ``features``, no job on feature rows reads a raw line. ``models`` take the place of ``response_trees``.
+    """
+
+    folder: str | None = None
+    features: str | None = None
+    models: str | None = None
+
+    @classmethod
+    def of(cls, data_dir: DataDir) -> Inputs:
+        return data_dir if isinstance(data_dir, cls) else cls(str(data_dir))
+
+
+DataDir = str | Inputs
+
+
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+    """The table ``<name>.parquet`` in the data folder."""
+    folder = Inputs.of(data_dir).folder
+    if folder is None:
+        raise ValueError(f"This job needs a data folder with the table {name}")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -16,11 +40,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Delivered invoice lines, with every exported field still as text."""
     return spread(read_table(spark, data_dir, "invoice_lines"), "line_id")
 
 
-def invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Archived CSV exports as ``file_id`` and binary ``content``."""
     return spread(read_table(spark, data_dir, "invoice_files").select("file_id", "content"), "file_id")

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.concurrency import run_together
 from pricewright.operators.cleaning import clean_lines
+from pricewright.plans.common import result_folder
 from pricewright.rules import LINE_FIELDS
 from pricewright.sources import arrivals, inputs
 from pricewright.sources.archive import restore_files, restored_file_id
 from pricewright.sources.exports import Exports, missing_columns
 from pricewright.sources.filesystem import escape_glob
-from pricewright.sources.scratch import new_folder
+from pricewright.sources.inputs import DataDir
 from pricewright.sources.tables import StoredTable
 from pricewright.streaming.batches import start_batches
 
@@ -39,17 +40,18 @@ def start_ingest(
 ) -> StreamingQuery:
     """Store each new file's clean lines, or refuse the file if its header lacks a required column.
 
-    ``files`` is a ``binaryFile`` stream from ``arrivals.watch_folder``. Only the paths of a batch, as many as
-    that allows, are collected; the batch reader then shares out large files. ``file_id`` derives a file's
-    number from its ``file_path`` and defaults to a hash of it. Spark delivers no row for a file of no bytes,
-    so such a file is neither loaded nor refused.
+    ``files`` is a ``binaryFile`` stream from ``arrivals.watch_folder``, which bounds the files of a batch. Only
+    their paths are collected; the batch reader then shares out large files. ``file_id`` derives a file's number
+    from its ``file_path`` and defaults to a hash of it. An empty file is refused for lacking every column.
     """
     number = F.xxhash64("file_path") if file_id is None else file_id
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         exports = Exports.from_paths(spark, [escape_glob(row.path) for row in batch.collect()], number)
-        refused = exports.headers.withColumn("missing_columns", missing_columns()).where("missing_columns != ''")
+        arrived = arrivals.files_of_batch(spark, f"{output}/checkpoint", batch_id).select(number.alias("file_id"))
+        headers = arrived.join(exports.headers, "file_id", "left").withColumn("header", F.coalesce("header", F.array()))
+        refused = headers.withColumn("missing_columns", missing_columns()).where("missing_columns != ''")
         clean = clean_lines(exports.complete_only().text_fields([*LINE_FIELDS, *extra_columns]))
         run_together(
             spark,
@@ -60,10 +62,11 @@ def start_ingest(
     return start_batches(files.select("path"), store, output, interval)
 
 
-def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_files(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Let the archived exports land as files, load them batch by batch, and return the table of clean lines."""
-    archive, output = inputs.invoice_files(spark, data_dir), new_folder(spark, "results")
-    files = arrivals.replay_folder(spark, restore_files(archive), arrivals.FILE_SCHEMA, file_format="binaryFile")
+    archive, output = inputs.invoice_files(spark, data_dir), result_folder(spark, output)
+    landing = restore_files(archive, f"{output}/landing")
+    files = arrivals.replay_folder(spark, landing, arrivals.FILE_SCHEMA, file_format="binaryFile")
     start_ingest(files, output, restored_file_id()).awaitTermination()
     table = line_table(spark, output)
     return table.read() if table.exists() else clean_lines(Exports.from_contents(archive.limit(0)).text_fields())

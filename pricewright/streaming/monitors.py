@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.functions.aggregates import line_value, sum_if
+from pricewright.functions.calendar import month_number
 from pricewright.functions.reshaping import per_entity
 from pricewright.operators.cleaning import clean_lines
 from pricewright.operators.returns import is_sale
+from pricewright.plans.common import result_folder
 from pricewright.rules import TIME_ORDER
 from pricewright.sources import arrivals
-from pricewright.sources.scratch import new_folder, stage
+from pricewright.sources.inputs import DataDir
+from pricewright.sources.scratch import stage
 from pricewright.sources.tables import StoredTable
 from pricewright.streaming.batches import start_batches
 
@@ -51,11 +54,11 @@ def start_trade_profiles(raw_lines: DataFrame, output: str, interval: str | None
     return start_batches(trade_profiles(clean_lines(raw_lines)), store, output, interval, output_mode="update")
 
 
-def stream_trade_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trade_profiles(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Replay the delivered lines and return the final profile of every customer and product."""
-    output = new_folder(spark, "results")
-    start_trade_profiles(arrivals.replay_lines(spark, data_dir), output).awaitTermination()
-    return profile_table(spark, output).read()
+    output = result_folder(spark, output)
+    start_trade_profiles(arrivals.replay_lines(spark, data_dir, output), output).awaitTermination()
+    return profile_table(spark, output).compact()
 
 
 def daily_totals(clean: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
@@ -76,8 +79,8 @@ def daily_totals(clean: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) ->
 
 
 def daily_table(spark: SparkSession, output: str) -> StoredTable:
-    """The table that ``start_daily_cancellations`` keeps."""
-    return StoredTable(spark, f"{output}/daily_cancellations", ["stockcode", "trade_date"])
+    """The table that ``start_daily_cancellations`` keeps, filed by month so that a batch reads only its own."""
+    return StoredTable(spark, f"{output}/daily_cancellations", ["stockcode", "trade_date"], month_number("trade_date"))
 
 
 def start_daily_cancellations(raw_lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -88,7 +91,7 @@ def start_daily_cancellations(raw_lines: DataFrame, output: str, interval: str |
         totals = daily_totals(batch)
         if table.exists():
             totals = stage(totals, "daily-totals")
-            both = table.read().join(totals, table.keys, "left_semi").unionByName(totals)
+            both = table.read(table.parts_of(totals)).join(totals, table.keys, "left_semi").unionByName(totals)
             sums = [F.sum(name).alias(name) for name in both.columns if name not in table.keys]
             totals = both.groupBy(table.keys).agg(*sums)
         table.upsert(totals, batch_id)
@@ -97,8 +100,8 @@ def start_daily_cancellations(raw_lines: DataFrame, output: str, interval: str |
     return start_batches(clean_lines(raw_lines).select(*needed), store, output, interval)
 
 
-def stream_daily_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_cancellations(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Replay the delivered lines and return each product's final totals per day."""
-    output = new_folder(spark, "results")
-    start_daily_cancellations(arrivals.replay_lines(spark, data_dir), output).awaitTermination()
-    return daily_table(spark, output).read()
+    output = result_folder(spark, output)
+    start_daily_cancellations(arrivals.replay_lines(spark, data_dir, output), output).awaitTermination()
+    return daily_table(spark, output).compact()

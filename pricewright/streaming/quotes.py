@@ -10,11 +10,12 @@ from pricewright.models.bundle import TreeModels
 from pricewright.operators.incremental import unseen
 from pricewright.operators.lookups import ContextLookup
 from pricewright.operators.quotes import ANSWER_COLUMNS, answer_requests
-from pricewright.plans.common import supplied_models
-from pricewright.plans.pricing import context_lookup
+from pricewright.plans.common import result_folder
+from pricewright.plans.pricing import lookup_and_models
 from pricewright.rules import PriceSearch
 from pricewright.sources import arrivals, inputs
-from pricewright.sources.scratch import new_folder, stage
+from pricewright.sources.inputs import DataDir
+from pricewright.sources.scratch import scratch_scope
 from pricewright.sources.tables import StoredTable
 from pricewright.streaming.batches import start_batches
 
@@ -36,22 +37,21 @@ def start_price_quotes(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table = answer_table(batch.sparkSession, output)
-        once = stage(batch.distinct(), "requests")
-        fresh = unseen(once, table.read(), "request_id") if table.exists() else once
+        fresh = unseen(batch, table.read(), "request_id") if table.exists() else batch
         table.append(answer_requests(fresh, lookup, models, search), batch_id)
 
     return start_batches(requests, store, output, interval)
 
 
-def stream_price_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_quotes(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Replay the quote requests against the ledger and the supplied models, and return the stored answers."""
-    output = new_folder(spark, "results")
+    output = result_folder(spark, output)
     deliveries = inputs.read_table(spark, data_dir, "quote_requests")
-    requests, lookup, models = run_together(
-        spark,
-        lambda: arrivals.replay(deliveries, arrivals.REQUEST_SCHEMA, "requested_at", "request_id"),
-        lambda: context_lookup(spark, data_dir),
-        lambda: supplied_models(spark, data_dir),
-    )
-    start_price_quotes(requests, lookup, models, output).awaitTermination()
+    with scratch_scope():
+        requests, (lookup, models) = run_together(
+            spark,
+            lambda: arrivals.replay(deliveries, arrivals.REQUEST_SCHEMA, output, "requested_at", "request_id"),
+            lambda: lookup_and_models(spark, data_dir),
+        )
+        start_price_quotes(requests, lookup, models, output).awaitTermination()
     return answer_table(spark, output).read().select("request_id", "status", *ANSWER_COLUMNS)

@@ -36,8 +36,8 @@ def test_a_rerun_reuses_the_features_and_replaces_the_rest(spark, small_data, tm
     main(["price", str(exports), *options])
     main(["price", str(tmp_path / "no such folder"), *options, "--customers", "4", "--products", "5"])
     counts = {"metrics": 3, "recommendations": 20, "top_recommendations": 15}
-    assert {name: StoredTable(spark, output / name).read().count() for name in counts} == counts
-    assert len(list((output / "features").iterdir())) == 1
+    assert {name: spark.read.parquet(f"{output}/{name}").count() for name in counts} == counts
+    assert StoredTable(spark, output / "features").version() == 1
 
 
 def test_the_whole_job_picks_the_best_prices_under_its_saved_models(spark, awkward_data, tmp_path):

@@ -112,9 +112,9 @@ def test_a_return_deletes_a_sale_and_a_late_sale_brings_it_back(spark, tmp_path)
         merge(spark, table, lines)
         assert sorted(table.read().select("line_id", "product_trade_count").collect()) == sorted(counts.items())
 
-    writes = sorted(tmp_path.iterdir())
+    writes = sorted(tmp_path.rglob("_SUCCESS"))
     merge(spark, table, [line(3, -10, 50), line(1, 77, 7)])
-    assert sorted(tmp_path.iterdir()) == writes
+    assert sorted(tmp_path.rglob("_SUCCESS")) == writes
 
 
 def test_every_merge_leaves_the_table_that_a_rebuild_would(spark, tmp_path):

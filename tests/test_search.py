@@ -16,6 +16,7 @@ from pricewright.operators.search import best_prices, revenue_curves
 from pricewright.plans import pricing
 from pricewright.plans.common import supplied_models
 from pricewright.rules import PriceSearch
+from pricewright.sources.inputs import Inputs
 from pricewright.sources.tables import StoredTable, small_table
 from tests.building import leaf, line, stump, write_tables
 from tests.comparing import assert_same_rows, defined
@@ -172,4 +173,13 @@ def test_no_pairs_gives_an_empty_table_with_its_schema(spark, tmp_path):
 
 
 def test_publishing_again_changes_nothing(spark, awkward_data, tmp_path):
-    assert_same_rows(*(pricing.publish_price_list(spark, awkward_data, tmp_path) for _ in range(2)))
+    assert_same_rows(*(pricing.publish_price_list(spark, awkward_data, tmp_path).toArrow() for _ in range(2)))
+
+
+def test_an_entry_set_between_two_publications_appears(spark, tmp_path):
+    entries = [{"entry_id": ord(code), "customer_id": "501", "stockcode": code, "list_price": 9.0} for code in "AB"]
+    for known, expected in (([], {"A": "inserted"}), (entries, {"A": "updated", "B": "kept"})):
+        data = write_tables(tmp_path / f"data{len(known)}", invoice_lines=[line(1)], price_list=known)
+        flat_models().save(spark, tmp_path / "models")
+        published = pricing.publish_price_list(spark, Inputs(data, models=tmp_path / "models"), tmp_path)
+        assert dict(published.select("stockcode", "action").collect()) == expected

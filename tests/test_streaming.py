@@ -14,6 +14,7 @@ from pricewright.sources import arrivals
 from pricewright.sources.archive import restored_file_id
 from pricewright.streaming import ingest, ledger, monitors, quotes
 from pricewright.streaming.batches import start_batches
+from tests.building import arrow_table, line
 from tests.comparing import assert_same_rows, defined
 
 
@@ -78,20 +79,52 @@ def test_each_file_is_loaded_or_refused_once(spark, awkward_data, tmp_path):
     run_with_a_stop(lambda: ingest.start_ingest(files, tmp_path, restored_file_id()), map(deliver, (0, 1)), tmp_path)
     assert_matches_definition(ingest.line_table(spark, tmp_path), "stream_ingest_files", awkward_data)
 
-    # Spark's file streams never deliver a file of no bytes.
-    delivered = "result JOIN invoice_files USING (file_id) WHERE octet_length(content) > 0"
-    refusals = f"SELECT file_id, missing_columns FROM {delivered} AND missing_columns <> ''"
+    assert b"" in [file["content"] for file in archive]
+    refusals = "SELECT file_id, missing_columns FROM result WHERE missing_columns <> ''"
     assert_same_rows(
         ingest.refusal_table(spark, tmp_path).read().select("file_id", "missing_columns"),
         defined("audit_invoice_files", awkward_data, refusals),
     )
 
 
+@pytest.mark.parametrize(
+    ("start", "name", "rewritten"),
+    [
+        (ledger.start_return_reasons, "clean_lines", "return_reasons"),
+        (monitors.start_daily_cancellations, "daily_cancellations", "daily_cancellations"),
+    ],
+)
+def test_a_small_batch_opens_no_unrelated_file_and_rewrites_one_row(spark, tmp_path, start, name, rewritten):
+    def deliver(number: int, lines: list[dict]) -> None:
+        pq.write_table(arrow_table("invoice_lines", lines), tmp_path / "landing" / f"{number}.parquet")
+        start(arrivals.watch_folder(spark, f"{tmp_path}/landing", arrivals.LINE_SCHEMA), tmp_path).awaitTermination()
+
+    (tmp_path / "landing").mkdir()
+    others = [line(10 + n, 5, 1_000 * n, customer_id=str(600 + n), stockcode="B") for n in range(1, 9)]
+    deliver(0, [line(1, 10, 0), line(2, -1, 1), *others])
+    unrelated = [
+        file for file in (tmp_path / name).rglob("*.parquet") if "A" not in pq.read_table(file)["stockcode"].to_pylist()
+    ]
+    assert len(unrelated) > 3
+    for file in unrelated:
+        # Deliberately corrupted for the test: reading any of these would fail.
+        file.write_bytes(b"not Parquet")
+    deliver(1, [line(3, -10, 2)])
+    (upsert,) = (tmp_path / rewritten).glob("_history/*upsert*")
+    assert pq.read_table(upsert).num_rows == 1
+
+
+@pytest.mark.parametrize("job", [monitors.stream_daily_cancellations, ingest.stream_ingest_files])
+def test_a_replay_job_resumes_in_its_output(spark, awkward_data, tmp_path, job):
+    job(spark, awkward_data, tmp_path)
+    assert_same_rows(job(spark, awkward_data, tmp_path), defined(job.__name__, awkward_data))
+
+
 def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark, small_data, tmp_path):
     spans = []
 
     def note_span(batch, _):
         spans.extend(batch.selectExpr("min(received_at)", "max(received_at)").first())
 
-    start_batches(arrivals.replay_lines(spark, small_data), note_span, tmp_path).awaitTermination()
+    start_batches(arrivals.replay_lines(spark, small_data, tmp_path), note_span, tmp_path).awaitTermination()
     assert len(spans) == 2 * arrivals.REPLAY_BATCHES and spans == sorted(spans)
