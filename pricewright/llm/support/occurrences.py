@@ -94,7 +94,8 @@ class Sieve:
             for batch in slices(batches, "text", 2 << 20):
                 yield from self._send(find(batch["key"].to_numpy(), batch["text"])).to_batches()
 
-        return self._judge(texts.mapInArrow(send, PACKED))
+        # Where a record goes depends on its batch, so a task that is run again must form the same batches.
+        return self._judge(texts.sortWithinPartitions("key").mapInArrow(send, PACKED))
 
     def from_records(self, packed: GroupedData, find: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """Sift what ``find`` makes of each group of records. The result is grouped by document."""
