@@ -106,4 +106,4 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences that each document is, or carries a notice of."""
-    return licenses.scan_licenses(documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
