@@ -8,6 +8,7 @@ siblings that score well too or read like prose.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -31,12 +32,15 @@ _QUALIFIERS = frozenset("category has no tag with".split())
 _PARAGRAPH_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
 _COMMAS = re.compile("[,،、，]")
+_THREAD_HEADING = re.compile(r"(\d+ )?(reader |readers' )?(comments|responses|replies)\W*\d*\W*", re.IGNORECASE)
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of a paragraph's points that reaches its container and each ancestor in turn.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_FULL_PARAGRAPH_CHARS = 25
+_FULL_PARAGRAPH_CHARS, _LONG_PARAGRAPH_CHARS = 25, 80
+_SIGNATURE_CHARS = 50
+_THREAD_POSTS = 3
 _SIBLING_SHARE = 0.2
 _MAX_LINK_DENSITY = 0.5
 
@@ -70,6 +74,11 @@ class _Node:
     has_title: bool = False
     has_main: bool = False
     is_furniture: bool = False
+    opening: Block | None = None
+
+    @property
+    def kind(self) -> tuple[str, str | None]:
+        return self.element.tag, self.element.attributes.get("class")
 
     @property
     def link_density(self) -> float:
@@ -94,6 +103,7 @@ def main_text(html: str) -> str:
     for element in page.elements:
         nodes[element] = _Node(element, element.parent and nodes[element.parent.block], _name_words(element))
     _add_up(nodes, page.blocks)
+    _mark_threads(nodes, page.blocks)
     _mark_furniture(list(nodes.values()))
     blocks = [block for block in page.blocks if not nodes[block.element].is_furniture]
     _add_up(nodes, blocks)
@@ -148,6 +158,31 @@ def _add_up(nodes: dict[Element, _Node], blocks: list[Block]) -> None:
             node.parent.has_main |= node.has_main
 
 
+def _mark_threads(nodes: dict[Element, _Node], blocks: list[Block]) -> None:
+    """Recognise reader comments that no name gives away: by their heading, or as a row of like, signed posts."""
+    for block in blocks:
+        for node in nodes[block.element].upwards():
+            if node.opening:
+                break
+            node.opening = block
+    posts = Counter()
+    for node in nodes.values():
+        if not node.opening or node.has_title or node.opening is blocks[0]:
+            continue
+        text, tag = node.opening.text, node.opening.element.tag
+        if tag in HEADINGS and node.element.tag != tag and _THREAD_HEADING.fullmatch(text):
+            node.words.add("comments")
+        is_signed = tag not in HEADINGS and len(text) < min(_SIGNATURE_CHARS, node.chars) and not _ends_sentence(text)
+        posts[node.parent, node.kind] += is_signed and node.element.tag in ("article", "div")
+    for (thread, _), n_posts in posts.items():
+        if n_posts >= _THREAD_POSTS and not thread.has_title and next(iter(nodes.values())).has_title:
+            thread.words.add("comments")
+
+
+def _ends_sentence(text: str) -> bool:
+    return text.rstrip("\"'”’)").endswith((".", "!", "?", ":", "。"))
+
+
 def _mark_furniture(nodes: list[_Node]) -> None:
     """Flag what is marked as surrounding the article, unless it wraps the whole page or is the article's own head."""
     for node in nodes[1:]:
@@ -180,9 +215,10 @@ def _with_siblings(best: _Node, nodes: list[_Node]) -> set[_Node]:
         peak[node.parent] = max(peak[node.parent], peak[node])
 
     def belongs(node: _Node) -> bool:
-        tag, name = node.element.tag, node.element.attributes.get("class")
-        is_alike = tag == best.element.tag and name and name == best.element.attributes.get("class")
-        is_prose = tag in HEADINGS or (tag in _PARAGRAPH_TAGS and node.chars >= 3 * _FULL_PARAGRAPH_CHARS)
+        tag, name = node.kind
+        is_alike = node.kind == best.kind and (name or tag == "section")
+        is_sentence = tag == "p" and node.opening and not node.link_chars and _ends_sentence(node.opening.text)
+        is_prose = tag in HEADINGS or is_sentence or (tag in _PARAGRAPH_TAGS and node.chars >= _LONG_PARAGRAPH_CHARS)
         return node.link_density < _MAX_LINK_DENSITY / 2 and (is_alike or is_prose or peak[node] >= max(least, 10))
 
     return {node for node in nodes if node is best or (node.parent is best.parent and belongs(node))}

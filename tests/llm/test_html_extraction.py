@@ -30,6 +30,8 @@ LAYOUTS = {
     f"<p hidden>Secret<p>{LINES[2]}<button>Share</button></p><ul>{LINKS}</ul></main>",
     "wrapped": f'<body class="sidebar-left"><form><div class="has-sidebar"><main>{BODY}</main></div></form>',
     "commented": f'<article>{BODY}<section id="comments"><article>{CHATTER}</article></section></article>',
+    "headed thread": f"<div>{BODY}</div><div><h3>9 Comments</h3>{CHATTER}</div>",
+    "sections": f"<div><section><p>{LINES[0]}</section><p>{LINES[1]}<section><p>{LINES[2]}</section></div>",
     "breaks": f"<div>{'<br> <br>'.join(LINES)}</div><footer>{CHATTER}</footer>",
     "scripts": f'<title>T</title><script>a="</p><p>b"</script><!-- <p>c --><div title="a > b">{BODY}<style>p{{}}',
     "deep": "<div>" * 20_000 + BODY,
@@ -41,6 +43,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == LINES
 
 
+def test_signed_posts_are_comments_whatever_they_are_called():
+    posts = f'<div class="k7"><div>Made-up Reader, 3 May</div>{CHATTER}</div>' * 3
+    assert main_text(f"<div><h1>Title</h1>{BODY}</div><div>{posts}</div>").split("\n") == ["Title", *LINES]
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = "<article><header><h1> A &amp;lt; B </h1></header>"
     page += "<p>caf&eacute;\n\t<b>bold</b>ly<br>1 < 2&#33;<ul><li>x<li>y"
