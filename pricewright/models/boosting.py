@@ -32,6 +32,10 @@ MIN_PARTITION_ROWS = 90_000
 MAX_PARTITION_ROWS = 2_000_000
 PREFERRED_PARTITIONS = 512
 
+# Each row's weight or target moves by up to this much, by a hash of its id. Otherwise rounding, which depends on
+# the order of sums, would decide between splits of equal gain and set the sign of errors that are exactly 0.
+TIE_BREAK = 1e-6
+
 # Long fits cut their lineage this often, in the folder that ``spark.checkpoint.dir`` names.
 CHECKPOINT_EVERY_TREES = 25
 
@@ -141,11 +145,11 @@ def _constant(task: Task, labels: Row) -> float:
 def _boost(training: DataFrame, bins: Bins, task: Task, labels: Row, boosting: Boosting) -> list[Tree]:
     features, label = list(bins.thresholds), F.col(task.label).cast("double")
     most, fewest = math.ceil(labels.n / MIN_PARTITION_ROWS), math.ceil(labels.n / MAX_PARTITION_ROWS)
-
-    # A fixed layout also fixes the order of the sums, and with it the choice between splits of equal gain.
     partitions = max(min(PREFERRED_PARTITIONS, most), fewest)
     laid_out = bins.apply(training.repartition(partitions, "line_id").sortWithinPartitions("line_id"))
-    weight = F.when(label == 1, task.positive_weight).otherwise(1.0)
+    nudge = TIE_BREAK * F.xxhash64(F.lit(boosting.seed), "line_id") / 2.0**63
+    weight = F.when(label == 1, task.positive_weight).otherwise(1.0) * (1 + nudge)
+    label = label if task.is_classifier else label + nudge
     instances = laid_out.select(array_to_vector(F.col("bins")), label, weight).toDF("features", "label", "weight")
     settings = {
         "maxIter": boosting.max_rounds,
