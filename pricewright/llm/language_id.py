@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.support import arrays
-from pricewright.llm.support.rows import by_name, by_position, position_of, slices, with_computed
+from pricewright.llm.support.rows import by_name, by_position, position_of, slices, use_small_batches, with_computed
 
 UNDETERMINED = "und"
 
@@ -58,6 +58,7 @@ def train_language_model(
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "n": totals.ravel()[cells]})
 
+    use_small_batches(docs.sparkSession)
     summed = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((len(languages), 1 << FEATURE_BITS), float(smoothing))
     counts.ravel()[summed["cell"].to_numpy()] += summed["n"].to_numpy()

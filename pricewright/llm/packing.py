@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from pricewright.llm.bpe import SharedEncoder
 from pricewright.llm.support import arrays
-from pricewright.llm.support.rows import by_position, position_of, slices
+from pricewright.llm.support.rows import by_position, position_of, slices, use_small_batches
 
 
 class OpenSequences:
@@ -72,6 +72,7 @@ def pack_documents(
         F.col(position_of(docs.columns, id_column)).alias("doc_id"),
         F.col(position_of(docs.columns, text_column)).alias("text"),
     )
+    use_small_batches(docs.sparkSession)
     n_shards = max(1, math.ceil(texts.count() / documents_per_shard))
     return _place(_pieces(texts, tokenizer_path, end_id, capacity), capacity, n_shards)
 

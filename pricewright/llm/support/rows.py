@@ -18,9 +18,19 @@ from pricewright.sources.scratch import stage, stage_result
 # Tasks work on about this many bytes of text, or items of lists, at a time.
 SLICE_SIZE = 1 << 20
 
+# Spark's own limit of 64 MB a batch is held several times over, off the heap and in Python, by every task.
+MAX_BATCH_BYTES = 4 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of ``MAX_BATCH_BYTES``, unless it has its own setting."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, MAX_BATCH_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: int | str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold ``size`` of a column and at most one row more."""
     for batch in batches:
@@ -64,6 +74,7 @@ def with_computed(
     rows: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], schema: str, size: int = SLICE_SIZE
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from slices of the ``inputs`` as Arrow arrays."""
+    use_small_batches(rows.sparkSession)
     added, plain = StructType.fromDDL(schema), by_position(rows)
     sources = [position_of(rows.columns, name) for name in inputs]
     holders = {field.name: f"result_{position}" for position, field in enumerate(added)}
@@ -80,6 +91,7 @@ def with_computed(
 
 def settled(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Run a job of many steps and keep only its result. Each step's shuffle files go as soon as it is stored."""
+    use_small_batches(spark)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
