@@ -278,6 +278,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
     The spelling of a special token inside a text becomes that token. A null or empty text has no ids, and no text
     is truncated. Rows are encoded on their own, so ids and repeats do not matter. With ``decode``, the same pass
     also adds ``decoded_text`` as ``decode_ids`` would.
+    No rows give no rows. Other columns are carried along, but one with the name of a result is replaced.
     """
     shared = SharedEncoder(docs.sparkSession, tokenizer_path)
 

@@ -148,6 +148,7 @@ def link_embeddings(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Nor do vectors
     of different lengths. Of rows with the same id or none, each counts, as in ``KeyedRows``.
+    No rows give no rows. Other columns are carried along, but one with the name of a result is replaced.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be in (0, 1] and the recall in (0, 1)")

@@ -51,6 +51,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
     feeds in page order. A page that is null, empty or has no article gives ``""``. Broken markup is read as far
     as it goes, and of containers with equal scores the first wins. Each row is judged on its own.
+    No rows give no rows. Other columns are carried along, but one with the name of a result is replaced.
     """
 
     def extract(htmls: pa.Array) -> tuple[list[str], list[int]]:

@@ -79,6 +79,7 @@ def jaccard_join(
     Shingles come from whole texts, with case and punctuation. A text of fewer words than a shingle has one of them
     all; one that is null or has no word links with nothing. Of rows with the same id or none, each is a document,
     as in ``KeyedRows``.
+    No rows give no rows. Other columns are carried along, but one with the name of a result is replaced.
     """
     keyed = KeyedRows(docs, id_column)
     texts = keyed.select(text=text_column)

@@ -72,6 +72,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
     A tie goes to the first language in sort order. Rows are judged on their own, by their text alone.
+    No rows give no rows. Other columns are carried along, but one with the name of a result is replaced.
     """
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_likelihoods)
     names, log_priors, max_order = np.array([*model.languages, UNDETERMINED]), model.log_priors, model.max_order

@@ -72,6 +72,7 @@ def scan_licenses(
 
     A null or empty text has no licence, and a text of any length is read whole. A wording that the catalogue has
     under several identifiers gives them all. Of rows with the same id or none, each is scanned.
+    No rows give no rows. Other columns are carried along, but one with the name of a result is replaced.
     """
     known = builtin_licenses(docs.sparkSession) if catalogue is None else catalogue
     strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category")).cast("int")

@@ -52,6 +52,7 @@ def apply_quality_rules(docs: DataFrame, rules: DecisionList, text_column: str =
 
     A null or empty text has no words and so fails the fixed rules. A value exactly at one of their limits passes.
     Rows are judged on their own, by their text alone.
+    No rows give no rows. Other columns are carried along, but one with the name of a result is replaced.
     """
     counted = with_statistics(by_position(docs), position_of(docs.columns, text_column))
     reason = F.coalesce(_fixed_rule(), rules.first_match(features()))

@@ -38,6 +38,7 @@ def remove_repeated_words(
     Each row comes back with the remaining ``text``, ``removed_spans`` (ranges of word positions), ``n_words`` and
     ``n_removed``. White space between kept words is unchanged. A null text stays null and has no words; a text
     of any length is read whole. Of rows with the same id or none, each is a document, as in ``KeyedRows``.
+    No rows give no rows. Other columns are carried along, but one with the name of a result is replaced.
     """
     if min(min_words, seed_words) < 1:
         raise ValueError("A window needs at least one word")

@@ -48,6 +48,7 @@ def remove_repeated_bytes(
     and the remaining ``text``, which also lacks any character that a cut went through. A null text stays null
     and has no bytes; a text of any length is read whole. Of rows with the same id or none, each is a document,
     as in ``KeyedRows``.
+    No rows give no rows. Other columns are carried along, but one with the name of a result is replaced.
     """
     if min_bytes < 1:
         raise ValueError("A repeat needs at least one byte")
