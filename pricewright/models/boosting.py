@@ -91,7 +91,9 @@ def _id_effects(rows: DataFrame, tasks: Sequence[Task], labels: dict[str, Row])
 
 
 def _fit_task(rows: DataFrame, task: Task, labels: Row, effects: IdEffects, boosting: Boosting) -> Outcome:
-    """MLlib can neither stop on a metric of our choice nor resume a fit. But a tree depends on earlier trees alone,
+    """Grow trees in rising budgets until the validation curve stalls, and keep those up to the best round.
+
+    MLlib can neither stop on a metric of our choice nor resume a fit. But a tree depends on earlier trees alone,
     so cutting a longer fit where its curve stalled gives the very model that stopping on the spot would.
     """
     if not labels.varies:
