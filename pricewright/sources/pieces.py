@@ -19,16 +19,19 @@ BYTES_AS_TEXT = "ISO-8859-1"
 # A longer record is taken for a stray quote that a distant one closes, and raises an error.
 MAX_RECORD_BYTES = 64 << 20
 
+# Spark reads thousands of rows at a time, but never beyond a row group, so large rows need small groups.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def record_aligned_pieces(chunks: DataFrame, piece_bytes: int) -> DataFrame:
     """Each file's bytes, less a byte-order mark, as the ``content`` of numbered ``piece``s that end with a record.
 
     ``chunks`` has a column that names the file, the ``block`` of the file, and as ``content`` whole lines of that
-    block in order. Only the few lines by which a record runs over into the next piece are ever shuffled.
+    block in order. Only the few lines by which a record runs over into the next piece are regrouped.
     """
     file = chunks.columns[0]
     place = [file, "block", "part"]
-    pieces = stage(_line_aligned(chunks, piece_bytes), "file-pieces")
+    pieces = stage(_line_aligned(chunks, piece_bytes), "file-pieces", _SMALL_ROW_GROUPS)
     text = F.col("text")
     summaries = pieces.withColumn("text", F.decode("content", BYTES_AS_TEXT)).select(
         *place,

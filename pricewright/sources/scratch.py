@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,9 +55,9 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` now and return them as a table with no lineage."""
-    return _written(rows, new_folder(rows.sparkSession, label))
+def stage(rows: DataFrame, label: str, options: Mapping[str, int] | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them as a table with no lineage. ``options`` go to the Parquet writer."""
+    return _written(rows, new_folder(rows.sparkSession, label), options)
 
 
 def stage_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -67,6 +67,6 @@ def stage_result(spark: SparkSession, label: str, compute: Callable[[], DataFram
         return _written(compute(), folder)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+def _written(rows: DataFrame, folder: str, options: Mapping[str, int] | None = None) -> DataFrame:
+    rows.write.mode("append").options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
