@@ -20,6 +20,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
             for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
                 signature = inspect.signature(function)
                 takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-                if takes_folder and signature.return_annotation == "DataFrame" and not name.startswith("_"):
+                is_public = function.__module__ == listed.name and not name.startswith("_")
+                if takes_folder and is_public and signature.return_annotation == "DataFrame":
                     found[name] = function
     return dict(sorted(found.items()))
