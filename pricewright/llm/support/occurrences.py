@@ -27,7 +27,7 @@ PACKED = "group long, records binary"
 SPAN_LIST = "array<struct<start: bigint, end: bigint>>"
 
 # A task holds one group of about this many records at a time.
-GROUP_RECORDS = 600_000
+GROUP_RECORDS = 300_000
 
 
 def occurrences(**fields: np.ndarray | int) -> np.ndarray:
@@ -50,10 +50,12 @@ def pack(records: np.ndarray, by: np.ndarray, n_groups: int) -> pa.Table:
 
 def unpack(rows: pa.Table) -> np.ndarray:
     """All records in some packed rows."""
-    data, offsets = arrays.flat_bytes(rows["records"].combine_chunks())
-    raw, size = np.empty_like(data), OCCURRENCE.itemsize
-    for low, high in pairwise(offsets.tolist()):
-        raw[low:high].reshape(-1, size)[:] = data[low:high].reshape(size, -1).T
+    chunks, size = list(map(arrays.flat_bytes, rows["records"].chunks)), OCCURRENCE.itemsize
+    bases = arrays.offsets_of([len(data) for data, _ in chunks]).tolist()
+    raw = np.empty(bases[-1], np.uint8)
+    for base, (data, offsets) in zip(bases, chunks):
+        for low, high in pairwise(offsets.tolist()):
+            raw[base + low : base + high].reshape(-1, size)[:] = data[low:high].reshape(size, -1).T
     return raw.view(OCCURRENCE)
 
 
