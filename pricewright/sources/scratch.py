@@ -35,11 +35,15 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An empty shared folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    return _own_folder(spark, label).uri
+
+
+def _own_folder(spark: SparkSession, label: str) -> OwnedFolder:
     folder = OwnedFolder(spark, f"{shared_root(spark)}/pricewright-{label}-{uuid.uuid4().hex}")
     owned = _scope.get()
     if owned is not None:
         owned.append(folder)
-    return folder.uri
+    return folder
 
 
 @contextmanager
@@ -67,6 +71,20 @@ def stage_result(spark: SparkSession, label: str, compute: Callable[[], DataFram
         return _written(compute(), folder)
 
 
+class RollingStage:
+    """Stages the states of a loop one after the other, and removes each as soon as the next is stored."""
+
+    def __init__(self, label: str):
+        self._label, self._folder = label, None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, _own_folder(rows.sparkSession, self._label)
+        staged = _written(rows, self._folder.uri)
+        if previous:
+            previous.remove()
+        return staged
+
+
 def _written(rows: DataFrame, folder: str, options: Mapping[str, int] | None = None) -> DataFrame:
     rows.write.mode("append").options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
