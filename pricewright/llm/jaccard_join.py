@@ -28,7 +28,7 @@ from pricewright.sources.scratch import stage
 
 # A text weighs this much more than its shingles, which also bounds the number of texts in a block.
 _WEIGHT_PER_TEXT = 300
-_WEIGHT_PER_TASK = 8_000_000
+_WEIGHT_PER_TASK = 2_000_000
 _LABELS_PER_TASK = 1_000_000
 _MATRIX_CELLS = 1 << 21
 
@@ -213,7 +213,8 @@ def _verify(groups: DataFrame, chosen: DataFrame, texts: DataFrame, forest: Fore
         "shingles binary",
     )
     rows = shingled.select("key", "copies", "n_shingles", "path", "shingles", F.inline("tiles"))
-    n_tasks = groups_for(rows, sizes.agg(F.sum("weight")).first()[0] or 0, _WEIGHT_PER_TASK)
+    tiled_weight = sizes.agg(F.sum(F.col("weight").cast("double") * links.blocks_needed(block_shingles))).first()[0]
+    n_tasks = groups_for(rows, tiled_weight or 0, _WEIGHT_PER_TASK)
     return links.compare_tiles(rows, partial(_link_tile, threshold=forest.threshold), links.LINKS, n_tasks)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,12 +31,17 @@ def representatives(sketches: DataFrame) -> DataFrame:
     return stage(summary, "representatives")
 
 
+def blocks_needed(block_weight: int) -> Column:
+    """Into how many blocks a group of ``n_members`` and ``weight`` is cut. Each member is in as many tiles."""
+    return F.least("n_members", F.ceil(F.col("weight") / block_weight)).cast("int")
+
+
 def into_tiles(members: DataFrame, sizes: DataFrame, block_weight: int) -> DataFrame:
     """Give each member of a ``group`` its ``block``, and a row for every tile of that block.
 
     ``sizes`` has the ``n_members`` and total ``weight`` of the groups to compare.
     """
-    n_blocks = F.least("n_members", F.ceil(F.col("weight") / block_weight)).cast("int").alias("n_blocks")
+    n_blocks = blocks_needed(block_weight).alias("n_blocks")
     placed = (
         members.join(sizes.where("n_members > 1").select("group", n_blocks), "group")
         .withColumn("block", F.pmod(F.xxhash64("key"), "n_blocks").cast("int"))
