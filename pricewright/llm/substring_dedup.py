@@ -20,7 +20,7 @@ from pricewright.llm.support import arrays
 from pricewright.llm.support import occurrences as occ
 from pricewright.llm.support.rows import KeyedRows, settled, with_computed
 from pricewright.llm.support.words import Words
-from pricewright.sources.scratch import stage
+from pricewright.sources.scratch import RollingStage, stage
 
 # Sizes the first shuffle, before any word is counted.
 _USUAL_BYTES_PER_WORD = 6
@@ -76,7 +76,10 @@ def longest_repeats(
 
     def find_lengths() -> DataFrame:
         levels = _levels(keyed.select(text=text_column), (seed_words << level for level in count()))
-        found = [rows.applyInArrow(documents, "key long").withColumn("words", F.lit(n)) for n, rows in levels]
+        found = [
+            stage(repeats.applyInArrow(documents, "key long"), "repeating-documents").withColumn("words", F.lit(length))
+            for length, repeats in levels
+        ]
         return reduce(DataFrame.union, found).groupBy("key").agg(F.max("words").alias("repeat_words"))
 
     return keyed.attach(settled(docs.sparkSession, "repeat-lengths", find_lengths), repeat_words=F.lit(0))
@@ -85,16 +88,19 @@ def longest_repeats(
 def _levels(
     texts: DataFrame, lengths: Iterable[int], later_only_at: int | None = None
 ) -> Iterator[tuple[int, GroupedData]]:
-    """Each length with its repeated windows, grouped by document, up to the first length that has none."""
+    """Each length with its repeated windows, grouped by document, up to the first length that has none.
+
+    A level can be read only until the next is asked for.
+    """
     n_candidates = occ.total_bytes(texts, "text") / _USUAL_BYTES_PER_WORD
-    survivors, shorter = None, 0
+    store, survivors, shorter = RollingStage("repeats"), None, 0
     for length in lengths:
         sieve = occ.Sieve(occ.groups_for(texts, n_candidates), keep_first=length != later_only_at)
         if survivors is None:
             repeats = sieve.from_texts(texts, partial(_seed_windows, length=length))
         else:
             repeats = sieve.from_records(survivors, partial(_extend, step=length - shorter))
-        repeats = stage(repeats, f"repeats-of-{length}")
+        repeats = store.advance(repeats)
         survivors, shorter = occ.grouped(repeats, sieve.n_groups), length
         yield length, survivors
         n_candidates = occ.count_records(repeats)
