@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.support import arrays, links
+from pricewright.llm.support import occurrences as occ
 from pricewright.llm.support.links import open_pairs, summarise
-from pricewright.llm.support.occurrences import groups_for
 from pricewright.llm.support.rows import KeyedRows, by_name, by_position, position_of, settled, slices, with_computed
 from pricewright.llm.support.words import Words
 from pricewright.sources.scratch import stage
@@ -89,7 +89,9 @@ def jaccard_join(
         sketches = stage(texts.mapInArrow(partial(_sketch, forest=forest), schema), "signatures")
         chosen = links.representatives(sketches)
         nodes = _shorten(_shared_prefixes(chosen, forest, keyed.count), forest)
-        found = _verify(_with_homes(nodes), chosen, texts, forest, block_shingles)
+        groups = _with_homes(nodes).join(chosen.select("key", "n_shingles", "copies"), "key")
+        shingles = _shingles_of(texts.join(groups, "key", "left_semi"), forest)
+        found = _verify(_viable(groups, shingles, forest), shingles, forest, block_shingles)
         return links.classes(keyed, sketches, chosen, found, "class_id")
 
     linked = settled(docs.sparkSession, "text-classes", find_classes)
@@ -153,7 +155,7 @@ def _shared_prefixes(texts: DataFrame, forest: Forest, n_texts: int) -> DataFram
     tries = (
         texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.n_trees - 1))))
         .select("key", "tree", label)
-        .repartitionByRange(groups_for(texts, n_texts * forest.n_trees, _LABELS_PER_TASK), *order)
+        .repartitionByRange(occ.groups_for(texts, n_texts * forest.n_trees, _LABELS_PER_TASK), *order)
         .sortWithinPartitions(*order)
     )
     matched = stage(tries.mapInArrow(longest_matches, "key long, tree int, label binary, longest int"), "matches")
@@ -188,9 +190,35 @@ def _with_homes(nodes: DataFrame) -> DataFrame:
     return stage(gathered, "candidate-groups")
 
 
-def _verify(groups: DataFrame, chosen: DataFrame, texts: DataFrame, forest: Forest, block_shingles: int) -> DataFrame:
+def _shingles_of(texts: DataFrame, forest: Forest) -> DataFrame:
+    def compute(batch: pa.Array) -> list[list[bytes]]:
+        return [[own.tobytes() for own in _shingle_sets(batch, forest.shingle_words)]]
+
+    return stage(with_computed(texts, ["text"], compute, "shingles binary").drop("text"), "shingles")
+
+
+def _viable(groups: DataFrame, shingles: DataFrame, forest: Forest) -> DataFrame:
+    """The candidates that share enough shingles with all others together to reach the threshold with one of them.
+
+    This loses no link, and spares the comparisons among the many texts that only have some passage in common.
+    """
+
+    def as_records(keys: np.ndarray, sets: pa.Array) -> np.ndarray:
+        raw, offsets = arrays.flat_bytes(sets)
+        return occ.occurrences(name=raw.view(np.uint64), key=keys[arrays.owners(offsets // 8)])
+
+    def count(rows):
+        return pa.table(np.unique(occ.unpack(rows)["key"], return_counts=True), names=["key", "n_shared"])
+
+    sieve = occ.Sieve(occ.groups_for(shingles, occ.total_bytes(shingles, "shingles") / 8), keep_first=True)
+    shared = sieve.from_texts(shingles.withColumnRenamed("shingles", "text"), as_records)
+    counts = occ.grouped(shared, sieve.n_groups).applyInArrow(count, "key long, n_shared long")
+    may_link = F.col("n_shared") / F.col("n_shingles") >= forest.threshold
+    return stage(groups.join(counts, "key").where(may_link), "viable-candidates")
+
+
+def _verify(groups: DataFrame, shingles: DataFrame, forest: Forest, block_shingles: int) -> DataFrame:
     """The links within each home, and within each node that spans several homes."""
-    groups = groups.join(chosen.select("key", "n_shingles", "copies"), "key")
     with_home = F.map_concat(F.create_map(F.lit(-1), "home"), "by_tree")
     members = groups.select("key", "home", "n_shingles", F.explode(with_home).alias("tree", "group"))
     sizes = members.groupBy("group").agg(
@@ -206,15 +234,10 @@ def _verify(groups: DataFrame, chosen: DataFrame, texts: DataFrame, forest: Fore
     path = F.transform(trees, lambda tree: F.coalesce(F.try_element_at("by_tree", tree), "key")).alias("path")
     wanted = groups.withColumn("by_tree", with_home).join(visits, "key")
     wanted = wanted.select("key", "copies", "n_shingles", "tiles", path)
-    shingled = with_computed(
-        texts.join(stage(wanted, "tile-plan"), "key"),
-        ["text"],
-        lambda batch: [[own.tobytes() for own in _shingle_sets(batch, forest.shingle_words)]],
-        "shingles binary",
-    )
-    rows = shingled.select("key", "copies", "n_shingles", "path", "shingles", F.inline("tiles"))
+    planned = shingles.join(stage(wanted, "tile-plan"), "key")
+    rows = planned.select("key", "copies", "n_shingles", "path", "shingles", F.inline("tiles"))
     tiled_weight = sizes.agg(F.sum(F.col("weight").cast("double") * links.blocks_needed(block_shingles))).first()[0]
-    n_tasks = groups_for(rows, tiled_weight or 0, _WEIGHT_PER_TASK)
+    n_tasks = occ.groups_for(rows, tiled_weight or 0, _WEIGHT_PER_TASK)
     return links.compare_tiles(rows, partial(_link_tile, threshold=forest.threshold), links.LINKS, n_tasks)
 
 
