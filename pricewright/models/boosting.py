@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -114,16 +113,19 @@ def _fit_task(rows: DataFrame, task: Task, labels: Row, effects: IdEffects, boos
         curve = learning_curve(encoded, TreeModels({task.name: grown}), judged, boosting.patience, curve.values)
         if budget == boosting.max_rounds or budget - (curve.best_round or budget) >= boosting.patience:
             break
-        budget = _next_budget(curve, task, boosting)
+        budget = next_budget(curve, boosting)
     kept = grown[: curve.best_round]
     return Outcome(task, labels.n, curve, calibrate(kept, training, task) if task.is_classifier else kept)
 
 
-def _next_budget(curve: Curve, task: Task, boosting: Boosting) -> int:
-    """All rounds for a curve that still gains with every tree, and a little more for one that has begun to waver."""
-    steps = np.diff(list(curve.values.values())[-boosting.patience - 1 :])
-    is_steady = (steps > 0).all() if task.is_classifier else (steps < 0).all()
-    return boosting.max_rounds if is_steady else max(2 * curve.best_round, curve.best_round + boosting.patience)
+def next_budget(curve: Curve, boosting: Boosting) -> int:
+    """All rounds for a curve with a recent best, and a little more for one that is at least halfway to its stop.
+
+    Every budget is grown from the first tree, so one that falls short costs more than one that overshoots.
+    """
+    if 2 * (max(curve.values) - curve.best_round) < boosting.patience:
+        return boosting.max_rounds
+    return max(2 * curve.best_round, curve.best_round + boosting.patience)
 
 
 def _label_summaries(rows: DataFrame, tasks: Sequence[Task]) -> dict[str, Row]:

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from pricewright.models import boosting, stopping, training
-from pricewright.models.boosting import Boosting, export_trees, fit_models
+from pricewright.models.boosting import Boosting, export_trees, fit_models, next_budget
 from pricewright.models.bundle import RESPONSES, TreeModels
 from pricewright.models.encoding import IdEffects
 from pricewright.models.tasks import QUANTITY, RESPONSE_TASKS, SUCCESS, positive_weights
@@ -204,6 +204,12 @@ def test_at_the_default_settings_a_fit_ends_after_ten_stalled_rounds_or_the_hund
         assert list(outcome.curve.values) == list(range(1, min(outcome.curve.best_round + 10, 100) + 1))
 
 
+@pytest.mark.parametrize(("best_round", "budget"), [(30, 100), (26, 100), (25, 50), (21, 42)])
+def test_a_noisy_curve_with_a_recent_best_gets_all_rounds_at_once(best_round, budget):
+    errors = {number: 0.0 if number == best_round else 1 + number % 2 - number / 100 for number in range(1, 31)}
+    assert next_budget(stopping.Curve(errors, best_round), Boosting()) == budget
+
+
 def test_no_block_of_rounds_is_judged_after_the_stall_or_twice(sets, monkeypatch):
     models = TreeModels({"quantity": [leaf(0.1 if number <= 7 else -0.1, number) for number in range(1, 101)]})
     task, judge, blocks = QUANTITY.held_out(), stopping.judge_rounds, []
