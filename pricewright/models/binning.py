@@ -1,17 +1,11 @@
-"""Candidate split thresholds that depend on the training rows alone, not on how they are partitioned.
-
-MLlib draws its own thresholds from a sample that changes with the partitioning. Given inputs that are already
-binned, with enough rows in every bin to show up in any such sample, it always finds the same ones.
-"""
+"""Candidate split thresholds that depend on the training rows alone, not on how they are partitioned."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +14,7 @@ from pricewright.models.trees import Node, Tree
 # Thresholds are quantiles of about this many rows, picked by a hash of their ids.
 SAMPLE_ROWS = 50_000
 
-# MLlib samples 10,000 rows or more, which miss a bin of this share with a chance of about 1e-17.
+# No bin holds less than this share of the rows, so a bin number fits into a byte.
 MIN_BIN_SHARE = 1 / 256
 
 # Values that agree to this many decimals may differ only by the order in which a sum was taken.
@@ -29,13 +23,13 @@ _LARGEST = 1e300
 
 
 def _finite(feature: str) -> Column:
-    """MLlib refuses infinity and NaN, which an absurd price can cause. NaN goes right at every split, as this does."""
+    """An absurd price can cause infinity or NaN, which make no threshold. NaN goes right at a split, as this does."""
     return F.greatest(F.least(F.col(feature).cast("double"), F.lit(_LARGEST)), F.lit(-_LARGEST))
 
 
 @dataclass(frozen=True)
 class Bins:
-    """The ascending thresholds of each feature. Bin 1 holds the values up to the first."""
+    """The ascending thresholds of each feature. Bin 0 holds the values up to the first."""
 
     thresholds: Mapping[str, Sequence[float]]
 
@@ -46,22 +40,15 @@ class Bins:
         sample = rows.where(picked).select([_finite(name).alias(name) for name in features]).toArrow()
         return cls({name: _thresholds(sample[name].to_numpy(), max_bins) for name in features})
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``bins``, the array of the features' bin numbers. None is 0, whose share MLlib only estimates."""
-        values, numbers = ([f"_{kind}_{name}" for name in self.thresholds] for kind in ("value", "bin"))
-        lower_bounds = [np.nextafter(own, math.inf).tolist() for own in self.thresholds.values()]
-        splits = [[-math.inf, -_LARGEST, *bounds, math.inf] for bounds in lower_bounds]
-        finite = rows.withColumns(dict(zip(values, map(_finite, self.thresholds))))
-        binned = Bucketizer(splitsArray=splits, inputCols=values, outputCols=numbers).transform(finite)
-        return binned.withColumn("bins", F.array(*numbers)).drop(*values, *numbers)
-
-    def restore(self, tree: Tree) -> Tree:
-        """A tree that splits between bin numbers, as one that splits on the features' own values."""
+    def restore(self, tree: Tree, scale: float) -> Tree:
+        """A tree that splits on bin numbers, as one that splits on the features' own values, with scaled leaves."""
 
         def restored(node: Node) -> Node:
-            return node._replace(threshold=self.thresholds[node.feature][math.floor(node.threshold) - 1])
+            if node.feature is None:
+                return Node(leaf_value=scale * node.leaf_value)
+            return node._replace(threshold=self.thresholds[node.feature][node.threshold])
 
-        return Tree(tree.boost_round, [restored(node) if node.feature else node for node in tree.nodes])
+        return Tree(tree.boost_round, list(map(restored, tree.nodes)))
 
 
 def _thresholds(sample: np.ndarray, max_bins: int) -> list[float]:

@@ -1,16 +1,17 @@
-"""Fitting boosted trees with MLlib."""
+"""Fitting boosted trees: encoding the inputs, growing the trees, stopping and calibrating."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -20,24 +21,22 @@ from pricewright.models.binning import Bins
 from pricewright.models.bundle import TreeModels
 from pricewright.models.calibration import calibrate
 from pricewright.models.encoding import IdEffects, encoded_name
-from pricewright.models.stopping import PATIENCE, Curve, learning_curve
+from pricewright.models.growing import grow_trees
+from pricewright.models.histograms import Learner, lay_out
+from pricewright.models.stopping import BLOCK_ROUNDS, PATIENCE, Curve, learning_curve
 from pricewright.models.tasks import DEFAULT_WEIGHTING, Task
 from pricewright.models.trees import Node, Tree
 from pricewright.sources.scratch import scratch_scope, stage
 
 # Each tree level is one Spark job over cached rows. Smaller partitions cost more to schedule than to scan,
-# and larger ones no longer fit in memory. In between there are as many as preferred, whatever the cluster's size.
+# and larger ones are unwieldy to cache. In between there is one for each core.
 MIN_PARTITION_ROWS = 90_000
 MAX_PARTITION_ROWS = 2_000_000
-PREFERRED_PARTITIONS = 512
 
 # Each row's weight or target moves by up to this much, by a hash of its id. Otherwise rounding, which depends on
 # the order of sums, would decide between splits of equal gain and set the sign of errors that are exactly 0.
 TIE_BREAK = 1e-6
 
-# Long fits cut their lineage this often, in the folder that ``spark.checkpoint.dir`` names.
-CHECKPOINT_EVERY_TREES = 25
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -90,11 +89,7 @@ def _id_effects(rows: DataFrame, tasks: Sequence[Task], labels: dict[str, Row])
 
 
 def _fit_task(rows: DataFrame, task: Task, labels: Row, effects: IdEffects, boosting: Boosting) -> Outcome:
-    """Grow trees in rising budgets until the validation curve stalls, and keep those up to the best round.
-
-    MLlib can neither stop on a metric of our choice nor resume a fit. But a tree depends on earlier trees alone,
-    so cutting a longer fit where its curve stalled gives the very model that stopping on the spot would.
-    """
+    """Grow trees until the validation curve stalls, and keep those up to the best round. None is grown twice."""
     if not labels.varies:
         constant = [Tree(1, [Node(leaf_value=_constant(task, labels))])]
         return Outcome(task, labels.n, learning_curve(rows, TreeModels({task.name: constant}), task), constant)
@@ -106,23 +101,18 @@ def _fit_task(rows: DataFrame, task: Task, labels: Row, effects: IdEffects, boos
     training, judged = encoded.where("is_training"), replace(task, validate=task.validate and "is_validation")
     bins = Bins.fit(training, labels.n, features, boosting.max_bins, boosting.seed)
 
-    curve, budget = Curve({}, None), 3 * boosting.patience if task.validate else boosting.max_rounds
-    while True:
-        budget = min(budget, boosting.max_rounds)
-        grown = _boost(training, bins, task, labels, replace(boosting, max_rounds=budget))
-        curve = learning_curve(encoded, TreeModels({task.name: grown}), judged, boosting.patience, curve.values)
-        if budget == boosting.max_rounds or budget - (curve.best_round or budget) >= boosting.patience:
-            break
-        budget = next_budget(curve, boosting)
+    grown, curve, budget = [], Curve({}, None), 2 * boosting.patience if task.validate else boosting.max_rounds
+    with closing(_boost(training, bins, task, labels, boosting)) as trees:
+        while len(grown) < boosting.max_rounds and len(grown) - (curve.best_round or len(grown)) < boosting.patience:
+            grown += islice(trees, budget - len(grown))
+            curve = learning_curve(encoded, TreeModels({task.name: grown}), judged, boosting.patience, curve.values)
+            budget = min(next_budget(curve, boosting), budget + BLOCK_ROUNDS) if curve.values else boosting.max_rounds
     kept = grown[: curve.best_round]
     return Outcome(task, labels.n, curve, calibrate(kept, training, task) if task.is_classifier else kept)
 
 
 def next_budget(curve: Curve, boosting: Boosting) -> int:
-    """All rounds for a curve with a recent best, and a little more for one that is at least halfway to its stop.
-
-    Every budget is grown from the first tree, so one that falls short costs more than one that overshoots.
-    """
+    """The rounds worth growing: all for a curve with a recent best, a few more for one halfway to its stop."""
     if 2 * (max(curve.values) - curve.best_round) < boosting.patience:
         return boosting.max_rounds
     return max(2 * curve.best_round, curve.best_round + boosting.patience)
@@ -146,32 +136,24 @@ def _constant(task: Task, labels: Row) -> float:
     return _log_odds(task, labels) if task.is_classifier else labels.mean or 0.0
 
 
-def _boost(training: DataFrame, bins: Bins, task: Task, labels: Row, boosting: Boosting) -> list[Tree]:
-    features, label = list(bins.thresholds), F.col(task.label).cast("double")
-    most, fewest = math.ceil(labels.n / MIN_PARTITION_ROWS), math.ceil(labels.n / MAX_PARTITION_ROWS)
-    partitions = max(min(PREFERRED_PARTITIONS, most), fewest)
-    laid_out = bins.apply(training.repartition(partitions, "line_id").sortWithinPartitions("line_id"))
+def _boost(training: DataFrame, bins: Bins, task: Task, labels: Row, boosting: Boosting) -> Iterator[Tree]:
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(labels.n / (cores * MAX_PARTITION_ROWS))
+    partitions = min(waves * cores, math.ceil(labels.n / MIN_PARTITION_ROWS))
     nudge = TIE_BREAK * F.xxhash64(F.lit(boosting.seed), "line_id") / 2.0**63
-    weight = F.when(label == 1, task.positive_weight).otherwise(1.0) * (1 + nudge)
-    label = label if task.is_classifier else label + nudge
-    instances = laid_out.select(array_to_vector(F.col("bins")), label, weight).toDF("features", "label", "weight")
-    settings = {
-        "maxIter": boosting.max_rounds,
-        "maxDepth": boosting.max_depth,
-        "maxBins": max(map(len, bins.thresholds.values())) + 2,
-        "minInstancesPerNode": boosting.min_leaf_rows,
-        "seed": boosting.seed,
-        "checkpointInterval": CHECKPOINT_EVERY_TREES,
-    }
-    if not task.is_classifier:
-        model = GBTRegressor(lossType=task.loss, stepSize=boosting.learning_rate, **settings).fit(instances)
-        return list(map(bins.restore, export_trees(model, features, scale=1.0)))
-
-    # MLlib follows the plain gradient, which shrinks with p(1 - p) as one class gets rare; the step makes up for it.
-    step = min(1.0, boosting.learning_rate * math.cosh(_log_odds(task, labels) / 2) ** 2)
-    model = GBTClassifier(weightCol="weight", stepSize=step, **settings).fit(instances)
-    # Its margins are half the log-odds.
-    return list(map(bins.restore, export_trees(model, features, scale=2.0)))
+    features = [F.col(name).cast("double") for name in bins.thresholds]
+    rows = training.select(*features, F.col(task.label).cast("double").alias("label"), nudge.alias("nudge"))
+
+    step, scale = boosting.learning_rate, 1.0
+    if task.is_classifier:
+        # The plain gradient shrinks with p(1 - p) as one class gets rare, and the step makes up for it.
+        # Margins are half the log-odds.
+        step, scale = min(1.0, step * math.cosh(_log_odds(task, labels) / 2) ** 2), 2.0
+    fields = lay_out({name: len(cuts) + 1 for name, cuts in bins.thresholds.items()})
+    learner = Learner(fields, task.loss, task.positive_weight, step, boosting.max_depth, boosting.min_leaf_rows)
+    with closing(grow_trees(rows, bins.thresholds, learner, partitions, boosting.max_rounds)) as trees:
+        for tree in trees:
+            yield bins.restore(tree, scale)
 
 
 def export_trees(

@@ -1,6 +1,6 @@
 """Platt scaling (Platt, 1999) of a classifier's scores.
 
-MLlib's trees rank rare outcomes well long before their sums reach the right log-odds, and the revenue
+Boosted trees rank rare outcomes well long before their sums reach the right log-odds, and the revenue
 formula needs the level too. A rising straight line, folded into the leaves, sets it and keeps the ranking.
 """
 

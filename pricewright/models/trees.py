@@ -83,6 +83,11 @@ def _leaf_reached(nodes: Sequence[Node], inputs: Inputs, position: int = 0) -> n
     return right + _goes_left(node, inputs[node.feature]).view(np.int8) * (left - right)
 
 
+def leaf_values(nodes: Sequence[Node], inputs: Inputs) -> np.ndarray:
+    """The value of the leaf that each row reaches in one tree."""
+    return np.array([node.leaf_value or 0.0 for node in nodes]).take(_leaf_reached(nodes, inputs), mode="wrap")
+
+
 def raw_score(trees: Iterable[Tree], inputs: Inputs) -> np.ndarray:
     """The sum of the leaves reached, in the shape of ``inputs["price"]``."""
     score, sums, entry = np.zeros(inputs["price"].shape), np.zeros(1), np.int32(0)

@@ -11,12 +11,14 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from pricewright.models import boosting, stopping, training
+from pricewright.models import boosting, growing, stopping, training
 from pricewright.models.boosting import Boosting, export_trees, fit_models, next_budget
 from pricewright.models.bundle import RESPONSES, TreeModels
 from pricewright.models.encoding import IdEffects
+from pricewright.models.histograms import Learner, lay_out
 from pricewright.models.tasks import QUANTITY, RESPONSE_TASKS, SUCCESS, positive_weights
 from pricewright.operators.lookups import leading_contexts
 from pricewright.operators.search import best_prices
@@ -299,3 +301,30 @@ def test_absurd_prices_do_not_stop_training(spark, tmp_path):
 def test_missing_rows_fail_clearly(spark, tmp_path, job, hours, message):
     with pytest.raises(ValueError, match=message):
         job(spark, write_tables(tmp_path, invoice_lines=[line(1, 6, hour) for hour in hours]))
+
+
+@pytest.mark.parametrize(("loss", "partitions"), [("logistic", 1), ("logistic", 6), ("absolute", 2), ("squared", 2)])
+def test_trees_from_histograms_are_those_that_mllib_grows(spark, monkeypatch, loss, partitions):
+    monkeypatch.setattr(growing, "MAX_COLLECTED_PARTITIONS", 2)
+    n_bins = {"price": 40, "hour": 9, "month": 12, "weekday": 1}
+    columns = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(n)).cast("double") for name, n in n_bins.items()}
+    signal = F.col("price") / 9 + F.col("hour") % 3 + F.xxhash64("id") / 2.0**62
+    label, nudge = ((signal > 5).cast("double"), 1e-6 * F.sin("id")) if loss == "logistic" else (signal, F.lit(0.0))
+    rows = spark.range(0, 3_000, 1, 4).withColumns(columns).withColumns({"label": label, "nudge": nudge})
+    thresholds = {name: list(range(n - 1)) for name, n in n_bins.items()}
+    grown = list(growing.grow_trees(rows, thresholds, Learner(lay_out(n_bins), loss, 3.0, 0.2, 3, 20), partitions, 7))
+
+    settings = {"maxIter": 7, "maxDepth": 3, "maxBins": 64, "minInstancesPerNode": 20, "stepSize": 0.2, "lossType": loss}
+    learner = GBTClassifier(weightCol="weight", **settings) if loss == "logistic" else GBTRegressor(**settings)
+    weighted = rows.withColumn("weight", (1 + 2 * F.col("label")) * (1 + F.col("nudge")))
+    fitted = learner.fit(VectorAssembler(inputCols=list(n_bins), outputCol="features").transform(weighted))
+    models = TreeModels({"grown": grown, "fitted": export_trees(fitted, list(n_bins), scale=1.0)})
+    both = rows.select(models.raw_score("grown"), models.raw_score("fitted"))
+    np.testing.assert_allclose(*zip(*both.collect()), atol=1e-10)
+
+
+def test_a_long_fit_grows_no_tree_twice(sets, monkeypatch):
+    numbers, restore = [], boosting.Bins.restore
+    monkeypatch.setattr(boosting.Bins, "restore", lambda *given: numbers.append(given[1].boost_round) or restore(*given))
+    fit_models(sets, [QUANTITY.held_out()], Boosting(max_rounds=4, patience=1, learning_rate=0.02))
+    assert numbers == [1, 2, 3, 4]
