@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.models import trees
 from pricewright.models.bundle import TreeModels
-from pricewright.models.metrics import outcome_counts, rmse, roc_auc
+from pricewright.models.metrics import rmse
+from pricewright.models.ranks import Scored, roc_auc_by_step
 from pricewright.models.tasks import Task
-from pricewright.sources.scratch import scratch_scope
 
 PATIENCE = 10
 MIN_IMPROVEMENT = 1e-12
@@ -71,12 +74,20 @@ def learning_curve(
 
 def judge_rounds(rows: DataFrame, models: TreeModels, task: Task, numbers: Sequence[int]) -> list[tuple[int, float]]:
     """The metric on encoded rows after each of the given boosting rounds; nothing if it is undefined."""
-    label = F.col(task.label)
+    label, ensemble = F.col(task.label), models.ensembles[task.name]
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = trees.raw_score_by_round(ensemble, numbers, trees.read_inputs(batch["inputs"]))
+            yield pa.record_batch({"block": [pickle.dumps((batch["label"].to_numpy(), scores))]})
+
+    def scored(stride: int) -> RDD[Scored]:
+        cases = rows.select(label.alias("label"), models.inputs(task.name).alias("inputs"))
+        picked = cases.sample(1 / stride, seed=0) if stride > 1 else cases
+        return picked.mapInArrow(score, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+    if task.is_classifier:
+        return list(zip(numbers, roc_auc_by_step(scored, rows.count(), len(numbers))))
     scores = rows.select(label, models.raw_score_by_round(task.name, numbers).alias("scores"))
-    scores = scores.select(label, F.posexplode("scores").alias("step", "score"))
-    with scratch_scope():
-        if task.is_classifier:
-            metric = roc_auc(scores.select("step", "score", *outcome_counts(label)), ["step"]).select("step", "roc_auc")
-        else:
-            metric = scores.groupBy("step").agg(rmse(label, F.col("score")))
-        return [(numbers[step], value) for step, value in sorted(metric.collect()) if value is not None]
+    errors = scores.agg(*[rmse(label, F.col("scores")[step]) for step in range(len(numbers))]).first()
+    return [(number, error) for number, error in zip(numbers, errors) if error is not None]

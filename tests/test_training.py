@@ -14,12 +14,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from pricewright.models import boosting, growing, stopping, training
+from pricewright.models import boosting, growing, ranks, stopping, training
 from pricewright.models.boosting import Boosting, export_trees, fit_models, next_budget
 from pricewright.models.bundle import RESPONSES, TreeModels
 from pricewright.models.encoding import IdEffects
 from pricewright.models.histograms import Learner, lay_out
-from pricewright.models.tasks import QUANTITY, RESPONSE_TASKS, SUCCESS, positive_weights
+from pricewright.models.tasks import LARGE_ORDER, QUANTITY, RESPONSE_TASKS, SUCCESS, positive_weights
 from pricewright.operators.lookups import leading_contexts
 from pricewright.operators.search import best_prices
 from pricewright.plans import training as jobs
@@ -328,3 +328,15 @@ def test_a_long_fit_grows_no_tree_twice(sets, monkeypatch):
     monkeypatch.setattr(boosting.Bins, "restore", lambda *given: numbers.append(given[1].boost_round) or restore(*given))
     fit_models(sets, [QUANTITY.held_out()], Boosting(max_rounds=4, patience=1, learning_rate=0.02))
     assert numbers == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("task", [SUCCESS, LARGE_ORDER])
+def test_rounds_are_judged_exactly_across_ranges_without_storing_scores(sets, monkeypatch, task):
+    models = fit_models(sets, [task], Boosting(max_rounds=4, min_leaf_rows=5)).models
+    rows = models.encode(sets.where(F.col(task.label).isNotNull()))
+    labels, scores = zip(*rows.select(task.label, models.raw_score_by_round(task.name, [1, 4])).collect())
+    monkeypatch.setattr(ranks, "RANGE_ROWS", 300)
+    monkeypatch.setattr("pricewright.models.metrics.stage", None)
+    expected = {number: auc_by_pairs(labels, own) for number, own in zip([1, 4], zip(*scores))}
+    assert dict(stopping.judge_rounds(rows, models, task, [1, 4])) == pytest.approx(expected, abs=1e-12)
+    assert stopping.judge_rounds(rows.where(F.col(task.label) == 1), models, task, [1, 4]) == []
