@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import closing
-from dataclasses import dataclass, replace
+from contextlib import ExitStack, closing
+from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 from typing import NamedTuple
@@ -21,9 +21,9 @@ from pricewright.models.binning import Bins
 from pricewright.models.bundle import TreeModels
 from pricewright.models.calibration import calibrate
 from pricewright.models.encoding import IdEffects, encoded_name
-from pricewright.models.growing import grow_trees
+from pricewright.models.growing import ScoredRows
 from pricewright.models.histograms import Learner, lay_out
-from pricewright.models.stopping import BLOCK_ROUNDS, PATIENCE, Curve, learning_curve
+from pricewright.models.stopping import BLOCK_ROUNDS, PATIENCE, Curve, learning_curve, stop_early
 from pricewright.models.tasks import DEFAULT_WEIGHTING, Task
 from pricewright.models.trees import Node, Tree
 from pricewright.sources.scratch import scratch_scope, stage
@@ -98,16 +98,11 @@ def _fit_task(rows: DataFrame, task: Task, labels: Row, effects: IdEffects, boos
     roles = is_training.alias("is_training"), F.expr(task.validate or "false").alias("is_validation")
     encoded = effects.attach(rows, is_training).select("line_id", task.label, *features, *roles)
     encoded = stage(encoded.where(f"{task.label} IS NOT NULL AND (is_training OR is_validation)"), "encoded-inputs")
-    training, judged = encoded.where("is_training"), replace(task, validate=task.validate and "is_validation")
+    training, validation = encoded.where("is_training"), encoded.where("is_validation")
     bins = Bins.fit(training, labels.n, features, boosting.max_bins, boosting.seed)
-
-    grown, curve, budget = [], Curve({}, None), 2 * boosting.patience if task.validate else boosting.max_rounds
-    with closing(_boost(training, bins, task, labels, boosting)) as trees:
-        while len(grown) < boosting.max_rounds and len(grown) - (curve.best_round or len(grown)) < boosting.patience:
-            grown += islice(trees, budget - len(grown))
-            curve = learning_curve(encoded, TreeModels({task.name: grown}), judged, boosting.patience, curve.values)
-            budget = min(next_budget(curve, boosting), budget + BLOCK_ROUNDS) if curve.values else boosting.max_rounds
-    kept = grown[: curve.best_round]
+    grown, curve = _boost(training, validation, bins, task, labels, boosting)
+    # A classifier's margins are half the log-odds.
+    kept = [bins.restore(tree, 2.0 if task.is_classifier else 1.0) for tree in grown[: curve.best_round]]
     return Outcome(task, labels.n, curve, calibrate(kept, training, task) if task.is_classifier else kept)
 
 
@@ -121,7 +116,8 @@ def next_budget(curve: Curve, boosting: Boosting) -> int:
 def _label_summaries(rows: DataFrame, tasks: Sequence[Task]) -> dict[str, Row]:
     def summary(task: Task) -> Column:
         label = task.training_label()
-        return record(n=F.count(label), mean=F.avg(label), varies=F.min(label) < F.max(label))
+        n_judged = F.count(F.when(F.expr(task.validate or "false"), F.col(task.label)))
+        return record(n=F.count(label), n_judged=n_judged, mean=F.avg(label), varies=F.min(label) < F.max(label))
 
     return dict(zip([task.name for task in tasks], rows.agg(*map(summary, tasks)).first())) if tasks else {}
 
@@ -136,24 +132,44 @@ def _constant(task: Task, labels: Row) -> float:
     return _log_odds(task, labels) if task.is_classifier else labels.mean or 0.0
 
 
-def _boost(training: DataFrame, bins: Bins, task: Task, labels: Row, boosting: Boosting) -> Iterator[Tree]:
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(labels.n / (cores * MAX_PARTITION_ROWS))
-    partitions = min(waves * cores, math.ceil(labels.n / MIN_PARTITION_ROWS))
-    nudge = TIE_BREAK * F.xxhash64(F.lit(boosting.seed), "line_id") / 2.0**63
-    features = [F.col(name).cast("double") for name in bins.thresholds]
-    rows = training.select(*features, F.col(task.label).cast("double").alias("label"), nudge.alias("nudge"))
-
-    step, scale = boosting.learning_rate, 1.0
+def _learner(bins: Bins, task: Task, labels: Row, boosting: Boosting) -> Learner:
+    step = boosting.learning_rate
     if task.is_classifier:
-        # The plain gradient shrinks with p(1 - p) as one class gets rare, and the step makes up for it.
-        # Margins are half the log-odds.
-        step, scale = min(1.0, step * math.cosh(_log_odds(task, labels) / 2) ** 2), 2.0
+        # The plain gradient shrinks with p(1 - p) as one class gets rare; the step makes up for it.
+        step = min(1.0, step * math.cosh(_log_odds(task, labels) / 2) ** 2)
     fields = lay_out({name: len(cuts) + 1 for name, cuts in bins.thresholds.items()})
-    learner = Learner(fields, task.loss, task.positive_weight, step, boosting.max_depth, boosting.min_leaf_rows)
-    with closing(grow_trees(rows, bins.thresholds, learner, partitions, boosting.max_rounds)) as trees:
-        for tree in trees:
-            yield bins.restore(tree, scale)
+    return Learner(fields, task.loss, task.positive_weight, step, boosting.max_depth, boosting.min_leaf_rows)
+
+
+def _boost(
+    training: DataFrame, validation: DataFrame, bins: Bins, task: Task, labels: Row, boosting: Boosting
+) -> tuple[list[Tree], Curve]:
+    """The trees, on bin numbers, and their curve. Without a metric to stop on, all rounds are grown."""
+    learner, cores = _learner(bins, task, labels, boosting), training.sparkSession.sparkContext.defaultParallelism
+    columns = *[F.col(name).cast("double") for name in bins.thresholds], F.col(task.label).cast("double").alias("label")
+
+    def cached(rows: DataFrame, n_rows: int, nudge: Column) -> ScoredRows:
+        waves = math.ceil(n_rows / (cores * MAX_PARTITION_ROWS))
+        partitions = min(waves * cores, math.ceil(n_rows / MIN_PARTITION_ROWS))
+        scored = ScoredRows(rows.select(*columns, nudge.alias("nudge")), bins.thresholds, learner, partitions)
+        return caches.enter_context(closing(scored))
+
+    with ExitStack() as caches:
+        nudge = TIE_BREAK * F.xxhash64(F.lit(boosting.seed), "line_id") / 2.0**63
+        trees, grown, curve = cached(training, labels.n, nudge).grow(boosting.max_rounds), [], Curve({}, None)
+        if not labels.n_judged:
+            return list(trees), curve
+        judged, budget = cached(validation, labels.n_judged, F.lit(0.0)), 3 * boosting.patience
+        while block := list(islice(trees, min(BLOCK_ROUNDS, budget - len(grown)))):
+            grown += block
+            values = [*curve.values.items(), *judged.judge(block, labels.n_judged)]
+            if not values:
+                return [*grown, *trees], curve
+            curve = stop_early(values, task.is_classifier, boosting.patience)
+            if len(grown) - curve.best_round >= boosting.patience:
+                break
+            budget = next_budget(curve, boosting)
+        return grown, curve
 
 
 def export_trees(

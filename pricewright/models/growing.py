@@ -13,10 +13,14 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from pricewright.models.histograms import Block, Learner, Path
+from pricewright.models.ranks import Scored, roc_auc_by_step
 from pricewright.models.trees import Node, Tree
 
 # Cached scores are brought up to date after this many trees. Until then each pass adds the newer trees itself.
-TREES_PER_CACHE = 5
+TREES_PER_CACHE = 3
+
+# After this many updates the scores are derived from the stored rows again, which keeps their lineage short.
+MAX_CHAINED_UPDATES = 40
 
 # Arrow batches are dealt out singly, which evens out the partitions, and then joined to save calls.
 BATCHES_PER_BLOCK = 5
@@ -27,30 +31,57 @@ MAX_COLLECTED_PARTITIONS = 16
 # Serialized levels would compress the blocks, and every pass would have to unpack them.
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
+Thresholds = Mapping[str, Sequence[float]]
+
 
-def grow_trees(
-    rows: DataFrame, thresholds: Mapping[str, Sequence[float]], learner: Learner, partitions: int, n_trees: int
-) -> Iterator[Tree]:
-    """Trees that split on bin numbers, grown as they are asked for. Closing the iterator frees the cache.
+class ScoredRows:
+    """Binned rows with their scores so far, cached until closed. Their trees split on bin numbers.
 
-    ``rows`` has the features, a ``label`` and a ``nudge``. Every tree learns from all of them.
+    ``rows`` has the features, a ``label`` and a ``nudge``.
     """
-    cached = [_blocks(rows, thresholds, learner, partitions).persist(_CACHED)]
-    try:
+
+    def __init__(self, rows: DataFrame, thresholds: Thresholds, learner: Learner, partitions: int):
+        self._learner, self._source = learner, _blocks(rows, thresholds, learner, partitions)
+        self._cached, self._updates = [self._source.persist(_CACHED)], []
+
+    def grow(self, n_trees: int) -> Iterator[Tree]:
+        """The first trees, each learnt from all rows, grown as they are asked for."""
+        method = _level_by_level if self._source.getNumPartitions() > 1 else _in_one_job
         for first in range(1, n_trees + 1, TREES_PER_CACHE):
-            numbers, pending = range(first, min(first + TREES_PER_CACHE, n_trees + 1)), []
-            for tree in (_level_by_level if partitions > 1 else _in_one_job)(cached[-1], learner, numbers):
-                if len(cached) > 1:
-                    cached.pop(0).unpersist()
-                pending.append(tree)
-                yield tree
-            cached.append(cached[-1].map(partial(learner.advance, trees=pending)).persist(_CACHED))
-    finally:
-        for blocks in cached:
+            grown = method(self._cached[-1], self._learner, range(first, min(first + TREES_PER_CACHE, n_trees + 1)))
+            self._advance(grown)
+            yield from grown
+
+    def judge(self, trees: Sequence[Tree], n_rows: int) -> list[tuple[int, float]]:
+        """Add the next trees, and give each one's round with the exact ROC-AUC or RMSE; nothing if it is undefined."""
+
+        def scored(stride: int) -> RDD[Scored]:
+            return self._cached[-1].map(partial(self._learner.scores_by_round, trees=trees, stride=stride))
+
+        if self._learner.loss == "logistic":
+            values = roc_auc_by_step(scored, n_rows, len(trees))
+        else:
+            squares = scored(1).map(lambda block: np.square(block[1]).sum(axis=1)).sum()
+            values = np.sqrt(squares / n_rows).tolist()
+        self._advance(trees)
+        return [(tree.boost_round, value) for tree, value in zip(trees, values)]
+
+    def close(self) -> None:
+        for blocks in self._cached:
             blocks.unpersist()
 
+    def _advance(self, trees: Sequence[Tree]) -> None:
+        """Have the next job add the trees. The last one has filled the latest cache, so an older one can go."""
+        if len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+        self._updates.append(trees)
+        blocks = self._cached[-1]
+        if len(self._updates) % MAX_CHAINED_UPDATES == 0:
+            blocks, trees = self._source, [tree for update in self._updates for tree in update]
+        self._cached.append(blocks.map(partial(self._learner.advance, trees=trees)).persist(_CACHED))
+
 
-def _blocks(rows: DataFrame, thresholds: Mapping[str, Sequence[float]], learner: Learner, partitions: int) -> RDD[Block]:
+def _blocks(rows: DataFrame, thresholds: Thresholds, learner: Learner, partitions: int) -> RDD[Block]:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
@@ -65,7 +96,7 @@ def _blocks(rows: DataFrame, thresholds: Mapping[str, Sequence[float]], learner:
     return rows.mapInArrow(pack, "block binary").repartition(partitions).rdd.mapPartitions(join)
 
 
-def _level_by_level(blocks: RDD[Block], learner: Learner, numbers: range) -> Iterator[Tree]:
+def _level_by_level(blocks: RDD[Block], learner: Learner, numbers: range) -> list[Tree]:
     pending: list[Tree] = []
 
     def histograms(number: int, paths: Sequence[Path]) -> np.ndarray:
@@ -74,7 +105,7 @@ def _level_by_level(blocks: RDD[Block], learner: Learner, numbers: range) -> Ite
 
     for number in numbers:
         pending.append(learner.grow(number, partial(histograms, number)))
-        yield pending[-1]
+    return pending
 
 
 def _in_one_job(blocks: RDD[Block], learner: Learner, numbers: range) -> list[Tree]:

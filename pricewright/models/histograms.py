@@ -24,6 +24,9 @@ WORD_BITS = 12
 # Gains or means that agree to this share may differ only by the order in which sums were taken.
 _ROUNDING = 1e-10
 
+# After freeing an array this large, the C allocator reuses memory for smaller ones instead of mapping it anew.
+_WARM_UP_BYTES = 16 << 20
+
 # The words, scores and weights of some rows. A regressor's score is prediction minus target, and it has no weights.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray | None]
 
@@ -80,10 +83,19 @@ class Learner(NamedTuple):
         bins = self._bins(words, {node.feature for tree in trees for node in tree.nodes} - {None})
         return words, sum((leaf_values(tree.nodes, bins) for tree in trees), scores), weights
 
+    def scores_by_round(self, block: Block, trees: Sequence[Tree], stride: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The class of one row in ``stride``, and a line of their scores after each of some more trees."""
+        words, scores = block[0][:, ::stride], block[1][::stride]
+        bins, lines = self._bins(words, self.fields), np.empty((len(trees), len(scores)))
+        for tree, line in zip(trees, lines):
+            scores = np.add(scores, leaf_values(tree.nodes, bins), out=line)
+        return words[0] >> WORD_BITS, lines
+
     def histograms(
         self, blocks: Iterable[Block], number: int, pending: Sequence[Tree], paths: Sequence[Path]
     ) -> np.ndarray:
         """The histograms of some nodes of tree ``number``, from rows whose scores still lack the ``pending`` trees."""
+        np.empty(_WARM_UP_BYTES, np.uint8)
         cells = np.zeros((len(paths), self.n_words, 2 << WORD_BITS), complex)
         for block in blocks:
             block, ends = self._rows_of(block, paths)
@@ -166,11 +178,12 @@ class Learner(NamedTuple):
             merits, slack = gains, _ROUNDING
             if self.loss == "absolute" and number > 1:
                 # Signs sum exactly and often tie. Ranking by variances, as MLlib does, settles ties as it would.
-                spread = [own[1] / whole[1] * ((own[1] - own[2] ** 2 / own[1]) / own[1]) for own in (whole, left, right)]
+                spread = [n / whole[1] * ((n - total**2 / n) / n) for _, n, total in (whole, left, right)]
                 merits, slack = spread[0] - spread[1] - spread[2], 0.0
         merits = np.where(allowed, merits, 0.0)
         if not merits.max() > 0:
             return None
         best = int(np.argmax(merits >= merits.max() * (1 - slack)))
         feature = np.searchsorted(starts, best, side="right") - 1
-        return list(self.fields)[feature], best - int(starts[feature]), float(gains[best]), left[:, best], right[:, best]
+        name, last_bin = list(self.fields)[feature], best - int(starts[feature])
+        return name, last_bin, float(gains[best]), left[:, best], right[:, best]

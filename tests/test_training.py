@@ -306,16 +306,20 @@ def test_missing_rows_fail_clearly(spark, tmp_path, job, hours, message):
 @pytest.mark.parametrize(("loss", "partitions"), [("logistic", 1), ("logistic", 6), ("absolute", 2), ("squared", 2)])
 def test_trees_from_histograms_are_those_that_mllib_grows(spark, monkeypatch, loss, partitions):
     monkeypatch.setattr(growing, "MAX_COLLECTED_PARTITIONS", 2)
+    monkeypatch.setattr(growing, "MAX_CHAINED_UPDATES", 2)
     n_bins = {"price": 40, "hour": 9, "month": 12, "weekday": 1}
     columns = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(n)).cast("double") for name, n in n_bins.items()}
     signal = F.col("price") / 9 + F.col("hour") % 3 + F.xxhash64("id") / 2.0**62
     label, nudge = ((signal > 5).cast("double"), 1e-6 * F.sin("id")) if loss == "logistic" else (signal, F.lit(0.0))
     rows = spark.range(0, 3_000, 1, 4).withColumns(columns).withColumns({"label": label, "nudge": nudge})
     thresholds = {name: list(range(n - 1)) for name, n in n_bins.items()}
-    grown = list(growing.grow_trees(rows, thresholds, Learner(lay_out(n_bins), loss, 3.0, 0.2, 3, 20), partitions, 7))
+    scored = growing.ScoredRows(rows, thresholds, Learner(lay_out(n_bins), loss, 3.0, 0.2, 3, 20), partitions)
+    grown = list(scored.grow(7))
+    scored.close()
 
-    settings = {"maxIter": 7, "maxDepth": 3, "maxBins": 64, "minInstancesPerNode": 20, "stepSize": 0.2, "lossType": loss}
-    learner = GBTClassifier(weightCol="weight", **settings) if loss == "logistic" else GBTRegressor(**settings)
+    settings = {"maxIter": 7, "maxDepth": 3, "maxBins": 64, "minInstancesPerNode": 20, "stepSize": 0.2}
+    learner = GBTClassifier(weightCol="weight") if loss == "logistic" else GBTRegressor(lossType=loss)
+    learner.setParams(**settings)
     weighted = rows.withColumn("weight", (1 + 2 * F.col("label")) * (1 + F.col("nudge")))
     fitted = learner.fit(VectorAssembler(inputCols=list(n_bins), outputCol="features").transform(weighted))
     models = TreeModels({"grown": grown, "fitted": export_trees(fitted, list(n_bins), scale=1.0)})
@@ -324,12 +328,22 @@ def test_trees_from_histograms_are_those_that_mllib_grows(spark, monkeypatch, lo
 
 
 def test_a_long_fit_grows_no_tree_twice(sets, monkeypatch):
-    numbers, restore = [], boosting.Bins.restore
-    monkeypatch.setattr(boosting.Bins, "restore", lambda *given: numbers.append(given[1].boost_round) or restore(*given))
+    numbers, grow = [], growing._in_one_job
+    monkeypatch.setattr(growing, "_in_one_job", lambda *given: numbers.extend(given[-1]) or grow(*given))
     fit_models(sets, [QUANTITY.held_out()], Boosting(max_rounds=4, patience=1, learning_rate=0.02))
     assert numbers == [1, 2, 3, 4]
 
 
+def test_a_fit_judges_its_cached_rows_as_a_scan_of_the_table_would(sets, monkeypatch):
+    task = QUANTITY.held_out()
+    with monkeypatch.context() as patched:
+        patched.setattr(stopping, "judge_rounds", None)
+        models, outcomes = fit_models(sets, [task], Boosting(max_rounds=13, learning_rate=0.02))
+    scanned = stopping.learning_curve(sets, models, task).values
+    assert len(scanned) > stopping.BLOCK_ROUNDS
+    assert {number: outcomes[task.name].curve.values[number] for number in scanned} == pytest.approx(scanned)
+
+
 @pytest.mark.parametrize("task", [SUCCESS, LARGE_ORDER])
 def test_rounds_are_judged_exactly_across_ranges_without_storing_scores(sets, monkeypatch, task):
     models = fit_models(sets, [task], Boosting(max_rounds=4, min_leaf_rows=5)).models
