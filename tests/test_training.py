@@ -354,3 +354,12 @@ def test_rounds_are_judged_exactly_across_ranges_without_storing_scores(sets, mo
     expected = {number: auc_by_pairs(labels, own) for number, own in zip([1, 4], zip(*scores))}
     assert dict(stopping.judge_rounds(rows, models, task, [1, 4])) == pytest.approx(expected, abs=1e-12)
     assert stopping.judge_rounds(rows.where(F.col(task.label) == 1), models, task, [1, 4]) == []
+
+
+def test_models_fitted_together_share_one_encoding_pass_and_equal_those_fitted_alone(sets, monkeypatch):
+    tasks, stored, stage = [SUCCESS, QUANTITY.held_out()], [], boosting.stage
+    monkeypatch.setattr(boosting, "stage", lambda rows, label: stored.append(label) or stage(rows, label))
+    together = fit_models(sets, tasks, QUICK).models
+    assert stored == ["encoded-inputs"]
+    alone = fit_models(sets, tasks[1:], QUICK).models
+    assert_same_rows(*[models.score(sets).select("line_id", "pred_regular_qty") for models in (together, alone)])
