@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pricewright.operators import incremental
 from pricewright.operators.cleaning import clean_lines
 from pricewright.operators.features import HISTORY_COLUMNS, add_history
 from pricewright.operators.incremental import FeatureTable
@@ -139,3 +140,17 @@ def test_a_refresh_reports_what_it_changed(spark, awkward_data, tmp_path):
         assert row.status == ("retained" if before and after else "inserted" if after else "deleted")
         assert row[2:4] == (before.get("customer_trade_count"), before.get("product_trade_count"))
         assert row[4:] == pytest.approx([after.get(name) for name in row.__fields__[4:]], abs=1e-9)
+
+
+def test_a_merge_fetches_no_stored_line_of_a_pair_without_returns(spark, tmp_path, monkeypatch):
+    table, settled = FeatureTable(spark, tmp_path), []
+    merge(spark, table, [line(1, 5, 0), line(2, 5, 0, stockcode="B")])
+
+    def noting_ledger(lines, rule):
+        settled.extend(row.line_id for row in lines.collect())
+        return Ledger(lines, rule)
+
+    monkeypatch.setattr(incremental, "Ledger", noting_ledger)
+    merge(spark, table, [line(3, -5, 50), line(4, 5, 50, stockcode="B")])
+    assert sorted(settled) == [1, 3, 4]
+    assert sorted(table.read().select("line_id", "product_trade_count").collect()) == [(2, 0), (4, 1)]
