@@ -154,3 +154,9 @@ def test_a_merge_fetches_no_stored_line_of_a_pair_without_returns(spark, tmp_pat
     merge(spark, table, [line(3, -5, 50), line(4, 5, 50, stockcode="B")])
     assert sorted(settled) == [1, 3, 4]
     assert sorted(table.read().select("line_id", "product_trade_count").collect()) == [(2, 0), (4, 1)]
+
+
+def test_arrived_lines_are_rewritten_only_if_an_id_repeats(spark):
+    distinct = frame(spark, LINES)
+    assert incremental.once_each(distinct, "line_id") is distinct
+    assert_same_rows(incremental.once_each(frame(spark, LINES + LINES[:2]), "line_id"), distinct)
