@@ -24,6 +24,8 @@ FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content b
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 1_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch_folder(
     spark: SparkSession,
@@ -32,7 +34,13 @@ def watch_folder(
     files_per_batch: int = MAX_FILES_PER_BATCH,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """The files that appear in a folder, oldest first, as a stream."""
+    """The files that appear in a folder, oldest first, as a stream.
+
+    Spark would look up a batch's files in a task each, whose reports to the driver far outweigh the paths. Unless
+    the session has its own setting for that, it is given one task per core.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch)
 
 

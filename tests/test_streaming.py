@@ -128,3 +128,17 @@ def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark, small_data
 
     start_batches(arrivals.replay_lines(spark, small_data, tmp_path), note_span, tmp_path).awaitTermination()
     assert len(spans) == 2 * arrivals.REPLAY_BATCHES and spans == sorted(spans)
+
+
+def test_a_batch_of_files_takes_far_fewer_tasks_than_files(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for number in range(120):
+        # An export made up for the test.
+        text = f"Invoice,StockCode,Quantity,InvoiceDate,Price,Customer ID\n{number},A,1,2011-01-03,2,7\n"
+        (tmp_path / "landing" / f"{number}.csv").write_text(text)
+    files = arrivals.watch_folder(spark.newSession(), f"{tmp_path}/landing", arrivals.FILE_SCHEMA, 120, "binaryFile")
+    query, tracker = ingest.start_ingest(files, tmp_path), spark.sparkContext.statusTracker()
+    query.awaitTermination()
+    stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 60
+    assert ingest.line_table(spark, tmp_path).read().count() == 120
