@@ -142,3 +142,15 @@ def test_a_batch_of_files_takes_far_fewer_tasks_than_files(spark, tmp_path):
     stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
     assert 0 < sum(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 60
     assert ingest.line_table(spark, tmp_path).read().count() == 120
+
+
+def test_only_the_pairs_with_a_return_are_matched(spark, tmp_path, monkeypatch):
+    matched, match = [], ledger.match_returns
+    monkeypatch.setattr(ledger, "match_returns", lambda lines: matched.extend(lines.collect()) or match(lines))
+    (tmp_path / "landing").mkdir()
+    lines = [line(1, 10, 0), line(2, -10, 1), line(3, 5, 0, stockcode="B")]
+    pq.write_table(arrow_table("invoice_lines", lines), tmp_path / "landing" / "0.parquet")
+    stream = arrivals.watch_folder(spark, f"{tmp_path}/landing", arrivals.LINE_SCHEMA)
+    ledger.start_return_reasons(stream, tmp_path).awaitTermination()
+    assert sorted(row.line_id for row in matched) == [1, 2]
+    assert ledger.verdict_table(spark, tmp_path).read().select("line_id", "pos_id").collect() == [(2, 1)]
