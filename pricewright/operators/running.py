@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 # Slices are sized so that every core gets several, within these limits. The lower one is a session setting.
+# The upper one keeps a task's sort in memory, however few cores share the ledger.
 MIN_SLICE_ROWS_SETTING = "spark.pricewright.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
-PREFERRED_MAX_SLICE_ROWS = 2_000_000
+PREFERRED_MAX_SLICE_ROWS = 250_000
 SLICES_PER_CORE = 4
 
 # Shuffles are sized from the row count, not from the session's fixed number of partitions.

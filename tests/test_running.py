@@ -73,3 +73,9 @@ def test_quantiles_equal_numpy(spark):
     rows = small_table(spark, [(key, value) for key in groups for value in groups[key]], "key string, value double")
     result = {row.key: row[1:] for row in exact_quantiles(rows, ["key"], "value", fractions).collect()}
     assert result == {key: pytest.approx(np.quantile(groups[key], list(fractions.values()))) for key in groups}
+
+
+@pytest.mark.parametrize("n_rows", [40_000_000, 240_000_000])
+def test_a_longer_table_gets_more_partitions_rather_than_larger_ones(spark, n_rows):
+    (groups,) = split_hot(spark.range(10), OrderedGroups([], ["id"]), n_rows=n_rows)
+    assert n_rows / groups.partitions <= 500_000
