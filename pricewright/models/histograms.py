@@ -120,7 +120,8 @@ class Learner(NamedTuple):
         """Tree ``number``, level by level. Of two siblings only the smaller is summed; the other is what remains."""
 
         def leaf(totals: np.ndarray) -> Node:
-            return Node(leaf_value=(self.step if number > 1 else 1.0) * float(totals[2] / totals[1]))
+            # Leaves of equal means must tie, so the digits that depend on the order of sums are dropped.
+            return Node(leaf_value=(self.step if number > 1 else 1.0) * float(f"{totals[2] / totals[1]:.12g}"))
 
         (root,) = histograms([()])
         nodes, level = [leaf(root.sum(axis=1))], [(0, (), root)]
