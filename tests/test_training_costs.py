@@ -2,11 +2,42 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 import pytest
+from pyspark.sql import functions as F
 
 from pricewright.models import boosting, growing
+from pricewright.models.histograms import Learner, lay_out
 
 
 @pytest.mark.parametrize(("n_rows", "waves"), [(40_000_000, 1), (240_000_000, 2)])
 def test_a_tree_level_over_a_long_ledger_takes_few_tasks_and_no_shuffle(n_rows, waves):
     assert boosting.partition_count(n_rows, 12) == 12 * waves <= growing.MAX_COLLECTED_PARTITIONS
+
+
+def scored_rows(spark, n_rows: int) -> growing.ScoredRows:
+    price = F.pmod(F.xxhash64("id"), F.lit(40)).cast("double")
+    columns = {"price": price, "label": (price + F.col("id") % 23 > 30).cast("double"), "nudge": 1e-6 * F.sin("id")}
+    learner = Learner(lay_out({"price": 40}), "logistic", 1.0, 0.2, 2, 20)
+    return growing.ScoredRows(spark.range(0, n_rows, 1, 5).withColumns(columns), {"price": range(39)}, learner, 2)
+
+
+def test_a_fit_caches_its_bins_once_and_renews_only_the_scores(spark):
+    def cached_bytes() -> dict[int, int]:
+        cached = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in cached if rdd.numCachedPartitions() == 2}
+
+    before = cached_bytes()
+    with closing(scored_rows(spark, 200_000)) as scored:
+        list(scored.grow(4))
+        per_row = {round(size / 200_000) for key, size in cached_bytes().items() if key not in before}
+    assert per_row == {6, 8}, "a word with a nudge, and a score"
+
+
+def test_bins_that_are_lost_during_a_fit_come_back_beside_their_scores(spark):
+    with closing(scored_rows(spark, 200_000)) as whole, closing(scored_rows(spark, 200_000)) as damaged:
+        trees = damaged.grow(7)
+        first = [next(trees) for _ in range(4)]
+        damaged._fixed.unpersist(blocking=True)
+        assert [*first, *trees] == list(whole.grow(7))
