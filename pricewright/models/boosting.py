@@ -114,10 +114,8 @@ def _fit_task(rows: DataFrame, encoded: DataFrame | None, task: Task, labels: Ro
     features = [encoded_name(name, task.name) for name in task.inputs]
     training, validation = (encoded.where(F.col(f"{role}_{task.name}")) for role in ("trains", "judges"))
     bins = Bins.fit(training, labels.n, features, boosting.max_bins, boosting.seed)
-    grown, curve = _boost(training, validation, bins, task, labels, boosting)
-    # A classifier's margins are half the log-odds.
-    kept = [bins.restore(tree, 2.0 if task.is_classifier else 1.0) for tree in grown[: curve.best_round]]
-    return Outcome(task, labels.n, curve, calibrate(kept, training, task) if task.is_classifier else kept)
+    trees, curve = _boost(training, validation, bins, task, labels, boosting)
+    return Outcome(task, labels.n, curve, trees)
 
 
 def next_budget(curve: Curve, boosting: Boosting) -> int:
@@ -164,7 +162,7 @@ def partition_count(n_rows: int, cores: int, max_rows: int = MAX_PARTITION_ROWS)
 def _boost(
     training: DataFrame, validation: DataFrame, bins: Bins, task: Task, labels: Row, boosting: Boosting
 ) -> tuple[list[Tree], Curve]:
-    """The trees, on bin numbers, and their curve. Without a metric to stop on, all rounds are grown."""
+    """The finished trees up to the best round, and the curve. Without validation rows, all rounds are kept."""
     learner, cores = _learner(bins, task, labels, boosting), training.sparkSession.sparkContext.defaultParallelism
     columns = *[F.col(name).cast("double") for name in bins.thresholds], F.col(task.label).cast("double").alias("label")
 
@@ -175,21 +173,34 @@ def _boost(
     with ExitStack() as caches:
         nudge = TIE_BREAK * F.xxhash64(F.lit(boosting.seed), "line_id") / 2.0**63
         learnt = cached(training, partition_count(labels.n, cores), nudge)
-        trees, grown, curve = learnt.grow(boosting.max_rounds), [], Curve({}, None)
-        if not labels.n_judged:
-            return list(trees), curve
-        judged = cached(validation, partition_count(labels.n_judged, cores, MAX_JUDGED_PARTITION_ROWS), F.lit(0.0))
-        budget = 3 * boosting.patience
-        while block := list(islice(trees, min(BLOCK_ROUNDS, budget - len(grown)))):
-            grown += block
-            values = [*curve.values.items(), *judged.judge(block, labels.n_judged)]
-            if not values:
-                return [*grown, *trees], curve
-            curve = stop_early(values, task.is_classifier, boosting.patience)
-            if len(grown) - curve.best_round >= boosting.patience:
-                break
-            budget = next_budget(curve, boosting)
-        return grown, curve
+        trees = learnt.grow(boosting.max_rounds)
+        if labels.n_judged:
+            judged = cached(validation, partition_count(labels.n_judged, cores, MAX_JUDGED_PARTITION_ROWS), F.lit(0.0))
+            grown, curve = _until_stalled(trees, judged, task, labels, boosting)
+        else:
+            grown, curve = list(trees), Curve({}, None)
+        # A classifier's margins are half the log-odds.
+        kept = [bins.restore(tree, 2.0 if task.is_classifier else 1.0) for tree in grown[: curve.best_round]]
+        if task.is_classifier:
+            kept = calibrate(kept, learnt.scores_after(len(kept)).mapValues(lambda margins: 2.0 * margins), task)
+        return kept, curve
+
+
+def _until_stalled(
+    trees: Iterator[Tree], judged: ScoredRows, task: Task, labels: Row, boosting: Boosting
+) -> tuple[list[Tree], Curve]:
+    """The trees that it takes to see the curve stall, and that curve. Without a metric to stop on, all are grown."""
+    grown, curve, budget = [], Curve({}, None), 3 * boosting.patience
+    while block := list(islice(trees, min(BLOCK_ROUNDS, budget - len(grown)))):
+        grown += block
+        values = [*curve.values.items(), *judged.judge(block, labels.n_judged)]
+        if not values:
+            return [*grown, *trees], curve
+        curve = stop_early(values, task.is_classifier, boosting.patience)
+        if len(grown) - curve.best_round >= boosting.patience:
+            break
+        budget = next_budget(curve, boosting)
+    return grown, curve
 
 
 def export_trees(

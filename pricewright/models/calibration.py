@@ -9,10 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD
 
-from pricewright.models.bundle import TreeModels
 from pricewright.models.tasks import Task
 from pricewright.models.trees import Node, Tree
 
@@ -25,11 +23,10 @@ MIN_SLOPE = 0.01
 NEWTON_STEPS = 100
 
 
-def calibrate(ensemble: Sequence[Tree], training: DataFrame, task: Task) -> list[Tree]:
-    """The trees, rescaled to fit the task's weighted labels on its encoded training rows."""
-    scored = training.select(task.label, TreeModels({task.name: ensemble}).raw_score(task.name).alias("score"))
-    bins = scored.groupBy(F.floor(F.col("score") / SCORE_BIN)).agg(F.avg("score"), F.sum(task.label), F.count("*"))
-    _, scores, positives, counts = np.array(sorted(bins.collect()), dtype=float).T
+def calibrate(ensemble: Sequence[Tree], scored: RDD[tuple[np.ndarray, np.ndarray]], task: Task) -> list[Tree]:
+    """The trees, rescaled to fit the task's weighted labels. ``scored`` has blocks of training labels and scores."""
+    _, score_sums, positives, counts = _score_bins(scored)
+    scores = score_sums / counts
     # The lighter class counts one per row, so that the prior means the same under any weighting.
     unit = min(task.positive_weight, 1.0)
     slope, intercept = _fit_line(scores, positives * task.positive_weight / unit, (counts - positives) / unit)
@@ -43,6 +40,17 @@ def calibrate(ensemble: Sequence[Tree], training: DataFrame, task: Task) -> list
     return [rescaled(tree, 0.0 if index else intercept) for index, tree in enumerate(ensemble)]
 
 
+def _score_bins(scored: RDD[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The occupied bins in ascending order, and the sum of scores, the positive rows and all rows of each."""
+
+    def summed(bins: np.ndarray, *amounts: np.ndarray | None) -> np.ndarray:
+        occupied, places = np.unique(bins, return_inverse=True)
+        return np.stack([occupied, *[np.bincount(places, amount) for amount in amounts]])
+
+    by_block = scored.map(lambda block: summed(np.floor(block[1] / SCORE_BIN), block[1], block[0], None))
+    return by_block.treeReduce(lambda left, right: summed(*np.hstack([left, right])))
+
+
 def _fit_line(scores: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> tuple[float, float]:
     """Logistic regression on one input by Newton's method, with no step moving any log-odds by more than 1."""
     design, identity = np.column_stack([scores, np.ones_like(scores)]), np.array([1.0, 0.0])

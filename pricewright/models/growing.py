@@ -14,7 +14,7 @@ from pyspark.serializers import NoOpSerializer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.models.histograms import Block, Learner, Path
+from pricewright.models.histograms import WORD_BITS, Block, Learner, Path
 from pricewright.models.ranks import Scored, roc_auc_by_step
 from pricewright.models.trees import Node, Tree
 
@@ -75,6 +75,16 @@ class ScoredRows:
         self._advance(trees)
         return [(tree.boost_round, value) for tree, value in zip(trees, values)]
 
+    def scores_after(self, n_trees: int) -> RDD[tuple[np.ndarray, np.ndarray]]:
+        """The classes of each block, and its scores from the first trees alone. Later trees are taken out again."""
+        learner, later = self._learner, [tree for update in self._updates for tree in update][n_trees:]
+
+        def scored(block: Block) -> tuple[np.ndarray, np.ndarray]:
+            words, scores, nudges = block
+            return words[0] >> WORD_BITS, -learner.advance((words, -scores, nudges), later)[1]
+
+        return self._current().map(scored)
+
     def close(self) -> None:
         for cached in (self._fixed, *self._scores):
             cached.unpersist()

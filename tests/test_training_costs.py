@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.models import boosting, growing
+from pricewright.models.boosting import Boosting, fit_models
+from pricewright.models.bundle import TreeModels
 from pricewright.models.histograms import Learner, lay_out
+from pricewright.models.tasks import Task
+from pricewright.sources.scratch import stage
+
+ACCEPTED = Task("success", "is_success", "logistic", inputs=("price", "stockcode", "customer_id"))
 
 
 @pytest.mark.parametrize(("n_rows", "waves"), [(40_000_000, 1), (240_000_000, 2)])
@@ -41,3 +47,30 @@ def test_bins_that_are_lost_during_a_fit_come_back_beside_their_scores(spark):
         first = [next(trees) for _ in range(4)]
         damaged._fixed.unpersist(blocking=True)
         assert [*first, *trees] == list(whole.grow(7))
+
+
+@pytest.fixture(scope="module")
+def lines(spark):
+    price = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(40)).cast("double")
+    columns = {
+        "line_id": F.col("id"),
+        "customer_id": (F.col("id") % 301).cast("string"),
+        "stockcode": F.nullif(F.col("id") % 17, F.lit(0)).cast("string"),
+        "period": F.when(F.col("id") < 2_000, "train").otherwise("test"),
+        "price": price,
+        "is_success": (price < F.pmod(F.xxhash64("id", F.lit(2)), F.lit(90))).cast("int"),
+    }
+    return stage(spark.range(3_000).withColumns(columns), "test")
+
+
+def test_a_stopped_classifier_is_calibrated_without_scoring_its_rows_again(lines, monkeypatch):
+    task = ACCEPTED.held_out()
+    fitted = []
+    monkeypatch.setattr(boosting, "stage", lambda rows, label: fitted.append(rows) or stage(rows, label))
+    with monkeypatch.context() as patched:
+        patched.setattr(TreeModels, "raw_score", None)
+        models, outcomes = fit_models(lines, [task], Boosting(max_rounds=20, patience=2, min_leaf_rows=5))
+    assert len(outcomes[task.name].trees) < max(outcomes[task.name].curve.values)
+    scored = fitted[0].where(task.train).select(task.label, models.probability(task.name).alias("probability"))
+    observed, predicted = scored.agg(F.avg(task.label), F.avg("probability")).first()
+    assert predicted == pytest.approx(observed, abs=1e-3)
