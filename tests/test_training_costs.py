@@ -7,7 +7,7 @@ from contextlib import closing
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.models import boosting, growing
+from pricewright.models import boosting, encoding, growing
 from pricewright.models.boosting import Boosting, fit_models
 from pricewright.models.bundle import TreeModels
 from pricewright.models.histograms import Learner, lay_out
@@ -74,3 +74,15 @@ def test_a_stopped_classifier_is_calibrated_without_scoring_its_rows_again(lines
     scored = fitted[0].where(task.train).select(task.label, models.probability(task.name).alias("probability"))
     observed, predicted = scored.agg(F.avg(task.label), F.avg("probability")).first()
     assert predicted == pytest.approx(observed, abs=1e-3)
+
+
+def test_id_effects_take_one_sum_per_line_and_still_leave_each_fold_out(lines, monkeypatch):
+    monkeypatch.setattr(encoding, "stage", lambda rows, label: rows)
+    table = encoding.IdEffects.fit(lines, [ACCEPTED], {ACCEPTED.name: 0.5}).table
+    steps = table._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert [step for step in steps if "partial_" in step][-1].count("partial_sum") == 1
+
+    own = lines.where("stockcode = '3'").select(encoding.fold(), F.col(ACCEPTED.label) - 0.5).collect()
+    kept = [[residual for fold, residual in own if fold != left_out] for left_out in range(encoding.FOLDS + 1)]
+    learnt = table.where("column_name = 'stockcode' AND category = '3'").first()
+    assert (learnt.n_rows, learnt.success) == (len(own), pytest.approx([sum(r) / (len(r) + 4) for r in kept]))
