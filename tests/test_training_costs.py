@@ -13,6 +13,7 @@ from pricewright.models.bundle import TreeModels
 from pricewright.models.histograms import Learner, lay_out
 from pricewright.models.tasks import Task
 from pricewright.sources.scratch import stage
+from tests.comparing import assert_same_rows
 
 ACCEPTED = Task("success", "is_success", "logistic", inputs=("price", "stockcode", "customer_id"))
 
@@ -86,3 +87,13 @@ def test_id_effects_take_one_sum_per_line_and_still_leave_each_fold_out(lines, m
     kept = [[residual for fold, residual in own if fold != left_out] for left_out in range(encoding.FOLDS + 1)]
     learnt = table.where("column_name = 'stockcode' AND category = '3'").first()
     assert (learnt.n_rows, learnt.success) == (len(own), pytest.approx([sum(r) / (len(r) + 4) for r in kept]))
+
+
+def test_a_long_dictionary_is_joined_without_sorting_the_lines(lines, monkeypatch):
+    effects = boosting.fit_id_effects(lines, [ACCEPTED])
+    expected = effects.attach(lines)
+    monkeypatch.setattr(encoding, "MAX_HASHED_IDS", 100)
+    encoded = encoding.IdEffects(effects.table).attach(lines)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("ShuffledHashJoin"), plan.count("Sort")) == (2, 0)
+    assert_same_rows(encoded, expected)
