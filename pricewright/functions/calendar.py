@@ -11,6 +11,12 @@ def hours_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("long") / 3600.0
 
 
+def epoch_micros(moment: Column) -> Column:
+    """Wall-clock microseconds since 1970 began, ignoring clock changes."""
+    seconds = (moment - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("long")
+
+
 def month_start(moment: Column) -> Column:
     """The first day of the moment's month."""
     return F.trunc(moment.cast("date"), "month")

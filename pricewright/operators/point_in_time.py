@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.calendar import calendar_parts
+from pricewright.functions.calendar import calendar_parts, epoch_micros
 from pricewright.functions.parsing import usable_price
 from pricewright.functions.reshaping import record
 from pricewright.operators.features import accumulate_history, entity_totals, history_columns, label_lines
@@ -19,19 +19,22 @@ from pricewright.sources.scratch import stage
 
 _EVENT_COLUMNS = [*PAIR, "invoicedate", "line_id", "price", "is_success"]
 
-# An event adds a line to history (change 1), withdraws one (-1) or only looks at it (0).
+# An event adds a line to history (change 1) or only looks at it (0).
 # Those that look come first in their instant, and so see strictly earlier trade only.
 _EVENT_TIMELINES = tuple(OrderedGroups([key], ["invoicedate", "is_change", "line_id"]) for key in PAIR)
 
+# Lines of the same instant never count for each other, so one row can both look at history and enter it.
+_INSTANT_TIMELINES = tuple(OrderedGroups([key], ["instant", "line_id"], by_instant=True) for key in PAIR)
+
 # Powers of two at which a price is cut so that each part can be added and subtracted again without a trace.
 _PRICE_PART_UNITS = (2.0**28, 1.0, 2.0**-24)
 
 
-def _observed_history(events: DataFrame, price_parts: list[Column]) -> DataFrame:
+def _observed_history(events: DataFrame) -> DataFrame:
     """The history columns of the events that only look."""
     change = F.col("change")
     events = events.withColumn("is_change", change != 0)
-    prices = [F.when(F.col("is_change"), change * part) for part in price_parts]
+    prices = [F.when(F.col("is_change"), change * F.col("price"))]
     timelines = split_hot(events, *_EVENT_TIMELINES)
     return accumulate_history(events, timelines, change, change * F.col("is_success"), prices).where(change == 0)
 
@@ -51,7 +54,7 @@ def request_features(labelled: DataFrame, requests: DataFrame) -> DataFrame:
         .distinct()
     )
     traded = labelled.select(*_EVENT_COLUMNS, F.lit(1).alias("change"))
-    return _observed_history(traded.unionByName(stage(asked, "requests")), [F.col("price")]).withColumns(
+    return _observed_history(traded.unionByName(stage(asked, "requests"))).withColumns(
         {
             "request_id": F.col("line_id"),
             "price_deviation": F.when(F.col("price").isNotNull(), F.col("price_deviation")),
@@ -68,23 +71,28 @@ def features_as_known(ledger: Ledger) -> DataFrame:
     """
     withdrawals = stage(
         ledger.matches.where(removes_sale(*ledger.rule))
-        .select(F.explode(F.array("neg_id", "pos_id")).alias("line_id"), "returned_at")
+        .select(F.explode(F.array("neg_id", "pos_id")).alias("line_id"), "returned_at", "neg_id")
         .groupBy("line_id")
-        .agg(F.min("returned_at").alias("withdrawn_at")),
+        .agg(F.min("returned_at").alias("withdrawn_at"), F.min_by("neg_id", "returned_at").alias("withdrawn_by")),
         "withdrawals",
     )
 
-    look, entry = (record(invoicedate=F.col("invoicedate"), change=change) for change in (0, 1))
-    withdrawal = record(invoicedate=F.col("withdrawn_at"), change=-1)
-    # A curated line looks and enters, a removed sale enters and is withdrawn, and its return leaves no event.
+    # A curated line enters, a removed sale enters and is withdrawn, and its return leaves no event of its own.
+    entry = record(invoicedate=F.col("invoicedate"), line_id=F.col("line_id"), change=1)
+    withdrawal = record(invoicedate=F.col("withdrawn_at"), line_id=F.col("withdrawn_by"), change=-1)
     is_curated, is_sale = F.isnull("withdrawn_at"), F.col("is_success") == 1
-    life = F.when(is_curated, F.array(look, entry)).when(is_sale, F.array(entry, withdrawal))
+    life = F.when(is_curated, F.array(entry)).when(is_sale, F.array(entry, withdrawal))
     lines = label_lines(ledger.for_reuse(ledger.clean.join(withdrawals, "line_id", "left")))
-    events = lines.select(*PAIR, "line_id", "price", "is_success", F.inline(life))
+    events = lines.select(*PAIR, "price", "is_success", is_curated.alias("is_curated"), F.inline(life))
 
-    price = F.col("price")
+    # Every event takes the place of a clean line, so the cut points can be found without the join.
+    instant = {"instant": epoch_micros(F.col("invoicedate"))}
+    timelines = split_hot(ledger.clean.withColumns(instant), *_INSTANT_TIMELINES, n_rows=ledger.n_clean)
+    price, change = F.col("price"), F.col("change")
     remainders = [price, *[price % unit for unit in _PRICE_PART_UNITS], F.lit(0.0)]
-    return _observed_history(events, [coarse - fine for coarse, fine in pairwise(remainders)])
+    prices = [change * (coarse - fine) for coarse, fine in pairwise(remainders)]
+    known = accumulate_history(events.withColumns(instant), timelines, change, change * F.col("is_success"), prices)
+    return known.where("is_curated").drop("instant", "is_curated", "change")
 
 
 def whole_history_features(labelled: DataFrame) -> DataFrame:

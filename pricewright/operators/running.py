@@ -62,13 +62,15 @@ def lowest(value: Column) -> Measure:
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by the non-null ``order`` columns.
 
-    ``split_hot`` fills in the ``cuts`` and the number of ``partitions`` that suit a table.
+    ``split_hot`` fills in the ``cuts`` and the number of ``partitions`` that suit a table. With ``by_instant`` the
+    first order column is an integer, and rows that share it come neither before nor after each other.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[Row] = ()
     partitions: int | None = None
+    by_instant: bool = False
 
     def position(self) -> Column:
         """A row's place in one ordering of all groups. Groups whose hashes collide merely share cut points."""
@@ -115,6 +117,9 @@ class OrderedGroups:
         self, rows: DataFrame, measures: Mapping[str, Measure], source: DataFrame, direction: Callable[[str], Column]
     ) -> DataFrame:
         def rows_before(keys: Sequence[str], order: Sequence[str]) -> Window:
+            if self.by_instant:
+                instants = Window.partitionBy(*keys).orderBy(direction(order[0]))
+                return instants.rangeBetween(Window.unboundedPreceding, -1)
             ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
             return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -125,12 +130,13 @@ class OrderedGroups:
             )
 
         piece = [*self.keys, "_slice"]
-        earlier_slices = rows_before(self.keys, ["_slice"])
+        start = F.min(self.order[0]) if self.by_instant else F.col("_slice")
+        earlier_slices = rows_before(self.keys, ["_start"])
         carried = [m.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, m in measures.items()]
         carry_overs = (
             self.with_slice(source.where(self.is_split()))
             .groupBy(*piece)
-            .agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
+            .agg(start.alias("_start"), *[m.aggregate(m.value).alias(name) for name, m in measures.items()])
             .select(F.struct(*piece).alias("_piece"), F.struct(*carried).alias("_carried"))
         )
         window = rows_before([*piece, "_partition"], self.order)
@@ -167,10 +173,22 @@ def split_hot(rows: DataFrame, *groupings: OrderedGroups, n_rows: int | None = N
         # ``stride`` sampled rows stand for one slice, so only a group with more of them is cut.
         groups = itertools.groupby(sorted(row[index] for row in sample), key=lambda position: position[0])
         cuts = [cut for _, members in groups for cut in itertools.islice(members, stride, None, stride)]
-        split.append(replace(grouping, cuts=cuts, partitions=partitions))
+        split.append(replace(grouping, cuts=_at_instants(cuts) if grouping.by_instant else cuts, partitions=partitions))
     return split
 
 
+def _at_instants(cuts: Sequence[Row]) -> list[Row]:
+    """Cut points that give each slice whole instants, or else a part of just one that is too large for a slice."""
+    moved = []
+    for (group, instant), within in itertools.groupby(cuts, key=lambda cut: cut[:2]):
+        within = list(within)
+        # Nulls sort first, so these come before every row of their instant.
+        position, nulls = Row(*within[0].asDict()), [None] * (len(within[0]) - 2)
+        start, end = position(group, instant, *nulls), position(group, instant + 1, *nulls)
+        moved += [start, *within, end] if len(within) > 1 else [start]
+    return moved
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 without gaps.
 

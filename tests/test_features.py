@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.operators import incremental
+from pricewright.operators import incremental, point_in_time
 from pricewright.operators.cleaning import clean_lines
 from pricewright.operators.features import HISTORY_COLUMNS, add_history
 from pricewright.operators.incremental import FeatureTable
@@ -75,6 +75,15 @@ def test_a_withdrawn_sale_counts_until_its_return_and_then_leaves_no_trace(spark
     assert rows == [(1, 0, 0), (6, 3, pytest.approx(-1)), (7, 2, pytest.approx(0, abs=1e-12))]
 
 
+def test_known_history_shuffles_one_row_per_line(spark, monkeypatch):
+    shuffled, accumulate = [], point_in_time.accumulate_history
+    monkeypatch.setattr(
+        point_in_time, "accumulate_history", lambda *given: shuffled.append(given[0].count()) or accumulate(*given)
+    )
+    assert features_as_known(Ledger.from_raw(frame(spark, LINES))).count() == len(LINES)
+    assert shuffled == [len(LINES)]
+
+
 def test_building_reports_its_row_counts(spark, tmp_path, caplog):
     data = write_tables(tmp_path, invoice_lines=[*LINES, line(8, -1, 99, customer_id="2"), line(9, price=None)])
     with caplog.at_level(logging.INFO, "pricewright"):

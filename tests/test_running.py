@@ -79,3 +79,15 @@ def test_quantiles_equal_numpy(spark):
 def test_a_longer_table_gets_more_partitions_rather_than_larger_ones(spark, n_rows):
     (groups,) = split_hot(spark.range(10), OrderedGroups([], ["id"]), n_rows=n_rows)
     assert n_rows / groups.partitions <= 500_000
+
+
+def test_rows_of_one_instant_never_count_for_each_other_however_it_is_split(spark):
+    instant = F.when(F.col("id").between(1_000, 3_999), 150).otherwise(F.floor(F.col("id") / 7))
+    rows = spark.range(6_000).select("id", (F.col("id") % 2).alias("key"), instant.alias("instant"))
+    (groups,) = split_hot(rows, OrderedGroups(["key"], ["instant", "id"], by_instant=True))
+    assert groups.with_slice(rows).groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 1_200
+
+    counted = groups.following(groups.preceding(rows, {"before": total(F.lit(1))}), {"after": total(F.lit(1))}, rows)
+    for _, own in counted.toArrow().to_pandas().groupby("key"):
+        assert list(own.before) == list(own.instant.rank(method="min") - 1)
+        assert list(own.after) == list(3_000 - own.instant.rank(method="max"))
