@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from contextlib import closing
 
 import pytest
@@ -97,3 +98,13 @@ def test_a_long_dictionary_is_joined_without_sorting_the_lines(lines, monkeypatc
     plan = encoded._jdf.queryExecution().executedPlan().toString()
     assert (plan.count("ShuffledHashJoin"), plan.count("Sort")) == (2, 0)
     assert_same_rows(encoded, expected)
+
+
+def test_a_worker_does_not_scan_its_libraries_for_garbage_after_each_tree_level(spark):
+    learner = Learner(lay_out({"price": 40}), "logistic", 1.0, 0.2, 2, 20)
+
+    def objects_left(_):
+        learner.histograms([], 1, [], [()])
+        return len(gc.get_objects())
+
+    assert spark.sparkContext.parallelize([0], 1).map(objects_left).sum() < 31_000
