@@ -117,23 +117,27 @@ class Learner(NamedTuple):
     ) -> np.ndarray:
         """The histograms of some nodes of tree ``number``, from rows whose scores still lack the ``pending`` trees."""
         _prepare_worker()
-        cells = np.zeros((len(paths), self.n_words, 2 << WORD_BITS), complex)
+        # The slope of absolute error is just a sign. It takes the place of the class, and rows need only be counted.
+        counts_signs = self.loss == "absolute" and number > 1
+        cells = np.zeros((len(paths), self.n_words, 2 << WORD_BITS), float if counts_signs else complex)
         for block in blocks:
             block, ends = self._rows_of(block, paths)
             words, scores, nudges = self.advance(block, pending)
-            residuals = self._residuals(words, scores, number)
-            # As one complex number, a weight and a weighted residual take a single addition.
-            amounts, weights = np.empty(len(scores), complex), None if nudges is None else 1 + nudges.astype(float)
-            amounts.real, amounts.imag = (1.0, residuals) if weights is None else (weights, weights * residuals)
+            if counts_signs:
+                words, amounts = words | (scores > 0) * np.uint16(1 << WORD_BITS), np.broadcast_to(1.0, len(scores))
+            else:
+                amounts = self._amounts(words, scores, nudges, number)
             for tables, start, end in zip(cells, [0, *ends], ends):
                 for table, word in zip(tables, words):
                     np.add.at(table, word[start:end].astype(np.intp), amounts[start:end])
 
         def by_bin(field: Field) -> np.ndarray:
             joint = cells[:, field.word].reshape(len(paths), 2, -1, 1 << field.bits, 1 << field.shift)
-            return joint.sum(axis=(2, 4))[..., : field.n_bins]
+            return np.einsum("pcabz->pcb", joint)[..., : field.n_bins]
 
         negative, positive = np.concatenate(list(map(by_bin, self.fields.values())), axis=2).swapaxes(0, 1)
+        if counts_signs:
+            return np.stack([negative + positive, negative + positive, negative - positive], axis=1)
         weighted = negative + self.positive_weight * positive
         return np.stack([(negative + positive).real, weighted.real, weighted.imag], axis=1)
 
@@ -179,6 +183,13 @@ class Learner(NamedTuple):
         picked = tuple(None if values is None else values.take(rows, axis=-1, mode="wrap") for values in block)
         return picked, np.cumsum(list(map(len, members)))
 
+    def _amounts(self, words: np.ndarray, scores: np.ndarray, nudges: np.ndarray | None, number: int) -> np.ndarray:
+        """Each row's weight and weighted residual. As one complex number they take a single addition."""
+        amounts, weights = np.empty(len(scores), complex), 1.0 if nudges is None else np.add(nudges, 1, dtype=float)
+        amounts.real = weights
+        np.multiply(weights, self._residuals(words, scores, number), out=amounts.imag)
+        return amounts
+
     def _residuals(self, words: np.ndarray, scores: np.ndarray, number: int) -> np.ndarray:
         """The first tree learns the target itself, and each later one the loss's downward slope."""
         if self.loss == "logistic":
@@ -189,9 +200,7 @@ class Learner(NamedTuple):
             with np.errstate(over="ignore"):
                 np.exp(odds, out=odds)
             return np.divide(4 * signs, np.add(odds, 1, out=odds), out=odds)
-        if number == 1:
-            return -scores
-        return 1 - 2 * (scores > 0).view(np.int8) if self.loss == "absolute" else -2 * scores
+        return -scores if number == 1 else -2 * scores
 
     def _best_split(self, histogram: np.ndarray, number: int) -> tuple[str, int, float, np.ndarray, np.ndarray] | None:
         """The feature, last left bin, gain and sides' totals of the first split that lowers squared error most."""

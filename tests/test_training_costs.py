@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 from contextlib import closing
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,10 @@ def test_a_worker_does_not_scan_its_libraries_for_garbage_after_each_tree_level(
         return len(gc.get_objects())
 
     assert spark.sparkContext.parallelize([0], 1).map(objects_left).sum() < 31_000
+
+
+def test_absolute_error_is_learnt_by_counting_rows(monkeypatch):
+    monkeypatch.setattr(Learner, "_residuals", None)
+    learner = Learner(lay_out({"price": 2}), "absolute", 1.0, 0.2, 2, 1)
+    block = learner.block({"price": np.array([0, 0, 0, 1])}, np.array([3.0, 0.0, -1.0, -2.0]), np.zeros(4))
+    assert learner.histograms([block], 2, [], [()]).tolist() == [[[3, 1], [3, 1], [1, -1]]]
