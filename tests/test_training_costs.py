@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gc
+import time
 from contextlib import closing
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -116,3 +118,17 @@ def test_absolute_error_is_learnt_by_counting_rows(monkeypatch):
     learner = Learner(lay_out({"price": 2}), "absolute", 1.0, 0.2, 2, 1)
     block = learner.block({"price": np.array([0, 0, 0, 1])}, np.array([3.0, 0.0, -1.0, -2.0]), np.zeros(4))
     assert learner.histograms([block], 2, [], [()]).tolist() == [[[3, 1], [3, 1], [1, -1]]]
+
+
+def test_a_stored_step_leaves_no_shuffle_files_and_no_setting_behind(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, settings, deadline = shuffle_files(), spark.conf.getAll, time.monotonic() + 30
+    stored = stage(spark.range(1_000).repartition(4, "id"), "test")
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert (spark.conf.getAll, stored.count()) == (settings, 1_000)
