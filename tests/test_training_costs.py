@@ -11,12 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.models import boosting, encoding, growing
+from pricewright.models import boosting, encoding, growing, trees
 from pricewright.models.boosting import Boosting, fit_models
 from pricewright.models.bundle import TreeModels
 from pricewright.models.histograms import Learner, lay_out
 from pricewright.models.tasks import Task
 from pricewright.sources.scratch import stage
+from tests.building import stump
 from tests.comparing import assert_same_rows
 
 ACCEPTED = Task("success", "is_success", "logistic", inputs=("price", "stockcode", "customer_id"))
@@ -48,10 +49,10 @@ def test_a_fit_caches_its_bins_once_and_renews_only_the_scores(spark):
 
 def test_bins_that_are_lost_during_a_fit_come_back_beside_their_scores(spark):
     with closing(scored_rows(spark, 200_000)) as whole, closing(scored_rows(spark, 200_000)) as damaged:
-        trees = damaged.grow(7)
-        first = [next(trees) for _ in range(4)]
+        grown = damaged.grow(7)
+        first = [next(grown) for _ in range(4)]
         damaged._fixed.unpersist(blocking=True)
-        assert [*first, *trees] == list(whole.grow(7))
+        assert [*first, *grown] == list(whole.grow(7))
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +133,11 @@ def test_a_stored_step_leaves_no_shuffle_files_and_no_setting_behind(spark):
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert (spark.conf.getAll, stored.count()) == (settings, 1_000)
+
+
+def test_a_split_that_many_trees_share_is_worked_out_once_per_batch(monkeypatch):
+    tested, goes_left = [], trees._goes_left
+    monkeypatch.setattr(trees, "_goes_left", lambda *given: tested.append(given[0].threshold) or goes_left(*given))
+    ensemble = [stump("price", 1.0 + number % 2, 1.0, 0.0, number) for number in range(20)]
+    assert trees.raw_score(ensemble, {"price": np.array([[1.0, 2.0], [3.0, np.nan]])}).tolist() == [[20, 10], [0, 0]]
+    assert tested == [1.0, 2.0]
