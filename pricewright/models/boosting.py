@@ -21,7 +21,7 @@ from pricewright.models.binning import Bins
 from pricewright.models.bundle import TreeModels
 from pricewright.models.calibration import calibrate
 from pricewright.models.encoding import IdEffects, encoded_name
-from pricewright.models.growing import ScoredRows
+from pricewright.models.growing import PooledRows, ScoredRows
 from pricewright.models.histograms import Learner, lay_out
 from pricewright.models.stopping import BLOCK_ROUNDS, PATIENCE, Curve, learning_curve, stop_early
 from pricewright.models.tasks import DEFAULT_WEIGHTING, Task
@@ -167,7 +167,8 @@ def _boost(
     columns = *[F.col(name).cast("double") for name in bins.thresholds], F.col(task.label).cast("double").alias("label")
 
     def cached(rows: DataFrame, partitions: int, nudge: Column) -> ScoredRows:
-        scored = ScoredRows(rows.select(*columns, nudge.alias("nudge")), bins.thresholds, learner, partitions)
+        given = rows.select(*columns, nudge.alias("nudge")), bins.thresholds, learner
+        scored = PooledRows(*given) if PooledRows.suits(learner) else ScoredRows(*given, partitions)
         return caches.enter_context(closing(scored))
 
     with ExitStack() as caches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pricewright.models.histograms import WORD_BITS, Block, Learner, Path
 from pricewright.models.ranks import Scored, roc_auc_by_step
 from pricewright.models.trees import Node, Tree
+from pricewright.sources.scratch import stage
 
 # Cached scores are brought up to date after this many trees. Until then each pass adds the newer trees itself.
 TREES_PER_CACHE = 3
@@ -30,6 +32,9 @@ BATCHES_PER_BLOCK = 7
 # The histograms of more partitions than this, 50 kB each, are added up on the executors first. That takes a shuffle.
 MAX_COLLECTED_PARTITIONS = 64
 
+# Rows are pooled if their bins have at most this many combinations, which bounds the pools at any number of rows.
+MAX_POOLS = 1_000_000
+
 # Serialized levels would compress the blocks, and every pass would have to unpack them.
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
@@ -106,6 +111,49 @@ class ScoredRows:
         self._scores.append(_cached_bytes(self._with(scores).map(lambda block: advance(block, trees)[1].tobytes())))
 
 
+class PooledRows(ScoredRows):
+    """The same for squared error, with one weighted row for all those that share their bins.
+
+    Such rows reach the same leaf of every tree, so their number, mean and spread give the same trees and errors.
+    The table is read once, and a round costs no more for a long ledger than for a short one.
+    """
+
+    def __init__(self, rows: DataFrame, thresholds: Thresholds, learner: Learner):
+        pools = stage(_pools(rows, thresholds), "pooled-rows")
+        self._spread = pools.agg(F.sum("spread")).first()[0]
+        bin_numbers = {name: range(len(cuts)) for name, cuts in thresholds.items()}
+        super().__init__(pools.drop("spread"), bin_numbers, learner._replace(pooled=True), partitions=1)
+
+    @staticmethod
+    def suits(learner: Learner) -> bool:
+        """Whether pooling is exact for the learner's loss, and its pools are few."""
+        return learner.loss == "squared" and math.prod(field.n_bins for field in learner.fields.values()) <= MAX_POOLS
+
+    def judge(self, trees: Sequence[Tree], n_rows: int) -> list[tuple[int, float]]:
+        """Add the next trees, and give each one's round with the exact RMSE of the rows behind the pools."""
+        errors = partial(self._learner.scores_by_round, trees=trees)
+        squares = self._current().map(lambda block: (np.square(errors(block)[1]) * (block[2] + 1)).sum(axis=1)).sum()
+        self._advance(trees)
+        return [(tree.boost_round, math.sqrt((own + self._spread) / n_rows)) for tree, own in zip(trees, squares)]
+
+
+def _pools(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Each occupied combination of bins, with its rows' mean ``label`` and their squared distances as ``spread``."""
+
+    def binned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+            bins = {name: np.searchsorted(cuts, values[name]) for name, cuts in thresholds.items()}
+            yield pa.record_batch({**bins, "target": values["label"] + values["nudge"]})
+
+    targets = rows.mapInArrow(binned, ", ".join([*[f"`{name}` long" for name in thresholds], "target double"]))
+    return targets.groupBy(*thresholds).agg(
+        F.avg("target").alias("label"),
+        (F.count("*") - 1.0).alias("nudge"),
+        (F.count("*") * F.var_pop("target")).alias("spread"),
+    )
+
+
 def _cached_bytes(buffers: RDD[bytes]) -> RDD[bytes]:
     """Pickling would copy every buffer twice, and batch them so that ``zip`` has to deal them out again."""
     return buffers._reserialize(NoOpSerializer()).persist(_CACHED)

@@ -69,7 +69,10 @@ def _prepare_worker() -> None:
 
 
 class Learner(NamedTuple):
-    """What stays fixed during a fit. A histogram has the rows, weight and weighted residual of each feature's bins."""
+    """What stays fixed during a fit. A histogram has the rows, weight and weighted residual of each feature's bins.
+
+    If ``pooled``, a row stands for all with its bins: it has their mean target, and as its nudge how many others.
+    """
 
     fields: Mapping[str, Field]
     loss: str
@@ -77,6 +80,7 @@ class Learner(NamedTuple):
     step: float
     max_depth: int
     min_leaf_rows: int
+    pooled: bool = False
 
     @property
     def n_words(self) -> int:
@@ -87,6 +91,8 @@ class Learner(NamedTuple):
         words = np.zeros((self.n_words, len(labels)), np.uint16)
         for name, field in self.fields.items():
             words[field.word] |= bins[name].astype(np.uint16) << field.shift
+        if self.pooled:
+            return words, -labels, nudges
         if self.loss != "logistic":
             return words, -(labels + nudges), None
         return words | labels.astype(np.uint16) << WORD_BITS, np.zeros(len(labels)), nudges.astype(np.float32)
@@ -94,7 +100,8 @@ class Learner(NamedTuple):
     def from_bytes(self, stored: tuple[bytes, bytes]) -> Block:
         """A block as views of two buffers: any nudges followed by the words, and the scores."""
         fixed, scores = stored[0], np.frombuffer(stored[1])
-        nudges = np.frombuffer(fixed, np.float32, len(scores)) if self.loss == "logistic" else None
+        has_nudges = self.pooled or self.loss == "logistic"
+        nudges = np.frombuffer(fixed, np.float64 if self.pooled else np.float32, len(scores)) if has_nudges else None
         words = np.frombuffer(fixed, np.uint16, offset=0 if nudges is None else nudges.nbytes)
         return words.reshape(self.n_words, len(scores)), scores, nudges
 

@@ -141,3 +141,19 @@ def test_a_split_that_many_trees_share_is_worked_out_once_per_batch(monkeypatch)
     ensemble = [stump("price", 1.0 + number % 2, 1.0, 0.0, number) for number in range(20)]
     assert trees.raw_score(ensemble, {"price": np.array([[1.0, 2.0], [3.0, np.nan]])}).tolist() == [[20, 10], [0, 0]]
     assert tested == [1.0, 2.0]
+
+
+def test_squared_error_over_few_bins_needs_no_pass_per_level_and_gives_the_same_model(lines, monkeypatch):
+    task = Task("units", "units", "squared", inputs=("price", "stockcode")).held_out()
+    rows = lines.withColumn("units", 500 / (F.col("price") + 1) + F.col("line_id") % 17 + F.col("line_id") % 13)
+    monkeypatch.setattr(boosting, "MIN_PARTITION_ROWS", 1_000)
+
+    def fitted(name: str, value: int | None) -> tuple[dict, dict]:
+        with monkeypatch.context() as patched:
+            patched.setattr(growing, name, value)
+            models, outcomes = fit_models(rows, [task], Boosting(max_rounds=5))
+        scores = models.encode(rows).select("line_id", models.raw_score(task.name))
+        return outcomes[task.name].curve.values, dict(scores.collect())
+
+    for pooled, row_by_row in zip(fitted("_level_by_level", None), fitted("MAX_POOLS", 0)):
+        assert pooled == pytest.approx(row_by_row, rel=1e-10)
