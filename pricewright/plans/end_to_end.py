@@ -12,6 +12,7 @@ from pricewright.concurrency import run_together
 from pricewright.models import importance, training
 from pricewright.models.boosting import Boosting
 from pricewright.models.bundle import TreeModels
+from pricewright.models.tasks import training_sets
 from pricewright.operators.ledger import SavedFeatures
 from pricewright.operators.lookups import leading_contexts
 from pricewright.operators.ranking import best_recommendations
@@ -71,7 +72,7 @@ def run_pricing(
         source = summarise_files(spark, paths, with_times=file_id is None)
         features, _ = load_or_build(spark, f"{output}/features", prepare, rebuild, source)
         identified = SavedFeatures(features).features
-        sets = training.stored_training_sets(identified, settings.test_year, settings.large_order_units)
+        sets = training_sets(identified, settings.test_year, settings.large_order_units)
         training.require_both_periods(sets)
         _, models, contexts = run_together(
             spark,

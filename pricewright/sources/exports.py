@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions import csv_text
@@ -22,6 +22,11 @@ LARGE_FILE_BYTES = 8 << 20
 # More distinct header names than this cannot be the columns of one table.
 MAX_COLUMNS = 10_000
 
+# Spark counts 4 MB for opening a file, and so gives a task, and each table written from it, very few small ones.
+# They are gathered into tasks of about this many bytes instead, with at least a few tasks for each core.
+TASK_BYTES = 8 << 20
+TASKS_PER_CORE = 4
+
 _PIECES_PER_LARGE_FILE = 8
 _COMPRESSED = r"\.(gz|bz2)\z"
 
@@ -73,7 +78,7 @@ class Exports:
 
         # Spark applies a filter on file metadata to its listing, so each reader opens its own files only.
         is_large = (F.col("_metadata.file_size") > large_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
-        small = _from_whole_files(identified(files.where(~is_large)))
+        small = _from_whole_files(identified(_in_full_tasks(files.where(~is_large))))
         if files.where(is_large).isEmpty():
             return small
 
@@ -122,7 +127,7 @@ def summarise_files(spark: SparkSession, paths: Sequence[str], with_times: bool
             raise
         return None
     facts = F.xxhash64("_metadata.file_name", "length", *(["modificationTime"] if with_times else []))
-    return "{} files, checksum {}".format(*files.agg(F.count("*"), F.sum(facts.cast("decimal(20)"))).first())
+    return "{} files, checksum {}".format(*_listing_totals(files, F.count("*"), F.sum(facts.cast("decimal(20)"))))
 
 
 def missing_columns() -> Column:
@@ -130,6 +135,20 @@ def missing_columns() -> Column:
     return F.concat_ws(",", *[F.when(~F.array_contains("header", name), name) for name in REQUIRED_COLUMNS])
 
 
+def _least_tasks(files: DataFrame) -> int:
+    return TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+
+
+def _listing_totals(files: DataFrame, *totals: Column) -> Row:
+    """Aggregates that open no file, and so need few tasks."""
+    return files.coalesce(_least_tasks(files)).agg(*totals).first()
+
+
+def _in_full_tasks(files: DataFrame) -> DataFrame:
+    (n_bytes,) = _listing_totals(files, F.sum("length"))
+    return files.coalesce(max(_least_tasks(files), (n_bytes or 0) // TASK_BYTES))
+
+
 def _text() -> Column:
     return csv_text.decode(F.col("content"), F.col("utf8"))
 

@@ -135,3 +135,9 @@ def test_ingest_stores_the_clean_lines_under_distinct_ids(spark, awkward_data, t
     assert len(set(lines["unique_id"].to_pylist()) - {None}) == len(expected)
     assert f"{len(expected)} lines after cleaning" in caplog.text
     assert "till_no" in StoredTable(spark, tmp_path / "clean_lines").read().columns
+
+
+def test_many_small_files_share_a_few_tasks(spark, tmp_path):
+    records = exports_of(spark, tmp_path, *[csv_bytes([HEADER, RECORD])] * 600, file_id=F.xxhash64("file_path")).records
+    assert records.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert tuple(records.agg(F.count("*"), F.count_distinct("file_id")).first()) == (600, 600)
