@@ -24,6 +24,9 @@ LEDGER_COLUMNS = ("line_id", "customer_id", "stockcode", "invoicedate", "quantit
 # From about this many lines the dropped ids are too many for Spark to broadcast.
 STORE_SETTLED_FROM = 50_000_000
 
+# Up to this many dropped ids are sent to every executor as they are.
+MAX_BROADCAST_IDS = 250_000
+
 
 class SavedFeatures:
     """A saved feature table, offering what a ``Ledger`` does from the curated lines on. Quantities are absolute."""
@@ -87,10 +90,17 @@ class Ledger:
         """The ids of the lines that settling the returns removes."""
         return stage(returns.dropped_line_ids(self.matches, self.rule), "dropped-lines")
 
+    @cached_property
+    def n_dropped(self) -> int:
+        """The number of lines that settling the returns removes."""
+        return self.dropped_ids.count()
+
     @cached_property
     def curated(self) -> DataFrame:
         """The sales that stood and the price rejections, unchanged."""
-        return self.for_reuse(returns.curate(self.clean, self.dropped_ids))
+        if self.n_dropped > MAX_BROADCAST_IDS or self.n_clean >= STORE_SETTLED_FROM:
+            return returns.curate_sifted(self.clean, self.dropped_ids, self.n_dropped)
+        return returns.curate(self.clean, F.broadcast(self.dropped_ids))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -109,4 +119,4 @@ class Ledger:
     def report_counts(self) -> None:
         """Log how many lines are left after cleaning and after settling returns."""
         log.info("%d lines after cleaning", self.n_clean)
-        log.info("%d lines after settling returns", self.n_clean - self.dropped_ids.count())
+        log.info("%d lines after settling returns", self.n_clean - self.n_dropped)

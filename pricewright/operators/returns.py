@@ -6,6 +6,7 @@ The input is clean lines with a unique, orderable ``line_id``.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ _BY_UNITS = OrderedGroups([*PAIR, "sale_time"], ["units", "transaction_type", "l
 
 SIDES = ("smaller", "larger")
 
+# The Bloom filter of dropped ids has a 64-bit word for every few of them, up to a size that is safe to broadcast.
+# Beyond that it merely lets more lines through to the exact join.
+IDS_PER_FILTER_WORD = 6
+MAX_FILTER_WORDS = 1_000_000
+_BITS_PER_ID = 3
+
 
 def is_sale() -> Column:
     """Whether a clean line is a sale."""
@@ -47,9 +54,16 @@ def nearest_sales(clean: DataFrame, timelines: OrderedGroups | None = None) -> D
 
 
 def _in_ordinary_pairs(lines: DataFrame, timelines: OrderedGroups) -> DataFrame:
-    """Both passes on one shuffle. Most pairs have no return; a hash join in each partition spares them the sorting."""
+    """Both passes on one shuffle. Most pairs have no return; a hash join in each partition spares them the sorting.
+
+    A sale can only be matched if a return or a sale of its own instant comes next, so the others skip the second pass.
+    """
     returned = timelines.partitioned(lines.where(~is_sale()).select(PAIR)).hint("shuffle_hash")
-    anchored = _with_sale_time(timelines.partitioned(lines).join(returned, PAIR, "left_semi"), timelines)
+    in_order = Window.partitionBy(*PAIR).orderBy(*timelines.order)
+    next_type, next_time = (F.lead(name).over(in_order) for name in ("transaction_type", "invoicedate"))
+    matters = ~is_sale() | (next_type != F.col("transaction_type")) | (next_time == F.col("invoicedate"))
+    marked = timelines.partitioned(lines).join(returned, PAIR, "left_semi").withColumn("_matters", matters)
+    anchored = _with_sale_time(marked, timelines).where("_matters").drop("_matters")
     copies = F.count("*").over(Window.partitionBy(*_BY_UNITS.keys, "units", "transaction_type"))
     return _with_closest_sales(anchored.withColumns({"copies": copies, "stands_for": F.lit(1)}), _BY_UNITS)
 
@@ -178,6 +192,19 @@ def curate(clean: DataFrame, dropped_ids: DataFrame) -> DataFrame:
     return clean.join(dropped_ids, "line_id", "left_anti")
 
 
+def curate_sifted(clean: DataFrame, dropped_ids: DataFrame, n_dropped: int) -> DataFrame:
+    """The same for ids too many to broadcast. Only the few lines that their Bloom filter cannot clear are shuffled."""
+    digest, n_words = F.xxhash64("line_id"), min(1 + n_dropped // IDS_PER_FILTER_WORD, MAX_FILTER_WORDS)
+    places = [F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_ID)]
+    flags = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    bits = reduce(lambda left, right: left.bitwiseOR(right), flags)
+    word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_ID), F.lit(n_words))
+    words = stage(dropped_ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), "dropped-filter")
+    may_be_dropped = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    doubtful, cleared = (clean.join(F.broadcast(words), may_be_dropped, how) for how in ("left_semi", "left_anti"))
+    return stage(curate(doubtful, dropped_ids.hint("merge")), "settled-lines").unionByName(cleared)
+
+
 def mark_dropped(lines: DataFrame, dropped_ids: DataFrame, name: str) -> DataFrame:
     """All the lines, with a flag on those that ``curate`` leaves out."""
     marked = lines.join(dropped_ids.withColumn(name, F.lit(True)), "line_id", "left")

@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pricewright.operators import returns
 from pricewright.operators.cleaning import clean_lines
-from pricewright.operators.ledger import LEDGER_COLUMNS
+from pricewright.operators.ledger import LEDGER_COLUMNS, Ledger
 from pricewright.operators.lookups import CONTEXT, ContextLookup, traded_contexts
 from pricewright.operators.pricing_reports import uniform_against_personal
 from pricewright.operators.returns import PAIR_TIMELINES, match_returns
@@ -18,6 +19,7 @@ from pricewright.plans.common import open_ledger, supplied_models
 from pricewright.plans.features import build_features
 from pricewright.sources import inputs
 from pricewright.sources.scratch import stage
+from tests.building import frame, line
 from tests.comparing import assert_same_rows, defined
 
 
@@ -100,3 +102,24 @@ def test_joins_on_a_hot_product_are_split(spark, small_data, skewed_features, no
     for rows, joins_on_product in ((looked_up, 2), (compared, 1)):
         rows.collect()
         assert plan_of(rows).count("skew=true") == joins_on_product
+
+
+@pytest.mark.parametrize("filter_words", [1, 1_000])
+def test_a_long_ledger_is_settled_exactly_and_only_doubtful_lines_are_stored(spark, monkeypatch, filter_words):
+    ledger, stored = Ledger(stage(spark.range(20_000).toDF("line_id"), "test")), {}
+    ledger.dropped_ids = stage(spark.range(0, 20_000, 40).toDF("line_id"), "test")
+    monkeypatch.setattr("pricewright.operators.ledger.STORE_SETTLED_FROM", 0)
+    monkeypatch.setattr(returns, "MAX_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(returns, "stage", lambda rows, label: stored.setdefault(label, stage(rows, label)))
+    assert sorted(row.line_id for row in ledger.curated.collect()) == [n for n in range(20_000) if n % 40]
+    assert shuffles(plan_of(ledger.curated)) == []
+    assert (stored["settled-lines"].count() < 1_000) == (filter_words > 1)
+
+
+def test_sales_that_no_return_can_match_skip_the_second_pass(spark, monkeypatch):
+    sales = [line(hour, 6, hour) for hour in range(20)]
+    clean = Ledger.from_raw(frame(spark, [*sales, line(20, 4, 9), line(21, -6, 10)])).clean
+    seen, second_pass = [], returns._with_closest_sales
+    monkeypatch.setattr(returns, "_with_closest_sales", lambda *given: seen.append(given[0]) or second_pass(*given))
+    assert [(row.neg_id, row.pos_id) for row in match_returns(clean).collect()] == [(21, 9)]
+    assert sorted(row.line_id for row in seen[0].collect()) == [9, 20, 21]
