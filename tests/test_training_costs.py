@@ -157,3 +157,14 @@ def test_squared_error_over_few_bins_needs_no_pass_per_level_and_gives_the_same_
 
     for pooled, row_by_row in zip(fitted("_level_by_level", None), fitted("MAX_POOLS", 0)):
         assert pooled == pytest.approx(row_by_row, rel=1e-10)
+
+
+@pytest.mark.parametrize("kept", ["true", "period = 'test' OR is_success = 1"], ids=["two classes", "one class"])
+def test_validation_rows_are_joined_to_the_dictionaries_once(lines, monkeypatch, kept):
+    task, rows, joins, attach = ACCEPTED.held_out(), lines.where(kept), [], encoding.IdEffects.attach
+    monkeypatch.setattr(boosting, "learning_curve", lambda *given: None)
+    monkeypatch.setattr(encoding.IdEffects, "attach", lambda *given: joins.append(given) or attach(*given))
+    (models, _), validation = boosting.fit_with_validation_rows(rows, [task], Boosting(max_rounds=3), keep=["period"])
+    assert len(joins) == 1
+    columns = "line_id", "period", task.label, models.probability(task.name).alias("probability")
+    assert_same_rows(validation.select(*columns), models.encode(rows.where(task.validate)).select(*columns))
