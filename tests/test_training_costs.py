@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from pricewright.models import boosting, encoding, growing, trees
@@ -168,3 +169,16 @@ def test_validation_rows_are_joined_to_the_dictionaries_once(lines, monkeypatch,
     assert len(joins) == 1
     columns = "line_id", "period", task.label, models.probability(task.name).alias("probability")
     assert_same_rows(validation.select(*columns), models.encode(rows.where(task.validate)).select(*columns))
+
+
+def test_the_learner_is_not_pickled_again_for_each_tree_level(spark, monkeypatch):
+    with closing(scored_rows(spark, 20_000)) as scored:
+        pickled, override = [], cloudpickle.Pickler.reducer_override
+
+        def noting(pickler, value):
+            pickled.append(type(value))
+            return override(pickler, value)
+
+        monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", noting)
+        assert len(list(scored.grow(3))) == 3
+    assert pickled and pickled.count(Learner) <= 1
